@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from dwellmark.plans.features import basic, market, revisions, table
 from dwellmark.plans.ingest import deliveries, statistics
-from dwellmark.plans.location import clusters, distances, geocoding, transport
-from dwellmark.plans.modelling import baseline, final, linear, trees
+from dwellmark.plans.location import clusters, distances, gazetteer, geocoding, transport
+from dwellmark.plans.modelling import baseline, comparisons, final, linear, trees
 from dwellmark.plans.preparation import cleaning, encoding, gaps, matrix, splits
 from dwellmark.plans.profiling import completeness, distributions, estimates
 from dwellmark.plans.quality import audits, rules
@@ -60,6 +60,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         geocoding.coordinate_backfill,
         geocoding.geocode_rejects,
         geocoding.coordinate_null_counts,
+        gazetteer.gazetteer_backfill,
         transport.transport_features,
         transport.geocoded_transport_features,
         transport.transport_profile_by_name,
@@ -112,10 +113,12 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         linear.recent_window_comparison,
         linear.lasso_select,
         trees.boosted_price_model,
+        trees.boosted_time_series_validation,
         trees.voting_ensemble,
         trees.stacking_ensemble,
         trees.grid_search_refit,
-        trees.location_feature_comparison,
+        comparisons.location_feature_comparison,
+        comparisons.enrichment_comparison,
         trees.prediction_explanations,
         final.neural_interaction_model,
         final.final_ensemble_submission,

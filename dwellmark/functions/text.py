@@ -10,15 +10,19 @@ from pyspark.sql import functions as F
 
 from dwellmark.functions.columns import ColumnLike
 
+_SPACE = r"\p{IsWhite_Space}"
+_NON_SPACE = r"\P{IsWhite_Space}"
+
 
 def words(text: ColumnLike) -> Column:
     """The words of a text, as an array."""
-    return F.regexp_extract_all(text, F.lit(r"(?U)\S+"), 0)
+    return F.regexp_extract_all(text, F.lit(f"{_NON_SPACE}+"), 0)
 
 
 def word(text: ColumnLike, index: int) -> Column:
     """The word at a 0-based index, or null when the text is shorter."""
-    return F.nullif(F.regexp_extract(text, rf"(?U)\A\s*+(?:\S++\s++){{{index}}}(\S++)", 1), F.lit(""))
+    skipped = f"{_NON_SPACE}++{_SPACE}++" * index
+    return F.get(F.regexp_extract_all(text, F.lit(rf"\A{_SPACE}*+{skipped}({_NON_SPACE}++)"), 1), 0)
 
 
 def matches(text: ColumnLike, pattern: str) -> Column:
@@ -28,7 +32,7 @@ def matches(text: ColumnLike, pattern: str) -> Column:
 
 def has_text(text: ColumnLike) -> Column:
     """Whether the value holds anything besides white space."""
-    return matches(text, r"(?U)\S")
+    return matches(text, _NON_SPACE)
 
 
 def contains_any(text: ColumnLike, keywords: Iterable[str]) -> Column:

@@ -26,14 +26,14 @@ def boosted_trees(tree_count: int = 12, max_depth: int = 5, learning_rate: float
     return GBTRegressor(maxIter=tree_count, maxDepth=max_depth, stepSize=learning_rate, maxBins=64, seed=MODEL_SEED)
 
 
-def random_forest(tree_count: int = 10, max_depth: int = 9) -> RandomForestRegressor:
+def random_forest(tree_count: int = 10, max_depth: int = 9, bins: int = 64) -> RandomForestRegressor:
     """A random forest that considers every feature at every split, since few features carry most of the price."""
     return RandomForestRegressor(
         numTrees=tree_count,
         maxDepth=max_depth,
         minInstancesPerNode=3,
         featureSubsetStrategy="all",
-        maxBins=64,
+        maxBins=bins,
         seed=MODEL_SEED,
     )
 

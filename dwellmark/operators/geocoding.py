@@ -73,6 +73,17 @@ def classify_replies(replies: DataFrame) -> DataFrame:
     return first.selectExpr("reply_id", "address", "replied_at", kind, *point)
 
 
+def address_cache(replies: DataFrame) -> DataFrame:
+    """Per address in a table or stream of replies: its earliest hit by reply time, and its counts of replies and hits."""
+    per_address = classify_replies(replies).groupBy("address").agg(
+        F.expr("min(if(kind = 'hit', struct(replied_at, reply_id, lon, lat), NULL)) AS hit"),
+        F.expr("count(*) AS reply_count"),
+        F.expr("count_if(kind = 'hit') AS hit_count"),
+    )
+    hit = "hit.lon", "hit.lat", "hit.reply_id AS hit_reply_id"
+    return per_address.selectExpr("address", *hit, "reply_count", "hit_count")
+
+
 def settle_requests(replies: DataFrame, count_replies: bool = False) -> Staged:
     """Per address: the ``kind`` of the reply that decided its request, with ``lon``, ``lat`` and ``replies_used``.
 
@@ -99,7 +110,7 @@ def settle_requests(replies: DataFrame, count_replies: bool = False) -> Staged:
 
 
 def resolve_addresses(
-    addresses: DataFrame, service: AddressService, relax_after: Sequence[str] = ANY_MISS
+    addresses: DataFrame | Staged, service: AddressService, relax_after: Sequence[str] = ANY_MISS
 ) -> DataFrame:
     """Per ``full_address``: its ``outcome``, ``lon``, ``lat`` and ``replies_used``.
 
@@ -107,7 +118,7 @@ def resolve_addresses(
     It is ``failed`` when nothing is left to ask, and ``deferred`` while a request is open: an address that was never
     answered because the allowance ran out has not failed.
     """
-    first = _ask(addresses, service, "full_address", "first")
+    first = _ask(as_staged(addresses).frame, service, "full_address", "first")
     should_relax = F.col("first_kind").isin(*relax_after) & F.expr("relaxed_address <> full_address")
     retried = first.withColumn("second_address", F.when(should_relax, F.col("relaxed_address")))
     outcome = """
@@ -145,6 +156,21 @@ def backfill(sales: DataFrame, service: AddressService) -> DataFrame:
     return fill_coordinates(addressed, resolve_addresses(pending_addresses(addressed), service))
 
 
+def with_site(sales: DataFrame) -> DataFrame:
+    """Add ``site``: all that decides where the backfill puts a sale, as one key."""
+    return with_full_address(sales).withColumn("site", F.struct("lon", "lat", "full_address"))
+
+
+def locate_sites(sited: DataFrame, service: AddressService, by: Sequence[str] = ()) -> DataFrame:
+    """Per ``site`` and ``by`` that the backfill keeps: its ``sale_count`` and its filled ``lon`` and ``lat``.
+
+    There are far fewer sites than sales. Whatever follows from the coordinates is best worked out here, so that the
+    sales are joined only once, to the finished result.
+    """
+    sites = stage(sited.groupBy("site", *by).agg(F.count("*").alias("sale_count"))).frame.select("*", "site.*")
+    return without_failed(fill_coordinates(sites, resolve_addresses(pending_addresses(sites), service)))
+
+
 def without_failed(filled: DataFrame) -> DataFrame:
     """The sales that remain after a backfill: all but those whose address the service does not know."""
     return filled.where("source <> 'failed'")

@@ -3,66 +3,98 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.functions.columns import ident
 from dwellmark.operators.joins import attach
-from dwellmark.operators.ordering import BLOCK, running_frame, with_blocks
+from dwellmark.operators.ordering import BLOCK, Blocks, running_frame
+from dwellmark.staging import Staged, stage
 
+# What a null needs to know: the nearest value on each side, and its position.
+_NEIGHBOURS = ("before", "before_at", "after", "after_at")
 
-def interpolate(
-    frame: DataFrame, columns: Sequence[str], order_by: Sequence[str], rows: int | None = None
-) -> DataFrame:
+
+def interpolate(frame: DataFrame, columns: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Fill each column's nulls on the straight line between the nearest values before and after, by row position.
 
     Nulls after the last value repeat it; nulls before the first stay. The filled columns are doubles. ``order_by``
-    must be unique, and ``rows`` spares a count when the caller knows it.
+    must be unique.
+    """
+    return Interpolation.plan(frame, columns, order_by, frame.count()).apply(frame)
+
+
+@dataclass(frozen=True)
+class Interpolation:
+    """The two passes of :func:`interpolate`, for callers that change other columns in between.
 
-    Each block of the order finds the neighbours that lie inside it. For the rest it is told the nearest value on
-    either side of the block and how far off that is, so a gap may span any number of blocks.
+    Each block of the order finds the neighbours that lie inside it. For the rest, ``outside`` tells it the nearest
+    value on either side of the block and how far off that is, so a gap may span any number of blocks.
     """
-    if not columns:
-        return frame
-    blocked = with_blocks(frame, order_by, frame.count() if rows is None else rows)
-    forward, backward = running_frame([BLOCK], order_by), running_frame([BLOCK], order_by, descending=True)
-    placed = blocked.selectExpr("*", f"bigint(row_number() OVER ({forward})) AS _at")
-    values = [f"double({ident(name)})" for name in columns]
-
-    neighbours = placed
-    for side, window in (("before", forward), ("after", backward)):
-        nearest = []
-        for i, value in enumerate(values):
-            nearest.append(f"last({value}, true) OVER ({window}) AS _{side}_{i}")
-            nearest.append(f"last(if({value} IS NULL, NULL, _at), true) OVER ({window}) AS _{side}_at_{i}")
-        neighbours = neighbours.selectExpr("*", *nearest)
-    neighbours = attach(neighbours, _outside_neighbours(placed, values), [BLOCK])
-
-    filled = {name: f"{_on_the_line(value, i)} AS {ident(name)}" for i, (name, value) in enumerate(zip(columns, values))}
-    return neighbours.selectExpr(*[filled.get(name, ident(name)) for name in frame.columns])
-
-
-def _outside_neighbours(placed: DataFrame, values: Sequence[str]) -> DataFrame:
+
+    columns: Sequence[str]
+    blocks: Blocks
+    outside: Staged | None
+
+    @classmethod
+    def plan(cls, frame: DataFrame, columns: Sequence[str], order_by: Sequence[str], rows: int) -> Interpolation:
+        """Cut the order into blocks and find their outside neighbours, reading only the keys and ``columns``."""
+        blocks = Blocks.of(frame, order_by, rows)
+        if blocks.count == 1 or not columns:
+            return cls(columns, blocks, None)
+        return cls(columns, blocks, stage(_outside_neighbours(_with_positions(frame, blocks), columns)))
+
+    def apply(self, frame: DataFrame) -> DataFrame:
+        """Fill a table that has the same rows as the one that was planned for."""
+        if not self.columns:
+            return frame
+        # The other columns cross both sorts as one packed value, which is far cheaper to copy than each on its own.
+        others = [name for name in frame.columns if name not in (*self.columns, *self.blocks.order_by)]
+        packed = frame.select(*map(ident, (*self.blocks.order_by, *self.columns)), F.struct(*map(ident, others)).alias("_others"))
+        found = _with_positions(packed, self.blocks)
+        for side in ("before", "after"):
+            window, nearest = running_frame([BLOCK], self.blocks.order_by, descending=side == "after"), []
+            for i, value in enumerate(_as_doubles(self.columns)):
+                nearest.append(f"last({value}, true) OVER ({window}) AS _{side}_{i}")
+                nearest.append(f"last(if({value} IS NULL, NULL, _at), true) OVER ({window}) AS _{side}_at_{i}")
+            found = found.selectExpr("*", *nearest)
+        if self.outside:
+            found = attach(found, self.outside, [BLOCK])
+        results = {name: f"_others.{ident(name)}" for name in others}
+        results |= {name: self._on_the_line(i) for i, name in enumerate(self.columns)}
+        return found.selectExpr(*[f"{results.get(name, ident(name))} AS {ident(name)}" for name in frame.columns])
+
+    def _on_the_line(self, i: int) -> str:
+        before, before_at, after, after_at = (
+            f"coalesce(_{part}_{i}, _outside.{part}_{i})" if self.outside else f"_{part}_{i}" for part in _NEIGHBOURS
+        )
+        between = f"{before} + ({after} - {before}) * (_at - {before_at}) / ({after_at} - {before_at})"
+        return f"coalesce({_as_doubles(self.columns)[i]}, {between}, {before})"
+
+
+def _as_doubles(columns: Sequence[str]) -> list[str]:
+    return [f"double({ident(name)})" for name in columns]
+
+
+def _with_positions(frame: DataFrame, blocks: Blocks) -> DataFrame:
+    position = f"bigint(row_number() OVER ({running_frame([BLOCK], blocks.order_by)})) AS _at"
+    return blocks.gather(blocks.assign(frame)).selectExpr("*", position)
+
+
+def _outside_neighbours(placed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per block: each column's nearest values in other blocks, with positions counted from the block's own start."""
     edges, nearest = [], []
     for side, extreme, direction in (("before", "max", "ASC"), ("after", "min", "DESC")):
         other_blocks = f"ORDER BY {BLOCK} {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        for i, value in enumerate(values):
+        for i, value in enumerate(_as_doubles(columns)):
             present_at = f"if({value} IS NULL, NULL, _at)"
             edges.append(f"{extreme}_by({value}, {present_at}) AS {side}_{i}")
             edges.append(f"{extreme}({present_at}) AS {side}_at_{i}")
-            nearest.append(f"last({side}_{i}, true) OVER ({other_blocks}) AS _outside_{side}_{i}")
-            nearest.append(f"last(start + {side}_at_{i}, true) OVER ({other_blocks}) - start AS _outside_{side}_at_{i}")
+            nearest.append(f"last({side}_{i}, true) OVER ({other_blocks}) AS {side}_{i}")
+            nearest.append(f"last(start + {side}_at_{i}, true) OVER ({other_blocks}) - start AS {side}_at_{i}")
     # One row per block, and the number of blocks is capped, so these windows need no partitioning.
-    blocks = placed.groupBy(BLOCK).agg(F.expr("count(*) AS length"), *map(F.expr, edges))
-    started = blocks.selectExpr("*", f"sum(length) OVER ({running_frame([], [BLOCK])}) - length AS start")
-    return started.selectExpr(BLOCK, *nearest)
-
-
-def _on_the_line(value: str, i: int) -> str:
-    before, before_at, after, after_at = (
-        f"coalesce(_{part}_{i}, _outside_{part}_{i})" for part in ("before", "before_at", "after", "after_at")
-    )
-    between = f"{before} + ({after} - {before}) * (_at - {before_at}) / ({after_at} - {before_at})"
-    return f"coalesce({value}, {between}, {before})"
+    summary = placed.groupBy(BLOCK).agg(F.expr("count(*) AS length"), *map(F.expr, edges))
+    started = summary.selectExpr("*", f"sum(length) OVER ({running_frame([], [BLOCK])}) - length AS start")
+    return started.selectExpr(BLOCK, f"struct({', '.join(nearest)}) AS _outside")

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.functions.columns import ident
@@ -45,6 +45,20 @@ def attach(
     return _join(salted_facts, salted_lookup, [*on, "_salt"], how, null_safe, "shuffle_merge").drop("_salt")
 
 
+def first_match(rows: DataFrame, candidates: Mapping[str, Column], lookup: DataFrame, key: str) -> DataFrame:
+    """Per distinct row that matches: the lookup's values for the first of its candidate keys, named in ``matched_by``.
+
+    All candidates go through one join. The lookup must hold each ``key`` once.
+    """
+    options = [
+        F.struct(F.lit(rank).alias("_rank"), F.lit(name).alias("matched_by"), candidate.alias(key))
+        for rank, (name, candidate) in enumerate(candidates.items())
+    ]
+    hits = attach(rows.select("*", F.inline(F.array(*options))), lookup, [key], how="inner")
+    best = F.min_by(F.struct("matched_by", *lookup.drop(key).columns), "_rank").alias("_best")
+    return hits.groupBy(*rows.columns).agg(best).select(*rows.columns, "_best.*")
+
+
 def _join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, null_safe: bool, hint: str) -> DataFrame:
     renames = {name: f"_lookup_{name}" for name in on}
     equals = "<=>" if null_safe else "="

@@ -7,42 +7,60 @@ the window runs inside each block, and a table with one row per block and group
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from dwellmark.functions.columns import ColumnLike, ident
 from dwellmark.operators.joins import attach
-from dwellmark.sizing import task_count
+from dwellmark.sizing import task_count, task_rows
 from dwellmark.staging import Staged
 
 BLOCK = "_block"
-SAMPLES_PER_BLOCK = 32
+SAMPLES_PER_BLOCK = 400
+MOST_SAMPLES = 2_000_000
+# Up to this share of a task's rows, a plain window is done sooner than the table could be cut into blocks.
+PLAIN_WINDOW_SHARE = 0.25
 
 
-def with_blocks(frame: DataFrame, order_by: Sequence[str], rows: int) -> DataFrame:
-    """Number the consecutive stretches of an ascending order in the column ``_block``, one task's worth each.
+@dataclass(frozen=True)
+class Blocks:
+    """An ascending order, cut into consecutive blocks of one task's worth each.
 
-    The cuts come from a sample of bounded size and are fixed in the plan. A row's block therefore depends on its key
-    alone, and is the same in every pass and every retry, without the table being sorted and stored first.
+    The cuts come from a sample of bounded size and are constants in the plan. A row's block therefore depends on its
+    key alone, and is the same in every pass and every retry, without the table being sorted and stored first.
     """
-    blocks = task_count(frame.sparkSession, rows)
-    if blocks == 1:
-        return frame.withColumn(BLOCK, F.lit(0))
-    key = F.struct(*map(ident, order_by))
-    per_block = min(SAMPLES_PER_BLOCK, rows // blocks)
-    sampled = frame.select(key.alias("key")).sample(per_block * blocks / rows, seed=0)
-    every_nth = f"filter(sort_array(collect_list(key)), (key, i) -> i > 0 AND i % {per_block} = 0)"
-    cuts_json, cut_count = sampled.selectExpr(f"to_json({every_nth})", f"size({every_nth})").first()
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(sampled.schema["key"].dataType))
-    halving_steps = F.lit([2**power for power in range(cut_count.bit_length(), -1, -1)])
-    cuts_passed = F.aggregate(
-        halving_steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed),
-    )
-    return frame.withColumn(BLOCK, cuts_passed)
+
+    order_by: Sequence[str]
+    cuts: Column
+    count: int
+
+    @classmethod
+    def of(cls, frame: DataFrame, order_by: Sequence[str], rows: int) -> Blocks:
+        """Find the cuts for a table of ``rows`` rows."""
+        wanted = task_count(frame.sparkSession, rows)
+        if wanted == 1:
+            return cls(order_by, F.array(), 1)
+        per_block = min(SAMPLES_PER_BLOCK, min(rows, MOST_SAMPLES) // wanted)
+        keys = frame.select(F.struct(*map(ident, order_by)).alias("key")).sample(per_block * wanted / rows, seed=0)
+        every_nth = f"filter(sort_array(collect_list(key)), (key, i) -> i > 0 AND i % {per_block} = 0)"
+        as_json, cut_count = keys.selectExpr(f"to_json({every_nth})", f"size({every_nth})").first()
+        return cls(order_by, F.from_json(F.lit(as_json), ArrayType(keys.schema["key"].dataType)), cut_count + 1)
+
+    def assign(self, frame: DataFrame) -> DataFrame:
+        """Add ``_block``, the number of cuts at or below the row's key, by binary search."""
+        key, block = F.struct(*map(ident, self.order_by)), F.col(BLOCK)
+        numbered = frame.withColumn(BLOCK, F.lit(0))
+        for power in reversed(range((self.count - 1).bit_length())):
+            further = block + 2**power
+            numbered = numbered.withColumn(BLOCK, F.when(F.get(self.cuts, further - 1) <= key, further).otherwise(block))
+        return numbered
+
+    def gather(self, numbered: DataFrame) -> DataFrame:
+        """Give each block a task of its own; hashing block numbers would leave some tasks empty and double others."""
+        return numbered.repartitionById(self.count, BLOCK) if self.count > 1 else numbered
 
 
 def with_running_totals(
@@ -56,23 +74,18 @@ def with_running_totals(
     frame, rows = (table.frame, table.rows) if isinstance(table, Staged) else (table, table.count())
     kept = list(map(ident, frame.columns))
     names = [(ident(amount), ident(f"running_{amount}"), ident(f"total_{amount}")) for amount in amounts]
-    if task_count(frame.sparkSession, rows) == 1:
-        return frame.selectExpr(
-            *kept,
-            *[f"sum({amount}) OVER ({running_frame(by, order_by)}) AS {running}" for amount, running, _ in names],
-            *[f"sum({amount}) OVER ({_partition(by)}) AS {total}" for amount, _, total in names],
-        )
-
-    blocked = with_blocks(frame, [*by, *order_by], rows)
-    per_block = blocked.groupBy(BLOCK, *by).agg(*[F.sum(ident(amount)).alias(amount) for amount in amounts])
-    carried = per_block.selectExpr(
-        BLOCK,
-        *map(ident, by),
-        *[f"sum({amount}) OVER ({running_frame(by, [BLOCK])}) - {amount} AS {running}" for amount, running, _ in names],
-        *[f"sum({amount}) OVER ({_partition(by)}) AS {total}" for amount, _, total in names],
-    )
-    in_block = running_frame([BLOCK, *by], order_by)
-    return attach(blocked, carried, [BLOCK, *by], null_safe=True).selectExpr(
+    totals = [f"sum({amount}) OVER ({_partition(by)}) AS {total}" for amount, _, total in names]
+    if rows <= PLAIN_WINDOW_SHARE * task_rows(frame.sparkSession):
+        so_far = [f"sum({amount}) OVER ({running_frame(by, order_by)}) AS {running}" for amount, running, _ in names]
+        return frame.selectExpr(*kept, *so_far, *totals)
+
+    blocks = Blocks.of(frame, [*by, *order_by], rows)
+    numbered = blocks.assign(frame)
+    per_block = numbered.groupBy(BLOCK, *by).agg(*[F.sum(ident(amount)).alias(amount) for amount in amounts])
+    up_to_block, in_block = running_frame(by, [BLOCK]), running_frame([BLOCK, *by], order_by)
+    earlier = [f"sum({amount}) OVER ({up_to_block}) - {amount} AS {running}" for amount, running, _ in names]
+    carried = per_block.selectExpr(BLOCK, *map(ident, by), *earlier, *totals)
+    return blocks.gather(attach(numbered, carried, [BLOCK, *by], null_safe=True)).selectExpr(
         *kept,
         *[f"{running} + sum({amount}) OVER ({in_block}) AS {running}" for amount, running, _ in names],
         *[total for _, _, total in names],

@@ -31,8 +31,8 @@ CELL_KM = 1.0
 CELL_GROWTH = 4
 # Keeps a place that lies exactly on a radius from falling outside it through rounding.
 BOUNDARY_SLACK_KM = 1e-11
-# About how many places a point is compared with; it sizes the tasks.
-PAIRS_PER_POINT = 100
+# Measuring a point costs about as much as handling this many ordinary rows; it sizes the tasks.
+ROWS_PER_POINT = 20
 
 _AXES = "xyz"
 _ROOT_CELL = "-1L"
@@ -74,11 +74,11 @@ class PlaceGrid:
         places within the radius of that label, boundary included.
         """
         distinct = stage(points.select("lon", "lat").where(is_valid_point()).distinct())
-        tasks = task_count(points.sparkSession, distinct.rows * PAIRS_PER_POINT)
+        tasks = task_count(points.sparkSession, distinct.rows * ROWS_PER_POINT)
         located = distinct.frame.withColumns(position_km()).selectExpr("*", f"{_cell_id(0)} AS tile")
         limits = {label: (chord_km(km) + BOUNDARY_SLACK_KM) ** 2 for label, km in radii_km.items()}
 
-        in_reach = self._cells_in_reach(located, max(limits.values(), default=0.0), tasks)
+        in_reach = self._cells_in_reach(located, max(limits.values(), default=0.0))
         point_gap = _squared([f"greatest(box_low_{a} - {a}, {a} - box_high_{a}, 0D)" for a in _AXES])
         nearby = attach(located.repartition(tasks, "lon", "lat"), in_reach, ["tile"])
         nearby = nearby.where(f"reach IS NULL OR {point_gap} <= reach").select("lon", "lat", *_AXES, "place_set", "cell")
@@ -101,7 +101,7 @@ class PlaceGrid:
         """Add the measures to every row; they are null where the row has no valid point."""
         return attach(rows, self.measure(rows, radii_km), ["lon", "lat"])
 
-    def _cells_in_reach(self, located: DataFrame, squared_radius: float, tasks: int) -> DataFrame:
+    def _cells_in_reach(self, located: DataFrame, squared_radius: float) -> DataFrame:
         """Per tile and set: the finest cells that can matter, and ``reach``, the squared distance that bounds them.
 
         No point of a tile is further from its nearest place than from any cell's witness. A cell whose whole box lies
@@ -112,7 +112,7 @@ class PlaceGrid:
         reach = f"greatest(min({to_witness}) OVER (PARTITION BY tile, place_set), {squared_radius!r}D) AS reach"
         searched = ["tile", *_box_columns("tile"), "place_set"]
 
-        tiles = located.groupBy("tile").agg(*_bounding_box("tile")).repartition(tasks, "tile")
+        tiles = located.groupBy("tile").agg(*_bounding_box("tile"))
         each_set = f"explode(sequence(0, {len(self.names) - 1})) AS place_set"
         kept = tiles.selectExpr("*", each_set, f"{_ROOT_CELL} AS child")
         for _ in range(self.levels):

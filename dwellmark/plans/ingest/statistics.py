@@ -29,9 +29,7 @@ def population_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | No
     City totals are left out, since they would count everyone twice. The table is kept as CSV.
     """
     folder = output_folder(spark, out_dir, "population_feed_ingest")
-    stored = _ingest_once(spark, data_dir, folder, population_panel, "district_population")
-    # The keys are never null, so a null read from CSV was written as an empty string.
-    return stored.fillna("", ["area_name", "class_name"])
+    return _ingest_once(spark, data_dir, folder, population_panel, "district_population")
 
 
 def _ingest_once(

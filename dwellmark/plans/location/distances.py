@@ -8,14 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellmark.concurrency import run_together
 from dwellmark.functions.geo import haversine_km, is_valid_point
 from dwellmark.functions.sales import district
 from dwellmark.operators.joins import attach
 from dwellmark.operators.proximity import PlaceGrid
-from dwellmark.plans.location.geocoding import located_sales
+from dwellmark.plans.location.geocoding import located_sales, measure_located_sales
 from dwellmark.sources.schemas import SALE_KEY
 from dwellmark.sources.tables import read_table
+from dwellmark.staging import stage
 
 LANDMARKS = ("business_east", "business_west", "river")
 
@@ -23,14 +23,14 @@ LANDMARKS = ("business_east", "business_west", "river")
 def landmark_distances(spark: SparkSession, data_dir: str, names: Sequence[str] = LANDMARKS) -> DataFrame:
     """Measure each backfilled sale's distance to the nearest listed point of each landmark, however far."""
     points = read_table(spark, data_dir, "landmarks")
-    build_grid = partial(PlaceGrid.build, {name: points.where(F.col("landmark") == name) for name in names})
-    sales, grid = run_together(spark, partial(located_sales, spark, data_dir), build_grid)
-    return grid.enrich(sales.select(*SALE_KEY, "lon", "lat"), radii_km={}).drop("lon", "lat")
+    lay_out = partial(PlaceGrid.build, {name: points.where(F.col("landmark") == name) for name in names})
+    return measure_located_sales(spark, data_dir, lay_out, radii_km={}).drop("name")
 
 
 def leader_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each backfilled sale's distance to its district's leading complex, whose price the others follow."""
-    sales = located_sales(spark, data_dir).select(*SALE_KEY, district().alias("district"), "name", "target", "lon", "lat")
+    located = located_sales(spark, data_dir).withColumn("district", district())
+    sales = stage(located.select(*SALE_KEY, "district", "name", "target", "lon", "lat")).frame
     distance = F.when(is_valid_point(), haversine_km("lon", "lat", "leader_lon", "leader_lat"))
     led = attach(sales.drop("name", "target"), district_leaders(sales), ["district"])
     return led.select(*SALE_KEY, "district", "leader_name", distance.alias("leader_km"))

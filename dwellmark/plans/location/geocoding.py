@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +16,20 @@ from dwellmark.operators.geocoding import (
     backfill,
     classify_replies,
     fill_coordinates,
+    locate_sites,
     pending_addresses,
     resolve_addresses,
     with_full_address,
+    with_site,
     without_failed,
 )
+from dwellmark.operators.joins import attach
 from dwellmark.operators.profiling import joint_null_counts
+from dwellmark.operators.proximity import PlaceGrid
 from dwellmark.sources import files
 from dwellmark.sources.csv import write_csv
 from dwellmark.sources.geocoder import DEFAULT_BATCH_SIZE, resolve_resumably
-from dwellmark.sources.outputs import write_routed
+from dwellmark.sources.outputs import next_run, write_routed
 from dwellmark.sources.schemas import SALE_KEY
 from dwellmark.sources.tables import read_sales, read_table, small_table
 from dwellmark.staging import output_folder, stage
@@ -54,6 +58,16 @@ def located_training_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_failed(backfill(read_table(spark, data_dir, "deals_train"), recorded_service(spark, data_dir)))
 
 
+def measure_located_sales(
+    spark: SparkSession, data_dir: str, lay_out: Callable[[], PlaceGrid], radii_km: Mapping[str, float]
+) -> DataFrame:
+    """The key and name of each sale that the backfill keeps, with a grid's measures from its coordinates there."""
+    sales = with_site(read_sales(spark, data_dir)).select(*SALE_KEY, "name", "site")
+    sites, grid = run_together(spark, partial(locate_sites, sales, recorded_service(spark, data_dir)), lay_out)
+    measured = grid.enrich(sites.select("site", "lon", "lat"), radii_km).drop("lon", "lat")
+    return attach(sales, measured, ["site"], how="inner").drop("site")
+
+
 def lookup_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the distinct addresses that need a lookup, with their relaxed forms and the sales waiting for each."""
     return pending_addresses(with_full_address(read_sales(spark, data_dir)))
@@ -100,11 +114,12 @@ def coordinate_backfill(
 ) -> DataFrame:
     """Fill missing coordinates by address lookup, and remove the sales whose address the service does not know.
 
-    Builds on the outcomes that ``continue_lookup`` has stored in ``out_dir``, and writes what :func:`write_backfill`
-    lists. Returns each remaining sale's coordinates and where they came from.
+    It can be resumed: the lookup goes on from the outcomes stored in ``out_dir``, and each run writes the files of
+    :func:`write_backfill` to a numbered folder. Returns each remaining sale's coordinates and where they came from.
     """
     outcomes = continue_lookup(spark, data_dir, out_dir, service, batch_size)
-    stored = write_backfill(spark, data_dir, outcomes, output_folder(spark, out_dir, "coordinate_backfill"))
+    _, folder = next_run(spark, output_folder(spark, out_dir, "coordinate_backfill"))
+    stored = write_backfill(spark, data_dir, outcomes, folder)
     return stored["train"].union(stored["test"]).select(*SALE_KEY, "lon", "lat", "source")
 
 
@@ -115,20 +130,13 @@ def write_backfill(spark: SparkSession, data_dir: str, outcomes: DataFrame, fold
     ``no_address`` sales, which are also given as CSV for correction by hand. ``missing_coordinates.json`` holds the
     counts before and after.
     """
-    found = stage(outcomes)
-    filled = fill_coordinates(with_full_address(read_sales(spark, data_dir, spread=True)), found)
-
-    def write_sales() -> dict[str, DataFrame]:
-        stored = write_routed(filled, f"{folder}/sales", BACKFILL_ROUTES)
-        run_together(spark, *[partial(write_csv, stored[name], f"{folder}/{name}") for name in ("failed", "no_address")])
-        return stored
-
-    def write_counts() -> None:
-        sales = read_sales(spark, data_dir)
-        counts = _missing_before_and_after(sales, fill_coordinates(with_full_address(sales), found)).collect()
-        files.write_record(spark, f"{folder}/missing_coordinates.json", {"counts": [row.asDict() for row in counts]})
-
-    return run_together(spark, write_sales, write_counts)[0]
+    filled = fill_coordinates(with_full_address(read_sales(spark, data_dir, spread=True)), outcomes)
+    stored = write_routed(filled, f"{folder}/sales", BACKFILL_ROUTES)
+    missing = _missing_before_and_after(read_sales(spark, data_dir), stored["train"].union(stored["test"]))
+    side_files = [partial(write_csv, stored[name], f"{folder}/{name}") for name in ("failed", "no_address")]
+    counts, *_ = run_together(spark, missing.collect, *side_files)
+    files.write_record(spark, f"{folder}/missing_coordinates.json", {"counts": [row.asDict() for row in counts]})
+    return stored
 
 
 def geocode_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

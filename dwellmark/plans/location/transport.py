@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from dwellmark.concurrency import run_together
 from dwellmark.functions.numbers import weighted_sum
-from dwellmark.operators.geocoding import backfill, without_failed
+from dwellmark.operators.geocoding import locate_sites, with_site
 from dwellmark.operators.groups import group_modes, inconsistent_groups
 from dwellmark.operators.joins import attach
 from dwellmark.operators.proximity import PlaceGrid
 from dwellmark.operators.reconcile import require_equal
-from dwellmark.plans.location.geocoding import located_sales, recorded_service
-from dwellmark.sources.csv import write_train_and_test_csv
+from dwellmark.plans.location.geocoding import measure_located_sales, recorded_service
+from dwellmark.sources.csv import read_train_and_test_csv, write_train_and_test_csv
 from dwellmark.sources.schemas import SALE_KEY
 from dwellmark.sources.tables import read_sales, read_table, unstack_sales
 from dwellmark.staging import output_folder, stage
@@ -61,16 +61,16 @@ def transport_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     sales = read_sales(spark, data_dir)
     measured = measure_transport(sales, stop_grid(spark, data_dir))
     inputs = unstack_sales(sales)
-    write = partial(write_train_and_test_csv, measured, output_folder(spark, out_dir, "transport_features"))
+    folder = output_folder(spark, out_dir, "transport_features")
+    write = partial(write_train_and_test_csv, measured, folder)
     written, *received = run_together(spark, write, *[table.count for table in inputs.values()])
     require_equal("Rows of transport features", dict(zip(inputs, received)), written)
-    return measured
+    return read_train_and_test_csv(spark, folder, dict(measured.dtypes))
 
 
 def geocoded_transport_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill coordinates first, so that subway and bus access is known for nearly all sales."""
-    sales, stops = run_together(spark, partial(located_sales, spark, data_dir), partial(stop_grid, spark, data_dir))
-    return measure_transport(sales, stops)
+    return measure_located_sales(spark, data_dir, partial(stop_grid, spark, data_dir), RADII_KM)
 
 
 def transport_profile_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,13 +78,8 @@ def transport_profile_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The sales are read once, into a count per name and site; lookup and measuring work on that much smaller table.
     """
-
-    def located_sites() -> DataFrame:
-        site = ["name", "region", "road", "lot", "lon", "lat"]
-        sites = stage(read_sales(spark, data_dir).groupBy(*site).agg(F.count("*").alias("sale_count")))
-        return without_failed(backfill(sites.frame, recorded_service(spark, data_dir)))
-
-    sites, stops = run_together(spark, located_sites, partial(stop_grid, spark, data_dir))
+    locate = partial(locate_sites, with_site(read_sales(spark, data_dir)), recorded_service(spark, data_dir), ["name"])
+    sites, stops = run_together(spark, locate, partial(stop_grid, spark, data_dir))
     return profile_by_name(stops.enrich(sites, RADII_KM))
 
 
@@ -93,7 +88,7 @@ def transport_name_conflicts(spark: SparkSession, data_dir: str, out_dir: str |
 
     The transport rows of those names are stored for review.
     """
-    measured = geocoded_transport_features(spark, data_dir).where("name <> ''")
+    measured = stage(geocoded_transport_features(spark, data_dir).where("name <> ''")).frame
     conflicts = stage(inconsistent_groups(measured.withColumn("sale_count", F.lit(1)), ["name"], MEASURES, "sale_count"))
     for_review = attach(measured, conflicts.select("name"), ["name"], how="left_semi")
     for_review.write.parquet(output_folder(spark, out_dir, "transport_name_conflicts"))

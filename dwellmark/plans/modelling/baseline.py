@@ -35,6 +35,7 @@ from dwellmark.staging import output_folder, stage
 
 TREE_COUNT = 5
 TREE_DEPTH = 10
+SPLIT_CANDIDATES = 32
 # Stands for a null that interpolation left; below all real values, so a split can set it apart.
 UNKNOWN_AMOUNT = -1e9
 COHORT_SIZE = 100
@@ -160,7 +161,7 @@ def _train_and_validate(matrices: Matrices, path: str) -> None:
     spark, train = matrices.train.sparkSession, matrices.train
     held_out, rows = run_together(spark, partial(is_held_out, train, "row_id", HOLDOUT_SHARE, SPLIT_SEED), train.count)
     fit_rows = _with_vector(train.where(~held_out), matrices.features).selectExpr("row_id", "target AS label", "features")
-    forest = random_forest(TREE_COUNT, TREE_DEPTH).fit(training_layout(fit_rows, rows))
+    forest = random_forest(TREE_COUNT, TREE_DEPTH, SPLIT_CANDIDATES).fit(training_layout(fit_rows, rows))
 
     scores = Observation()
     validation = (

@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dwellmark.functions.columns import text_columns
 from dwellmark.functions.sales import district
-from dwellmark.operators.encoding import fit_codes, one_hot, standardise
+from dwellmark.operators.encoding import Labels, one_hot, standardise
 from dwellmark.sources.outputs import write_table
 from dwellmark.sources.schemas import SALE_KEY
 from dwellmark.sources.tables import read_sales
 from dwellmark.staging import output_folder
 
 SCALED_COLUMNS = ("area", "floor", "built_year")
+# The text that differs from sale to sale within a complex; all other text describes the complex.
+CONTRACT_TEXT = ("filed_on", "deal_type", "broker_location", "year", "month")
+
+
+def sale_labels(sales: DataFrame) -> Labels:
+    """The labels of all text columns of stacked sales."""
+    text = text_columns(sales)
+    of_contract = [name for name in text if name in CONTRACT_TEXT]
+    return Labels.of(sales, [of_contract, [name for name in text if name not in of_contract]])
 
 
 def category_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -20,8 +29,8 @@ def category_codes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Labels seen only in test sales get codes of their own after the training labels.
     """
-    sales = read_sales(spark, data_dir, spread=True)
-    return write_table(fit_codes(sales, text_columns(sales)), output_folder(spark, out_dir, "category_codes"))
+    codes = sale_labels(read_sales(spark, data_dir)).fit_codes()
+    return write_table(codes, output_folder(spark, out_dir, "category_codes"))
 
 
 def scale_and_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmark.concurrency import run_together
-from dwellmark.functions.columns import flag, numeric_columns, text_columns
+from dwellmark.functions.columns import flag, numeric_columns
 from dwellmark.functions.sales import SOUTHERN_DISTRICTS, district, neighbourhood
 from dwellmark.operators.cleaning import clear_placeholders, screen_sparse_columns
-from dwellmark.operators.encoding import encode, fit_codes
-from dwellmark.operators.interpolation import interpolate
+from dwellmark.operators.interpolation import Interpolation
 from dwellmark.operators.reconcile import require_equal
 from dwellmark.plans.preparation.cleaning import has_usual_area
+from dwellmark.plans.preparation.encoding import sale_labels
 from dwellmark.sources.outputs import TRAIN_AND_TEST, build_once, routed_path, write_routed
 from dwellmark.sources.schemas import CODE_COLUMNS, PLACEHOLDERS, SALE_KEY
 from dwellmark.sources.tables import read_sales
@@ -70,21 +71,19 @@ def _write_matrices(spark: SparkSession, data_dir: str, path: str) -> None:
     too_empty = [column.column_name for column in screen if not column.kept and column.column_name not in spared]
     with_gaps = {column.column_name for column in screen if column.null_count}
 
-    table = _as_categories_and_amounts(clear_placeholders(sales, PLACEHOLDERS)).drop(*too_empty)
-    categories = text_columns(table)
+    cleared = clear_placeholders(read_sales(spark, data_dir, spread=True), PLACEHOLDERS)
+    table = _as_categories_and_amounts(cleared).drop(*too_empty)
     gappy_amounts = [name for name in numeric_columns(table, excluding=["target"]) if name in with_gaps]
-    # Outliers still serve as neighbours for interpolation, but their labels get no codes.
-    codes, filled = run_together(
-        spark,
-        lambda: stage(fit_codes(table.where(is_kept_sale), categories)),
-        lambda: interpolate(table, gappy_amounts, order_by=SALE_KEY, rows=rows),
-    )
-    matrix = encode(filled.where(is_kept_sale), codes, categories).withColumn("is_new", flag(F.col("built_year") >= NEW_SINCE))
-    run_together(
-        spark,
-        lambda: write_routed(matrix, f"{path}/matrix", TRAIN_AND_TEST),
-        lambda: codes.frame.write.parquet(f"{path}/codes"),
-    )
+
+    def encode() -> DataFrame:
+        labels = sale_labels(table.where(is_kept_sale))
+        codes = stage(labels.fit_codes())
+        return run_together(spark, partial(labels.encode, table, codes), partial(codes.frame.write.parquet, f"{path}/codes"))[0]
+
+    # Outliers get no codes, but they stay until they have served as neighbours for the interpolation.
+    encoded, gaps = run_together(spark, encode, partial(Interpolation.plan, sales, gappy_amounts, SALE_KEY, rows))
+    matrix = gaps.apply(encoded).where(is_kept_sale).withColumn("is_new", flag(F.col("built_year") >= NEW_SINCE))
+    write_routed(matrix, f"{path}/matrix", TRAIN_AND_TEST)
 
 
 def _as_categories_and_amounts(sales: DataFrame) -> DataFrame:

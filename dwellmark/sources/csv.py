@@ -56,12 +56,23 @@ def write_report(report: DataFrame, path: str, order_by: str) -> None:
     ordered.write.options(**_DIALECT).csv(path)
 
 
-def read_written_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    """Read what this module wrote, with declared types. An empty string comes back as null."""
-    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n", mode="FAILFAST")
+def read_written_csv(spark: SparkSession, path: str, columns: Columns, empty_is_null: bool = False) -> DataFrame:
+    """Read what this module wrote, with declared types.
+
+    Null is written as nothing and an empty string as ``""``. Most programs read both as missing, and so does
+    ``empty_is_null``.
+    """
+    # Naming a non-character as the text for null keeps Spark from taking "" for it.
+    null_text = "" if empty_is_null else "\uffff"
+    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n", nullValue=null_text, mode="FAILFAST")
     return reader.schema(ddl(columns)).csv(path)
 
 
+def read_train_and_test_csv(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:
+    """Read what :func:`write_train_and_test_csv` wrote, stacked again."""
+    return read_written_csv(spark, f"{folder}/{{train,test}}", columns)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,

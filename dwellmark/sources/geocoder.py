@@ -9,7 +9,6 @@ from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dwellmark.operators.geocoding import (
     ANY_MISS,
@@ -21,8 +20,8 @@ from dwellmark.operators.geocoding import (
 )
 from dwellmark.operators.joins import attach
 from dwellmark.sources import files
-from dwellmark.sources.outputs import VersionedTable
-from dwellmark.staging import Staged, as_staged, stage
+from dwellmark.sources.outputs import VersionedTable, next_run
+from dwellmark.staging import Staged, stage
 
 OUTCOME_COLUMNS = {
     "full_address": "string",
@@ -75,7 +74,7 @@ class LiveService:
 
 
 def resolve_resumably(
-    addresses: DataFrame | Staged,
+    addresses: DataFrame,
     service: AddressService,
     folder: str,
     batch_size: int = DEFAULT_BATCH_SIZE,
@@ -86,19 +85,18 @@ def resolve_resumably(
     Outcomes are stored after every ``batch_size`` addresses, so a stop costs at most one batch; choose a batch of a few
     minutes' work for a live service. Failed addresses count as settled. Deferred ones are asked again by the next run.
     """
-    wanted = addresses.frame if isinstance(addresses, Staged) else addresses
-    spark = wanted.sparkSession
+    spark = addresses.sparkSession
     table = VersionedTable(spark, f"{folder}/outcomes", OUTCOME_COLUMNS, key=["full_address"])
     if table.latest_version() >= 0:
         settled = table.read().where("outcome <> 'deferred'").select("full_address")
-        addresses = attach(wanted, settled, ["full_address"], how="left_anti")
-    unsettled = as_staged(addresses)
+        addresses = attach(addresses, settled, ["full_address"], how="left_anti")
+    unsettled = stage(addresses)
 
-    run = len(files.find(spark, f"{folder}/runs/*.json")) + 1
+    run, run_folder = next_run(spark, folder)
     batches = math.ceil(unsettled.rows / batch_size)
-    files.write_record(spark, f"{folder}/runs/{run:06d}.json", {"addresses": unsettled.rows, "batches": batches})
+    files.write_record(spark, f"{run_folder}/started.json", {"addresses": unsettled.rows, "batches": batches})
     for batch in range(batches):
-        share = unsettled.frame.where(f"pmod(xxhash64(full_address), {batches}) = {batch}")
+        share = unsettled.where(f"pmod(xxhash64(full_address), {batches}) = {batch}")
         outcomes = resolve_addresses(share, service, relax_after)
         table.commit(outcomes.selectExpr("*", f"if(outcome = 'deferred', NULL, {run}) AS settled_in_run"))
     return table.read().select(*OUTCOME_COLUMNS)

@@ -40,6 +40,12 @@ def build_once(spark: SparkSession, folder: str, build: Callable[[str], object])
     return path
 
 
+def next_run(spark: SparkSession, folder: str) -> tuple[int, str]:
+    """The number, from 1, and the path of a new run in a folder that keeps all earlier ones."""
+    number = 1 + max((int(path.rsplit("-", 1)[1]) for path in files.find(spark, f"{folder}/run-[0-9]*")), default=0)
+    return number, f"{folder}/run-{number:06d}"
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as stored."""
     frame.write.parquet(path)

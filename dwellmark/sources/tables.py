@@ -64,6 +64,11 @@ def read_sales(spark: SparkSession, data_dir: str, spread: bool = False) -> Data
     return stack_sales(*[read_table(spark, data_dir, name, spread) for name in ("deals_train", "deals_test")])
 
 
+def present_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """The input tables that a folder holds."""
+    return [name for name in TABLES if files.exists(spark, f"{data_dir}/{name}.parquet")]
+
+
 def check_inputs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
     """Fail, listing every problem, unless the tables exist and hold their declared columns with the declared types."""
     problems = []

@@ -68,7 +68,7 @@ def stage(frame: DataFrame, **metrics: Column) -> Staged:
     """Checkpoint a table. Its rows, bytes and any further aggregate ``metrics`` are measured in the same pass."""
     shared_folder(frame.sparkSession)
     observation = Observation()
-    sizes = {"staged_rows": F.expr("count(*)"), "staged_bytes": F.sum(row_bytes(frame))}
+    sizes = {"staged_rows": F.expr("count(*)"), "staged_bytes": F.sum(_row_bytes(frame))}
     stored = frame.observe(observation, *named(sizes | metrics)).checkpoint()
     measured = dict(observation.get)
     return Staged(stored, measured.pop("staged_rows"), measured.pop("staged_bytes") or 0, measured)
@@ -79,7 +79,7 @@ def as_staged(table: DataFrame | Staged) -> Staged:
     return table if isinstance(table, Staged) else stage(table)
 
 
-def row_bytes(frame: DataFrame) -> Column:
+def _row_bytes(frame: DataFrame) -> Column:
     """The memory that a row of the table takes in a join's hash table, rounded up."""
     return F.expr(" + ".join(["32L", *[_bytes_sql(ident(f.name), f.dataType) for f in frame.schema]]))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmark.functions.sales import district_label
-from dwellmark.operators.geocoding import classify_replies
+from dwellmark.operators.geocoding import address_cache
 from dwellmark.staging import output_folder
 from dwellmark.streaming.io import read_stream, upsert_stream
 
@@ -20,13 +20,7 @@ def stream_geocode_cache(spark: SparkSession, data_dir: str, out_dir: str | None
 
     An address takes its earliest hit by reply time, whenever that hit is logged; no other reply erases coordinates.
     """
-    replies = classify_replies(read_stream(spark, data_dir, "geocoder_replies"))
-    per_address = replies.groupBy("address").agg(
-        F.expr("min(if(kind = 'hit', struct(replied_at, reply_id, lon, lat), NULL)) AS hit"),
-        F.expr("count(*) AS reply_count"),
-        F.expr("count_if(kind = 'hit') AS hit_count"),
-    )
-    cache = per_address.selectExpr("address", "hit.lon", "hit.lat", "hit.reply_id AS hit_reply_id", "reply_count", "hit_count")
+    cache = address_cache(read_stream(spark, data_dir, "geocoder_replies"))
     return upsert_stream(cache, ["address"], output_folder(spark, out_dir, "stream_geocode_cache"))
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from dwellmark.session import build_session
+from tests.awkward import write_awkward_inputs
 from tests.support import CLUSTER_SCALE, settings
 
 
@@ -29,6 +30,11 @@ def medium_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(small_data: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_awkward_inputs(small_data, tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture(params=["small_plan", "cluster_plan"])
 def either_plan(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[None]:
     """Runs a test twice: as it is, and with limits so low that a few rows take the plans meant for billions."""
