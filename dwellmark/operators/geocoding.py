@@ -25,14 +25,18 @@ EMPTY_ONLY = ("empty",)
 
 
 class AddressService(Protocol):
-    """Something that can be asked for addresses."""
+    """Something that can be asked for addresses, ``batch_size`` of them between two saves of a resumable lookup."""
+
+    batch_size: int | None
 
     def answers(self, requests: DataFrame) -> Staged:
         """For a table of ``address`` values, at least their rows of :func:`settle_requests`."""
 
 
 class RecordedReplies:
-    """An address service played back from the log of its replies."""
+    """An address service played back from the log of its replies. Asking again costs nothing, so it is not batched."""
+
+    batch_size: int | None = None
 
     def __init__(self, replies: DataFrame, count_replies: bool = False) -> None:
         self._replies = replies

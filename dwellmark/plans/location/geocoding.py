@@ -28,7 +28,7 @@ from dwellmark.operators.profiling import joint_null_counts
 from dwellmark.operators.proximity import PlaceGrid
 from dwellmark.sources import files
 from dwellmark.sources.csv import write_csv
-from dwellmark.sources.geocoder import DEFAULT_BATCH_SIZE, resolve_resumably
+from dwellmark.sources.geocoder import resolve_resumably
 from dwellmark.sources.outputs import next_run, write_routed
 from dwellmark.sources.schemas import SALE_KEY
 from dwellmark.sources.tables import read_sales, read_table, small_table
@@ -90,11 +90,7 @@ def geocode_addresses(
 
 
 def continue_lookup(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    service: AddressService | None = None,
-    batch_size: int = DEFAULT_BATCH_SIZE,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, service: AddressService | None = None
 ) -> DataFrame:
     """Run the address lookup, or take it up where the last run in ``out_dir`` stopped or ran out of allowance.
 
@@ -102,22 +98,18 @@ def continue_lookup(
     """
     folder = output_folder(spark, out_dir, "address_lookup")
     service = service or recorded_service(spark, data_dir)
-    return resolve_resumably(lookup_addresses(spark, data_dir), service, folder, batch_size)
+    return resolve_resumably(lookup_addresses(spark, data_dir), service, folder)
 
 
 def coordinate_backfill(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    service: AddressService | None = None,
-    batch_size: int = DEFAULT_BATCH_SIZE,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, service: AddressService | None = None
 ) -> DataFrame:
     """Fill missing coordinates by address lookup, and remove the sales whose address the service does not know.
 
     It can be resumed: the lookup goes on from the outcomes stored in ``out_dir``, and each run writes the files of
     :func:`write_backfill` to a numbered folder. Returns each remaining sale's coordinates and where they came from.
     """
-    outcomes = continue_lookup(spark, data_dir, out_dir, service, batch_size)
+    outcomes = continue_lookup(spark, data_dir, out_dir, service)
     _, folder = next_run(spark, output_folder(spark, out_dir, "coordinate_backfill"))
     stored = write_backfill(spark, data_dir, outcomes, folder)
     return stored["train"].union(stored["test"]).select(*SALE_KEY, "lon", "lat", "source")

@@ -78,21 +78,24 @@ def read_csv(
     path: str,
     types: Mapping[int | str, str] | None = None,
     columns: Sequence[str] | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV files of an unknown layout, inferring the column types.
 
     ``types`` overrides the inference by column name or 0-based position. It applies while parsing, because a cast
     afterwards could not bring back a phone number's leading zero. With ``columns``, only those are parsed.
+    ``multi_line`` allows line breaks inside quoted values, at the price that each file is read by a single task.
     """
     if not files.find(spark, path):
         raise InputError(f"CSV input is missing: nothing at {path}")
     forced = types or {}
-    inferred = spark.read.options(**_DIALECT, inferSchema=True).csv(path).dtypes
+    dialect = _DIALECT | {"multiLine": multi_line}
+    inferred = spark.read.options(**dialect, inferSchema=True).csv(path).dtypes
     unknown = set(forced) - {key for position, (name, _) in enumerate(inferred) for key in (position, name)}
     if unknown:
         raise InputError(f"{path} has no columns {sorted(map(str, unknown))}")
     declared = {name: forced.get(name, forced.get(position, found)) for position, (name, found) in enumerate(inferred)}
-    table = spark.read.options(**_DIALECT).schema(ddl(declared)).csv(path)
+    table = spark.read.options(**dialect).schema(ddl(declared)).csv(path)
     return table.select(*map(ident, columns)) if columns else table
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -19,8 +18,9 @@ from dwellmark.operators.geocoding import (
     settle_requests,
 )
 from dwellmark.operators.joins import attach
+from dwellmark.operators.ordering import with_row_numbers
 from dwellmark.sources import files
-from dwellmark.sources.outputs import VersionedTable, next_run
+from dwellmark.sources.outputs import VersionedTable, next_run, write_table
 from dwellmark.staging import Staged, stage
 
 OUTCOME_COLUMNS = {
@@ -30,7 +30,6 @@ OUTCOME_COLUMNS = {
     "lat": "double",
     "settled_in_run": "int",
 }
-DEFAULT_BATCH_SIZE = 50_000_000
 
 
 @dataclass(frozen=True)
@@ -46,6 +45,7 @@ class LiveService:
     fetch: Callable[[str], tuple[int | None, str | None]]
     connections: int = 4
     retry_seconds: float = 5.0
+    batch_size: int | None = 1_000
 
     def answers(self, requests: DataFrame) -> Staged:
         """Ask for each address. The replies are checkpointed at once, so later steps never cause a second call."""
@@ -77,13 +77,12 @@ def resolve_resumably(
     addresses: DataFrame,
     service: AddressService,
     folder: str,
-    batch_size: int = DEFAULT_BATCH_SIZE,
     relax_after: Sequence[str] = ANY_MISS,
 ) -> DataFrame:
     """Resolve the addresses that the outcome table in ``folder`` has not settled yet, and return that table.
 
-    Outcomes are stored after every ``batch_size`` addresses, so a stop costs at most one batch; choose a batch of a few
-    minutes' work for a live service. Failed addresses count as settled. Deferred ones are asked again by the next run.
+    Outcomes are stored after each of the service's batches, so a stop costs at most one batch. Failed addresses count
+    as settled; deferred ones are asked for again by the next run.
     """
     spark = addresses.sparkSession
     table = VersionedTable(spark, f"{folder}/outcomes", OUTCOME_COLUMNS, key=["full_address"])
@@ -93,10 +92,18 @@ def resolve_resumably(
     unsettled = stage(addresses)
 
     run, run_folder = next_run(spark, folder)
-    batches = math.ceil(unsettled.rows / batch_size)
-    files.write_record(spark, f"{run_folder}/started.json", {"addresses": unsettled.rows, "batches": batches})
-    for batch in range(batches):
-        share = unsettled.where(f"pmod(xxhash64(full_address), {batches}) = {batch}")
-        outcomes = resolve_addresses(share, service, relax_after)
+    files.write_record(spark, f"{run_folder}/started.json", {"addresses": unsettled.rows})
+    for batch in _batches(unsettled, service.batch_size or unsettled.rows, f"{run_folder}/queue"):
+        outcomes = resolve_addresses(batch, service, relax_after)
         table.commit(outcomes.selectExpr("*", f"if(outcome = 'deferred', NULL, {run}) AS settled_in_run"))
     return table.read().select(*OUTCOME_COLUMNS)
+
+
+def _batches(addresses: Staged, size: int, queue_path: str) -> Iterator[DataFrame | Staged]:
+    """The addresses, ``size`` at a time. They are queued in order, so a batch reads only its own row groups."""
+    if addresses.rows > size:
+        queue = write_table(with_row_numbers(addresses, "place", order_by=["full_address"]), queue_path)
+        for done in range(0, addresses.rows, size):
+            yield queue.where(f"place > {done} AND place <= {done + size}")
+    elif addresses.rows:
+        yield addresses
