@@ -47,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[on_spark], help="run a job")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--output", help="folder for the files that the job writes")
-    run.add_argument("--save", help="store the result as a Parquet table at this path instead of showing its first rows")
+    run.add_argument("--save", help="store the result as Parquet at this path instead of showing its first rows")
     run.add_argument("--set", action="append", default=[], type=_option, metavar="NAME=VALUE", help="a job option")
     run.set_defaults(command=_run)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dwellmark.functions.columns import ColumnLike
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
 _CSV_LINE = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"

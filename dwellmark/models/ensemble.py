@@ -22,7 +22,7 @@ MODEL_SEED = 1
 
 
 def boosted_trees(tree_count: int = 12, max_depth: int = 5, learning_rate: float = 0.3) -> GBTRegressor:
-    """Gradient-boosted trees with squared error. Each level of each tree is a pass over the data, hence few and bold."""
+    """Gradient-boosted trees with squared error; few and bold, as each level of each tree is a pass over the data."""
     return GBTRegressor(maxIter=tree_count, maxDepth=max_depth, stepSize=learning_rate, maxBins=64, seed=MODEL_SEED)
 
 
@@ -94,7 +94,7 @@ class Voting:
     def settings(self) -> dict[str, Any]:
         """The features and the members' parameters, for the record of a run."""
         members = {
-            name: {"type": type(member).__name__, **{p.name: member.getOrDefault(p) for p in member.params if member.isSet(p)}}
+            name: {param.name: member.getOrDefault(param) for param in member.params if member.isSet(param)}
             for name, member in self.members.items()
         }
         return {"features": [*self.amounts, *self.categories], "members": members, "weights": self.weights}

@@ -59,7 +59,8 @@ def permutation_rises(
     )
     rise = F.sum(squared_error(label, "prediction") - F.col("squared_error")).alias("total_rise")
     names = f"array({', '.join(map(literal, features))})"
-    return score(variants).groupBy("index", "repeat").agg(rise).selectExpr(f"{names}[index] AS feature", "repeat", "total_rise")
+    rises = score(variants).groupBy("index", "repeat").agg(rise)
+    return rises.selectExpr(f"{names}[index] AS feature", "repeat", "total_rise")
 
 
 def explain_forest(

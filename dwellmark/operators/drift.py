@@ -20,7 +20,7 @@ def population_stability(sales: DataFrame, features: Sequence[str], bins: int =
     """Per feature of stacked sales: the population stability index of test against training, and both means.
 
     The bins are cut at the training quantiles, and nulls form one more. The sales are read once, into a table of
-    distinct values from which both the cuts and the shares are taken.
+    distinct values from which both the cuts and the shares are taken. The index is null if a table is empty.
     """
     counts = stage(
         stack_columns(sales, features, keep=["is_test"])
@@ -39,12 +39,13 @@ def population_stability(sales: DataFrame, features: Sequence[str], bins: int =
         f"greatest(try_divide({side}, sum({side}) OVER (PARTITION BY feature)), {SMALLEST_SHARE}D) AS {side}_share"
         for side in sides
     ]
+    index = "sum((test_share - train_share) * ln(test_share / train_share))"
     return (
         per_bin.selectExpr("*", *shares)
         .groupBy("feature")
         .agg(
             F.expr("int(count(*)) AS bin_count"),
-            F.expr("sum((test_share - train_share) * ln(test_share / train_share)) AS psi"),
+            F.expr(f"if(sum(train) > 0 AND sum(test) > 0, {index}, NULL) AS psi"),
             *[F.expr(f"try_divide(sum({side}_sum), sum(if(bin < 0, 0, {side}))) AS {side}_mean") for side in sides],
         )
     )

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dwellmark.concurrency import run_together
 from dwellmark.functions.addresses import compose_address, relax_address
 from dwellmark.functions.formats import read_json
 from dwellmark.functions.numbers import read_number
@@ -78,7 +79,7 @@ def classify_replies(replies: DataFrame) -> DataFrame:
 
 
 def address_cache(replies: DataFrame) -> DataFrame:
-    """Per address in a table or stream of replies: its earliest hit by reply time, and its counts of replies and hits."""
+    """Per address in a table or stream of replies: its earliest hit, and its counts of replies and hits."""
     per_address = classify_replies(replies).groupBy("address").agg(
         F.expr("min(if(kind = 'hit', struct(replied_at, reply_id, lon, lat), NULL)) AS hit"),
         F.expr("count(*) AS reply_count"),
@@ -122,7 +123,11 @@ def resolve_addresses(
     It is ``failed`` when nothing is left to ask, and ``deferred`` while a request is open: an address that was never
     answered because the allowance ran out has not failed.
     """
-    first = _ask(as_staged(addresses).frame, service, "full_address", "first")
+    wanted = addresses.frame if isinstance(addresses, Staged) else addresses
+    staged, first_answers = run_together(
+        wanted.sparkSession, partial(as_staged, addresses), partial(_ask, service, wanted, "full_address", "first")
+    )
+    first = attach(staged.frame, first_answers, ["full_address"])
     should_relax = F.col("first_kind").isin(*relax_after) & F.expr("relaxed_address <> full_address")
     retried = first.withColumn("second_address", F.when(should_relax, F.col("relaxed_address")))
     outcome = """
@@ -130,7 +135,7 @@ def resolve_addresses(
              WHEN second_kind = 'hit' THEN 'relaxed'
              WHEN first_kind IS NULL OR (second_address IS NOT NULL AND second_kind IS NULL) THEN 'deferred'
              ELSE 'failed' END AS outcome"""
-    return _ask(retried, service, "second_address", "second").selectExpr(
+    return attach(retried, _ask(service, retried, "second_address", "second"), ["second_address"]).selectExpr(
         "full_address",
         outcome,
         "coalesce(first_lon, second_lon) AS lon",
@@ -180,7 +185,7 @@ def without_failed(filled: DataFrame) -> DataFrame:
     return filled.where("source <> 'failed'")
 
 
-def _ask(rows: DataFrame, service: AddressService, address: str, prefix: str) -> DataFrame:
+def _ask(service: AddressService, rows: DataFrame, address: str, prefix: str) -> Staged:
     answers = service.answers(rows.selectExpr(f"{address} AS address").dropna().distinct())
     renamed = [F.expr(f"{name} AS {prefix}_{name}") for name in ("kind", "lon", "lat", "replies_used")]
-    return attach(rows, answers.select(F.expr(f"address AS {address}"), *renamed), [address])
+    return answers.select(F.expr(f"address AS {address}"), *renamed)

@@ -52,7 +52,7 @@ class Interpolation:
             return frame
         # The other columns cross both sorts as one packed value, which is far cheaper to copy than each on its own.
         others = [name for name in frame.columns if name not in (*self.columns, *self.blocks.order_by)]
-        packed = frame.select(*map(ident, (*self.blocks.order_by, *self.columns)), F.struct(*map(ident, others)).alias("_others"))
+        packed = frame.withColumn("_others", F.struct(*map(ident, others))).drop(*others)
         found = _with_positions(packed, self.blocks)
         for side in ("before", "after"):
             window, nearest = running_frame([BLOCK], self.blocks.order_by, descending=side == "after"), []

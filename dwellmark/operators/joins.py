@@ -11,7 +11,9 @@ from dwellmark.functions.columns import ident
 from dwellmark.sizing import task_rows
 from dwellmark.staging import Staged, as_staged, stage
 
-SAMPLES_PER_TASK = 64
+# A hot key is cut into pieces well below a task's size, since hashing may send several of them to one task.
+PIECES_PER_TASK = 4
+SAMPLES_PER_PIECE = 16
 MOST_SALTED_KEYS = 100_000
 
 
@@ -67,14 +69,14 @@ def _join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, null
 
 
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Hashes of the keys that would overfill a task, with the number of tasks that each needs.
+    """Hashes of the keys that would overfill a task, with the number of pieces to cut each into.
 
     The sample and the limit only steer where rows go; a key that they miss is still joined in full.
     """
-    rows_per_task = task_rows(facts.sparkSession)
-    fraction = min(1.0, SAMPLES_PER_TASK / rows_per_task)
+    piece_rows = task_rows(facts.sparkSession) / PIECES_PER_TASK
+    fraction = min(1.0, SAMPLES_PER_PIECE / piece_rows)
     sampled = facts.select(F.xxhash64(*map(ident, on)).alias("_key_hash")).sample(fraction, seed=0)
-    salts = sampled.groupBy("_key_hash").agg(F.ceil(F.count("*") / (fraction * rows_per_task)).alias("_salts"))
+    salts = sampled.groupBy("_key_hash").agg(F.ceil(F.count("*") / (fraction * piece_rows)).alias("_salts"))
     return stage(salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(MOST_SALTED_KEYS)).frame
 
 

@@ -55,7 +55,8 @@ class Blocks:
         numbered = frame.withColumn(BLOCK, F.lit(0))
         for power in reversed(range((self.count - 1).bit_length())):
             further = block + 2**power
-            numbered = numbered.withColumn(BLOCK, F.when(F.get(self.cuts, further - 1) <= key, further).otherwise(block))
+            has_passed = F.get(self.cuts, further - 1) <= key
+            numbered = numbered.withColumn(BLOCK, F.when(has_passed, further).otherwise(block))
         return numbered
 
     def gather(self, numbered: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def bin_number(column: str, width: float, bins: int) -> Column:
-    """Bins 1 to ``bins`` run from 0 in steps of ``width``, the last including its end; 0 and ``bins + 1`` lie outside."""
+    """Bins 1 to ``bins`` run from 0 in steps of ``width``, the last with its end; 0 and ``bins + 1`` lie outside."""
     value, end = ident(column), f"{float(width * bins)}D"
     return F.expr(f"""
         CASE WHEN {value} < 0 THEN 0

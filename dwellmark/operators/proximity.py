@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellmark.functions.columns import ident, named
+from dwellmark.functions.columns import named
 from dwellmark.functions.geo import EARTH_RADIUS_KM, arc_km, chord_km, is_valid_point, position_km
 from dwellmark.operators.joins import attach
 from dwellmark.sizing import task_count
@@ -53,13 +53,14 @@ class PlaceGrid:
         tagged = [
             table.selectExpr(f"{number} AS place_set", "lon", "lat") for number, table in enumerate(place_sets.values())
         ]
-        positions = reduce(DataFrame.union, tagged).where(is_valid_point()).select("place_set", *named(position_km()))
+        spots = reduce(DataFrame.union, tagged).where(is_valid_point()).groupBy("place_set", "lon", "lat").count()
+        positions = spots.select("place_set", F.col("count").alias("copies"), *named(position_km()))
         places = stage(positions, extent=F.expr(f"greatest({', '.join(f'max({a}) - min({a})' for a in _AXES)})"))
         extent = places.metrics["extent"] or 0.0
         levels = next(count for count in itertools.count(1) if CELL_KM * CELL_GROWTH**count >= extent)
 
         ids = [*map(_cell_id, range(levels)), _ROOT_CELL]
-        memberships = ", ".join(f"struct({cell} AS child, {parent} AS cell)" for cell, parent in itertools.pairwise(ids))
+        memberships = ", ".join(f"struct({own} AS child, {parent} AS cell)" for own, parent in itertools.pairwise(ids))
         cells = (
             places.frame.selectExpr("*", f"inline(array({memberships}))")
             .groupBy("place_set", "cell", "child")
@@ -80,13 +81,16 @@ class PlaceGrid:
 
         in_reach = self._cells_in_reach(located, max(limits.values(), default=0.0))
         point_gap = _squared([f"greatest(box_low_{a} - {a}, {a} - box_high_{a}, 0D)" for a in _AXES])
-        nearby = attach(located.repartition(tasks, "lon", "lat"), in_reach, ["tile"])
-        nearby = nearby.where(f"reach IS NULL OR {point_gap} <= reach").select("lon", "lat", *_AXES, "place_set", "cell")
+        nearby = (
+            attach(located.repartition(tasks, "lon", "lat"), in_reach, ["tile"])
+            .where(f"reach IS NULL OR {point_gap} <= reach")
+            .select("lon", "lat", *_AXES, "place_set", "cell")
+        )
         places = self.places.select(
-            "place_set", F.expr(f"{_cell_id(0)} AS cell"), *[F.expr(f"{a} AS place_{a}") for a in _AXES]
+            "place_set", "copies", F.expr(f"{_cell_id(0)} AS cell"), *[F.expr(f"{a} AS place_{a}") for a in _AXES]
         )
         pairs = attach(nearby, places, ["place_set", "cell"]).selectExpr(
-            "lon", "lat", "place_set", f"{_squared([f'{a} - place_{a}' for a in _AXES])} AS squared_chord"
+            "lon", "lat", "place_set", "copies", f"{_squared([f'{a} - place_{a}' for a in _AXES])} AS squared_chord"
         )
 
         measures = []
@@ -94,7 +98,7 @@ class PlaceGrid:
             own = f"if(place_set = {number}, squared_chord, NULL)"
             measures.append(arc_km(F.expr(f"sqrt(min({own}))")).alias(f"{name}_km"))
             for label, limit in limits.items():
-                measures.append(F.expr(f"count_if({own} <= {limit!r}D) AS {ident(f'{name}_{label}')}"))
+                measures.append(F.expr(f"sum(if({own} <= {limit!r}D, copies, 0))").alias(f"{name}_{label}"))
         return stage(pairs.groupBy("lon", "lat").agg(*measures))
 
     def enrich(self, rows: DataFrame, radii_km: Mapping[str, float]) -> DataFrame:

@@ -50,7 +50,9 @@ def list_coverage(frame: DataFrame, column: str, listed: Sequence[str]) -> DataF
     return counts.toDF(column, "row_count").dropna().select(column, status.alias("status"), "row_count")
 
 
-def check_submission(submission: DataFrame, template: DataFrame, key: str = "row_id", price: str = "target") -> DataFrame:
+def check_submission(
+    submission: DataFrame, template: DataFrame, key: str = "row_id", price: str = "target"
+) -> DataFrame:
     """All seven checks of a prediction table against its template: ``(check_name, violations, passed)``.
 
     Any table is accepted; one that lacks the key or the price column counts as holding nulls there.
@@ -80,13 +82,6 @@ def check_submission(submission: DataFrame, template: DataFrame, key: str = "row
     return results.selectExpr("*", "violations = 0 AS passed")
 
 
-def require_valid_submission(submission: DataFrame, template: DataFrame) -> None:
-    """Fail, naming every broken check, unless the submission fits its template."""
-    broken = {row.check_name: row.violations for row in check_submission(submission, template).collect() if not row.passed}
-    if broken:
-        raise DataCheckError(f"The submission does not fit its template: {broken}")
-
-
 def require_equal(what: str, expected: object, found: object) -> None:
     """Fail unless two counts, or two sets of counts, agree."""
     if expected != found:

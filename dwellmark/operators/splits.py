@@ -1,4 +1,4 @@
-"""Repeatable splits for validation. A row's draw is a seeded hash of its id, so storage and partitioning play no part."""
+"""Repeatable splits for validation. A row's draw is a seeded hash of its id, so partitioning plays no part."""
 
 from __future__ import annotations
 

@@ -28,7 +28,8 @@ def brand_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each contract's quarter and weekday (0 is Monday), for seasonal effects."""
     dated = read_sales(spark, data_dir).select(*SALE_KEY, contract_date().alias("contract_date"))
-    return dated.selectExpr("*", "quarter(contract_date) AS contract_quarter", "weekday(contract_date) AS contract_weekday")
+    parts = {"contract_quarter": F.quarter("contract_date"), "contract_weekday": F.weekday("contract_date")}
+    return dated.withColumns(parts)
 
 
 def complex_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,8 @@ def complex_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine area with age, and relate both to the training average of the district: large and old are relative."""
-    sales = read_sales(spark, data_dir).select(*SALE_KEY, "area", *named({"district": district(), "age": building_age()}))
+    derived = named({"district": district(), "age": building_age()})
+    sales = read_sales(spark, data_dir).select(*SALE_KEY, "area", *derived)
     means = {"mean_area": F.avg("area"), "mean_age": F.avg("age")}
     return with_group_stats(sales, ["district"], means, fitted_on=sales.where("is_test = 0")).selectExpr(
         *SALE_KEY,

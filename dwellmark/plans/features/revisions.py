@@ -48,7 +48,8 @@ class RateStore:
         months = [row.contract_ym for row in after.frame.subtract(before.frame).collect()]
         affected = self.features.read().where(F.col("contract_ym").isin(months))
         features = ", ".join(RATE_FEATURES)
-        refreshed = attach(affected.selectExpr(*SALE_KEY, "contract_ym", f"array({features}) AS stored"), after, ["contract_ym"])
+        as_stored = affected.selectExpr(*SALE_KEY, "contract_ym", f"array({features}) AS stored")
+        refreshed = attach(as_stored, after, ["contract_ym"])
         # The features go first: after a stop in between, the series still shows the release as not merged.
         self.features.commit(refreshed.where(f"stored <> array({features})"))
         self.series.commit(revised.frame)

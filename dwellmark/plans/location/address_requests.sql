@@ -9,4 +9,6 @@ WITH replayed AS (
 SELECT address, CASE WHEN NOT decides THEN 'open' WHEN kind = 'hit' THEN 'hit' ELSE 'miss' END AS result,
        lon, lat, replied_at, number AS replies_used
 FROM replayed
-QUALIFY number = coalesce(min(number) FILTER (decides) OVER (PARTITION BY address), count(*) OVER (PARTITION BY address))
+QUALIFY number = coalesce(
+    min(number) FILTER (decides) OVER (PARTITION BY address), count(*) OVER (PARTITION BY address)
+)

@@ -3,7 +3,8 @@
 SELECT point.lon, point.lat, kind,
        2 * 6371.0 * asin(sqrt(least(1,
            pow(sin(radians(place.lat - point.lat) / 2), 2)
-           + cos(radians(point.lat)) * cos(radians(place.lat)) * pow(sin(radians(place.lon - point.lon) / 2), 2)))) AS km
+           + cos(radians(point.lat)) * cos(radians(place.lat)) * pow(sin(radians(place.lon - point.lon) / 2), 2)
+       ))) AS km
 FROM (SELECT DISTINCT lon, lat FROM coordinate_backfill) AS point, (
     SELECT 'subway' AS kind, lon, lat FROM subway_stations
     UNION ALL SELECT 'bus', lon, lat FROM bus_stops

@@ -1,4 +1,4 @@
-"""Access to public transport: for subway and for bus, the distance to the nearest stop and the stops within walking reach."""
+"""Access to subway and bus: the distance to the nearest stop, and the number of stops within walking reach."""
 
 from __future__ import annotations
 
@@ -24,7 +24,9 @@ from dwellmark.staging import output_folder, stage
 STOP_TABLES = {"subway": "subway_stations", "bus": "bus_stops"}
 RADII_KM = {"1km": 1.0, "500m": 0.5, "300m": 0.3}
 MEASURES = {
-    f"{mode}_{measure}": "double" if measure == "km" else "bigint" for mode in STOP_TABLES for measure in ("km", *RADII_KM)
+    f"{mode}_{measure}": "double" if measure == "km" else "bigint"
+    for mode in STOP_TABLES
+    for measure in ("km", *RADII_KM)
 }
 SCORE_WEIGHTS = {
     "subway_km": -1.0,
@@ -89,7 +91,8 @@ def transport_name_conflicts(spark: SparkSession, data_dir: str, out_dir: str |
     The transport rows of those names are stored for review.
     """
     measured = stage(geocoded_transport_features(spark, data_dir).where("name <> ''")).frame
-    conflicts = stage(inconsistent_groups(measured.withColumn("sale_count", F.lit(1)), ["name"], MEASURES, "sale_count"))
+    each_once = measured.withColumn("sale_count", F.lit(1))
+    conflicts = stage(inconsistent_groups(each_once, ["name"], list(MEASURES), weight="sale_count"))
     for_review = attach(measured, conflicts.select("name"), ["name"], how="left_semi")
     for_review.write.parquet(output_folder(spark, out_dir, "transport_name_conflicts"))
     return conflicts.frame

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmark.concurrency import run_together
-from dwellmark.functions.numbers import squared_error
+from dwellmark.functions.columns import named
+from dwellmark.functions.numbers import rmse, squared_error
 from dwellmark.models.ensemble import random_forest
 from dwellmark.models.explain import permutation_rises
 from dwellmark.models.inputs import training_layout
@@ -81,8 +82,8 @@ def baseline_forest_validation(spark: SparkSession, data_dir: str, out_dir: str
     The forest is saved with its category codes, and ``scores.json`` holds the RMSE.
     """
     run = baseline_run(spark, data_dir, out_dir)
-    rmse = F.lit(run.scores()["rmse"]).cast("double").alias("rmse")
-    return run.validation().select("row_id", "target", "prediction", "squared_error", rmse)
+    overall = F.lit(run.scores()["rmse"]).cast("double").alias("rmse")
+    return run.validation().select("row_id", "target", "prediction", "squared_error", overall)
 
 
 def baseline_forest_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -124,7 +125,8 @@ def permutation_importance(
 
 def forest_error_cohorts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the 100 worst and 100 best validation predictions, with readable labels, to see what the misses share."""
-    shown = ["cohort", "row_id", "error_rank", "name", "district", "year", "area", "target", "prediction", "squared_error"]
+    described = ["name", "district", "year", "area", "target"]
+    shown = ["cohort", "row_id", "error_rank", *described, "prediction", "squared_error"]
     return decoded_cohorts(baseline_run(spark, data_dir, out_dir)).select(*shown)
 
 
@@ -160,14 +162,16 @@ def _with_vector(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
 def _train_and_validate(matrices: Matrices, path: str) -> None:
     spark, train = matrices.train.sparkSession, matrices.train
     held_out, rows = run_together(spark, partial(is_held_out, train, "row_id", HOLDOUT_SHARE, SPLIT_SEED), train.count)
-    fit_rows = _with_vector(train.where(~held_out), matrices.features).selectExpr("row_id", "target AS label", "features")
+    vectors = _with_vector(train.where(~held_out), matrices.features)
+    fit_rows = vectors.selectExpr("row_id", "target AS label", "features")
     forest = random_forest(TREE_COUNT, TREE_DEPTH, SPLIT_CANDIDATES).fit(training_layout(fit_rows, rows))
 
     scores = Observation()
+    metrics = {"valid_rows": F.count("*"), "mse": F.avg("squared_error"), "rmse": rmse("target", "prediction")}
     validation = (
         predict(forest, matrices.features, train.where(held_out))
         .withColumn("squared_error", squared_error("target", "prediction"))
-        .observe(scores, *map(F.expr, ["count(*) valid_rows", "avg(squared_error) mse", "sqrt(avg(squared_error)) rmse"]))
+        .observe(scores, *named(metrics))
     )
     run_together(
         spark,
@@ -179,7 +183,7 @@ def _train_and_validate(matrices: Matrices, path: str) -> None:
 
 
 def _cohorts(run: BaselineRun) -> DataFrame:
-    """The two ends of the order by error. The far end is the head of the reversed order, so nothing is sorted in full."""
+    """The two ends of the order by error. The far end is the head of the reversed order, so no full sort is needed."""
     rows = run.validation()
     worst = first_rows(rows, COHORT_SIZE, "place", [F.desc("squared_error"), F.asc("row_id")])
     best = first_rows(rows, COHORT_SIZE, "place", [F.asc("squared_error"), F.desc("row_id")])

@@ -45,7 +45,7 @@ def usable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_price_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit log price on area, time, age and top district, and validate on the last year: the score for others to beat."""
+    """Fit log price on area, time, age and top district, and validate on the last year: the score to beat."""
     fit, valid = split_in_time(usable_sales(spark, data_dir))
     model = KEY_FEATURE_LINE.fit(fit)
     (valid_rmse,) = model.transform(valid).agg(rmse("label", "prediction")).first()
@@ -57,9 +57,12 @@ def linear_price_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_error_by_district(spark: SparkSession, data_dir: str, learner: Learner = KEY_FEATURE_LINE) -> DataFrame:
     """Show where a model's validation prices miss most. A positive ``mean_error`` means that it prices too low."""
     fit, valid = split_in_time(usable_sales(spark, data_dir))
-    priced = learner.fit(fit).transform(valid).select(district_and_city().alias("district"), "target", price_of().alias("price"))
+    scored = learner.fit(fit).transform(valid)
+    priced = scored.select(district_and_city().alias("district"), "target", price_of().alias("price"))
     return priced.groupBy("district").agg(
-        F.expr("count(*) AS sale_count"), rmse("target", "price").alias("rmse"), F.expr("avg(target - price) AS mean_error")
+        F.expr("count(*) AS sale_count"),
+        rmse("target", "price").alias("rmse"),
+        F.expr("avg(target - price) AS mean_error"),
     )
 
 
@@ -126,7 +129,7 @@ def recent_window_comparison(
 
 
 def lasso_select(spark: SparkSession, data_dir: str, penalty: float = 0.01) -> DataFrame:
-    """Find the features, single districts among them, that an L1-penalised regression drops as not worth their weight."""
+    """Find the features, single districts among them, that an L1-penalised regression drops as not worth having."""
     sales = usable_sales(spark, data_dir).where("floor IS NOT NULL").withColumn("name_length", text_length("name"))
     coefficients = lasso_coefficients(sales, LASSO_AMOUNTS, "district", penalty)
     rows = [(feature, coefficient, coefficient != 0) for feature, coefficient in coefficients.items()]

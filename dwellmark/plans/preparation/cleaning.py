@@ -56,5 +56,6 @@ def area_outlier_filter(spark: SparkSession, data_dir: str, out_dir: str | None
     sales = read_sales(spark, data_dir).select(*SALE_KEY, "area")
     kept = has_usual_area(sales)
     counts = sales.agg(F.count("*").alias("rows_before"), F.count_if(kept).alias("rows_after")).first()
-    files.write_record(spark, f"{output_folder(spark, out_dir, 'area_outlier_filter')}/row_counts.json", counts.asDict())
+    folder = output_folder(spark, out_dir, "area_outlier_filter")
+    files.write_record(spark, f"{folder}/row_counts.json", counts.asDict())
     return sales.where(kept)

@@ -58,7 +58,7 @@ def impute_by_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imputation_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each way of filling does to a column's mean, spread and correlation with the price, before choosing one.
+    """Show what each way of filling does to a column's mean, spread and correlation with the price.
 
     The strategies are ``none``, ``zero``, ``mode`` and ``region_median``; one pass measures them all.
     """

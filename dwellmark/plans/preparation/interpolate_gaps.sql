@@ -10,5 +10,7 @@ WITH cells AS (
     FROM cells
     WINDOW earlier AS (PARTITION BY column_name ORDER BY p), later AS (PARTITION BY column_name ORDER BY p DESC)
 )
-PIVOT (SELECT is_test, row_id, column_name, coalesce(value, a + (b - a) * (p - i) / (j - i), a) AS filled FROM neighbours)
+PIVOT (
+    SELECT is_test, row_id, column_name, coalesce(value, a + (b - a) * (p - i) / (j - i), a) AS filled FROM neighbours
+)
 ON column_name IN ('floor', 'built_year', 'households', 'parking', 'gross_area', 'lon', 'lat') USING first(filled)

@@ -78,7 +78,8 @@ def _write_matrices(spark: SparkSession, data_dir: str, path: str) -> None:
     def encode() -> DataFrame:
         labels = sale_labels(table.where(is_kept_sale))
         codes = stage(labels.fit_codes())
-        return run_together(spark, partial(labels.encode, table, codes), partial(codes.frame.write.parquet, f"{path}/codes"))[0]
+        save_codes = partial(codes.frame.write.parquet, f"{path}/codes")
+        return run_together(spark, partial(labels.encode, table, codes), save_codes)[0]
 
     # Outliers get no codes, but they stay until they have served as neighbours for the interpolation.
     encoded, gaps = run_together(spark, encode, partial(Interpolation.plan, sales, gappy_amounts, SALE_KEY, rows))

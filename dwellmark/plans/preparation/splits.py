@@ -13,14 +13,16 @@ SPLIT_SEED = 2023
 RECENT_FROM = 201310
 
 
-def holdout_split(spark: SparkSession, data_dir: str, share: float = HOLDOUT_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
-    """Split the training sales at random into ``fit`` and ``validation``, with exact sizes and the same result each time."""
+def holdout_split(
+    spark: SparkSession, data_dir: str, share: float = HOLDOUT_SHARE, seed: int = SPLIT_SEED
+) -> DataFrame:
+    """Split the training sales at random, but repeatably and with exact sizes, into ``fit`` and ``validation``."""
     ids = read_table(spark, data_dir, "deals_train").select("row_id")
     return ids.withColumn("split", F.when(is_held_out(ids, "row_id", share, seed), "validation").otherwise("fit"))
 
 
 def time_series_folds(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """Lay out expanding-window folds. Random folds flatter a model, because it sees prices from after those it predicts."""
+    """Lay out expanding-window folds. Random folds flatter a model, as it sees prices from after those it predicts."""
     return expanding_folds(read_table(spark, data_dir, "deals_train"), "contract_ym", folds)
 
 

@@ -9,6 +9,7 @@ SELECT district, count(*) AS sale_count, q1, median, q3,
        min(area) FILTER (inside) AS whisker_low, max(area) FILTER (inside) AS whisker_high,
        count(*) FILTER (NOT inside) AS outlier_count
 FROM (
-    SELECT *, area BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside FROM areas JOIN boxes USING (district)
+    SELECT *, area BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
+    FROM areas JOIN boxes USING (district)
 )
 GROUP BY district, q1, median, q3

@@ -14,5 +14,6 @@ SELECT table_name, column_name, (ordinal_position - 1)::INTEGER AS position,
        CASE WHEN column_name = 'row_id' THEN 'id'
             WHEN stored.data_type = 'VARCHAR' OR column_name IN ('lot_main', 'lot_sub') THEN 'categorical'
             ELSE 'continuous' END AS role,
-       row_count, non_null_count
-FROM counts JOIN information_schema.columns AS stored USING (table_name, column_name)
+       coalesce(row_count, 0) AS row_count, coalesce(non_null_count, 0) AS non_null_count
+FROM information_schema.columns AS stored LEFT JOIN counts USING (table_name, column_name)
+WHERE table_name IN ('deals_train', 'deals_test')

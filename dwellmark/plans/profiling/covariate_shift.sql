@@ -14,6 +14,7 @@ WITH observed AS (
            greatest(count(*) FILTER (is_test = 1) / (SELECT count(*) FROM deals_test), 0.0001) AS q
     FROM observed JOIN deciles USING (feature) GROUP BY feature, bin
 )
-SELECT feature, count(*)::INTEGER AS bin_count, sum((q - p) * ln(q / p)) AS psi, train_mean, test_mean
+SELECT feature, count(*)::INTEGER AS bin_count, nullif(sum((q - p) * ln(q / p)), 'NaN'::DOUBLE) AS psi,
+       train_mean, test_mean
 FROM shares JOIN summary USING (feature)
 GROUP BY feature, train_mean, test_mean

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dwellmark.functions.columns import numeric_columns
 from dwellmark.functions.dates import year_of
@@ -13,6 +12,7 @@ from dwellmark.operators.profiling import histogram, relate_to
 from dwellmark.operators.quantiles import box_stats, describe, frequencies, percentiles
 from dwellmark.operators.reshape import for_every_column, stack_columns
 from dwellmark.sources.tables import read_sales, read_table, stack_sales, unstack_sales
+from dwellmark.staging import stage
 
 DESCRIBED_PERCENTS = (10, 25, 50, 75, 80, 90)
 KEY_FEATURES = ("area", "floor", "built_year", "contract_ym", "age")
@@ -51,7 +51,8 @@ def price_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each district's exact median price from year to year."""
-    counts = frequencies(prices_by_district_and_year(spark, data_dir), "target", by=DISTRICT_YEAR)
+    prices = prices_by_district_and_year(spark, data_dir)
+    counts = stage(frequencies(prices, "target", by=DISTRICT_YEAR)).where("district IS NOT NULL")
     return percentiles(counts, {"median_price": 0.5}, by=DISTRICT_YEAR).withColumnRenamed("value_count", "sale_count")
 
 
@@ -65,8 +66,9 @@ def covariate_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prices_by_district_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contract year, district and price of each training sale that has a district."""
-    prices = read_table(spark, data_dir, "deals_train").select(
-        year_of("contract_ym").alias("contract_year"), district().alias("district"), "target"
-    )
-    return prices.where(F.isnotnull("district"))
+    """The contract year, district and price of each training sale.
+
+    Sales without a district are best dropped after aggregating; a filter here would split every region twice.
+    """
+    train = read_table(spark, data_dir, "deals_train")
+    return train.select(year_of("contract_ym").alias("contract_year"), district().alias("district"), "target")

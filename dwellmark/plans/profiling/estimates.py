@@ -32,4 +32,5 @@ def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_district_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each district's median price per year, shuffling one small sketch per group instead of the prices."""
     groups = prices_by_district_and_year(spark, data_dir).groupBy(*DISTRICT_YEAR)
-    return groups.agg(F.count("*").alias("sale_count"), estimate_median("target").alias("median_estimate"))
+    medians = groups.agg(F.count("district").alias("sale_count"), estimate_median("target").alias("median_estimate"))
+    return medians.where("sale_count > 0")

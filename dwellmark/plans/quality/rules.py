@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmark.concurrency import run_together
-from dwellmark.errors import DataCheckError
 from dwellmark.functions.sales import SOUTHERN_DISTRICTS, district
 from dwellmark.operators.reconcile import compare_shapes, list_coverage, require_equal
 from dwellmark.operators.validation import DEFAULT_AS_OF_MONTH, with_broken_rules
@@ -52,11 +51,8 @@ def district_list_coverage(
     districts = read_sales(spark, data_dir).select(district().alias("district"))
     absent = F.expr("sort_array(collect_list(if(status = 'absent', district, NULL)))")
     coverage = stage(list_coverage(districts, "district", listed), absent=F.array_join(absent, ", "))
-    missing = coverage.metrics["absent"]
     folder = output_folder(spark, out_dir, "district_list_coverage")
-    files.write_record(spark, f"{folder}/check.json", {"check": "failed" if missing else "passed", "absent": missing})
-    if missing and strict:
-        raise DataCheckError(f"Listed districts have no sales: {missing}")
+    files.report_check(spark, f"{folder}/check.json", coverage.metrics if coverage.metrics["absent"] else {}, strict)
     return coverage.frame.withColumnRenamed("row_count", "sale_count")
 
 

@@ -9,6 +9,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from dwellmark.errors import DataCheckError
+
 log = logging.getLogger(__name__)
 
 
@@ -52,6 +54,15 @@ def write_record(spark: SparkSession, path: str, record: Mapping[str, Any]) -> N
     write_text(spark, path, json.dumps(record, ensure_ascii=False, indent=2) + "\n")
 
 
+def report_check(spark: SparkSession, path: str, problems: Mapping[str, Any], strict: bool) -> None:
+    """Record whether a check passed. If it found ``problems``, warn or, if ``strict``, fail."""
+    write_record(spark, path, {"check": "failed" if problems else "passed", **problems})
+    if problems and strict:
+        raise DataCheckError(f"A check failed, as recorded in {path}: {problems}")
+    if problems:
+        log.warning("A check failed, as recorded in %s: %s", path, problems)
+
+
 def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read back what :func:`write_record` kept."""
     file_system, location = _locate(spark, path)

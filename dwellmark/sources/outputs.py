@@ -29,7 +29,7 @@ TRAIN_AND_TEST = {"train": "is_test = 0", "test": "is_test = 1"}
 
 
 def build_once(spark: SparkSession, folder: str, build: Callable[[str], object]) -> str:
-    """The path of the complete output in ``folder``. Only if there is none yet, ``build(path)`` is called to write it."""
+    """The path of the complete output in ``folder``. If there is none yet, ``build(path)`` is called to write it."""
     marks = files.find(spark, f"{folder}/try-*/{COMPLETE_MARK}")
     if marks:
         log.info("Keeping the complete output in %s", folder)

@@ -96,7 +96,7 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], columns: Col
 def ranked_table(
     spark: SparkSession, rows: Sequence[Sequence[Any]], columns: Columns, rank: str, by: str, descending: bool = False
 ) -> DataFrame:
-    """A :func:`small_table` with a ``rank`` from 1 by one numeric column; nulls come last, ties go by the first column."""
+    """A :func:`small_table` with a ``rank`` from 1 by a numeric column: nulls last, ties by the first column."""
     position, sign = list(columns).index(by), -1 if descending else 1
     ordered = sorted(rows, key=lambda row: (row[position] is None, sign * (row[position] or 0), row[0]))
     return small_table(spark, [(*row, place) for place, row in enumerate(ordered, 1)], {**columns, rank: "int"})

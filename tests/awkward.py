@@ -1,4 +1,4 @@
-"""Rows at the edges of what the input tables allow. All of them, the broken text included, are made up for the tests."""
+"""Rows at the edges of what the input tables allow. All, the broken text included, are made up for the tests."""
 
 from __future__ import annotations
 
@@ -16,14 +16,14 @@ FIRST_ID = 10**12
 ODD_SALES = [
     {"region": ""},
     {"region": " \t"},
-    {"region": "서울특별시 서초구 가상1가\u0085"},
+    {"region": "서울특별시\u00a0서초구\u2003가상1가\u0085"},
     {"region": "서울특별시 NULL 가상동", "name": "NULL"},
     {"region": "서울특별시 \U0001f3e0구 가상리", "name": "\U0001f3e0"},
     {"region": "서울특별시 ～구 가상로", "name": "～"},
     {"name": None, "road": None, "lot": None, "floor": None, "built_year": None},
     {"name": "", "road": "", "lot": " ", "lat": 37.5},
     {"name": ' "따옴표", 쉼표 ', "legacy_intro": "두\n줄\r\n세 줄\r", "phone": "0012", "filed_on": ""},
-    {"name": "역\\슬래시\\", "legacy_intro": '\\"#', "road": "　", "lot": "1-1"},
+    {"name": "역\\슬래시\\", "legacy_intro": '\\"#', "road": "\u3000", "lot": "1-1"},
     {"name": unicodedata.normalize("NFD", "아크로"), "builder": "gS건설"},
     {"name": "삼성", "builder": "아크로", "homepage": "a@b.com", "permit": "y"},
     {"contract_ym": 202302, "contract_day": 29, "homepage": "ab.kr", "permit": "Y"},
@@ -90,7 +90,7 @@ def deal_line(**fields: str) -> str:
 
 ODD_FILES = {
     "train_odd 1.csv": [
-        '﻿"k-첫째",' + ",".join(f"열{number}" for number in range(51)),
+        '\ufeff"k-첫째",' + ",".join(f"열{number}" for number in range(51)),
         deal_line(region='"쉼표, ""따옴표"""', name=" ", phone="007", area="-1.5", floor='"3"', road='""'),
         deal_line(),
         deal_line(name='"열린 따옴표'),

@@ -105,7 +105,8 @@ def test_lasso_equals_coordinate_descent(spark, awkward_data, usable, sales):
 def test_boosted_trees_are_accurate_and_survive_saving(spark, awkward_data, validation_ids, tmp_path):
     scored = JOBS["boosted_price_model"](spark, awkward_data, str(tmp_path)).toPandas()
     assert_accurate(scored, validation_ids)
-    assert record(tmp_path, "run.json")["valid_rmse"]["prediction"] == pytest.approx(rmse(scored.label, scored.prediction))
+    recorded = record(tmp_path, "run.json")["valid_rmse"]["prediction"]
+    assert recorded == pytest.approx(rmse(scored.label, scored.prediction))
     model = EnsembleModel.load(spark, str(tmp_path / "boosted_price_model/model"))
     again = model.transform(split_in_time(labelled_sales(spark, awkward_data))[1])
     assert_rows(again.select("row_id", "prediction"), zip(scored.row_id, scored.prediction))
@@ -142,7 +143,8 @@ def test_grid_scores_equal_separate_fits_and_the_best_is_refitted(spark, awkward
     short = validate(Voting({"boosted": boosted_trees(2, 3, 0.3)}), labelled, str(tmp_path / "short"))[1].toPandas()
     expected = rmse(short.label, short.prediction)
     assert grid.query("max_depth == 3 and tree_count == 2").valid_rmse.item() == pytest.approx(expected)
-    assert grid.is_best.tolist() == (grid.valid_rmse == grid.valid_rmse.min()).tolist() == grid.refit_rows.notna().tolist()
+    assert grid.is_best.tolist() == (grid.valid_rmse == grid.valid_rmse.min()).tolist()
+    assert grid.is_best.tolist() == grid.refit_rows.notna().tolist()
     assert grid.refit_rows.max() == labelled.count()
     assert [int(row["row_id"]) for row in csv_rows(tmp_path)] == ids_to_price
 
@@ -197,7 +199,8 @@ def test_attention_gradients_equal_finite_differences():
         return np.mean((attention_layers.forward(attention_layers.unflatten(at, 3), inputs)[0] - labels) ** 2) / 2
 
     numeric = [(loss(vector + step) - loss(vector - step)) / 2e-6 for step in 1e-6 * np.eye(len(vector))]
-    assert np.allclose(attention_layers.flatten(attention_layers.gradients(weights, inputs, labels)), numeric, atol=1e-6)
+    derived = attention_layers.flatten(attention_layers.gradients(weights, inputs, labels))
+    assert np.allclose(derived, numeric, atol=1e-6)
 
 
 def test_the_network_is_accurate_and_survives_saving(spark, awkward_data, validation_ids, ids_to_price, tmp_path):

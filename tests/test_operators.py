@@ -39,7 +39,9 @@ def largest_partition(frame):
     return max(count for _, count in frame.groupBy(F.spark_partition_id()).count().collect())
 
 
-@pytest.mark.parametrize("how, null_safe", [("left", False), ("inner", True), ("left_semi", False), ("left_anti", True)])
+@pytest.mark.parametrize(
+    "how, null_safe", [("left", False), ("inner", True), ("left_semi", False), ("left_anti", True)]
+)
 def test_attach_equals_a_plain_join(spark, either_plan, how, null_safe):
     generator = random.Random(1)
     facts = small_table(spark, [(n, hot_key(generator)) for n in range(200)], {"row_id": "bigint", "key": "string"})
@@ -87,7 +89,8 @@ def test_running_totals(spark, either_plan):
 def test_describe_equals_numpy(spark, either_plan):
     generator = random.Random(3)
     groups = {"hot": [generator.randrange(90) / 7 for _ in range(200)], None: [2e7 + 0.1] * 5, "pair": [-1.0, 4.0]}
-    rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [("none", None), ("one", 3.0)]
+    rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
+    rows += [("none", None), ("one", 3.0)]
     counts = frequencies(small_table(spark, rows, {"key": "string", "value": "double"}), by=["key"])
     expected = [
         (key, len(v), np.mean(v), np.std(v, ddof=1), min(v), *np.percentile(v, [0, 37, 100]), max(v))
@@ -136,7 +139,8 @@ def test_proximity_equals_brute_force_anywhere_on_earth(spark, either_plan):
     for point in points * 2:
         measures = []
         for distances in ([great_circle(point, place) for place in rows] for rows in places.values()):
-            measures += [min(distances, default=None), *[sum(km <= radius for km in distances) for radius in (2.5, 0.3)]]
+            counts = [sum(km <= radius for km in distances) for radius in (2.5, 0.3)]
+            measures += [min(distances, default=None), *counts]
         expected.append((*point, *measures))
     assert_rows(grid.enrich(small_table(spark, points * 2 + invalid, schema), {"far": 2.5, "near": 0.3}), expected)
 
@@ -199,7 +203,8 @@ def test_fences_include_their_bounds(spark):
 
 def test_sparse_limit_as_a_share_or_a_count(spark):
     table = spark.range(10).selectExpr("if(id < 1, 1, NULL) AS at_limit", "if(id < 5, '-', NULL) AS hidden")
-    for limit, kept in [({}, [True, False]), ({"max_null_count": 8}, [False] * 2), ({"max_null_count": 10}, [True] * 2)]:
+    cases = [({}, [True, False]), ({"max_null_count": 8}, [False, False]), ({"max_null_count": 10}, [True, True])]
+    for limit, kept in cases:
         assert [row.kept for row in screen_sparse_columns(table, {"hidden": "-"}, **limit).collect()] == kept
 
 
@@ -219,7 +224,8 @@ def test_fills_leave_nulls_when_there_is_nothing_to_learn_from(spark):
 
 
 def test_pivot_fails_on_a_repeated_cell(spark):
-    panel = small_table(spark, [(2020, "m", 1), (2021, "m", 1), (2021, "m", 2)], {"y": "int", "c": "string", "v": "int"})
+    cells = [(2020, "m", 1), (2021, "m", 1), (2021, "m", 2)]
+    panel = small_table(spark, cells, {"y": "int", "c": "string", "v": "int"})
     with pytest.raises(DataCheckError, match="2021"):
         pivot_cells(panel, ["y"], "c", "v", {"m": "male"})
 
@@ -227,7 +233,8 @@ def test_pivot_fails_on_a_repeated_cell(spark):
 def test_shape_verdicts(spark):
     narrow, wide = spark.range(2), spark.range(2).withColumn("extra", F.lit(1))
     tables = {"both": narrow, "rows_only": wide, "columns_only": narrow.limit(1), "neither": wide.limit(1)}
-    assert [row.verdict for row in compare_shapes(tables, [("both", name) for name in tables]).collect()] == list(tables)
+    report = compare_shapes(tables, [("both", name) for name in tables])
+    assert [row.verdict for row in report.collect()] == list(tables)
 
 
 def test_every_submission_check_is_reported(spark):

@@ -100,7 +100,8 @@ def test_estimated_distinct_counts(spark, awkward_data):
 
 def test_repeating_rows_does_not_move_a_distinct_estimate(spark):
     table = spark.range(0, 100_000, 1, 1).selectExpr("string(id) AS many", "string(NULL) AS none")
-    once, twice = (estimate_distinct(rows, table.columns).collect() for rows in (table, table.union(table).repartition(3)))
+    repeated = table.union(table).repartition(3)
+    once, twice = (estimate_distinct(rows, table.columns).collect() for rows in (table, repeated))
     assert [row.distinct_estimate for row in once] == [pytest.approx(100_000, rel=0.05), 0]
     assert [row.distinct_estimate for row in once] == [row.distinct_estimate for row in twice]
 

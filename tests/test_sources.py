@@ -18,7 +18,7 @@ from tests.support import assert_rows, csv_rows, input_rows, record, settings
 
 
 def test_csv_keeps_every_value(spark, tmp_path):
-    texts = ["", None, " ", "\t", '"', '""', ',"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#x", "007", "null", "﻿가"]
+    texts = ["", None, " ", "\t", '"', '""', ',"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#x", "007", "null", "\ufeff가"]
     rows = [(text, 0.1 + 0.2 * number, text) for number, text in enumerate(texts)]
     columns = {"first": "string", "number": "double", "last": "string"}
     assert write_csv(small_table(spark, rows, columns), str(tmp_path / "out")) == len(rows)
@@ -28,7 +28,7 @@ def test_csv_keeps_every_value(spark, tmp_path):
 
 def test_inferred_types_can_be_overridden_by_position_or_name(spark, tmp_path):
     path = tmp_path / "made_up.csv"
-    path.write_text('﻿phone,"area (a.b, c)",floor,day\n007,1.5,3,20200101\n', encoding="utf-8")
+    path.write_text('\ufeffphone,"area (a.b, c)",floor,day\n007,1.5,3,20200101\n', encoding="utf-8")
     assert read_csv(spark, str(path)).first() == (7, 1.5, 3, 20200101)
     chosen = read_csv(spark, str(path), {0: "string", "day": "string"}, ["day", "phone", "area (a.b, c)"])
     assert chosen.first() == ("20200101", "007", 1.5)
@@ -101,7 +101,8 @@ def test_a_half_written_output_is_redone_and_left_in_place(spark, tmp_path):
 
 
 def test_routes_may_overlap_or_stay_empty(spark, tmp_path):
-    stored = write_routed(spark.range(4), str(tmp_path / "out"), {"low": "id < 2", "even": "id % 2 = 0", "none": "false"})
+    routes = {"low": "id < 2", "even": "id % 2 = 0", "none": "false"}
+    stored = write_routed(spark.range(4), str(tmp_path / "out"), routes)
     ids = {name: sorted(row.id for row in table.collect()) for name, table in stored.items()}
     assert ids == {"low": [0, 1], "even": [0, 2], "none": []}
 
