@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from dwellmark.plans.features import basic, market, revisions, table
-from dwellmark.plans.ingest import deliveries, statistics
+from dwellmark.plans.ingest import deliveries, landing, statistics
 from dwellmark.plans.location import clusters, distances, gazetteer, geocoding, transport
 from dwellmark.plans.modelling import baseline, comparisons, final, linear, trees
 from dwellmark.plans.preparation import cleaning, encoding, gaps, matrix, splits
@@ -23,6 +23,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         statistics.population_feed_ingest,
         deliveries.deal_csv_schema,
         deliveries.deal_csv_load,
+        landing.deal_csv_import,
         deliveries.deal_csv_round_trip,
         deliveries.size_capped_extract,
     ),

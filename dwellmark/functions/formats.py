@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dwellmark.functions.columns import ColumnLike
+from dwellmark.functions.numbers import NUMBER_PATTERNS
 
 BYTE_ORDER_MARK = "\ufeff"
 
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
-_CSV_LINE = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
 
 
 def read_json(text: ColumnLike, schema: str, path: str = "") -> Column:
@@ -19,21 +21,27 @@ def read_json(text: ColumnLike, schema: str, path: str = "") -> Column:
     Text that is cut off or followed by anything else gives null, where ``from_json`` would return what it had read
     so far. An array element of the wrong shape is null and does not spoil its neighbours.
     """
-    # The parser stops at the end of the first value; inside an object it has to read the text to its end.
-    enclosed = F.try_parse_json(F.concat(F.lit('{"root":'), text, F.lit(',"end":0}')))
-    complete = F.isnotnull(F.try_variant_get(enclosed, "$.end", "int"))
-    return F.when(complete, F.try_variant_get(enclosed, f"$.root{path}", schema))
+    # The parser stops at the end of the first value; nested in brackets, the text has to be read to its end.
+    enclosed = F.try_parse_json(F.concat(F.lit('[[{"root":'), text, F.lit("}]]")))
+    return F.try_variant_get(enclosed, f"$[0][0].root{path}", schema)
 
 
-def csv_fields(line: ColumnLike) -> Column:
-    """The unquoted fields of a CSV line, however many it has; null if its quotes do not pair up.
+def is_csv_line(line: ColumnLike, types: Iterable[str] | None = None) -> Column:
+    """Whether a line's quotes pair up and, given ``types``, it has exactly those fields, each empty or of its type.
 
-    ``from_csv`` needs the number of fields in advance and silently closes an open quote at the end of the line.
+    ``from_csv`` is more lenient: it closes an open quote at the end of the line, and reads 'NaN' or '1d' as numbers.
     """
+    if types is None:
+        return F.rlike(line, F.lit(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"))
+    numbers = {name: f'(?:{pattern}|"(?:{pattern})?"|)' for name, pattern in NUMBER_PATTERNS.items()}
+    return F.rlike(line, F.lit(r"\A" + ",".join(numbers.get(name, _CSV_FIELD) for name in types) + r"\z"))
+
+
+def csv_fields(line: ColumnLike) -> Column:
+    """The unquoted fields of a CSV line whose number of fields is not known; null if its quotes do not pair up."""
     raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_CSV_FIELD}),"), 1)
-    return F.when(~F.contains(line, F.lit('"')), F.split(line, ",")).when(
-        F.rlike(line, F.lit(_CSV_LINE)), F.transform(raw_fields, _unquote)
-    )
+    unquoted = F.when(is_csv_line(line), F.transform(raw_fields, _unquote))
+    return F.when(F.contains(line, F.lit('"')), unquoted).otherwise(F.split(line, ","))
 
 
 def _unquote(field: Column) -> Column:

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from dwellmark.functions.columns import ColumnLike, as_column
 
 # Spark's casts also accept padding, 'NaN', 'Infinity' and suffixes such as '1d'; these patterns do not.
-WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
-DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-2]?[0-9]{1,2})?\z"
+WHOLE_NUMBER = r"[+-]?[0-9]++"
+DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-2]?[0-9]{1,2})?"
 NUMBER_PATTERNS = {"int": WHOLE_NUMBER, "bigint": WHOLE_NUMBER, "double": DECIMAL_NUMBER}
 
 
 def read_number(text: ColumnLike, data_type: str) -> Column:
     """The text as an ``int``, ``bigint`` or ``double``; null when it is no number of that type."""
-    return F.when(F.rlike(text, F.lit(NUMBER_PATTERNS[data_type])), as_column(text).try_cast(data_type))
+    return F.when(F.rlike(text, F.lit(rf"\A{NUMBER_PATTERNS[data_type]}\z")), as_column(text).try_cast(data_type))
 
 
 def rounded_ratio(numerator: ColumnLike, denominator: ColumnLike, decimals: int) -> Column:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import Transformer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from dwellmark.functions.columns import ident, literal
 from dwellmark.functions.numbers import squared_error
 from dwellmark.operators.joins import attach
 from dwellmark.operators.ordering import with_row_numbers
@@ -17,50 +17,43 @@ from dwellmark.sizing import task_count
 from dwellmark.sources.tables import small_table
 from dwellmark.staging import stage
 
+# About how many shuffled variants of a row get scored; it sizes the tasks.
+VARIANTS_PER_ROW = 20
 
-def shuffled_columns(rows: DataFrame, columns: Sequence[str], repeats: int, seed: int) -> DataFrame:
-    """Each row once per ``repeat``, with the array ``donated``: the columns' values in some other row.
 
-    Within a repeat every row donates exactly once, so each column keeps its values and their frequencies. The rows are
+def with_donors(rows: DataFrame, column: str, repeats: int, seed: int) -> DataFrame:
+    """Each row once per ``repeat``, with ``donated``: the column's value in a row drawn at random.
+
+    Within a repeat every row donates exactly once, so the column keeps its values and their frequencies. The rows are
     numbered in ``repeats + 1`` random orders, and a row's donor is the one with the same number in the repeat's order.
     """
     orders = rows.selectExpr("row_id", f"explode(sequence(0, {repeats})) AS repeat")
     draws = stage(orders.selectExpr("*", f"xxhash64({seed}, repeat, row_id) AS draw"))
     places = stage(with_row_numbers(draws, "place", order_by=["draw"], by=["repeat"]).drop("draw"))
     takers = attach(rows, places.where("repeat = 0").select("row_id", "place"), ["row_id"], how="inner")
-    values = rows.selectExpr("row_id", f"array({', '.join(f'double({ident(name)})' for name in columns)}) AS donated")
+    values = rows.select("row_id", F.col(column).alias("donated"))
     donors = attach(values, places.where("repeat > 0"), ["row_id"], how="inner").drop("row_id")
-    tasks = task_count(rows.sparkSession, draws.rows * len(columns))
+    tasks = task_count(rows.sparkSession, draws.rows * VARIANTS_PER_ROW)
     donors = donors.repartition(tasks, "place").hint("shuffle_merge")
     return takers.repartition(tasks, "place").join(donors, "place").drop("place")
 
 
-def permutation_rises(
-    scored: DataFrame,
-    score: Callable[[DataFrame], DataFrame],
-    features: Sequence[str],
-    label: str,
-    repeats: int,
-    seed: int,
-) -> DataFrame:
-    """Per ``feature`` and ``repeat``: the ``total_rise`` in squared error when that feature alone is shuffled.
+def permutation_rises(scored: DataFrame, model: Transformer, label: str, repeats: int, seed: int) -> DataFrame:
+    """Per feature ``index`` and ``repeat``: the ``total_rise`` in squared error when that feature alone is shuffled.
 
-    ``scored`` holds ``row_id``, the model's inputs, the label and the unshuffled ``squared_error``. All variants are
-    scored in one pass, except those whose donated value equals their own, which cannot move. A feature in which no row
-    changes has no result.
+    ``scored`` holds ``row_id``, the model's ``inputs`` as an array, the label and the unshuffled ``squared_error``.
+    All variants are scored in one pass, except those whose donated value equals their own, which cannot move. A feature
+    in which no row changes has no result.
     """
-    own_values = f"array({', '.join(f'double({ident(name)})' for name in features)})"
+    swapped = "concat(slice(inputs, 1, index), array(value), slice(inputs, index + 2, size(inputs)))"
     variants = (
-        shuffled_columns(scored.drop("prediction"), features, repeats, seed)
-        .selectExpr("*", f"posexplode({own_values}) AS (index, own)")
-        .withColumn("donated", F.expr("donated[index]"))
-        .where("NOT (own <=> donated)")
-        .withColumns({name: F.expr(f"if(index = {i}, donated, {ident(name)})") for i, name in enumerate(features)})
+        with_donors(scored.select("row_id", "inputs", label, "squared_error"), "inputs", repeats, seed)
+        .selectExpr("*", "posexplode(donated) AS (index, value)")
+        .where("value <> inputs[index]")
+        .withColumn("features", array_to_vector(F.expr(swapped)))
     )
     rise = F.sum(squared_error(label, "prediction") - F.col("squared_error")).alias("total_rise")
-    names = f"array({', '.join(map(literal, features))})"
-    rises = score(variants).groupBy("index", "repeat").agg(rise)
-    return rises.selectExpr(f"{names}[index] AS feature", "repeat", "total_rise")
+    return model.transform(variants).groupBy("index", "repeat").agg(rise)
 
 
 def explain_forest(

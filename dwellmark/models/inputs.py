@@ -11,6 +11,7 @@ from dwellmark.functions.sales import building_age, district, is_top3_district
 from dwellmark.sizing import task_count
 from dwellmark.staging import stage
 
+# The first year of the sales, and the first month of the last year, which is kept back for validation.
 FIRST_YEAR = 2007
 VALIDATION_FROM = 202207
 

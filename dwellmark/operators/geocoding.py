@@ -17,7 +17,9 @@ from dwellmark.operators.joins import attach
 from dwellmark.staging import Staged, as_staged, stage
 
 HTTP_OK = 200
+# The statuses by which the service says that the allowance is used up.
 QUOTA_STATUSES = (403, 429)
+# A request is given up after this many network failures.
 NETWORK_ATTEMPTS = 5
 
 # The kinds of deciding reply after which the relaxed address is tried.
@@ -58,9 +60,8 @@ def with_full_address(sales: DataFrame) -> DataFrame:
 
 
 def pending_addresses(addressed: DataFrame) -> DataFrame:
-    """The distinct values of ``full_address``, each with its ``relaxed_address`` and its ``sale_count``."""
-    counts = addressed.groupBy("full_address").agg(F.count("full_address").alias("sale_count")).where("sale_count > 0")
-    return counts.select("full_address", relax_address("full_address").alias("relaxed_address"), "sale_count")
+    """The distinct values of ``full_address``, each with its ``sale_count``."""
+    return addressed.groupBy("full_address").agg(F.count("full_address").alias("sale_count")).where("sale_count > 0")
 
 
 def classify_replies(replies: DataFrame) -> DataFrame:
@@ -128,8 +129,8 @@ def resolve_addresses(
         wanted.sparkSession, partial(as_staged, addresses), partial(_ask, service, wanted, "full_address", "first")
     )
     first = attach(staged.frame, first_answers, ["full_address"])
-    should_relax = F.col("first_kind").isin(*relax_after) & F.expr("relaxed_address <> full_address")
-    retried = first.withColumn("second_address", F.when(should_relax, F.col("relaxed_address")))
+    relaxed = first.withColumn("relaxed", F.when(F.col("first_kind").isin(*relax_after), relax_address("full_address")))
+    retried = relaxed.withColumn("second_address", F.nullif("relaxed", "full_address"))
     outcome = """
         CASE WHEN first_kind = 'hit' THEN 'direct'
              WHEN second_kind = 'hit' THEN 'relaxed'
@@ -167,7 +168,7 @@ def backfill(sales: DataFrame, service: AddressService) -> DataFrame:
 
 def with_site(sales: DataFrame) -> DataFrame:
     """Add ``site``: all that decides where the backfill puts a sale, as one key."""
-    return with_full_address(sales).withColumn("site", F.struct("lon", "lat", "full_address"))
+    return sales.withColumn("site", F.struct("lon", "lat", "region", "road", "lot"))
 
 
 def locate_sites(sited: DataFrame, service: AddressService, by: Sequence[str] = ()) -> DataFrame:
@@ -176,8 +177,8 @@ def locate_sites(sited: DataFrame, service: AddressService, by: Sequence[str] =
     There are far fewer sites than sales. Whatever follows from the coordinates is best worked out here, so that the
     sales are joined only once, to the finished result.
     """
-    sites = stage(sited.groupBy("site", *by).agg(F.count("*").alias("sale_count"))).frame.select("*", "site.*")
-    return without_failed(fill_coordinates(sites, resolve_addresses(pending_addresses(sites), service)))
+    sites = stage(sited.groupBy("site", *by).agg(F.count("*").alias("sale_count"))).frame
+    return without_failed(backfill(sites.select("*", "site.*"), service))
 
 
 def without_failed(filled: DataFrame) -> DataFrame:

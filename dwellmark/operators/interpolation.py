@@ -61,17 +61,18 @@ class Interpolation:
                 nearest.append(f"last(if({value} IS NULL, NULL, _at), true) OVER ({window}) AS _{side}_at_{i}")
             found = found.selectExpr("*", *nearest)
         if self.outside:
-            found = attach(found, self.outside, [BLOCK])
+            parts = [f"{part}_{i}" for part in _NEIGHBOURS for i in range(len(self.columns))]
+            anywhere = {f"_{part}": F.expr(f"coalesce(_{part}, _outside.{part})") for part in parts}
+            found = attach(found, self.outside, [BLOCK]).withColumns(anywhere)
         results = {name: f"_others.{ident(name)}" for name in others}
-        results |= {name: self._on_the_line(i) for i, name in enumerate(self.columns)}
+        results |= {name: _on_the_line(name, i) for i, name in enumerate(self.columns)}
         return found.selectExpr(*[f"{results.get(name, ident(name))} AS {ident(name)}" for name in frame.columns])
 
-    def _on_the_line(self, i: int) -> str:
-        before, before_at, after, after_at = (
-            f"coalesce(_{part}_{i}, _outside.{part}_{i})" if self.outside else f"_{part}_{i}" for part in _NEIGHBOURS
-        )
-        between = f"{before} + ({after} - {before}) * (_at - {before_at}) / ({after_at} - {before_at})"
-        return f"coalesce({_as_doubles(self.columns)[i]}, {between}, {before})"
+
+def _on_the_line(column: str, i: int) -> str:
+    before, before_at, after, after_at = (f"_{part}_{i}" for part in _NEIGHBOURS)
+    between = f"{before} + ({after} - {before}) * (_at - {before_at}) / ({after_at} - {before_at})"
+    return f"coalesce(double({ident(column)}), {between}, {before})"
 
 
 def _as_doubles(columns: Sequence[str]) -> list[str]:

@@ -39,11 +39,12 @@ def attach(
         # A stream cannot be sampled; the size of a micro-batch bounds its hot keys instead.
         return _join(facts, staged.frame, on, how, null_safe, "shuffle_merge")
 
-    hot_keys = _hot_keys(facts, on)
+    key_hash = _key_hash(facts, staged.frame, on)
+    hot_keys = _hot_keys(facts, key_hash)
     # The salt is a function of the row, so a task that is run again sends each row where it went before.
     identity = "row_id" if "row_id" in facts.columns else ", ".join(map(ident, facts.columns))
-    salted_facts = _with_salt(facts, hot_keys, on, f"pmod(xxhash64({identity}), coalesce(_salts, 1L))")
-    salted_lookup = _with_salt(staged.frame, hot_keys, on, "explode(sequence(0L, coalesce(_salts, 1L) - 1))")
+    salted_facts = _with_salt(facts, hot_keys, key_hash, f"pmod(xxhash64({identity}), coalesce(_salts, 1L))")
+    salted_lookup = _with_salt(staged.frame, hot_keys, key_hash, "explode(sequence(0L, coalesce(_salts, 1L) - 1))")
     return _join(salted_facts, salted_lookup, [*on, "_salt"], how, null_safe, "shuffle_merge").drop("_salt")
 
 
@@ -68,18 +69,24 @@ def _join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, null
     return facts.join(lookup.withColumnsRenamed(renames).hint(hint), F.expr(condition), how).drop(*renames.values())
 
 
-def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
+def _key_hash(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> Column:
+    """A hash on which both sides agree. An int and a bigint that are equal hash differently, so they are widened."""
+    shared = facts.select(*map(ident, on)).union(lookup.select(*map(ident, on))).schema
+    return F.xxhash64(*[F.col(ident(key.name)).cast(key.dataType) for key in shared])
+
+
+def _hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame:
     """Hashes of the keys that would overfill a task, with the number of pieces to cut each into.
 
     The sample and the limit only steer where rows go; a key that they miss is still joined in full.
     """
     piece_rows = task_rows(facts.sparkSession) / PIECES_PER_TASK
     fraction = min(1.0, SAMPLES_PER_PIECE / piece_rows)
-    sampled = facts.select(F.xxhash64(*map(ident, on)).alias("_key_hash")).sample(fraction, seed=0)
+    sampled = facts.select(key_hash.alias("_key_hash")).sample(fraction, seed=0)
     salts = sampled.groupBy("_key_hash").agg(F.ceil(F.count("*") / (fraction * piece_rows)).alias("_salts"))
     return stage(salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(MOST_SALTED_KEYS)).frame
 
 
-def _with_salt(table: DataFrame, hot_keys: DataFrame, on: Sequence[str], salt: str) -> DataFrame:
-    marked = table.withColumn("_key_hash", F.xxhash64(*map(ident, on))).join(F.broadcast(hot_keys), "_key_hash", "left")
+def _with_salt(table: DataFrame, hot_keys: DataFrame, key_hash: Column, salt: str) -> DataFrame:
+    marked = table.withColumn("_key_hash", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
     return marked.selectExpr(*map(ident, table.columns), f"{salt} AS _salt")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmark.concurrency import run_together
+from dwellmark.functions.addresses import relax_address
 from dwellmark.operators.geocoding import (
     ANY_MISS,
     AddressService,
@@ -70,7 +71,8 @@ def measure_located_sales(
 
 def lookup_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the distinct addresses that need a lookup, with their relaxed forms and the sales waiting for each."""
-    return pending_addresses(with_full_address(read_sales(spark, data_dir)))
+    relaxed = relax_address("full_address").alias("relaxed_address")
+    return _pending_addresses(spark, data_dir).select("full_address", relaxed, "sale_count")
 
 
 def geocode_reply_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +88,7 @@ def geocode_addresses(
     With ``relax_after=["empty"]`` the fallback is spent only on addresses that the service said it does not know.
     """
     service = service or recorded_service(spark, data_dir, count_replies=True)
-    return resolve_addresses(lookup_addresses(spark, data_dir), service, relax_after)
+    return resolve_addresses(_pending_addresses(spark, data_dir), service, relax_after)
 
 
 def continue_lookup(
@@ -98,7 +100,7 @@ def continue_lookup(
     """
     folder = output_folder(spark, out_dir, "address_lookup")
     service = service or recorded_service(spark, data_dir)
-    return resolve_resumably(lookup_addresses(spark, data_dir), service, folder)
+    return resolve_resumably(_pending_addresses(spark, data_dir), service, folder)
 
 
 def coordinate_backfill(
@@ -150,6 +152,10 @@ def coordinate_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _missing_before_and_after(sales, backfill(sales, recorded_service(spark, data_dir)))
 
 
+def _pending_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pending_addresses(with_full_address(read_sales(spark, data_dir)))
+
+
 def _missing_before_and_after(sales: DataFrame, filled: DataFrame) -> DataFrame:
     before = sales.selectExpr("is_test", "'before' AS stage", "lon", "lat")
     after = without_failed(filled).selectExpr("is_test", "'after' AS stage", "lon", "lat")

@@ -22,6 +22,7 @@ from dwellmark.sources.tables import read_sales, read_table, unstack_sales
 from dwellmark.staging import output_folder, stage
 
 STOP_TABLES = {"subway": "subway_stations", "bus": "bus_stops"}
+# The walking distances within which stops are counted, by column suffix.
 RADII_KM = {"1km": 1.0, "500m": 0.5, "300m": 0.3}
 MEASURES = {
     f"{mode}_{measure}": "double" if measure == "km" else "bigint"

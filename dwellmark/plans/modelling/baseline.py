@@ -13,7 +13,7 @@ from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmark.concurrency import run_together
@@ -111,13 +111,13 @@ def permutation_importance(
     Unlike the gain of the splits, this gives no credit for merely memorising the training sales.
     """
     run = baseline_run(spark, data_dir, out_dir)
-    forest, features, scores = run.forest(), run.matrices.features, run.scores()
-    used = [name for name, gain in zip(features, forest.featureImportances.toArray()) if gain > 0] or features
-    shuffled = permutation_rises(run.validation(), partial(predict, forest, features), used, "target", repeats, seed)
-    total_rises = {(feature, repeat): total for feature, repeat, total in shuffled.collect()}
+    features, scores = run.matrices.features, run.scores()
+    scored = run.validation().withColumn("inputs", _inputs(features))
+    shuffled = permutation_rises(scored, run.forest(), "target", repeats, seed)
+    total_rises = {(index, repeat): total for index, repeat, total in shuffled.collect()}
     rows = []
-    for name in features:
-        rises = [total_rises.get((name, repeat), 0.0) / scores["valid_rows"] for repeat in range(1, repeats + 1)]
+    for index, name in enumerate(features):
+        rises = [total_rises.get((index, repeat), 0.0) / scores["valid_rows"] for repeat in range(1, repeats + 1)]
         rows.append((_plain_name(name), scores["mse"], statistics.fmean(rises), statistics.pstdev(rises)))
     columns = {"feature": "string", "base_mse": "double", "mean_rise": "double", "std_rise": "double"}
     return ranked_table(spark, rows, columns, "importance_rank", by="mean_rise", descending=True)
@@ -154,9 +154,13 @@ def predict(forest: RandomForestRegressionModel, features: Sequence[str], matrix
     return forest.transform(_with_vector(matrix, features)).drop("features")
 
 
-def _with_vector(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
+def _inputs(features: Sequence[str]) -> Column:
     values = ", ".join(f"coalesce(double({name}), {UNKNOWN_AMOUNT}D)" for name in features)
-    return matrix.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+    return F.expr(f"array({values})")
+
+
+def _with_vector(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
+    return matrix.withColumn("features", array_to_vector(_inputs(features)))
 
 
 def _train_and_validate(matrices: Matrices, path: str) -> None:

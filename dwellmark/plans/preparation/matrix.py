@@ -21,6 +21,7 @@ from dwellmark.sources.schemas import CODE_COLUMNS, PLACEHOLDERS, SALE_KEY
 from dwellmark.sources.tables import read_sales
 from dwellmark.staging import output_folder, stage
 
+# The first year of construction that counts as new.
 NEW_SINCE = 2009
 
 # The matrix always has these columns, however empty they are.

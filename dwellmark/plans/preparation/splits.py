@@ -10,6 +10,7 @@ from dwellmark.sources.tables import read_table
 
 HOLDOUT_SHARE = 0.2
 SPLIT_SEED = 2023
+# The first contract month that counts as recent.
 RECENT_FROM = 201310
 
 

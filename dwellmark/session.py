@@ -13,10 +13,19 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Jobs route rows to a handful of outputs in one pass; open writers spare that pass a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # The address cache keeps one row of state per address, more than an executor's heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The sizes of staged tables arrive as listener events, which Spark drops when a wide stage fills their queue.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     # Let Spark drop a staged table once no plan refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression is slow on tables this wide.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles a method above 8,000 bytes, which fused stages over wide tables exceed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A single job generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -91,12 +91,13 @@ def deal_line(**fields: str) -> str:
 ODD_FILES = {
     "train_odd 1.csv": [
         '\ufeff"k-첫째",' + ",".join(f"열{number}" for number in range(51)),
-        deal_line(region='"쉼표, ""따옴표"""', name=" ", phone="007", area="-1.5", floor='"3"', road='""'),
+        deal_line(region='"쉼표, ""따옴표"""', lot='a"b\\', name=" ", phone="007", area="-1.5", floor='"3"', road='""'),
         deal_line(),
         deal_line(name='"열린 따옴표'),
         deal_line(floor="3.0"),
         deal_line(area="NaN"),
         deal_line(area=" "),
+        deal_line(floor="3000000000"),
         deal_line() + ",",
         "",
     ],

@@ -15,7 +15,7 @@ from dwellmark.models import attention_layers
 from dwellmark.models.attention import AttentionModel
 from dwellmark.models.clusters import assign_clusters
 from dwellmark.models.ensemble import EnsembleModel, Voting, boosted_trees, random_forest
-from dwellmark.models.explain import shuffled_columns
+from dwellmark.models.explain import with_donors
 from dwellmark.models.inputs import LINEAR_FEATURES, split_in_time
 from dwellmark.models.linear import LeastSquares
 from dwellmark.plans.modelling.final import network_sales
@@ -214,8 +214,8 @@ def test_the_network_is_accurate_and_survives_saving(spark, awkward_data, valida
 
 
 def test_shuffling_keeps_each_column_whole(spark, either_plan):
-    rows = spark.range(60).selectExpr("id * 7 AS row_id", "id AS a", "id % 3 AS b")
-    shuffled = shuffled_columns(rows, ["a", "b"], repeats=2, seed=1).toPandas()
+    rows = spark.range(60).selectExpr("id * 7 AS row_id", "id AS a", "array(id, id % 3) AS inputs")
+    shuffled = with_donors(rows, "inputs", repeats=2, seed=1).toPandas()
     for repeat in (1, 2):
         own = shuffled[shuffled["repeat"] == repeat]
         assert sorted(own.row_id) == list(range(0, 420, 7))

@@ -51,6 +51,12 @@ def test_attach_equals_a_plain_join(spark, either_plan, how, null_safe):
     assert_rows(attach(facts, lookup, ["key"], how, null_safe), plain.drop(lookup.key).collect())
 
 
+def test_attach_matches_hot_keys_that_are_equal_but_stored_differently(spark, either_plan):
+    facts = spark.range(200).selectExpr("id AS row_id", "7 AS month", "struct(-0D AS x, string(NULL) AS y) AS site")
+    lookup = spark.range(1).selectExpr("7L AS month", "struct(0D AS x, string(NULL) AS y) AS site", "1 AS found")
+    assert_rows(attach(facts, lookup, ["month", "site"]).groupBy("found").count(), [(1, 200)])
+
+
 def test_attach_spreads_a_hot_key_when_the_lookup_is_too_large_to_broadcast(spark):
     facts = spark.range(2000).selectExpr("id AS row_id", "if(id % 10 < 9, 0, id) AS key")
     lookup = spark.range(2000).selectExpr("id AS key", "-id AS value")

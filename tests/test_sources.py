@@ -6,14 +6,16 @@ from types import SimpleNamespace
 import pytest
 
 from dwellmark.errors import InputError
+from dwellmark.plans.features.market import deal_rate_features
 from dwellmark.plans.ingest.deliveries import deal_csv_load, size_capped_extract
+from dwellmark.plans.ingest.landing import deal_csv_import, read_side_file
 from dwellmark.plans.ingest.statistics import rate_feed_ingest
 from dwellmark.sources.csv import read_csv, read_written_csv, write_csv
-from dwellmark.sources.deal_files import read_lines
+from dwellmark.sources.deal_files import read_lines, with_tidy_names
 from dwellmark.sources.outputs import VersionedTable, build_once, write_routed
 from dwellmark.sources.tables import check_inputs, read_table, small_table
 from dwellmark.staging import shared_folder
-from tests.awkward import ODD_FILES
+from tests.awkward import ODD_FILES, deal_line
 from tests.support import assert_rows, csv_rows, input_rows, record, settings
 
 
@@ -67,10 +69,31 @@ def test_delivered_files_are_loaded_with_every_line_accounted_for(spark, tmp_pat
     loaded = deal_csv_load(spark, str(tmp_path), str(tmp_path / "out"), [str(tmp_path / "train_*.csv")])
     expected = [('쉼표, "따옴표"', " ", "007", 3, None), (None,) * 5]
     assert_rows(loaded.select("region", "name", "phone", "floor", "road"), expected)
-    assert record(tmp_path, "line_counts.json") == {"accepted": 2, "rejected": 5, "empty": 1, "header": 1}
+    assert record(tmp_path, "line_counts.json") == {"accepted": 2, "rejected": 6, "empty": 1, "header": 1}
     rejected = spark.read.parquet(str(tmp_path / "out/deal_csv_load/lines/output=rejected"))
-    reasons = ["unclosed_quote", "not_a_number", "not_a_number", "not_a_number", "field_count"]
-    assert_rows(rejected.select("file_name", "line_text", "status"), zip(["train_1.csv"] * 5, lines[3:], reasons))
+    reasons = ["unclosed_quote", *["not_a_number"] * 4, "field_count"]
+    assert_rows(rejected.select("file_name", "line_text", "status"), zip(["train_1.csv"] * 6, lines[3:], reasons))
+
+
+def test_imported_files_serve_as_the_input_of_other_jobs(spark, tmp_path):
+    sales = [deal_line(region="시 구 동", contract_ym=month) for month in ("202002", "202001")]
+    delivered = {"train.csv": ["header", *sales], "test.csv": ["header", sales[0].removesuffix(",")]}
+    delivered["rates.csv"] = ["month,loanrate", "202001,3.5", "202002,4"]
+    for name, lines in delivered.items():
+        (tmp_path / name).write_text("\r\n".join(lines), encoding="utf-8")
+    rates = str(tmp_path / "rates.csv")
+    deal_csv_import(spark, str(tmp_path), str(tmp_path), [str(tmp_path / "t*.csv")], {"loan_rates": rates})
+    features = deal_rate_features(spark, str(tmp_path / "deal_csv_import"))
+    assert_rows(features.select("is_test", "row_id", "loanrate_1m"), [(0, 1, 3.5), (0, 2, None), (1, 1, 3.5)])
+    with pytest.raises(InputError, match="lacks the columns 위도, 경도"):
+        read_side_file(spark, "subway_stations", rates)
+
+
+def test_tidied_names_must_not_collide(spark):
+    table = spark.range(1).selectExpr("1", "2", "3")
+    assert with_tidy_names(table.toDF("k-건설사(시공사)", "k-k-a", "bk-")).columns == ["건설사", "k-a", "bk-"]
+    with pytest.raises(InputError, match="named a"):
+        with_tidy_names(table.toDF("k-a", "a", "b"))
 
 
 def test_extracts_are_prefixes_of_their_files(spark, small_data, tmp_path):
