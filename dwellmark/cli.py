@@ -72,10 +72,10 @@ def _options_of(job: str) -> dict[str, inspect.Parameter]:
 
 
 def _list(_: argparse.Namespace) -> None:
+    lines = []
     for group, jobs in JOB_GROUPS.items():
-        print(group)
-        for job in jobs:
-            print(f"  {job.__name__:32}{inspect.getdoc(job).splitlines()[0]}")
+        lines += [group, *[f"  {job.__name__:32}{inspect.getdoc(job).splitlines()[0]}" for job in jobs]]
+    sys.stdout.write("\n".join(lines) + "\n")
 
 
 def _describe(arguments: argparse.Namespace) -> None:

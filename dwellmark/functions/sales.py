@@ -46,8 +46,8 @@ def district_and_city() -> Column:
 
 
 def is_top3_district() -> Column:
-    """1 in the three dearest districts."""
-    return flag(district().isin(*TOP3_DISTRICTS))
+    """1 in the three dearest districts. The plain search comes first, as it spares most regions being split."""
+    return flag(contains_any("region", TOP3_DISTRICTS) & district().isin(*TOP3_DISTRICTS))
 
 
 def contract_date(strict: bool = False) -> Column:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 import re
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,8 +39,14 @@ def has_text(text: ColumnLike) -> Column:
 
 def contains_any(text: ColumnLike, keywords: Iterable[str]) -> Column:
     """Whether the text contains one of the keywords literally, in any letter case."""
-    alternatives = "|".join(re.escape(keyword) for keyword in keywords)
-    return matches(text, f"(?iu){alternatives}") if alternatives else F.lit(False)
+    # Most keywords are Korean and have no case, so a search of the bytes does for them what a regex would, but faster.
+    found = [
+        F.contains(text, F.lit(keyword))
+        if keyword.lower() == keyword.upper()
+        else F.rlike(text, F.lit(f"(?iu){re.escape(keyword)}"))
+        for keyword in keywords
+    ]
+    return F.isnotnull(text) & reduce(operator.or_, found, F.lit(False))
 
 
 def text_length(text: ColumnLike) -> Column:

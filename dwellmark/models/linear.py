@@ -1,7 +1,7 @@
 """Linear regression.
 
 Ordinary least squares needs only the means and covariances of its columns, and those of separate parts of the data add
-up. One aggregation by fold or month therefore fits any number of models, where an estimator would scan once for each.
+up. One aggregation by fold or period therefore fits any number of models, where an estimator would scan once for each.
 """
 
 from __future__ import annotations
@@ -90,7 +90,7 @@ class LeastSquares:
         return self.solve(parts[0])
 
     def moments_by(self, sales: DataFrame, part: str) -> dict[int, Moments]:
-        """The moments of each value of ``part``, a column with few values such as a fold or a month."""
+        """The moments of each value of ``part``, a column with few values such as a fold number."""
         values = [f"double({ident(name)})" for name in (*self.features, self.label)]
         pairs = [f"{first}, {second}" for first, second in itertools.combinations_with_replacement(values, 2)]
         statistics = [("avg", values), ("covar_pop", pairs), ("min", values), ("max", values)]

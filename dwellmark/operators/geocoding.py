@@ -41,7 +41,7 @@ class RecordedReplies:
 
     batch_size: int | None = None
 
-    def __init__(self, replies: DataFrame, count_replies: bool = False) -> None:
+    def __init__(self, replies: DataFrame, count_replies: bool = True) -> None:
         self._replies = replies
         self._count_replies = count_replies
 
@@ -90,12 +90,12 @@ def address_cache(replies: DataFrame) -> DataFrame:
     return per_address.selectExpr("address", *hit, "reply_count", "hit_count")
 
 
-def settle_requests(replies: DataFrame, count_replies: bool = False) -> Staged:
+def settle_requests(replies: DataFrame, count_replies: bool = True) -> Staged:
     """Per address: the ``kind`` of the reply that decided its request, with ``lon``, ``lat`` and ``replies_used``.
 
     In time order, the first hit, empty reply or error decides, or else the fifth network failure. Refusals for quota
     decide nothing. A request that is still open has no kind. Counting the replies up to the deciding one takes a
-    second pass over the log, so ``replies_used`` is null unless ``count_replies``.
+    second pass over the log, so ``replies_used`` is left at 0 without ``count_replies``.
     """
     attempts = classify_replies(replies.where(f"http_status IS NULL OR http_status NOT IN {QUOTA_STATUSES}"))
     # Spark applies a limit on row_number before the shuffle too, so no address sends on more than five rows per task.
@@ -109,7 +109,7 @@ def settle_requests(replies: DataFrame, count_replies: bool = False) -> Staged:
     decided = stage(deciding.select("address", "reply.*"))
     answer = ["address", "kind", "lon", "lat"]
     if not count_replies:
-        return decided.select(*answer, F.expr("bigint(NULL) AS replies_used"))
+        return decided.select(*answer, F.expr("0L AS replies_used"))
     log = attach(replies.select("address", "replied_at", "reply_id"), decided, ["address"])
     consumed = "count_if(decided_at IS NULL OR struct(replied_at, reply_id) <= decided_at) AS replies_used"
     return stage(log.groupBy(*answer).agg(F.expr(consumed)))

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.functions.columns import ident, literal, named
-from dwellmark.functions.numbers import varies
 from dwellmark.operators.joins import attach
 from dwellmark.operators.reshape import stack_columns
+from dwellmark.staging import stage
 
 
 def with_group_stats(
@@ -52,10 +52,14 @@ def inconsistent_groups(frame: DataFrame, by: Sequence[str], columns: Sequence[s
     return frame.groupBy(*by).agg(listed, F.sum(weight).alias(weight)).where("size(conflicting_columns) > 0")
 
 
-def rows_of_mixed_groups(frame: DataFrame, by: Sequence[str], column: str) -> DataFrame:
-    """The rows of the groups in which ``column`` takes more than one value."""
-    mixed = frame.groupBy(*by).agg(varies(column).alias("_mixed")).where("_mixed").select(*by)
-    return attach(frame, mixed, by, how="left_semi")
+def rows_of_mixed_groups(frame: DataFrame, by: Sequence[str], flag: str) -> DataFrame:
+    """The rows of the groups that hold rows both with and without a boolean ``flag``.
+
+    The flag is taken to be rare: its groups are found first, and only their rows are looked at further.
+    """
+    flagged = frame.where(F.col(flag)).select(*by).distinct()
+    candidates = stage(attach(frame, flagged, by, how="left_semi")).frame
+    return attach(candidates, candidates.where(~F.col(flag)).select(*by).distinct(), by, how="left_semi")
 
 
 def multi_valued_groups(frame: DataFrame, by: Sequence[str], column: str) -> DataFrame:

@@ -65,12 +65,17 @@ class Blocks:
 
 
 def with_running_totals(
-    table: DataFrame | Staged, amounts: Sequence[str], order_by: Sequence[str], by: Sequence[str] = ()
+    table: DataFrame | Staged,
+    amounts: Sequence[str],
+    order_by: Sequence[str],
+    by: Sequence[str] = (),
+    needed_up_to: int | None = None,
 ) -> DataFrame:
     """Add ``running_<amount>``, up to and including each row, and its group's ``total_<amount>``.
 
     ``order_by`` is ascending and must tell a group's rows apart; amounts must not be null. The table is read more than
-    once, so stage it unless it is a plain scan.
+    once, so stage it unless it is a plain scan. A caller that will discard the rows whose first running total exceeds
+    some limit can name it as ``needed_up_to``; blocks that start beyond it are then left out before the shuffle.
     """
     frame, rows = (table.frame, table.rows) if isinstance(table, Staged) else (table, table.count())
     kept = list(map(ident, frame.columns))
@@ -86,7 +91,9 @@ def with_running_totals(
     up_to_block, in_block = running_frame(by, [BLOCK]), running_frame([BLOCK, *by], order_by)
     earlier = [f"sum({amount}) OVER ({up_to_block}) - {amount} AS {running}" for amount, running, _ in names]
     carried = per_block.selectExpr(BLOCK, *map(ident, by), *earlier, *totals)
-    return blocks.gather(attach(numbered, carried, [BLOCK, *by], null_safe=True)).selectExpr(
+    if needed_up_to is not None:
+        carried = carried.where(f"{ident(f'running_{amounts[0]}')} <= {needed_up_to}")
+    return blocks.gather(attach(numbered, carried, [BLOCK, *by], how="inner", null_safe=True)).selectExpr(
         *kept,
         *[f"{running} + sum({amount}) OVER ({in_block}) AS {running}" for amount, running, _ in names],
         *[total for _, _, total in names],

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,20 +47,13 @@ def is_held_out(frame: DataFrame, key: str, share: float, seed: int) -> Column:
     raise ValueError(f"Cannot hold out a share of {share} exactly: it exceeds 1, or {key} is not unique")
 
 
-@dataclass(frozen=True)
-class TimeFold:
-    """Train on every period up to ``train_to``, and validate on ``valid_from`` to ``valid_to``."""
-
-    fold: int
-    train_to: int
-    valid_from: int
-    valid_to: int
-    train_rows: int
-    valid_rows: int
+def span_number(period: str, starts: Sequence[int]) -> Column:
+    """How many of the ``starts`` the period has reached: 0 before the earliest, ``len(starts)`` from the latest on."""
+    return sum(((F.col(period) >= start).cast("int") for start in starts), F.lit(0))
 
 
 def expanding_folds(frame: DataFrame, period: str, folds: int) -> DataFrame:
-    """The fields of :class:`TimeFold` for folds that each validate on the block of periods after their training.
+    """Folds that train on every period up to ``train_to`` and validate on ``valid_from`` to ``valid_to``.
 
     The distinct periods are cut into ``folds + 1`` blocks, so no period lies on both sides of a fold. The windows see
     one row per period, which the calendar bounds.

@@ -23,7 +23,7 @@ from dwellmark.models.inputs import (
 )
 from dwellmark.models.linear import LeastSquares, lasso_coefficients
 from dwellmark.models.validation import Learner, Trial, mean_of_known, run_trials
-from dwellmark.operators.splits import random_fold
+from dwellmark.operators.splits import random_fold, span_number
 from dwellmark.plans.preparation.splits import SPLIT_SEED, time_series_folds
 from dwellmark.sources import files
 from dwellmark.sources.tables import ranked_table, read_table, small_table
@@ -33,8 +33,6 @@ KEY_FEATURE_LINE = LeastSquares(LINEAR_FEATURES)
 WINDOW_STARTS = (200701, 201310, 201701, 202001)
 LASSO_AMOUNTS = ("log_area", "months", "age", "floor", "contract_day", "name_length")
 
-_EARLIEST, _LATEST = -(2**31), 2**31
-
 
 def usable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled training sales with a known build year, with the features of the linear and the tree models."""
@@ -102,11 +100,10 @@ def time_series_validation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: Learner = KEY_FEATURE_LINE, folds: int = 5
 ) -> DataFrame:
     """Cross-validate forward in time, as the model will be used: each fold is scored on months after its training."""
-    trials = {
-        row.fold: Trial(range(_EARLIEST, row.train_to + 1), range(row.valid_from, row.valid_to + 1))
-        for row in sorted(time_series_folds(spark, data_dir, folds).collect())
-    }
-    results = run_trials(learner, usable_sales(spark, data_dir), "contract_ym", trials)
+    layout = sorted(time_series_folds(spark, data_dir, folds).collect())
+    block = span_number("contract_ym", [row.valid_from for row in layout])
+    trials = {row.fold: Trial(fit_parts=range(row.fold), valid_parts=[row.fold]) for row in layout}
+    results = run_trials(learner, usable_sales(spark, data_dir).withColumn("block", block), "block", trials)
     errors = results.errors()
     mean = mean_of_known([price_rmse for _, price_rmse in errors.values()])
     rows = [(fold, results.fit_rows[fold], results.valid_rows[fold], *errors[fold], mean) for fold in trials]
@@ -121,8 +118,12 @@ def recent_window_comparison(
     spark: SparkSession, data_dir: str, learner: Learner = KEY_FEATURE_LINE, starts: Sequence[int] = WINDOW_STARTS
 ) -> DataFrame:
     """Test whether leaving out old sales helps: fit from several start months and score the same latest year."""
-    trials = {start: Trial(range(start, VALIDATION_FROM), range(VALIDATION_FROM, _LATEST)) for start in starts}
-    results = run_trials(learner, usable_sales(spark, data_dir), "contract_ym", trials)
+    cuts = sorted({*starts, VALIDATION_FROM})
+    span_from = {cut: number for number, cut in enumerate(cuts, 1)}
+    last_year = range(span_from[VALIDATION_FROM], len(cuts) + 1)
+    trials = {start: Trial(range(span_from[start], last_year.start), last_year) for start in starts}
+    sales = usable_sales(spark, data_dir).withColumn("span", span_number("contract_ym", cuts))
+    results = run_trials(learner, sales, "span", trials)
     rows = [(start, results.fit_rows[start], *errors) for start, errors in results.errors().items()]
     columns = {"start_ym": "int", "fit_rows": "bigint", "log_rmse": "double", "price_rmse": "double"}
     return ranked_table(spark, rows, columns, "window_rank", by="price_rmse")

@@ -22,7 +22,7 @@ def cancellation_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "cancelled_on IS NOT NULL AS cancelled",
         "target",
     )
-    return rows_of_mixed_groups(contracts, by=["name", "contract_ymd"], column="cancelled")
+    return rows_of_mixed_groups(contracts, by=["name", "contract_ymd"], flag="cancelled")
 
 
 def cancellation_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ class LiveService:
 
         schema = "reply_id bigint, address string, http_status int, body string"
         replies = stage(requests.repartition(self.connections, "address").mapInPandas(ask, schema)).frame
-        return settle_requests(replies.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS replied_at"), count_replies=True)
+        return settle_requests(replies.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS replied_at"))
 
 
 def resolve_resumably(
