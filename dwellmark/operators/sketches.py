@@ -15,13 +15,15 @@ from dwellmark.staging import stage
 
 # An estimated percentile is off by at most one part in this many of the ranks.
 RANK_ACCURACY = 2_500
+# Sketches per group are many, so they are kept smaller.
+GROUP_RANK_ACCURACY = 500
 # Distinct-count sketches keep 2^14 hashes: exact up to that many values, with a standard error of 0.8% beyond.
 DISTINCT_SKETCH_BITS = 14
 
 
 def estimate_median(column: str) -> Column:
     """Aggregate: one of the group's values whose rank is close to the middle."""
-    return F.percentile_approx(column, 0.5, RANK_ACCURACY)
+    return F.percentile_approx(column, 0.5, GROUP_RANK_ACCURACY)
 
 
 def estimate_percentiles(frame: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:

@@ -12,7 +12,7 @@ from dwellmark.functions.geo import haversine_km, is_valid_point
 from dwellmark.functions.sales import district
 from dwellmark.operators.joins import attach
 from dwellmark.operators.proximity import PlaceGrid
-from dwellmark.plans.location.geocoding import located_sales, measure_located_sales
+from dwellmark.plans.location.geocoding import located_sales, measure_sites, sales_at
 from dwellmark.sources.schemas import SALE_KEY
 from dwellmark.sources.tables import read_table
 from dwellmark.staging import stage
@@ -24,7 +24,7 @@ def landmark_distances(spark: SparkSession, data_dir: str, names: Sequence[str]
     """Measure each backfilled sale's distance to the nearest listed point of each landmark, however far."""
     points = read_table(spark, data_dir, "landmarks")
     lay_out = partial(PlaceGrid.build, {name: points.where(F.col("landmark") == name) for name in names})
-    return measure_located_sales(spark, data_dir, lay_out, radii_km={}).drop("name")
+    return sales_at(spark, data_dir, measure_sites(spark, data_dir, lay_out, radii_km={})).drop("name")
 
 
 def leader_distance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,12 +28,12 @@ from dwellmark.operators.joins import attach
 from dwellmark.operators.profiling import joint_null_counts
 from dwellmark.operators.proximity import PlaceGrid
 from dwellmark.sources import files
-from dwellmark.sources.csv import write_csv
+from dwellmark.sources.csv import read_written_csv, write_csv
 from dwellmark.sources.geocoder import resolve_resumably
 from dwellmark.sources.outputs import next_run, write_routed
 from dwellmark.sources.schemas import SALE_KEY
 from dwellmark.sources.tables import read_sales, read_table, small_table
-from dwellmark.staging import output_folder, stage
+from dwellmark.staging import output_folder
 
 UNFILLED_SOURCES = ("failed", "no_address", "deferred")
 BACKFILL_ROUTES = {
@@ -59,14 +59,19 @@ def located_training_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_failed(backfill(read_table(spark, data_dir, "deals_train"), recorded_service(spark, data_dir)))
 
 
-def measure_located_sales(
+def measure_sites(
     spark: SparkSession, data_dir: str, lay_out: Callable[[], PlaceGrid], radii_km: Mapping[str, float]
 ) -> DataFrame:
-    """The key and name of each sale that the backfill keeps, with a grid's measures from its coordinates there."""
+    """Each ``site`` that the backfill keeps, with a grid's measures. The grid is laid out while the lookup runs."""
+    locate = partial(locate_sites, with_site(read_sales(spark, data_dir)), recorded_service(spark, data_dir))
+    sites, grid = run_together(spark, locate, lay_out)
+    return grid.enrich(sites.select("site", "lon", "lat"), radii_km).drop("lon", "lat")
+
+
+def sales_at(spark: SparkSession, data_dir: str, sites: DataFrame) -> DataFrame:
+    """The key and name of each sale at one of the sites, with that site's other columns."""
     sales = with_site(read_sales(spark, data_dir)).select(*SALE_KEY, "name", "site")
-    sites, grid = run_together(spark, partial(locate_sites, sales, recorded_service(spark, data_dir)), lay_out)
-    measured = grid.enrich(sites.select("site", "lon", "lat"), radii_km).drop("lon", "lat")
-    return attach(sales, measured, ["site"], how="inner").drop("site")
+    return attach(sales, sites, ["site"], how="inner").drop("site")
 
 
 def lookup_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,16 +139,16 @@ def write_backfill(spark: SparkSession, data_dir: str, outcomes: DataFrame, fold
 
 
 def geocode_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List the sales that the backfill could not fill, with the reason, and write them in full as one CSV per reason.
+    """List the sales that the backfill could not fill, with the reason, and write them in full as CSV by reason.
 
     Only ``failed`` sales are removed from the data; ``deferred`` ones wait for the next lookup.
     """
     filled = backfill(read_sales(spark, data_dir), recorded_service(spark, data_dir))
-    rejects = stage(filled.where(F.col("source").isin(*UNFILLED_SOURCES)).withColumnRenamed("source", "reason")).frame
+    rejects = filled.where(F.col("source").isin(*UNFILLED_SOURCES)).withColumnRenamed("source", "reason")
     folder = output_folder(spark, out_dir, "geocode_rejects")
-    by_reason = {reason: rejects.where(F.col("reason") == reason) for reason in UNFILLED_SOURCES}
-    run_together(spark, *[partial(write_csv, rows, f"{folder}/{reason}") for reason, rows in by_reason.items()])
-    return rejects.selectExpr(*SALE_KEY, "full_address", "reason", "reason = 'failed' AS removed")
+    write_csv(rejects, folder, partition_by=["reason"])
+    stored = read_written_csv(spark, folder, dict(rejects.dtypes))
+    return stored.selectExpr(*SALE_KEY, "full_address", "reason", "reason = 'failed' AS removed")
 
 
 def coordinate_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from dwellmark.operators.groups import group_modes, inconsistent_groups
 from dwellmark.operators.joins import attach
 from dwellmark.operators.proximity import PlaceGrid
 from dwellmark.operators.reconcile import require_equal
-from dwellmark.plans.location.geocoding import measure_located_sales, recorded_service
+from dwellmark.plans.location.geocoding import measure_sites, recorded_service, sales_at
 from dwellmark.sources.csv import read_train_and_test_csv, write_train_and_test_csv
 from dwellmark.sources.schemas import SALE_KEY
 from dwellmark.sources.tables import read_sales, read_table, unstack_sales
@@ -73,7 +73,12 @@ def transport_features(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def geocoded_transport_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill coordinates first, so that subway and bus access is known for nearly all sales."""
-    return measure_located_sales(spark, data_dir, partial(stop_grid, spark, data_dir), RADII_KM)
+    return sales_at(spark, data_dir, transport_by_site(spark, data_dir))
+
+
+def transport_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight measures of each ``site`` that the backfill keeps."""
+    return measure_sites(spark, data_dir, partial(stop_grid, spark, data_dir), RADII_KM)
 
 
 def transport_profile_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmark.concurrency import run_together
@@ -26,20 +26,20 @@ _DIALECT = {
 }
 
 
-def write_csv(frame: DataFrame, path: str) -> int:
+def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Write a folder of CSV files, each with a header, and return the number of rows written.
 
     A file whose values may span lines cannot be split among readers, so each holds at most one task's worth of rows.
     """
     written = Observation()
     counted = frame.observe(written, F.expr("count(*) AS rows"))
-    _save(counted, path)
+    _writer(counted).partitionBy(*partition_by).csv(path)
     return written.get["rows"]
 
 
 def write_sorted_csv(frame: DataFrame, path: str, order_by: str, columns: Sequence[str]) -> None:
     """Write the columns so that the files, taken in name order, list the rows by ``order_by``."""
-    _save(frame.orderBy(order_by).select(*columns), path)
+    _writer(frame.orderBy(order_by).select(*columns)).csv(path)
 
 
 def write_train_and_test_csv(sales: DataFrame, folder: str) -> dict[str, int]:
@@ -99,5 +99,5 @@ def read_csv(
     return table.select(*map(ident, columns)) if columns else table
 
 
-def _save(frame: DataFrame, path: str) -> None:
-    frame.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=task_rows(frame.sparkSession)).csv(path)
+def _writer(frame: DataFrame) -> DataFrameWriter:
+    return frame.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=task_rows(frame.sparkSession))

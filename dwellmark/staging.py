@@ -22,7 +22,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 class Staged:
     """A table that was computed once, with its measured size. Operators choose their plan from that size.
 
-    After :meth:`where` or :meth:`select`, ``rows`` and ``size_bytes`` are upper bounds.
+    :meth:`where` and :meth:`select` keep the measurements, which then serve as bounds.
     """
 
     frame: DataFrame
@@ -40,7 +40,7 @@ class Staged:
         return replace(self, frame=self.frame.where(condition))
 
     def select(self, *columns: ColumnLike) -> Staged:
-        """Some of the columns, perhaps renamed."""
+        """Columns taken or derived row by row, which must not be much wider than the measured ones."""
         return replace(self, frame=self.frame.select(*columns))
 
 

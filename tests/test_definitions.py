@@ -3,7 +3,8 @@
 import pytest
 
 from dwellmark.catalogue import JOBS
-from dwellmark.definitions import defined_names, sql_definition
+from dwellmark.definitions import defined_names, self_contained, sql_definition
+from dwellmark.plans.location.transport import MEASURES
 from dwellmark.sizing import TASK_ROWS_SETTING
 from tests.support import CLUSTER_SCALE, assert_matches_sql, settings
 
@@ -19,6 +20,14 @@ def test_job_matches_its_definition_with_the_plans_for_large_tables(spark, awkwa
         assert_matches_sql(JOBS[name](spark, awkward_data), awkward_data, sql_definition(name))
 
 
+def test_the_feature_table_by_site_has_the_measures_of_each_sale(spark, awkward_data):
+    own_measures = """-- uses: geocoded_transport_features
+        SELECT * EXCLUDE (name)
+        FROM (SELECT is_test, row_id FROM sales) LEFT JOIN geocoded_transport_features USING (is_test, row_id)"""
+    features = JOBS["feature_table"](spark, awkward_data, by_site=True).select("is_test", "row_id", *MEASURES)
+    assert_matches_sql(features, awkward_data, self_contained(own_measures))
+
+
 def test_the_comparison_notices_a_single_wrong_value(spark, awkward_data):
     result = JOBS["recent_training_set"](spark, awkward_data)
     spoiled = result.withColumn("log_target", result.log_target + (result.contract_ym == 202401).cast("int") * 1e-5)

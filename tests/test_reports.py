@@ -2,7 +2,7 @@
 
 import bisect
 import codecs
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -11,6 +11,7 @@ from dwellmark.cli import main
 from dwellmark.errors import DataCheckError
 from dwellmark.operators.sketches import estimate_distinct
 from dwellmark.plans.features.table import FEATURE_TABLE_COLUMNS
+from dwellmark.sources.schemas import TABLES
 from tests.support import csv_rows, input_rows, record, sale, write_input
 
 
@@ -29,6 +30,14 @@ def test_the_feature_table_is_written_as_train_and_test(spark, small_data, tmp_p
         assert len(rows) == len(input_rows(small_data, f"deals_{name}"))
 
 
+def test_rejected_sales_are_written_in_full_by_reason(spark, awkward_data, tmp_path):
+    reasons = Counter(row.reason for row in JOBS["geocode_rejects"](spark, awkward_data, str(tmp_path)).collect())
+    assert reasons.keys() == {"failed", "deferred", "no_address"}
+    for reason, count in reasons.items():
+        rows = csv_rows(tmp_path / f"geocode_rejects/reason={reason}")
+        assert (len(rows), list(rows[0])) == (count, [*TABLES["deals_train"], "is_test", "full_address"])
+
+
 def test_an_absent_district_fails_the_coverage_check(spark, tmp_path):
     write_input(tmp_path, "deals_train", [sale(1)])
     data_dir = write_input(tmp_path, "deals_test", [])

@@ -63,6 +63,14 @@ def test_lines_keep_their_order_when_a_file_is_read_in_many_splits(spark, tmp_pa
     assert len({row.line_id for row in found}) == len(lines)
 
 
+def test_files_of_the_same_name_are_refused_rather_than_mixed(spark, tmp_path):
+    for folder in (tmp_path / "monday", tmp_path / "tuesday"):
+        folder.mkdir()
+        (folder / "train_1.csv").write_text("header\n")
+    with pytest.raises(InputError, match="named train_1.csv"):
+        read_lines(spark, [str(tmp_path / "*/*.csv")])
+
+
 def test_delivered_files_are_loaded_with_every_line_accounted_for(spark, tmp_path):
     lines = ODD_FILES["train_odd 1.csv"]
     (tmp_path / "train_1.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
