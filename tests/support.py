@@ -5,7 +5,8 @@ from __future__ import annotations
 import csv
 import json
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
@@ -13,6 +14,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellmark.sizing import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
@@ -42,6 +44,20 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def side_by_side(work: Callable[[str], Any], names: Iterable[str]) -> dict[str, Future]:
+    """Do the work for all names, several at a time: on small tables a job mostly waits, and leaves the cores idle.
+
+    Each result, or failure, is kept for the test that asks for it.
+    """
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(work, name) for name in names}
+
+
+def selected_names(request: pytest.FixtureRequest) -> list[str]:
+    """The ``name`` parameters of those selected tests that use the requesting fixture."""
+    return [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+
+
 def sale(row_id: int, **fields: Any) -> dict[str, Any]:
     """A made-up, unremarkable sale, changed by ``fields``."""
     usual = {

@@ -6,18 +6,47 @@ from dwellmark.catalogue import JOBS
 from dwellmark.definitions import defined_names, self_contained, sql_definition
 from dwellmark.plans.location.transport import MEASURES
 from dwellmark.sizing import TASK_ROWS_SETTING
-from tests.support import CLUSTER_SCALE, assert_matches_sql, settings
+from tests.support import CLUSTER_SCALE, assert_matches_sql, selected_names, settings, side_by_side
 
 
-@pytest.mark.parametrize("name", [name for name in defined_names() if name in JOBS])
-def test_job_matches_its_definition(spark, awkward_data, name):
-    assert_matches_sql(JOBS[name](spark, awkward_data), awkward_data, sql_definition(name))
+def compare_side_by_side(spark, data_dir, names):
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql_definition(name))
+
+    return side_by_side(compare, names)
+
 
+@pytest.fixture(scope="module")
+def comparisons(spark, awkward_data, request):
+    return compare_side_by_side(spark, awkward_data, selected_names(request))
 
-@pytest.mark.parametrize("name", ["feature_table", "baseline_prepare", "geocode_addresses", "size_capped_extract"])
-def test_job_matches_its_definition_with_the_plans_for_large_tables(spark, awkward_data, name):
+
+@pytest.fixture(scope="module")
+def comparisons_at_scale(spark, awkward_data, request):
     with settings(spark, CLUSTER_SCALE | {TASK_ROWS_SETTING: "150"}):
-        assert_matches_sql(JOBS[name](spark, awkward_data), awkward_data, sql_definition(name))
+        return compare_side_by_side(spark, awkward_data, selected_names(request))
+
+
+@pytest.mark.parametrize("name", [name for name in defined_names() if name in JOBS])
+def test_job_matches_its_definition(comparisons, name):
+    comparisons[name].result()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "feature_table",
+        "baseline_prepare",
+        "geocode_addresses",
+        "size_capped_extract",
+        "rate_revision_merge",
+        "cancellation_conflicts",
+        "complex_features",
+        "area_box_stats",
+    ],
+)
+def test_job_matches_its_definition_with_the_plans_for_large_tables(comparisons_at_scale, name):
+    comparisons_at_scale[name].result()
 
 
 def test_the_feature_table_by_site_has_the_measures_of_each_sale(spark, awkward_data):

@@ -1,5 +1,7 @@
 """Models, held against brute force where their fit is unique and against held-out accuracy where it is not."""
 
+import inspect
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -20,9 +22,20 @@ from dwellmark.models.inputs import LINEAR_FEATURES, split_in_time
 from dwellmark.models.linear import LeastSquares
 from dwellmark.plans.modelling.final import network_sales
 from dwellmark.plans.modelling.trees import labelled_sales, validate
-from tests.support import assert_matches_sql, assert_rows, csv_rows, record, run_sql
+from tests.support import assert_matches_sql, assert_rows, csv_rows, record, run_sql, side_by_side
 
 TERMS = ["x1", "x2", "x3", "x4"]
+SLOW_JOBS = [
+    "enrichment_comparison",
+    "final_ensemble_submission",
+    "stacking_ensemble",
+    "boosted_time_series_validation",
+    "neural_interaction_model",
+    "boosted_price_model",
+    "voting_ensemble",
+    "prediction_explanations",
+    "location_clusters",
+]
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +58,21 @@ def ids_to_price(sales):
     return sorted(sales.query("is_test == 1").row_id)
 
 
+@pytest.fixture(scope="module")
+def out_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("models")
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, awkward_data, out_dir):
+    def run(name):
+        writes = "out_dir" in inspect.signature(JOBS[name]).parameters
+        return JOBS[name](spark, awkward_data, **({"out_dir": str(out_dir)} if writes else {})).toPandas()
+
+    results = side_by_side(run, SLOW_JOBS)
+    return lambda name: results[name].result()
+
+
 def rmse(label, prediction):
     return float(np.sqrt(np.mean((label - prediction) ** 2)))
 
@@ -102,12 +130,12 @@ def test_lasso_equals_coordinate_descent(spark, awkward_data, usable, sales):
     assert result.selected[features.columns].tolist() == (weights != 0).tolist()
 
 
-def test_boosted_trees_are_accurate_and_survive_saving(spark, awkward_data, validation_ids, tmp_path):
-    scored = JOBS["boosted_price_model"](spark, awkward_data, str(tmp_path)).toPandas()
+def test_boosted_trees_are_accurate_and_survive_saving(spark, awkward_data, result_of, out_dir, validation_ids):
+    scored = result_of("boosted_price_model")
     assert_accurate(scored, validation_ids)
-    recorded = record(tmp_path, "run.json")["valid_rmse"]["prediction"]
+    recorded = record(out_dir / "boosted_price_model", "run.json")["valid_rmse"]["prediction"]
     assert recorded == pytest.approx(rmse(scored.label, scored.prediction))
-    model = EnsembleModel.load(spark, str(tmp_path / "boosted_price_model/model"))
+    model = EnsembleModel.load(spark, str(out_dir / "boosted_price_model/model"))
     again = model.transform(split_in_time(labelled_sales(spark, awkward_data))[1])
     assert_rows(again.select("row_id", "prediction"), zip(scored.row_id, scored.prediction))
 
@@ -123,15 +151,15 @@ def test_a_model_depends_on_neither_the_layout_nor_the_validation_prices(spark,
     assert sorted(first) == sorted(second)
 
 
-def test_the_vote_is_the_weighted_mean(spark, awkward_data, validation_ids, tmp_path):
-    scored = JOBS["voting_ensemble"](spark, awkward_data, str(tmp_path)).toPandas()
+def test_the_vote_is_the_weighted_mean(result_of, out_dir, validation_ids):
+    scored = result_of("voting_ensemble")
     assert_accurate(scored, validation_ids)
     assert np.allclose(scored.prediction, scored.eval("0.2 * linear_pred + 0.3 * forest_pred + 0.5 * boosted_pred"))
-    assert len(record(tmp_path, "run.json")["valid_rmse"]) == 4
+    assert len(record(out_dir / "voting_ensemble", "run.json")["valid_rmse"]) == 4
 
 
-def test_the_stack_is_its_learnt_line(spark, awkward_data, validation_ids):
-    scored = JOBS["stacking_ensemble"](spark, awkward_data).toPandas()
+def test_the_stack_is_its_learnt_line(result_of, validation_ids):
+    scored = result_of("stacking_ensemble")
     assert_accurate(scored, validation_ids)
     line = scored.eval("intercept + forest_weight * forest_pred + boosted_weight * boosted_pred")
     assert np.allclose(scored.prediction, line)
@@ -156,22 +184,22 @@ def test_location_lowers_the_error(spark, medium_data):
     assert result.fit_rows.nunique() == result.valid_rows.nunique() == 1
 
 
-def test_every_enrichment_is_scored_on_the_same_sales(spark, awkward_data, sales, validation_ids):
-    result = JOBS["enrichment_comparison"](spark, awkward_data).toPandas()
+def test_every_enrichment_is_scored_on_the_same_sales(result_of, sales, validation_ids):
+    result = result_of("enrichment_comparison")
     labels = np.log1p(sales.query("is_test == 0 and row_id in @validation_ids").target)
     assert result.valid_rows.tolist() == [len(validation_ids)] * 5
     assert (result.valid_rmse < labels.std(ddof=0)).all()
 
 
-def test_boosted_folds_use_the_same_sales_as_linear_ones(spark, awkward_data, usable):
-    result = JOBS["boosted_time_series_validation"](spark, awkward_data)
+def test_boosted_folds_use_the_same_sales_as_linear_ones(awkward_data, result_of, usable):
+    result = result_of("boosted_time_series_validation")
     linear = run_sql(awkward_data, sql_definition("time_series_validation")).fetchall()
-    assert_rows(result.select("fold", "fit_rows", "valid_rows"), [row[:3] for row in linear])
-    assert all(row.log_rmse < usable.y.std() for row in result.collect())
+    assert sorted(zip(result.fold, result.fit_rows, result.valid_rows)) == sorted(row[:3] for row in linear)
+    assert (result.log_rmse < usable.y.std()).all()
 
 
-def test_effects_add_up_to_the_prediction(spark, awkward_data, sales, ids_to_price):
-    result = JOBS["prediction_explanations"](spark, awkward_data).toPandas().sort_values("row_id")
+def test_effects_add_up_to_the_prediction(result_of, sales, ids_to_price):
+    result = result_of("prediction_explanations").sort_values("row_id")
     assert result.row_id.tolist() == ids_to_price
     assert np.allclose(result.base + result.filter(like="_effect").sum(axis=1), result.prediction, rtol=1e-12)
     labels = np.log1p(sales.query("is_test == 0 and target > 0 and area > 0").target)
@@ -180,13 +208,13 @@ def test_effects_add_up_to_the_prediction(spark, awkward_data, sales, ids_to_pri
     assert result.contract_ym_effect.mean() > 0
 
 
-def test_the_final_ensemble_prices_every_test_sale(spark, awkward_data, validation_ids, ids_to_price, tmp_path):
-    result = JOBS["final_ensemble_submission"](spark, awkward_data, str(tmp_path)).toPandas().sort_values("row_id")
+def test_the_final_ensemble_prices_every_test_sale(result_of, out_dir, validation_ids, ids_to_price):
+    result = result_of("final_ensemble_submission").sort_values("row_id")
     valid, test = result.query("split == 'validation'"), result.query("split == 'test'")
     assert_accurate(valid.assign(label=np.log1p(valid.actual), prediction=np.log1p(valid.prediction)), validation_ids)
     assert test.row_id.tolist() == ids_to_price
     assert test.actual.isna().all() and (test.prediction > 0).all()
-    assert [int(row["target"]) for row in csv_rows(tmp_path)] == test.prediction.tolist()
+    assert [int(row["target"]) for row in csv_rows(out_dir / "final_ensemble_submission")] == test.prediction.tolist()
 
 
 def test_attention_gradients_equal_finite_differences():
@@ -203,12 +231,14 @@ def test_attention_gradients_equal_finite_differences():
     assert np.allclose(derived, numeric, atol=1e-6)
 
 
-def test_the_network_is_accurate_and_survives_saving(spark, awkward_data, validation_ids, ids_to_price, tmp_path):
-    result = JOBS["neural_interaction_model"](spark, awkward_data, str(tmp_path)).toPandas()
+def test_the_network_is_accurate_and_survives_saving(
+    spark, awkward_data, result_of, out_dir, validation_ids, ids_to_price
+):
+    result = result_of("neural_interaction_model")
     assert_accurate(result.query("split == 'validation'"), validation_ids)
     test = result.query("split == 'test'")
     assert sorted(test.row_id) == ids_to_price
-    model = AttentionModel.load(spark, str(tmp_path / "neural_interaction_model/model"))
+    model = AttentionModel.load(spark, str(out_dir / "neural_interaction_model/model"))
     again = model.transform(network_sales(spark, awkward_data).where("is_test = 1"))
     assert_rows(again.select("row_id", "prediction"), zip(test.row_id, test.prediction))
 
@@ -223,12 +253,12 @@ def test_shuffling_keeps_each_column_whole(spark, either_plan):
         assert (own.a != own.donated.str[0]).sum() > 50
 
 
-def test_clusters_are_compact_and_distances_are_to_their_own_means(spark, awkward_data):
+def test_clusters_are_compact_and_distances_are_to_their_own_means(awkward_data, result_of):
     located = """-- uses: coordinate_backfill
         SELECT is_test, row_id, found.lon, found.lat, area, built_year::DOUBLE AS built_year
         FROM coordinate_backfill AS found JOIN sales USING (is_test, row_id)"""
     rows = run_sql(awkward_data, self_contained(located)).df()
-    rows = rows.merge(JOBS["location_clusters"](spark, awkward_data).toPandas(), how="outer", validate="1:1")
+    rows = rows.merge(result_of("location_clusters"), how="outer", validate="1:1")
     eligible = rows.lat.between(37, 38) & rows.lon.between(126, 128) & (rows.area > 0) & rows.built_year.notna()
     assert rows.cluster_id.notna().tolist() == eligible.tolist()
 

@@ -13,7 +13,16 @@ from dwellmark.plans.features.table import raw_to_features_run, reconcile_stages
 from dwellmark.sources import files
 from dwellmark.sources.schemas import TABLES
 from dwellmark.streaming.io import BATCH_BYTES_SETTING
-from tests.support import assert_matches_sql, assert_rows, input_rows, run_sql, settings, write_input
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    input_rows,
+    run_sql,
+    selected_names,
+    settings,
+    side_by_side,
+    write_input,
+)
 
 STREAMED_TABLES = {"stream_geocode_cache": "geocoder_replies", "stream_price_scoring": "deals_test"}
 
@@ -35,20 +44,30 @@ def stop_once(monkeypatch):
     return lambda where, after_marking=False: planned.update({where: after_marking})
 
 
-@pytest.mark.parametrize("name", [job.__name__ for job in JOB_GROUPS["Streaming"]])
-def test_arrival_order_batches_and_restarts_do_not_change_a_stream(spark, small_data, tmp_path, name):
-    streamed = STREAMED_TABLES.get(name, "deals_train")
-    for table in TABLES.keys() - {streamed}:
-        write_input(tmp_path / "in", table, input_rows(small_data, table))
-    rows = input_rows(small_data, streamed)
-    random.Random(1).shuffle(rows)
-
-    data_dir = write_input(tmp_path / "in", streamed, rows[0::3])
-    JOBS[name](spark, data_dir, str(tmp_path / "out"))
-    for part in (1, 2):
-        write_input(tmp_path / "in", streamed, rows[part::3], part)
+@pytest.fixture(scope="module")
+def fed_in_pieces(spark, small_data, tmp_path_factory, request):
+    """Each stream's result after its shuffled rows came as one file and, after a restart, as two more micro-batches."""
+
+    def feed(name):
+        folder, streamed = root / name, STREAMED_TABLES.get(name, "deals_train")
+        for table in TABLES.keys() - {streamed}:
+            write_input(folder / "in", table, input_rows(small_data, table))
+        rows = input_rows(small_data, streamed)
+        random.Random(1).shuffle(rows)
+        data_dir = write_input(folder / "in", streamed, rows[0::3])
+        JOBS[name](spark, data_dir, str(folder / "out"))
+        for part in (1, 2):
+            write_input(folder / "in", streamed, rows[part::3], part)
+        return JOBS[name](spark, data_dir, str(folder / "out"))
+
+    root = tmp_path_factory.mktemp("streams")
     with settings(spark, {BATCH_BYTES_SETTING: "1"}):
-        assert_matches_sql(JOBS[name](spark, data_dir, str(tmp_path / "out")), small_data, sql_definition(name))
+        return side_by_side(feed, selected_names(request))
+
+
+@pytest.mark.parametrize("name", [job.__name__ for job in JOB_GROUPS["Streaming"]])
+def test_arrival_order_batches_and_restarts_do_not_change_a_stream(fed_in_pieces, small_data, name):
+    assert_matches_sql(fed_in_pieces[name].result(), small_data, sql_definition(name))
 
 
 @pytest.mark.parametrize("after_marking", [False, True])
