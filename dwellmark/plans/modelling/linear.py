@@ -34,9 +34,9 @@ WINDOW_STARTS = (200701, 201310, 201701, 202001)
 LASSO_AMOUNTS = ("log_area", "months", "age", "floor", "contract_day", "name_length")
 
 
-def usable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def usable_sales(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The labelled training sales with a known build year, with the features of the linear and the tree models."""
-    sales = with_label(read_table(spark, data_dir, "deals_train")).where("built_year IS NOT NULL")
+    sales = with_label(read_table(spark, data_dir, "deals_train", spread)).where("built_year IS NOT NULL")
     features = dict.fromkeys([*LINEAR_FEATURES, *TREE_AMOUNTS, *TREE_CATEGORIES])
     described = ["row_id", "region", "name", "contract_day", "target", "label"]
     return with_tree_features(with_linear_features(sales)).select(*described, *features)
@@ -131,7 +131,8 @@ def recent_window_comparison(
 
 def lasso_select(spark: SparkSession, data_dir: str, penalty: float = 0.01) -> DataFrame:
     """Find the features, single districts among them, that an L1-penalised regression drops as not worth having."""
-    sales = usable_sales(spark, data_dir).where("floor IS NOT NULL").withColumn("name_length", text_length("name"))
+    complete = usable_sales(spark, data_dir, spread=True).where("floor IS NOT NULL")
+    sales = complete.withColumn("name_length", text_length("name"))
     coefficients = lasso_coefficients(sales, LASSO_AMOUNTS, "district", penalty)
     rows = [(feature, coefficient, coefficient != 0) for feature, coefficient in coefficients.items()]
     return small_table(spark, rows, {"feature": "string", "coefficient": "double", "selected": "boolean"})

@@ -26,21 +26,21 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read an input table with its declared schema.
-
-    A Parquet row group is read by one task, so a table of a few row groups leaves most cores idle. Jobs that work
-    hard on each row ask to ``spread`` such a table over the cores. Larger tables are never shuffled for this.
-    """
+    """Read an input table with its declared schema. Jobs that work hard on each row ask to have it ``spread``."""
     path = table_path(spark, data_dir, name)
     table = spark.read.schema(ddl(TABLES[name])).parquet(path)
-    if not spread:
-        return table
-    cores = spark.sparkContext.defaultParallelism
-    file_count, size_bytes = files.measure(spark, path)
-    tasks = min(cores, size_bytes // SMALLEST_SPREAD_BYTES)
-    if 2 * max(file_count, size_bytes // ROW_GROUP_BYTES) > tasks:
-        return table
-    return table.repartition(tasks, next(iter(TABLES[name])))
+    return spread_over_cores(table, path) if spread else table
+
+
+def spread_over_cores(table: DataFrame, path: str) -> DataFrame:
+    """Repartition a table, by its first column, if its files at ``path`` would leave most cores idle.
+
+    A Parquet row group is read by one task, however many cores there are. Larger tables are never shuffled for this.
+    """
+    file_count, size_bytes = files.measure(table.sparkSession, path)
+    tasks = min(table.sparkSession.sparkContext.defaultParallelism, size_bytes // SMALLEST_SPREAD_BYTES)
+    readers = max(1, file_count, size_bytes // ROW_GROUP_BYTES)
+    return table.repartition(tasks, table.columns[0]) if tasks >= 2 * readers else table
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

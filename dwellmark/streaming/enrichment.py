@@ -45,7 +45,7 @@ def stream_validation_counts(
     rule and per outcome.
     """
     population = read_table(spark, data_dir, "district_population")
-    checked = with_broken_rules(read_stream(spark, data_dir, "deals_train"), population, as_of_month)
+    checked = with_broken_rules(read_stream(spark, data_dir, "deals_train", spread=True), population, as_of_month)
     routed = checked.withColumn("outcome", F.expr("if(size(broken_rules) = 0, 'clean', 'quarantined')"))
     stored = append_stream(routed, output_folder(spark, out_dir, "stream_validation_counts"), partition_by=["outcome"])
     tests = {rule: f"array_contains(broken_rules, {literal(rule)})" for rule in rule_breaches(as_of_month)}

@@ -9,18 +9,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from dwellmark.sources.outputs import VERSION, VersionedTable
 from dwellmark.sources.schemas import TABLES, Columns, ddl
-from dwellmark.sources.tables import table_path
+from dwellmark.sources.tables import spread_over_cores, table_path
 
 BATCH_BYTES_SETTING = "spark.dwellmark.streamBatchBytes"
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """An input table as a stream of its files, with its declared schema and a bounded size per micro-batch."""
+    path = table_path(spark, data_dir, name)
     # A file source wants a folder; written as a pattern, the path may be a single file as well.
-    pattern = table_path(spark, data_dir, name).removesuffix(".parquet") + "{.parquet}"
+    pattern = path.removesuffix(".parquet") + "{.parquet}"
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-    return spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    stream = spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return spread_over_cores(stream, path) if spread else stream
 
 
 def append_stream(stream: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
