@@ -10,6 +10,8 @@ import sys
 from collections.abc import Sequence
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from dwellmark.catalogue import JOB_GROUPS, JOBS
 from dwellmark.errors import DataCheckError, InputError
 from dwellmark.operators.reconcile import check_submission
@@ -37,6 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     on_spark = argparse.ArgumentParser(add_help=False)
     on_spark.add_argument("--input", required=True, help="folder that holds the input tables")
     on_spark.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    on_spark.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
@@ -66,6 +69,11 @@ def _option(text: str) -> tuple[str, Any]:
         return name, value
 
 
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    settings = [setting.partition("=") for setting in arguments.conf]
+    return build_session(arguments.master, {key: value for key, _, value in settings})
+
+
 def _options_of(job: str) -> dict[str, inspect.Parameter]:
     parameters = inspect.signature(JOBS[job]).parameters
     return {name: parameter for name, parameter in parameters.items() if name not in ("spark", "data_dir")}
@@ -90,7 +98,7 @@ def _run(arguments: argparse.Namespace) -> None:
         raise InputError(f"{arguments.job} has no option {', '.join(unknown)}")
     if "out_dir" in known:
         options.setdefault("out_dir", arguments.output)
-    spark = build_session(arguments.master)
+    spark = _session(arguments)
     check_inputs(spark, arguments.input, present_tables(spark, arguments.input))
     result = JOBS[arguments.job](spark, arguments.input, **options)
     if arguments.save:
@@ -100,7 +108,7 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _check(arguments: argparse.Namespace) -> None:
-    spark = build_session(arguments.master)
+    spark = _session(arguments)
     predictions = read_csv(spark, arguments.predictions)
     # A CSV file does not say how wide its integers are.
     widened = {name: predictions[name].cast("bigint") for name, data_type in predictions.dtypes if data_type == "int"}

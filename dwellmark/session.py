@@ -32,6 +32,9 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or join the running one. Without ``master``, spark-submit's choice stands."""
+    """Start a session, or join the running one. Without ``master``, spark-submit's choice stands.
+
+    The recommended settings take precedence over spark-submit's, and ``settings`` over both.
+    """
     builder = SparkSession.builder.appName("dwellmark").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

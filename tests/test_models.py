@@ -276,6 +276,11 @@ def test_no_cluster_stays_empty_when_one_point_dominates(spark):
     assert sorted(row.cluster_id for row in assign_clusters(points, ["x"], 6, seed=1).collect()) == list(range(6))
 
 
+def test_equal_points_form_a_single_cluster(spark):
+    points = spark.range(3).selectExpr("1D AS x", "2D AS y")
+    assert_rows(assign_clusters(points, ["x", "y"], 10, seed=1), [(1.0, 2.0, 0, 0.0)])
+
+
 def test_the_holdout_is_balanced_over_years_and_districts(spark, awkward_data, sales):
     split = JOBS["holdout_split"](spark, awkward_data).toPandas().merge(sales.query("is_test == 0"), validate="1:1")
     held_out = split.split == "validation"
