@@ -36,6 +36,14 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def row_hash(frame: DataFrame) -> Column:
+    """A 64-bit hash of a whole row. Values other than numbers are hashed as text, since Spark cannot hash a map."""
+    numbers = set(numeric_columns(frame))
+    values = [ident(name) if name in numbers else f"string({ident(name)})" for name in frame.columns]
+    # The hash skips nulls, so their places are hashed too.
+    return F.expr(f"xxhash64({', '.join(f'{value}, isnull({value})' for value in values)})")
+
+
 def numeric_columns(frame: DataFrame, excluding: Collection[str] = ()) -> list[str]:
     """Names of the numeric columns, in table order."""
     return [f.name for f in frame.schema if isinstance(f.dataType, NumericType) and f.name not in excluding]

@@ -22,6 +22,11 @@ def read_number(text: ColumnLike, data_type: str) -> Column:
     return F.when(F.rlike(text, F.lit(rf"\A{NUMBER_PATTERNS[data_type]}\z")), as_column(text).try_cast(data_type))
 
 
+def uniform_from(hashed: Column) -> Column:
+    """A 64-bit hash as a number spread evenly between 0 and 1, and never equal to either."""
+    return (F.shiftrightunsigned(hashed, 12) + 0.5) / float(2**52)
+
+
 def rounded_ratio(numerator: ColumnLike, denominator: ColumnLike, decimals: int) -> Column:
     """The ratio of two whole numbers, rounded half to even; null for a zero denominator.
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellmark.functions.columns import ident
+from dwellmark.functions.columns import ColumnLike, as_column, ident, row_hash
 from dwellmark.sizing import task_rows
 from dwellmark.staging import Staged, as_staged, stage
 
@@ -23,28 +23,45 @@ def attach(
     on: Sequence[str],
     how: str = "left",
     null_safe: bool = False,
+    weight: ColumnLike | None = None,
+    skip_null_keys: bool = False,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` on equally named columns; the result lists the facts' columns first.
 
     The lookup is measured. If it is small it is broadcast, and the facts do not move. Otherwise both sides are
     shuffled, with each hot key spread over as many tasks as its rows need. ``how`` is ``left``, ``inner``,
     ``left_semi`` or ``left_anti``; with ``null_safe``, null keys match each other.
+
+    Two options make the shuffled join cheaper and never change its result. A lookup that was aggregated from the facts
+    knows how many of them have each key: given as ``weight``, that spares a sampling pass over the facts. With
+    ``skip_null_keys``, facts that cannot match are scanned apart and not shuffled, which pays where they are many.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be attached with a {how} join")
     staged = as_staged(lookup)
     if staged.fits_broadcast:
         return _join(facts, staged.frame, on, how, null_safe, "broadcast")
-    if facts.isStreaming:
-        # A stream cannot be sampled; the size of a micro-batch bounds its hot keys instead.
-        return _join(facts, staged.frame, on, how, null_safe, "shuffle_merge")
+
+    cannot_match = F.expr("false" if null_safe else " OR ".join(f"isnull({ident(name)})" for name in on))
+    if skip_null_keys and how in ("left", "left_anti"):
+        joined = attach(facts.where(~cannot_match), staged, on, how, null_safe, weight)
+        return joined.unionByName(facts.where(cannot_match), allowMissingColumns=True)
 
     key_hash = _key_hash(facts, staged.frame, on)
-    hot_keys = _hot_keys(facts, key_hash)
+    if weight is not None:
+        key_rows = staged.frame.select(key_hash.alias("_key_hash"), as_column(weight).alias("_rows"))
+    elif facts.isStreaming:
+        # A stream cannot be sampled; the size of a micro-batch bounds its hot keys instead.
+        return _join(facts, staged.frame, on, how, null_safe, "shuffle_merge")
+    else:
+        key_rows = _sampled_key_rows(facts.where(~cannot_match), key_hash)
+    hot_keys = _hot_keys(key_rows)
     # The salt is a function of the row, so a task that is run again sends each row where it went before.
-    identity = "row_id" if "row_id" in facts.columns else ", ".join(map(ident, facts.columns))
-    salted_facts = _with_salt(facts, hot_keys, key_hash, f"pmod(xxhash64({identity}), coalesce(_salts, 1L))")
-    salted_lookup = _with_salt(staged.frame, hot_keys, key_hash, "explode(sequence(0L, coalesce(_salts, 1L) - 1))")
+    identity = F.xxhash64("row_id") if "row_id" in facts.columns else row_hash(facts)
+    fact_salt = F.when(cannot_match, identity).otherwise(F.pmod(identity, F.expr("coalesce(_salts, 1L)")))
+    salted_facts = _with_salt(facts, hot_keys, key_hash, fact_salt)
+    every_salt = F.expr("explode(sequence(0L, coalesce(_salts, 1L) - 1))")
+    salted_lookup = _with_salt(staged.frame, hot_keys, key_hash, every_salt)
     return _join(salted_facts, salted_lookup, [*on, "_salt"], how, null_safe, "shuffle_merge").drop("_salt")
 
 
@@ -75,18 +92,24 @@ def _key_hash(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(ident(key.name)).cast(key.dataType) for key in shared])
 
 
-def _hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame:
+def _sampled_key_rows(facts: DataFrame, key_hash: Column) -> DataFrame:
+    """An estimate of the rows of each key, from a sample just large enough to tell which keys are hot."""
+    fraction = min(1.0, SAMPLES_PER_PIECE * PIECES_PER_TASK / task_rows(facts.sparkSession))
+    sampled = facts.select(key_hash.alias("_key_hash")).sample(fraction, seed=0)
+    return sampled.groupBy("_key_hash").agg((F.count("*") / fraction).alias("_rows"))
+
+
+def _hot_keys(key_rows: DataFrame) -> DataFrame:
     """Hashes of the keys that would overfill a task, with the number of pieces to cut each into.
 
-    The sample and the limit only steer where rows go; a key that they miss is still joined in full.
+    The weights and the limit only steer where rows go; a key that they miss is still joined in full.
     """
-    piece_rows = task_rows(facts.sparkSession) / PIECES_PER_TASK
-    fraction = min(1.0, SAMPLES_PER_PIECE / piece_rows)
-    sampled = facts.select(key_hash.alias("_key_hash")).sample(fraction, seed=0)
-    salts = sampled.groupBy("_key_hash").agg(F.ceil(F.count("*") / (fraction * piece_rows)).alias("_salts"))
-    return stage(salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(MOST_SALTED_KEYS)).frame
+    piece_rows = task_rows(key_rows.sparkSession) / PIECES_PER_TASK
+    hot = key_rows.where(F.col("_rows") > piece_rows)
+    salts = hot.groupBy("_key_hash").agg(F.ceil(F.max("_rows") / piece_rows).alias("_salts"))
+    return stage(salts.orderBy(F.desc("_salts")).limit(MOST_SALTED_KEYS)).frame
 
 
-def _with_salt(table: DataFrame, hot_keys: DataFrame, key_hash: Column, salt: str) -> DataFrame:
+def _with_salt(table: DataFrame, hot_keys: DataFrame, key_hash: Column, salt: Column) -> DataFrame:
     marked = table.withColumn("_key_hash", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
-    return marked.selectExpr(*map(ident, table.columns), f"{salt} AS _salt")
+    return marked.select(*map(ident, table.columns), salt.alias("_salt"))

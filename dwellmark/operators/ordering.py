@@ -11,16 +11,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
 from dwellmark.functions.columns import ColumnLike, ident
 from dwellmark.operators.joins import attach
-from dwellmark.sizing import task_count, task_rows
+from dwellmark.sizing import fine_task_count, task_count, task_rows
 from dwellmark.staging import Staged
 
 BLOCK = "_block"
 SAMPLES_PER_BLOCK = 400
 MOST_SAMPLES = 2_000_000
+MOST_CUT_CHARACTERS = 256
 # Up to this share of a task's rows, a plain window is done sooner than the table could be cut into blocks.
 PLAIN_WINDOW_SHARE = 0.25
 
@@ -38,26 +39,31 @@ class Blocks:
     count: int
 
     @classmethod
-    def of(cls, frame: DataFrame, order_by: Sequence[str], rows: int) -> Blocks:
-        """Find the cuts for a table of ``rows`` rows."""
-        wanted = task_count(frame.sparkSession, rows)
+    def of(cls, frame: DataFrame, order_by: Sequence[str], rows: int, fine: bool = False) -> Blocks:
+        """Find the cuts for a table of ``rows`` rows; ``fine`` asks for up to one block per shuffle partition.
+
+        The sample is range-sorted across the cluster, and only the first key of each range is brought back.
+        """
+        wanted = (fine_task_count if fine else task_count)(frame.sparkSession, rows)
         if wanted == 1:
             return cls(order_by, F.array(), 1)
-        per_block = min(SAMPLES_PER_BLOCK, min(rows, MOST_SAMPLES) // wanted)
-        keys = frame.select(F.struct(*map(ident, order_by)).alias("key")).sample(per_block * wanted / rows, seed=0)
-        every_nth = f"filter(sort_array(collect_list(key)), (key, i) -> i > 0 AND i % {per_block} = 0)"
-        as_json, cut_count = keys.selectExpr(f"to_json({every_nth})", f"size({every_nth})").first()
-        return cls(order_by, F.from_json(F.lit(as_json), ArrayType(keys.schema["key"].dataType)), cut_count + 1)
+        share = min(SAMPLES_PER_BLOCK * wanted, MOST_SAMPLES, rows) / rows
+        sample = frame.select(_shortened_key(frame, order_by).alias("key")).sample(share, seed=0).distinct()
+        ranges = sample.repartitionByRange(wanted, "key").withColumn("range", F.spark_partition_id())
+        firsts = ranges.groupBy("range").agg(F.min("key").alias("key"))
+        cuts = "filter(sort_array(collect_list(key)), (key, i) -> i > 0)"
+        as_json, cut_count = firsts.selectExpr(f"to_json({cuts})", f"size({cuts})").first()
+        return cls(order_by, F.from_json(F.lit(as_json), ArrayType(sample.schema["key"].dataType)), cut_count + 1)
 
     def assign(self, frame: DataFrame) -> DataFrame:
         """Add ``_block``, the number of cuts at or below the row's key, by binary search."""
-        key, block = F.struct(*map(ident, self.order_by)), F.col(BLOCK)
-        numbered = frame.withColumn(BLOCK, F.lit(0))
-        for power in reversed(range((self.count - 1).bit_length())):
-            further = block + 2**power
-            has_passed = F.get(self.cuts, further - 1) <= key
-            numbered = numbered.withColumn(BLOCK, F.when(has_passed, further).otherwise(block))
-        return numbered
+        key = F.struct(*map(ident, self.order_by))
+        strides = [2**power for power in reversed(range((self.count - 1).bit_length()))]
+
+        def advance(block: Column, stride: Column) -> Column:
+            return F.when(F.get(self.cuts, block + stride - 1) <= key, block + stride).otherwise(block)
+
+        return frame.withColumn(BLOCK, F.aggregate(F.lit(strides), F.lit(0), advance) if strides else F.lit(0))
 
     def gather(self, numbered: DataFrame) -> DataFrame:
         """Give each block a task of its own; hashing block numbers would leave some tasks empty and double others."""
@@ -70,30 +76,34 @@ def with_running_totals(
     order_by: Sequence[str],
     by: Sequence[str] = (),
     needed_up_to: int | None = None,
+    fine: bool = False,
 ) -> DataFrame:
     """Add ``running_<amount>``, up to and including each row, and its group's ``total_<amount>``.
 
     ``order_by`` is ascending and must tell a group's rows apart; amounts must not be null. The table is read more than
     once, so stage it unless it is a plain scan. A caller that will discard the rows whose first running total exceeds
     some limit can name it as ``needed_up_to``; blocks that start beyond it are then left out before the shuffle.
+    ``fine`` is passed on to :meth:`Blocks.of`.
     """
     frame, rows = (table.frame, table.rows) if isinstance(table, Staged) else (table, table.count())
     kept = list(map(ident, frame.columns))
     names = [(ident(amount), ident(f"running_{amount}"), ident(f"total_{amount}")) for amount in amounts]
     totals = [f"sum({amount}) OVER ({_partition(by)}) AS {total}" for amount, _, total in names]
-    if rows <= PLAIN_WINDOW_SHARE * task_rows(frame.sparkSession):
+    if not fine and rows <= PLAIN_WINDOW_SHARE * task_rows(frame.sparkSession):
         so_far = [f"sum({amount}) OVER ({running_frame(by, order_by)}) AS {running}" for amount, running, _ in names]
         return frame.selectExpr(*kept, *so_far, *totals)
 
-    blocks = Blocks.of(frame, [*by, *order_by], rows)
+    blocks = Blocks.of(frame, [*by, *order_by], rows, fine)
     numbered = blocks.assign(frame)
-    per_block = numbered.groupBy(BLOCK, *by).agg(*[F.sum(ident(amount)).alias(amount) for amount in amounts])
+    sums = [F.sum(ident(amount)).alias(amount) for amount in amounts]
+    per_block = numbered.groupBy(BLOCK, *by).agg(F.count("*").alias("_block_rows"), *sums)
     up_to_block, in_block = running_frame(by, [BLOCK]), running_frame([BLOCK, *by], order_by)
     earlier = [f"sum({amount}) OVER ({up_to_block}) - {amount} AS {running}" for amount, running, _ in names]
-    carried = per_block.selectExpr(BLOCK, *map(ident, by), *earlier, *totals)
+    carried = per_block.selectExpr(BLOCK, *map(ident, by), "_block_rows", *earlier, *totals)
     if needed_up_to is not None:
         carried = carried.where(f"{ident(f'running_{amounts[0]}')} <= {needed_up_to}")
-    return blocks.gather(attach(numbered, carried, [BLOCK, *by], how="inner", null_safe=True)).selectExpr(
+    started = attach(numbered, carried, [BLOCK, *by], how="inner", null_safe=True, weight="_block_rows")
+    return blocks.gather(started).selectExpr(
         *kept,
         *[f"{running} + sum({amount}) OVER ({in_block}) AS {running}" for amount, running, _ in names],
         *[total for _, _, total in names],
@@ -101,10 +111,10 @@ def with_running_totals(
 
 
 def with_row_numbers(
-    table: DataFrame | Staged, name: str, order_by: Sequence[str], by: Sequence[str] = ()
+    table: DataFrame | Staged, name: str, order_by: Sequence[str], by: Sequence[str] = (), fine: bool = False
 ) -> DataFrame:
     """Number each group's rows from 1, without gaps, in ascending ``order_by``."""
-    counted = with_running_totals(table.select("*", F.expr("1L AS ones")), ["ones"], order_by, by)
+    counted = with_running_totals(table.select("*", F.expr("1L AS ones")), ["ones"], order_by, by, fine=fine)
     return counted.withColumnRenamed("running_ones", name).drop("ones", "total_ones")
 
 
@@ -119,5 +129,16 @@ def running_frame(by: Sequence[str], order_by: Sequence[str], descending: bool =
     return f"{_partition(by)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
+def _shortened_key(frame: DataFrame, order_by: Sequence[str]) -> Column:
+    """The key with its texts cut short. A cut need not be the key of any row, so this bounds its size at no cost."""
+    parts = [
+        f"left({ident(part.name)}, {MOST_CUT_CHARACTERS}) AS {ident(part.name)}"
+        if isinstance(part.dataType, StringType)
+        else ident(part.name)
+        for part in frame.select(*map(ident, order_by)).schema
+    ]
+    return F.expr(f"struct({', '.join(parts)})")
+
+
 def _partition(by: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(map(ident, by))}" if by else ""

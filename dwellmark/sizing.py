@@ -13,6 +13,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 DEFAULT_TASK_ROWS = 1_000_000
 SMALLEST_TASK_SHARE = 0.04
 MOST_TASKS = 50_000
+FEWEST_FINE_TASK_ROWS = 200
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -30,3 +31,9 @@ def task_count(spark: SparkSession, rows: int, cores: int | None = None) -> int:
     full_tasks = rows / task_rows(spark)
     for_idle_cores = min(cores or spark.sparkContext.defaultParallelism, math.floor(full_tasks / SMALLEST_TASK_SHARE))
     return min(max(1, math.ceil(full_tasks), for_idle_cores), max(1, rows), MOST_TASKS)
+
+
+def fine_task_count(spark: SparkSession, rows: int) -> int:
+    """Tasks for rows that stand for much data or work each: up to one per shuffle partition, which follow the bytes."""
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // FEWEST_FINE_TASK_ROWS, MOST_TASKS)
+    return max(task_count(spark, rows), partitions)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmark.concurrency import run_together
@@ -16,6 +16,7 @@ from dwellmark.sizing import task_rows
 from dwellmark.sources import files
 from dwellmark.sources.schemas import Columns, ddl
 from dwellmark.sources.tables import unstack_sales
+from dwellmark.staging import Meter
 
 _DIALECT = {
     "header": True,
@@ -31,10 +32,9 @@ def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
     A file whose values may span lines cannot be split among readers, so each holds at most one task's worth of rows.
     """
-    written = Observation()
-    counted = frame.observe(written, F.expr("count(*) AS rows"))
-    _writer(counted).partitionBy(*partition_by).csv(path)
-    return written.get["rows"]
+    written = Meter(frame, rows=F.expr("count(*)"))
+    _writer(written.frame).partitionBy(*partition_by).csv(path)
+    return written.read()["rows"]
 
 
 def write_sorted_csv(frame: DataFrame, path: str, order_by: str, columns: Sequence[str]) -> None:

@@ -31,11 +31,10 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
-def measure(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number of files at or below a path, and their bytes."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same to programs that do not know Spark's default file system."""
     file_system, location = _locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
+    return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -20,6 +20,7 @@ from dwellmark.operators.joins import attach
 from dwellmark.sources import files
 from dwellmark.sources.schemas import Columns, ddl
 from dwellmark.sources.tables import small_table
+from dwellmark.staging import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +47,11 @@ def next_run(spark: SparkSession, folder: str) -> tuple[int, str]:
     return number, f"{folder}/run-{number:06d}"
 
 
+def run_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
+    """A new numbered folder for one run of a job, so that a retry or rerun never meets the files of an earlier one."""
+    return next_run(spark, output_folder(spark, out_dir, job))[1]
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as stored."""
     frame.write.parquet(path)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmark.errors import InputError
+from dwellmark.functions.columns import ident
 from dwellmark.sources import files
 from dwellmark.sources.schemas import TABLES, Columns, ddl
 
@@ -27,20 +28,19 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read an input table with its declared schema. Jobs that work hard on each row ask to have it ``spread``."""
-    path = table_path(spark, data_dir, name)
-    table = spark.read.schema(ddl(TABLES[name])).parquet(path)
-    return spread_over_cores(table, path) if spread else table
+    table = spark.read.schema(ddl(TABLES[name])).parquet(table_path(spark, data_dir, name))
+    return spread_over_cores(table, scan=table) if spread else table
 
 
-def spread_over_cores(table: DataFrame, path: str) -> DataFrame:
-    """Repartition a table, by its first column, if its files at ``path`` would leave most cores idle.
+def spread_over_cores(table: DataFrame, scan: DataFrame) -> DataFrame:
+    """Repartition a table, by its first column, if the files that ``scan`` has listed would leave most cores idle.
 
     A Parquet row group is read by one task, however many cores there are. Larger tables are never shuffled for this.
     """
-    file_count, size_bytes = files.measure(table.sparkSession, path)
+    size_bytes = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
     tasks = min(table.sparkSession.sparkContext.defaultParallelism, size_bytes // SMALLEST_SPREAD_BYTES)
-    readers = max(1, file_count, size_bytes // ROW_GROUP_BYTES)
-    return table.repartition(tasks, table.columns[0]) if tasks >= 2 * readers else table
+    leaves_cores_idle = tasks >= 2 * max(1, size_bytes // ROW_GROUP_BYTES) and tasks >= 2 * len(scan.inputFiles())
+    return table.repartition(tasks, F.col(ident(table.columns[0]))) if leaves_cores_idle else table
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
+import time
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
@@ -12,10 +13,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, DecimalType, MapType, StringType, StructType
 
+from dwellmark.errors import InputError
 from dwellmark.functions.columns import ColumnLike, ident, named
 from dwellmark.sizing import broadcast_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_CHECKPOINT_VARIABLE = "DWELLMARK_LOCAL_CHECKPOINT_DIR"
+METER_PATIENCE_SECONDS = 120
 
 
 @dataclass(frozen=True)
@@ -44,15 +48,41 @@ class Staged:
         return replace(self, frame=self.frame.select(*columns))
 
 
+class Meter:
+    """Aggregates over a table, taken in passing while an action runs on :attr:`frame`."""
+
+    def __init__(self, frame: DataFrame, **metrics: Column) -> None:
+        self._unmetered = frame
+        self._metrics = named(metrics)
+        self._observation = Observation()
+        self.frame = frame.observe(self._observation, *self._metrics)
+
+    def read(self, stored: DataFrame | None = None) -> dict[str, Any]:
+        """The aggregates, once the action has ended.
+
+        They arrive as a listener event, which a busy Spark may drop. They are then computed in a pass of their own,
+        over the ``stored`` copy of the table if there is one.
+        """
+        deadline = time.monotonic() + METER_PATIENCE_SECONDS
+        while time.monotonic() < deadline:
+            if self._observation._jo.future().isCompleted():
+                return dict(self._observation.get)
+            time.sleep(0.005)
+        return (self._unmetered if stored is None else stored).agg(*self._metrics).first().asDict()
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a local session may fall back on a temporary one."""
+    """The folder that the cluster names for checkpoints.
+
+    A session on a single machine that names none may take it from the environment instead.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = os.environ.get(LOCAL_CHECKPOINT_VARIABLE)
     if not folder:
-        if not context.master.startswith("local"):
-            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="dwellmark-")
+        raise InputError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -67,10 +97,9 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
 def stage(frame: DataFrame, **metrics: Column) -> Staged:
     """Checkpoint a table. Its rows, bytes and any further aggregate ``metrics`` are measured in the same pass."""
     shared_folder(frame.sparkSession)
-    observation = Observation()
-    sizes = {"staged_rows": F.expr("count(*)"), "staged_bytes": F.sum(_row_bytes(frame))}
-    stored = frame.observe(observation, *named(sizes | metrics)).checkpoint()
-    measured = dict(observation.get)
+    meter = Meter(frame, staged_rows=F.expr("count(*)"), staged_bytes=F.sum(_row_bytes(frame)), **metrics)
+    stored = meter.frame.checkpoint()
+    measured = meter.read(stored)
     return Staged(stored, measured.pop("staged_rows"), measured.pop("staged_bytes") or 0, measured)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from dwellmark.sources.outputs import VERSION, VersionedTable
 from dwellmark.sources.schemas import TABLES, Columns, ddl
-from dwellmark.sources.tables import spread_over_cores, table_path
+from dwellmark.sources.tables import read_table, spread_over_cores, table_path
 
 BATCH_BYTES_SETTING = "spark.dwellmark.streamBatchBytes"
 DEFAULT_BATCH_BYTES = 256 * 2**30
@@ -22,7 +22,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, spread: bool = Fa
     pattern = path.removesuffix(".parquet") + "{.parquet}"
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
     stream = spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
-    return spread_over_cores(stream, path) if spread else stream
+    return spread_over_cores(stream, scan=read_table(spark, data_dir, name)) if spread else stream
 
 
 def append_stream(stream: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

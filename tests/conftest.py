@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from dwellmark.session import build_session
+from dwellmark.staging import CHECKPOINT_SETTING
 from tests.awkward import write_awkward_inputs
 from tests.support import CLUSTER_SCALE, settings
 
@@ -21,8 +22,8 @@ TEST_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session("local[*]", TEST_SETTINGS)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    session = build_session("local[*]", TEST_SETTINGS | {CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

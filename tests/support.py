@@ -35,13 +35,17 @@ SQL_TYPES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>"
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in values:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def side_by_side(work: Callable[[str], Any], names: Iterable[str]) -> dict[str, Future]:
@@ -105,10 +109,8 @@ def record(folder: Path, name: str) -> dict[str, Any]:
 def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     """Run a statement in DuckDB over the input tables in a folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection.sql(statement)
 
 
