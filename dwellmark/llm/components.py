@@ -1,0 +1,57 @@
+"""Connected components of a table of links, by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+
+from __future__ import annotations
+
+import itertools
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dwellmark.operators.joins import attach
+from dwellmark.staging import Staged, stage
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Per ``node`` in the links between ``a`` and ``b``: a ``component``, which is one of the nodes that it can reach.
+
+    In each pass every node steps to the neighbour with the lowest hash, or stays, and the links are renamed to match.
+    That removes a quarter of the nodes or more on average whatever the graph's shape, so even a long chain takes few
+    passes. No step gathers a component or a node's neighbours. Null links and those from a node to itself are ignored.
+    """
+    remaining, steps = stage(links.select("a", "b").where("a <> b")), []
+    for number in itertools.count():
+        steps.append(_step(remaining.frame, number))
+        renamed = remaining.frame
+        for end in "ab":
+            moves = steps[-1].select(F.col("node").alias(end), F.col("component").alias(f"new_{end}"), "degree")
+            renamed = attach(renamed, moves, [end], "inner", weight="degree").drop("degree")
+        ends = "least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b"
+        remaining = stage(renamed.where("new_a <> new_b").selectExpr(*ends).distinct())
+        if not remaining.rows:
+            break
+
+    # The steps are chained from the last, which are the smallest.
+    found: DataFrame | Staged = steps.pop()
+    for step in reversed(steps):
+        later = found.select(F.col("node").alias("component"), F.col("component").alias("final"))
+        found = attach(step.frame, later, ["component"]).selectExpr("node", "coalesce(final, component) AS component")
+    return (found.frame if isinstance(found, Staged) else found).select("node", "component")
+
+
+def unite(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within a task: given each position's smallest linked position, the same after linking ``left`` to ``right``."""
+    while (apart := leaders[left] != leaders[right]).any():
+        left, right = leaders[left[apart]], leaders[right[apart]]
+        np.minimum.at(leaders, np.maximum(left, right), np.minimum(left, right))
+        while (leaders != (jumped := leaders[leaders])).any():
+            leaders = jumped
+    return leaders
+
+
+def _step(links: DataFrame, seed: int) -> Staged:
+    """Per ``node``: its ``degree``, and as ``component`` the lowest-hashed of itself and its neighbours."""
+    lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS lower"
+    both_ends = links.selectExpr(lower_end, "explode(array(a, b)) AS node")
+    lowest = F.expr(f"min_by(lower, xxhash64({seed}, lower)) AS component")
+    return stage(both_ends.groupBy("node").agg(lowest, F.count("*").alias("degree")))
