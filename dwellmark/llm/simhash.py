@@ -120,25 +120,30 @@ def _bounded_buckets(fingerprints: Staged, settings: SimHash) -> tuple[DataFrame
     the radius must agree on a whole block, so they meet again when the bucket is split by each block's value. Every
     split fixes more bits, and so even a dense group of near copies ends in buckets within the bound.
     """
-    members = fingerprints.frame.selectExpr("0L AS bucket", "fingerprint")
+    (of_all_bits,) = fingerprints.frame.sparkSession.sql(f"SELECT {_block_masks('-1L', settings.radius)}").first()
+    crowded = fingerprints.frame.withColumns({"bucket": F.lit(0), "masks": F.lit(of_all_bits)})
     is_small = F.col("size") <= settings.tree_size
-    varying = "filter(sequence(0, 63), bit -> getbit(varying, bit) = 1)"
-    block_bits = f"filter({varying}, (bit, i) -> i % {settings.radius + 1} = block)"
-    block_mask = f"aggregate({block_bits}, 0L, (mask, bit) -> mask | shiftleft(1L, bit))"
-    masks = F.expr(f"transform(sequence(0, {settings.radius}), block -> {block_mask}) AS masks")
     summary = F.count("*").alias("size"), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")
     settled, settled_rows = [], 0
     while True:
+        by_block = crowded.selectExpr("bucket", "fingerprint", "explode(masks) AS mask")
+        members = by_block.selectExpr("xxhash64(bucket, mask, fingerprint & mask) AS bucket", "fingerprint")
         sizes = members.groupBy("bucket").agg(*summary).where("size > 1")
         buckets = stage(sizes, small_rows=F.sum(F.when(is_small, F.col("size"))), too_large=F.count_if(~is_small))
-        if buckets.metrics["small_rows"] or not buckets.metrics["too_large"]:
-            settled.append(attach(members, buckets.where(is_small), ["bucket"], "left_semi"))
-            settled_rows += buckets.metrics["small_rows"] or 0
+        settled.append(attach(members, buckets.where(is_small), ["bucket"], "left_semi", weight="size"))
+        settled_rows += buckets.metrics["small_rows"] or 0
         if not buckets.metrics["too_large"]:
             return reduce(DataFrame.union, settled), settled_rows
-        crowded = attach(members, buckets.where(~is_small).select("bucket", "size", masks).frame, ["bucket"], "inner")
-        by_block = crowded.selectExpr("bucket", "fingerprint", "explode(masks) AS mask")
-        members = by_block.selectExpr("xxhash64(bucket, mask, fingerprint & mask) AS bucket", "fingerprint")
+        splits = buckets.frame.where(~is_small).selectExpr("bucket", "size", _block_masks("varying", settings.radius))
+        crowded = attach(members, splits, ["bucket"], "inner", weight="size")
+
+
+def _block_masks(varying: str, radius: int) -> str:
+    """SQL for ``masks``: the bits that are set in ``varying``, dealt in turn to ``radius + 1`` masks."""
+    bits = f"filter(sequence(0, 63), bit -> getbit({varying}, bit) = 1)"
+    own_bits = f"filter({bits}, (bit, i) -> i % {radius + 1} = block)"
+    mask = f"aggregate({own_bits}, 0L, (mask, bit) -> mask | shiftleft(1L, bit))"
+    return f"transform(sequence(0, {radius}), block -> {mask}) AS masks"
 
 
 def _fingerprint(shingle_words: int, data: bytes) -> int:
