@@ -54,8 +54,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids`` and ``n_tokens``; ``round_trips`` says that they decode to the text."""
-    tokens = tokenize(docs, load_vocabulary())
-    return tokens.withColumn("round_trips", F.col("decoded") == utf8("text")).drop("text", "decoded")
+    tokens = tokenize(docs.withColumn("text_hash", F.xxhash64(utf8("text"))), load_vocabulary())
+    return tokens.withColumn("round_trips", F.xxhash64("decoded") == F.col("text_hash")).drop("text_hash", "decoded")
 
 
 STAGES: list[tuple[str, Stage]] = [
