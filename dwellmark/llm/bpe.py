@@ -20,28 +20,43 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dwellmark.functions.columns import ColumnLike
 from dwellmark.llm.text import utf8
 from dwellmark.llm.vocabulary import NO_MERGE, Vocabulary
 
 # A slice is closed once its distinct words, or all its words, are this many. That bounds the memory of a replay.
-SLICE_DISTINCT_WORDS = 250_000
+SLICE_DISTINCT_WORDS = 200_000
 SLICE_WORDS = 4_000_000
+# A slice's texts are handed on in pieces of about this many words.
+PIECE_WORDS = 200_000
+# The most positions that are entered into the index at once.
+_INDEXED_AT_ONCE = 500_000
 # Stands between words, and in the place of a token that was merged into its left neighbour.
 _GAP = -1
 
 
+def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replace ``text`` by its ``token_ids``, the bytes ``decoded`` from them, and their number ``n_tokens``.
+
+    Columns of these names are replaced too. Null is encoded as an empty text, and no string is a special token. Every
+    row comes back, repeated ones included, and an empty table gives an empty result.
+    """
+    texts = documents.drop("token_ids", "decoded").withColumn("text", utf8("text"))
+    schema = StructType([*texts.drop("text").schema, *StructType.fromDDL("token_ids array<int>, decoded binary")])
+    encoded = texts.mapInArrow(partial(_tokenize_batches, vocabulary), schema)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+
+
 def encode(text: ColumnLike, vocabulary: Vocabulary) -> Column:
-    """The token ids of a whole text, without special tokens; none for a null or empty one."""
+    """The token ids of a text, as :func:`tokenize` gives them, for use within an expression."""
 
     @F.arrow_udf("array<int>")
     def encode_texts(texts: pa.Array) -> pa.Array:
-        encoded = [_encode_slice(*numbered, vocabulary) for numbered in _slices(texts, vocabulary.pattern)]
-        return pa.concat_arrays(encoded)
+        return pa.chunked_array(list(_encoded_pieces(texts, vocabulary)), pa.list_(pa.int32())).combine_chunks()
 
-    # Spark fuses a Python function with one that feeds it directly, and would then encode once more for each.
-    return F.coalesce(encode_texts(utf8(text)), F.array())
+    return encode_texts(utf8(text))
 
 
 def decode(token_ids: ColumnLike, vocabulary: Vocabulary) -> Column:
@@ -49,25 +64,11 @@ def decode(token_ids: ColumnLike, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def decode_ids(id_lists: pa.Array) -> pa.Array:
-        ids = id_lists.values
-        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(vocabulary))), ids, None)
-        joined = pc.binary_join(pa.ListArray.from_arrays(id_lists.offsets, vocabulary.tokens.take(known)), b"")
-        return pc.if_else(id_lists.is_valid(), joined, None)
+        return _decoded(id_lists, vocabulary)
 
     return decode_ids(token_ids)
 
 
-def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add each ``text``'s ``token_ids``, their number ``n_tokens`` and the bytes ``decoded`` from them.
-
-    Columns of these names are replaced. Null is encoded as an empty text. Every row comes back, repeated ones included,
-    and an empty table gives an empty result. Decoding is skipped if nothing reads ``decoded``.
-    """
-    encoded = documents.withColumn("token_ids", encode("text", vocabulary))
-    n_tokens = F.size("token_ids").cast("bigint")
-    return encoded.withColumns({"n_tokens": n_tokens, "decoded": decode("token_ids", vocabulary)})
-
-
 def replay_merges(words: Sequence[bytes], vocabulary: Vocabulary) -> pa.ListArray:
     """The token ids of each word."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
@@ -94,7 +95,8 @@ class _Replay:
         self.pair_at = np.full(len(tokens), NO_MERGE, np.int32)
         self.index: dict[int, list[np.ndarray]] = {}
         self.pending: list[int] = []
-        self._index(places)
+        for start in range(0, len(places), _INDEXED_AT_ONCE):
+            self._index(places[start : start + _INDEXED_AT_ONCE])
 
     def merge(self, merged: int) -> None:
         """Apply one merge wherever its pair still stands."""
@@ -146,10 +148,32 @@ def _slices(texts: pa.Array, pattern: str) -> Iterator[tuple[list[str], list[np.
     yield list(numbers), numbered
 
 
-def _encode_slice(words: list[str], texts: list[np.ndarray], vocabulary: Vocabulary) -> pa.ListArray:
-    word_ids = replay_merges([word.encode(errors="surrogateescape") for word in words], vocabulary)
-    in_order = word_ids.take(np.concatenate([np.empty(0, np.int32), *texts]))
-    return pa.ListArray.from_arrays(in_order.offsets.take(_offsets(list(map(len, texts)))), in_order.values)
+def _encoded_pieces(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
+    """The ids of the texts, in order, a few texts at a time."""
+    for words, numbered in _slices(texts, vocabulary.pattern):
+        word_ids = replay_merges([word.encode(errors="surrogateescape") for word in words], vocabulary)
+        starts = _offsets(list(map(len, numbered)))
+        _, firsts = np.unique(starts[:-1] // PIECE_WORDS, return_index=True)
+        for first, end in itertools.pairwise([*firsts, len(numbered)]):
+            in_order = word_ids.take(np.concatenate(numbered[first:end]))
+            text_starts = in_order.offsets.take(starts[first : end + 1] - starts[first])
+            yield pa.ListArray.from_arrays(text_starts, in_order.values)
+
+
+def _decoded(id_lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    ids = id_lists.values
+    known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(vocabulary))), ids, None)
+    joined = pc.binary_join(pa.ListArray.from_arrays(id_lists.offsets, vocabulary.tokens.take(known)), b"")
+    return pc.if_else(id_lists.is_valid(), joined, None)
+
+
+def _tokenize_batches(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        others, done = batch.drop_columns("text"), 0
+        for ids in _encoded_pieces(batch["text"], vocabulary):
+            with_ids = others.slice(done, len(ids)).append_column("token_ids", ids)
+            yield with_ids.append_column("decoded", _decoded(ids, vocabulary))
+            done += len(ids)
 
 
 def _offsets(lengths: Sequence[int] | np.ndarray) -> np.ndarray:

@@ -66,7 +66,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, settings: SimHash
 
 def token_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode each document with byte-level BPE and decode it again; gives the token count and digests of both."""
-    return tokenize(read_corpus(spark, data_dir, "documents"), load_vocabulary(ranks_path)).selectExpr(
+    documents = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    return tokenize(documents, load_vocabulary(ranks_path)).selectExpr(
         "doc_id",
         "n_tokens",
         "sha2(array_join(CAST(token_ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",
