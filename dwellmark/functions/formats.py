@@ -2,45 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dwellmark.functions.columns import ColumnLike
-from dwellmark.functions.numbers import NUMBER_PATTERNS
 
 BYTE_ORDER_MARK = "\ufeff"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
 
 
 def read_json(text: ColumnLike, schema: str, path: str = "") -> Column:
-    """The part of a JSON text at ``path`` (such as ``.documents``), read with a declared schema.
+    """The array in a JSON text at ``path`` (such as ``.documents``), read with a declared schema.
 
     Text that is cut off or followed by anything else gives null, where ``from_json`` would return what it had read
-    so far. An array element of the wrong shape is null and does not spoil its neighbours.
+    so far. An element of the wrong shape is null and does not spoil its neighbours. Keys may repeat.
     """
-    # The parser stops at the end of the first value; nested in brackets, the text has to be read to its end.
-    enclosed = F.try_parse_json(F.concat(F.lit('[[{"root":'), text, F.lit("}]]")))
-    return F.try_variant_get(enclosed, f"$[0][0].root{path}", schema)
-
+    parsed = F.try_parse_json(text)
+    # The variant parser refuses repeated keys. Such texts are cut into elements, which are then read one by one.
+    elements = F.from_json(F.get_json_object(text, f"${path}"), "array<string>")
+    one_by_one = F.transform(elements, lambda element: F.get(F.from_json(F.format_string("[%s]", element), schema), 0))
+    array = F.when(F.isnull(parsed), one_by_one).otherwise(F.try_variant_get(parsed, f"${path}", schema))
+    return F.when(_is_one_json_value(text), array)
 
-def is_csv_line(line: ColumnLike, types: Iterable[str] | None = None) -> Column:
-    """Whether a line's quotes pair up and, given ``types``, it has exactly those fields, each empty or of its type.
 
-    ``from_csv`` is more lenient: it closes an open quote at the end of the line, and reads 'NaN' or '1d' as numbers.
-    """
-    if types is None:
-        return F.rlike(line, F.lit(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"))
-    numbers = {name: f'(?:{pattern}|"(?:{pattern})?"|)' for name, pattern in NUMBER_PATTERNS.items()}
-    return F.rlike(line, F.lit(r"\A" + ",".join(numbers.get(name, _CSV_FIELD) for name in types) + r"\z"))
+def _is_one_json_value(text: ColumnLike) -> Column:
+    """Parsers stop after the first value. So the text is listed before its own digest, which it cannot fake."""
+    seal = F.md5(text)
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STRICT_JSON)
+    return F.slice(items, 2, 2) == F.array(seal)
 
 
 def csv_fields(line: ColumnLike) -> Column:
-    """The unquoted fields of a CSV line whose number of fields is not known; null if its quotes do not pair up."""
+    """The unquoted fields of a CSV line; null if its quotes do not pair up, where ``from_csv`` would close them.
+
+    Only lines that hold a quote need the grammar; the others are simply split.
+    """
     raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_CSV_FIELD}),"), 1)
-    unquoted = F.when(is_csv_line(line), F.transform(raw_fields, _unquote))
+    quotes_pair_up = F.rlike(line, F.lit(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"))
+    unquoted = F.when(quotes_pair_up, F.transform(raw_fields, _unquote))
     return F.when(F.contains(line, F.lit('"')), unquoted).otherwise(F.split(line, ","))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Mapping
 from functools import reduce
@@ -13,13 +14,19 @@ from dwellmark.functions.columns import ColumnLike, as_column
 
 # Spark's casts also accept padding, 'NaN', 'Infinity' and suffixes such as '1d'; these patterns do not.
 WHOLE_NUMBER = r"[+-]?[0-9]++"
-DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-2]?[0-9]{1,2})?"
+DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 NUMBER_PATTERNS = {"int": WHOLE_NUMBER, "bigint": WHOLE_NUMBER, "double": DECIMAL_NUMBER}
 
 
 def read_number(text: ColumnLike, data_type: str) -> Column:
-    """The text as an ``int``, ``bigint`` or ``double``; null when it is no number of that type."""
-    return F.when(F.rlike(text, F.lit(rf"\A{NUMBER_PATTERNS[data_type]}\z")), as_column(text).try_cast(data_type))
+    """The text as an ``int``, ``bigint`` or ``double``; null when it is no number, or one too large for that type."""
+    return F.when(F.rlike(text, F.lit(rf"\A{NUMBER_PATTERNS[data_type]}\z")), cast_finite(text, data_type))
+
+
+def cast_finite(text: ColumnLike, data_type: str) -> Column:
+    """Spark's own lenient reading of a number, except that an infinite one is null."""
+    value = as_column(text).try_cast(data_type)
+    return F.when(F.abs(value) < math.inf, value) if data_type == "double" else value
 
 
 def uniform_from(hashed: Column) -> Column:

@@ -14,9 +14,9 @@ from dwellmark.operators.ordering import with_row_numbers
 from dwellmark.plans.ingest.deliveries import delivered_lines, store_deal_lines
 from dwellmark.sources.csv import read_csv
 from dwellmark.sources.deal_files import parse_deal_lines
+from dwellmark.sources.outputs import run_folder
 from dwellmark.sources.schemas import TABLES
 from dwellmark.sources.tables import read_sales, unstack_sales
-from dwellmark.staging import output_folder
 
 # Per side table: the headers that its delivered file must have, and the columns that they become.
 SIDE_HEADERS = {
@@ -45,7 +45,7 @@ def deal_csv_import(
     as in ``deal_csv_load``. CSV rows have no key, so ``row_id`` numbers them by file name and line, which preserves the
     order that interpolation and prediction files rely on. ``side_files`` maps side tables to their CSV files.
     """
-    folder = output_folder(spark, out_dir, "deal_csv_import")
+    folder = run_folder(spark, out_dir, "deal_csv_import")
     tables = {name: read_side_file(spark, name, path) for name, path in (side_files or {}).items()}
     parsed = parse_deal_lines(delivered_lines(spark, data_dir, paths, spread=True), test_prefix="test")
     for name, sales in unstack_sales(store_deal_lines(parsed, folder)).items():

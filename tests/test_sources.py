@@ -4,19 +4,21 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from dwellmark import staging
 from dwellmark.errors import InputError
 from dwellmark.plans.features.market import deal_rate_features
 from dwellmark.plans.ingest.deliveries import deal_csv_load, size_capped_extract
 from dwellmark.plans.ingest.landing import deal_csv_import, read_side_file
-from dwellmark.plans.ingest.statistics import rate_feed_ingest
+from dwellmark.plans.ingest.statistics import population_feed_ingest, rate_feed_ingest
 from dwellmark.sources.csv import read_csv, read_written_csv, write_csv
-from dwellmark.sources.deal_files import read_lines, with_tidy_names
+from dwellmark.sources.deal_files import read_lines
 from dwellmark.sources.outputs import VersionedTable, build_once, write_routed
 from dwellmark.sources.tables import check_inputs, read_table, small_table
 from dwellmark.staging import shared_folder
 from tests.awkward import ODD_FILES, deal_line
-from tests.support import assert_rows, csv_rows, input_rows, record, settings
+from tests.support import assert_rows, csv_rows, input_rows, record, settings, write_input
 
 
 def test_csv_keeps_every_value(spark, tmp_path):
@@ -48,9 +50,11 @@ def test_missing_and_mistyped_inputs_are_named(spark, tmp_path):
         check_inputs(spark, str(tmp_path), ["loan_rates", "bus_stops"])
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(monkeypatch, master):
+    monkeypatch.setenv(staging.LOCAL_CHECKPOINT_VARIABLE, "on-this-machine")
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    with pytest.raises(InputError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
 
 
@@ -78,7 +82,7 @@ def test_delivered_files_are_loaded_with_every_line_accounted_for(spark, tmp_pat
     expected = [('쉼표, "따옴표"', " ", "007", 3, None), (None,) * 5]
     assert_rows(loaded.select("region", "name", "phone", "floor", "road"), expected)
     assert record(tmp_path, "line_counts.json") == {"accepted": 2, "rejected": 6, "empty": 1, "header": 1}
-    rejected = spark.read.parquet(str(tmp_path / "out/deal_csv_load/lines/output=rejected"))
+    rejected = spark.read.parquet(str(tmp_path / "out/deal_csv_load/run-000001/lines/output=rejected"))
     reasons = ["unclosed_quote", *["not_a_number"] * 4, "field_count"]
     assert_rows(rejected.select("file_name", "line_text", "status"), zip(["train_1.csv"] * 6, lines[3:], reasons))
 
@@ -91,17 +95,24 @@ def test_imported_files_serve_as_the_input_of_other_jobs(spark, tmp_path):
         (tmp_path / name).write_text("\r\n".join(lines), encoding="utf-8")
     rates = str(tmp_path / "rates.csv")
     deal_csv_import(spark, str(tmp_path), str(tmp_path), [str(tmp_path / "t*.csv")], {"loan_rates": rates})
-    features = deal_rate_features(spark, str(tmp_path / "deal_csv_import"))
+    features = deal_rate_features(spark, str(tmp_path / "deal_csv_import/run-000001"))
     assert_rows(features.select("is_test", "row_id", "loanrate_1m"), [(0, 1, 3.5), (0, 2, None), (1, 1, 3.5)])
     with pytest.raises(InputError, match="lacks the columns 위도, 경도"):
         read_side_file(spark, "subway_stations", rates)
 
 
-def test_tidied_names_must_not_collide(spark):
-    table = spark.range(1).selectExpr("1", "2", "3")
-    assert with_tidy_names(table.toDF("k-건설사(시공사)", "k-k-a", "bk-")).columns == ["건설사", "k-a", "bk-"]
-    with pytest.raises(InputError, match="named a"):
-        with_tidy_names(table.toDF("k-a", "a", "b"))
+def test_numbers_in_delivered_lines_may_be_huge_but_not_infinite_or_loosely_written(spark, tmp_path):
+    areas = ["1e300", "-1.5E+2", ".5", '"7."', "1e999", "1d", " 1", "0x1p3", "1e", "+", "1-1"]
+    lines = [*[deal_line(area=area) for area in areas], *[deal_line(floor=floor) for floor in ("+3", "3.0", "3e0")]]
+    (tmp_path / "train_1.csv").write_text("\n".join(["header", *lines]), encoding="utf-8")
+    loaded = deal_csv_load(spark, str(tmp_path), paths=[str(tmp_path / "train_1.csv")])
+    assert_rows(loaded.select("area", "floor"), [(1e300, None), (-150.0, None), (0.5, None), (7.0, None), (None, 3)])
+
+
+def test_sizes_are_counted_anew_if_their_event_does_not_arrive(spark, monkeypatch):
+    monkeypatch.setattr(staging, "METER_PATIENCE_SECONDS", 0)
+    staged = staging.stage(spark.range(7), highest=F.max("id"))
+    assert (staged.rows, staged.metrics) == (7, {"highest": 6})
 
 
 def test_extracts_are_prefixes_of_their_files(spark, small_data, tmp_path):
@@ -109,7 +120,7 @@ def test_extracts_are_prefixes_of_their_files(spark, small_data, tmp_path):
     lines = sorted(input_rows(small_data, "deal_file_lines"), key=lambda line: line["line_id"])
     for name in {line["file_name"] for line in lines}:
         whole = "".join(line["line_text"] + "\n" for line in lines if line["file_name"] == name).encode()
-        (extract,) = tmp_path.glob(f"*/budget_bytes=3000/file_name={name}/*.txt")
+        (extract,) = tmp_path.glob(f"*/*/budget_bytes=3000/file_name={name}/*.txt")
         assert extract.read_bytes() == whole[: whole.rindex(b"\n", 0, 3000) + 1]
 
 
@@ -119,6 +130,20 @@ def test_a_feed_is_not_read_again_once_its_table_is_complete(spark, small_data,
     assert_rows(rate_feed_ingest(spark, str(tmp_path / "no inputs here"), str(tmp_path)), built)
 
 
+def test_a_download_with_text_after_its_array_is_broken_but_one_with_a_repeated_key_is_not(spark, tmp_path):
+    # Made-up downloads; the last two are broken on purpose.
+    shapes = ["[{%s}]", '[7,{"note":1,"note":2,%s}]', '[{%s}],"err":1', "[{%s}]}]] junk"]
+    fields = '"C1_NM":"주택담보대출","ITM_NM":"총인구수","PRD_DE":"%d","DT":"3"'
+    downloads = [
+        {"payload_id": first + number, "feed": feed, "payload": shape % (fields % (first + number))}
+        for feed, first in (("rates", 202301), ("population", 2020))
+        for number, shape in enumerate(shapes)
+    ]
+    data = write_input(tmp_path, "stat_payloads", downloads)
+    assert_rows(rate_feed_ingest(spark, data), [(202301, 3.0), (202302, 3.0)])
+    assert_rows(population_feed_ingest(spark, data).select("stat_year", "population"), [(2020, 3), (2021, 3)])
+
+
 def test_a_half_written_output_is_redone_and_left_in_place(spark, tmp_path):
     def stop_halfway(path):
         spark.range(1).write.parquet(path)
