@@ -28,23 +28,37 @@ EMPTY_ONLY = ("empty",)
 
 
 class AddressService(Protocol):
-    """Something that can be asked for addresses, ``batch_size`` of them between two saves of a resumable lookup."""
+    """Something that can be asked for addresses. A resumable lookup saves its progress ``saves`` times."""
 
-    batch_size: int | None
+    saves: int
+
+    def begin(self, spark: SparkSession, folder: str | None) -> Enquiry:
+        """Start a run of requests. What the service needs to remember goes into ``folder``, or else into a new one."""
+
+
+class Enquiry(Protocol):
+    """One run of requests to a service, which is ``refused`` once the allowance is used up."""
+
+    refused: bool
 
     def answers(self, requests: DataFrame) -> Staged:
         """For a table of ``address`` values, at least their rows of :func:`settle_requests`."""
 
 
 class RecordedReplies:
-    """An address service played back from the log of its replies. Asking again costs nothing, so it is not batched."""
+    """An address service played back from the log of its replies. Asking again costs nothing and is never refused."""
 
-    batch_size: int | None = None
+    saves = 4
+    refused = False
 
     def __init__(self, replies: DataFrame, count_replies: bool = True) -> None:
         self._replies = replies
         self._count_replies = count_replies
 
+    def begin(self, spark: SparkSession, folder: str | None) -> Enquiry:
+        """The log is all the memory that a run needs."""
+        return self
+
     @cached_property
     def _settled(self) -> Staged:
         return settle_requests(self._replies, self._count_replies)
@@ -116,7 +130,7 @@ def settle_requests(replies: DataFrame, count_replies: bool = True) -> Staged:
 
 
 def resolve_addresses(
-    addresses: DataFrame | Staged, service: AddressService, relax_after: Sequence[str] = ANY_MISS
+    addresses: DataFrame | Staged, enquiry: Enquiry, relax_after: Sequence[str] = ANY_MISS
 ) -> DataFrame:
     """Per ``full_address``: its ``outcome``, ``lon``, ``lat`` and ``replies_used``.
 
@@ -126,9 +140,9 @@ def resolve_addresses(
     """
     wanted = addresses.frame if isinstance(addresses, Staged) else addresses
     staged, first_answers = run_together(
-        wanted.sparkSession, partial(as_staged, addresses), partial(_ask, service, wanted, "full_address", "first")
+        wanted.sparkSession, partial(as_staged, addresses), partial(_ask, enquiry, wanted, "full_address", "first")
     )
-    first = attach(staged.frame, first_answers, ["full_address"])
+    first = attach(staged.frame, first_answers, ["full_address"], weight=F.lit(1))
     relaxed = first.withColumn("relaxed", F.when(F.col("first_kind").isin(*relax_after), relax_address("full_address")))
     retried = relaxed.withColumn("second_address", F.nullif("relaxed", "full_address"))
     outcome = """
@@ -136,7 +150,7 @@ def resolve_addresses(
              WHEN second_kind = 'hit' THEN 'relaxed'
              WHEN first_kind IS NULL OR (second_address IS NOT NULL AND second_kind IS NULL) THEN 'deferred'
              ELSE 'failed' END AS outcome"""
-    return attach(retried, _ask(service, retried, "second_address", "second"), ["second_address"]).selectExpr(
+    return attach(retried, _ask(enquiry, retried, "second_address", "second"), ["second_address"]).selectExpr(
         "full_address",
         outcome,
         "coalesce(first_lon, second_lon) AS lon",
@@ -157,13 +171,14 @@ def fill_coordinates(addressed: DataFrame, outcomes: DataFrame | Staged) -> Data
              WHEN full_address IS NULL THEN 'no_address'
              ELSE coalesce(outcome, 'deferred') END"""
     filled = {"lon": F.coalesce("_lon", "lon"), "lat": F.coalesce("_lat", "lat"), "source": F.expr(source)}
-    return attach(addressed, found, ["full_address"]).withColumns(filled).drop("outcome", "_lon", "_lat")
+    with_outcome = attach(addressed, found, ["full_address"], skip_null_keys=True)
+    return with_outcome.withColumns(filled).drop("outcome", "_lon", "_lat")
 
 
 def backfill(sales: DataFrame, service: AddressService) -> DataFrame:
     """Look up the addresses of the sales without coordinates, and fill them as :func:`fill_coordinates` does."""
-    addressed = with_full_address(sales)
-    return fill_coordinates(addressed, resolve_addresses(pending_addresses(addressed), service))
+    addressed, enquiry = with_full_address(sales), service.begin(sales.sparkSession, None)
+    return fill_coordinates(addressed, resolve_addresses(pending_addresses(addressed), enquiry))
 
 
 def with_site(sales: DataFrame) -> DataFrame:
@@ -186,7 +201,7 @@ def without_failed(filled: DataFrame) -> DataFrame:
     return filled.where("source <> 'failed'")
 
 
-def _ask(service: AddressService, rows: DataFrame, address: str, prefix: str) -> Staged:
-    answers = service.answers(rows.selectExpr(f"{address} AS address").dropna().distinct())
+def _ask(enquiry: Enquiry, rows: DataFrame, address: str, prefix: str) -> Staged:
+    answers = enquiry.answers(rows.selectExpr(f"{address} AS address").dropna().distinct())
     renamed = [F.expr(f"{name} AS {prefix}_{name}") for name in ("kind", "lon", "lat", "replies_used")]
     return answers.select(F.expr(f"address AS {address}"), *renamed)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -30,10 +31,10 @@ from dwellmark.operators.proximity import PlaceGrid
 from dwellmark.sources import files
 from dwellmark.sources.csv import read_written_csv, write_csv
 from dwellmark.sources.geocoder import resolve_resumably
-from dwellmark.sources.outputs import next_run, write_routed
+from dwellmark.sources.outputs import run_folder, write_routed
 from dwellmark.sources.schemas import SALE_KEY
 from dwellmark.sources.tables import read_sales, read_table, small_table
-from dwellmark.staging import output_folder
+from dwellmark.staging import Meter, output_folder
 
 UNFILLED_SOURCES = ("failed", "no_address", "deferred")
 BACKFILL_ROUTES = {
@@ -93,7 +94,7 @@ def geocode_addresses(
     With ``relax_after=["empty"]`` the fallback is spent only on addresses that the service said it does not know.
     """
     service = service or recorded_service(spark, data_dir, count_replies=True)
-    return resolve_addresses(_pending_addresses(spark, data_dir), service, relax_after)
+    return resolve_addresses(_pending_addresses(spark, data_dir), service.begin(spark, None), relax_after)
 
 
 def continue_lookup(
@@ -117,8 +118,7 @@ def coordinate_backfill(
     :func:`write_backfill` to a numbered folder. Returns each remaining sale's coordinates and where they came from.
     """
     outcomes = continue_lookup(spark, data_dir, out_dir, service)
-    _, folder = next_run(spark, output_folder(spark, out_dir, "coordinate_backfill"))
-    stored = write_backfill(spark, data_dir, outcomes, folder)
+    stored = write_backfill(spark, data_dir, outcomes, run_folder(spark, out_dir, "coordinate_backfill"))
     return stored["train"].union(stored["test"]).select(*SALE_KEY, "lon", "lat", "source")
 
 
@@ -127,14 +127,16 @@ def write_backfill(spark: SparkSession, data_dir: str, outcomes: DataFrame, fold
 
     One pass over the full rows writes the ``train`` and ``test`` tables and sets aside the ``failed`` and
     ``no_address`` sales, which are also given as CSV for correction by hand. ``missing_coordinates.json`` holds the
-    counts before and after.
+    counts before and after, taken in the same pass, and the number of sales that are still ``deferred``.
     """
-    filled = fill_coordinates(with_full_address(read_sales(spark, data_dir, spread=True)), outcomes)
-    stored = write_routed(filled, f"{folder}/sales", BACKFILL_ROUTES)
-    missing = _missing_before_and_after(read_sales(spark, data_dir), stored["train"].union(stored["test"]))
-    side_files = [partial(write_csv, stored[name], f"{folder}/{name}") for name in ("failed", "no_address")]
-    counts, *_ = run_together(spark, missing.collect, *side_files)
-    files.write_record(spark, f"{folder}/missing_coordinates.json", {"counts": [row.asDict() for row in counts]})
+    sales = with_full_address(read_sales(spark, data_dir, spread=True)).withColumn("reported", F.struct("lon", "lat"))
+    groups = [(is_test, moment) for is_test in (0, 1) for moment in ("before", "after")]
+    missing = F.to_json(F.array(*[_missing_counts(*group) for group in groups]))
+    meter = Meter(fill_coordinates(sales, outcomes), counts=missing, deferred=F.expr("count_if(source = 'deferred')"))
+    stored = write_routed(meter.frame.drop("reported"), f"{folder}/sales", BACKFILL_ROUTES)
+    run_together(spark, *[partial(write_csv, stored[name], f"{folder}/{name}") for name in ("failed", "no_address")])
+    found = meter.read()
+    files.write_record(spark, f"{folder}/missing_coordinates.json", found | {"counts": json.loads(found["counts"])})
     return stored
 
 
@@ -145,7 +147,7 @@ def geocode_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     filled = backfill(read_sales(spark, data_dir), recorded_service(spark, data_dir))
     rejects = filled.where(F.col("source").isin(*UNFILLED_SOURCES)).withColumnRenamed("source", "reason")
-    folder = output_folder(spark, out_dir, "geocode_rejects")
+    folder = run_folder(spark, out_dir, "geocode_rejects")
     write_csv(rejects, folder, partition_by=["reason"])
     stored = read_written_csv(spark, folder, dict(rejects.dtypes))
     return stored.selectExpr(*SALE_KEY, "full_address", "reason", "reason = 'failed' AS removed")
@@ -161,6 +163,15 @@ def _pending_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return pending_addresses(with_full_address(read_sales(spark, data_dir)))
 
 
+def _missing_counts(is_test: int, moment: str) -> Column:
+    """Aggregate over filled sales: one table's missing coordinates as ``reported``, or after the backfill."""
+    point, remains = ("reported.", "true") if moment == "before" else ("", "source <> 'failed'")
+    no_lon, no_lat = f"{point}lon IS NULL", f"{point}lat IS NULL"
+    tests = {"row_count": "true", "lon_nulls": no_lon, "lat_nulls": no_lat, "both_nulls": f"{no_lon} AND {no_lat}"}
+    counts = [f"count_if(is_test = {is_test} AND {remains} AND {test}) AS {name}" for name, test in tests.items()]
+    return F.expr(f"struct({is_test} AS is_test, '{moment}' AS stage, {', '.join(counts)})")
+
+
 def _missing_before_and_after(sales: DataFrame, filled: DataFrame) -> DataFrame:
     before = sales.selectExpr("is_test", "'before' AS stage", "lon", "lat")
     after = without_failed(filled).selectExpr("is_test", "'after' AS stage", "lon", "lat")

@@ -7,21 +7,23 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dwellmark.operators.geocoding import (
     ANY_MISS,
     NETWORK_ATTEMPTS,
     QUOTA_STATUSES,
     AddressService,
+    Enquiry,
     resolve_addresses,
     settle_requests,
 )
 from dwellmark.operators.joins import attach
-from dwellmark.operators.ordering import with_row_numbers
 from dwellmark.sources import files
-from dwellmark.sources.outputs import VersionedTable, next_run, write_table
-from dwellmark.staging import Staged, stage
+from dwellmark.sources.outputs import VersionedTable, next_run
+from dwellmark.sources.tables import small_table
+from dwellmark.staging import Staged, output_folder, stage
 
 OUTCOME_COLUMNS = {
     "full_address": "string",
@@ -30,6 +32,9 @@ OUTCOME_COLUMNS = {
     "lat": "double",
     "settled_in_run": "int",
 }
+ANSWER_COLUMNS = {"address": "string", "kind": "string", "lon": "double", "lat": "double", "replies_used": "bigint"}
+# Recorded in place of an HTTP status when a call raises anything but a network failure.
+FETCH_FAILED = 0
 
 
 @dataclass(frozen=True)
@@ -37,20 +42,33 @@ class LiveService:
     """An address service reached through ``fetch(address) -> (http_status, body)``, called on the executors.
 
     ``fetch`` owns the endpoint and the credentials. It reports a network failure by raising ``OSError`` or returning
-    no status, and is then called again after ``retry_seconds``. Once it is refused for quota, its task asks nothing
-    more and the remaining addresses stay deferred. At most ``connections`` calls are in flight. A task may be run
-    again, so ``fetch`` must be safe to repeat.
+    no status, and is then called again after ``retry_seconds``; any other exception is a miss for that address. Once
+    it is refused for quota, its task asks nothing more, no further task is started, and the remaining addresses stay
+    deferred. At most ``connections`` calls are in flight. A task may be run again, so ``fetch`` must be safe to repeat.
     """
 
     fetch: Callable[[str], tuple[int | None, str | None]]
     connections: int = 4
     retry_seconds: float = 5.0
-    batch_size: int | None = 1_000
+    saves: int = 16
 
-    def answers(self, requests: DataFrame) -> Staged:
-        """Ask for each address. The replies are checkpointed at once, so later steps never cause a second call."""
+    def begin(self, spark: SparkSession, folder: str | None) -> Enquiry:
+        """Start a run that stores every answer by the address asked, and asks only for what is not stored."""
+        return _LiveEnquiry(self, VersionedTable(spark, output_folder(spark, folder, "answers"), ANSWER_COLUMNS))
+
+    def replies(self, requests: DataFrame) -> DataFrame:
+        """One row per call that is made for the addresses. Every evaluation of the result makes the calls."""
         fetch, retry_seconds = self.fetch, self.retry_seconds
 
+        def call(address: str) -> tuple[int | None, str | None]:
+            try:
+                status, body = fetch(address)
+            except OSError:
+                return None, None
+            except Exception as error:
+                return FETCH_FAILED, repr(error)
+            return status, body
+
         def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             refused = False
             for batch in batches:
@@ -58,10 +76,7 @@ class LiveService:
                 for address in batch["address"]:
                     for attempt in range(0 if refused else NETWORK_ATTEMPTS):
                         time.sleep(retry_seconds if attempt else 0)
-                        try:
-                            status, body = fetch(address)
-                        except OSError:
-                            status, body = None, None
+                        status, body = call(address)
                         replies.append((attempt, address, status, body))
                         if status is not None:
                             refused = status in QUOTA_STATUSES
@@ -69,8 +84,25 @@ class LiveService:
                 yield pd.DataFrame(replies, columns=["reply_id", "address", "http_status", "body"], dtype=object)
 
         schema = "reply_id bigint, address string, http_status int, body string"
-        replies = stage(requests.repartition(self.connections, "address").mapInPandas(ask, schema)).frame
-        return settle_requests(replies.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS replied_at"))
+        replies = requests.repartition(self.connections, "address").mapInPandas(ask, schema)
+        return replies.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS replied_at")
+
+
+@dataclass
+class _LiveEnquiry:
+    service: LiveService
+    stored: VersionedTable
+    refused: bool = False
+
+    def answers(self, requests: DataFrame) -> Staged:
+        if not self.refused:
+            unknown = attach(requests, self.stored.read().select("address"), ["address"], "left_anti", weight=F.lit(1))
+            refusals = F.count_if(F.col("http_status").isin(*QUOTA_STATUSES))
+            replies = stage(self.service.replies(unknown), refusals=refusals)
+            self.refused = replies.metrics["refusals"] > 0
+            if replies.rows > replies.metrics["refusals"]:
+                self.stored.commit(settle_requests(replies.frame).frame.where("kind IS NOT NULL"))
+        return stage(self.stored.read())
 
 
 def resolve_resumably(
@@ -81,29 +113,26 @@ def resolve_resumably(
 ) -> DataFrame:
     """Resolve the addresses that the outcome table in ``folder`` has not settled yet, and return that table.
 
-    Outcomes are stored after each of the service's batches, so a stop costs at most one batch. Failed addresses count
-    as settled; deferred ones are asked for again by the next run.
+    The addresses are hashed into as many buckets as the service has ``saves``, however many they are, and outcomes are
+    stored after each bucket. A stop thus costs at most one bucket. Failed addresses count as settled; deferred ones
+    are taken up by the next run. After a refusal, all remaining buckets are deferred in one write.
     """
     spark = addresses.sparkSession
     table = VersionedTable(spark, f"{folder}/outcomes", OUTCOME_COLUMNS, key=["full_address"])
     if table.latest_version() >= 0:
         settled = table.read().where("outcome <> 'deferred'").select("full_address")
-        addresses = attach(addresses, settled, ["full_address"], how="left_anti")
-    unsettled = stage(addresses)
+        addresses = attach(addresses, settled, ["full_address"], how="left_anti", weight=F.lit(1))
+    hashed = addresses.withColumn("bucket", F.pmod(F.xxhash64("full_address"), service.saves))
+    unsettled = stage(hashed, buckets=F.sort_array(F.collect_set("bucket")))
 
     run, run_folder = next_run(spark, folder)
     files.write_record(spark, f"{run_folder}/started.json", {"addresses": unsettled.rows})
-    for batch in _batches(unsettled, service.batch_size or unsettled.rows, f"{run_folder}/queue"):
-        outcomes = resolve_addresses(batch, service, relax_after)
+    enquiry = service.begin(spark, folder)
+    for bucket in unsettled.metrics["buckets"]:
+        if enquiry.refused:
+            rest = unsettled.frame.where(f"bucket >= {bucket}").selectExpr("full_address", "'deferred' AS outcome")
+            table.commit(small_table(spark, [], OUTCOME_COLUMNS).unionByName(rest, allowMissingColumns=True))
+            break
+        outcomes = resolve_addresses(unsettled.where(f"bucket = {bucket}"), enquiry, relax_after)
         table.commit(outcomes.selectExpr("*", f"if(outcome = 'deferred', NULL, {run}) AS settled_in_run"))
     return table.read().select(*OUTCOME_COLUMNS)
-
-
-def _batches(addresses: Staged, size: int, queue_path: str) -> Iterator[DataFrame | Staged]:
-    """The addresses, ``size`` at a time. They are queued in order, so a batch reads only its own row groups."""
-    if addresses.rows > size:
-        queue = write_table(with_row_numbers(addresses, "place", order_by=["full_address"]), queue_path)
-        for done in range(0, addresses.rows, size):
-            yield queue.where(f"place > {done} AND place <= {done + size}")
-    elif addresses.rows:
-        yield addresses

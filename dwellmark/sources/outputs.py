@@ -120,8 +120,9 @@ class VersionedTable:
         rows = self.spark.read.schema(ddl(columns)).parquet(*paths)
         if not self.key or len(paths) == 1:
             return rows
-        newest = rows.groupBy(*self.key).agg(F.max(VERSION).alias(VERSION))
-        return attach(rows, newest, [*self.key, VERSION], how="left_semi", null_safe=True)
+        newest = rows.groupBy(*self.key).agg(F.max(VERSION).alias("_newest"), F.count("*").alias("_key_rows"))
+        compared = attach(rows, newest, self.key, how="inner", null_safe=True, weight="_key_rows")
+        return compared.where(f"{VERSION} = _newest").drop("_newest", "_key_rows")
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
         build_once(self.spark, f"{self.folder}/{kind}-{version:08d}", rows.write.parquet)

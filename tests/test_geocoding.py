@@ -4,13 +4,20 @@ from collections import Counter
 
 import pytest
 
+from dwellmark.definitions import sql_definition
 from dwellmark.operators.geocoding import EMPTY_ONLY, RecordedReplies
-from dwellmark.plans.location.geocoding import continue_lookup, coordinate_backfill, geocode_addresses
+from dwellmark.plans.location.geocoding import (
+    continue_lookup,
+    coordinate_backfill,
+    geocode_addresses,
+    geocode_reply_parse,
+)
 from dwellmark.sources.geocoder import LiveService
 from dwellmark.sources.schemas import TABLES
 from dwellmark.sources.tables import read_table
+from dwellmark.streaming.aggregates import stream_geocode_cache
 from tests.awkward import EMPTY, NETWORK, QUOTA, SERVER_ERROR, hit, reply_rows
-from tests.support import assert_rows, csv_rows, record, sale, write_input
+from tests.support import assert_matches_sql, assert_rows, csv_rows, record, sale, write_input
 
 REPLIES = {
     "시 구 가동 길 1": [NETWORK] * 4 + [hit("1", "2")],
@@ -47,9 +54,11 @@ def scripted_service(replies, calls_file, connections=2):
         status, body = remaining[address].pop(0)
         if status is None:
             raise ConnectionError
+        if status == "unreadable":
+            raise ValueError(body)
         return status, body
 
-    return LiveService(fetch, connections, retry_seconds=0)
+    return LiveService(fetch, connections, retry_seconds=0, saves=3)
 
 
 def test_a_live_service_is_asked_only_as_often_as_needed(spark, data, tmp_path):
@@ -71,35 +80,55 @@ def test_relaxing_only_after_an_empty_reply(spark, data):
     assert_rows(geocode_addresses(spark, data, relax_after=EMPTY_ONLY), OUTCOMES[:2] + not_relaxed)
 
 
-class WatchedReplies(RecordedReplies):
-    """Recorded replies that note what they are asked, and break down after a number of requests."""
+def write_roads(folder, addresses):
+    sales = [sale(row_id, region=region, road=road) for row_id, (region, road) in enumerate(addresses)]
+    write_input(folder, "deals_test", [])
+    return write_input(folder, "deals_train", sales)
 
-    batch_size = 2
 
-    def __init__(self, replies, lasts=None):
-        super().__init__(replies)
-        self.requests, self.lasts = [], lasts
+def test_no_address_is_fetched_twice_and_an_exception_is_a_miss(spark, tmp_path):
+    regions = ["시 구", *[f"시 구 {number}동" for number in range(8)]]
+    replies = {f"{region} 길 1": [("unreadable", "oops")] for region in regions} | {"시 구 길 1": [hit("1", "2")]}
+    data = write_roads(tmp_path / "in", [(region, "길 1") for region in regions])
+    outcomes = continue_lookup(spark, data, str(tmp_path / "out"), scripted_service(replies, tmp_path / "calls"))
+    assert Counter(row[1:4] for row in outcomes.collect()) == {("direct", 1.0, 2.0): 1, ("relaxed", 1.0, 2.0): 8}
+    assert sorted((tmp_path / "calls").read_text(encoding="utf-8").splitlines()) == sorted(replies)
+    assert len(list(tmp_path.glob("out/*/outcomes/changes-*"))) == 3
 
-    def answers(self, requests):
-        if len(self.requests) == self.lasts:
-            raise InterruptedError
-        self.requests.append({row.address for row in requests.collect()})
-        return super().answers(requests)
+
+def test_no_bucket_is_started_after_a_refusal(spark, tmp_path):
+    data = write_roads(tmp_path / "in", [("시 구", f"길 {number}") for number in range(20)])
+    service = scripted_service({f"시 구 길 {number}": [QUOTA] for number in range(20)}, tmp_path / "calls", connections=1)
+    outcomes = continue_lookup(spark, data, str(tmp_path / "out"), service)
+    assert [row[1:] for row in outcomes.collect()] == [("deferred", None, None, None)] * 20
+    assert len((tmp_path / "calls").read_text(encoding="utf-8").splitlines()) == 1
+    assert len(list(tmp_path.glob("out/*/outcomes/changes-*"))) == 2
 
 
-def test_a_stopped_lookup_keeps_its_batches_and_never_asks_for_them_again(spark, data, tmp_path):
-    replies, out_dir = read_table(spark, data, "geocoder_replies"), str(tmp_path / "out")
-    stopped, resumed, idle = WatchedReplies(replies, lasts=2), WatchedReplies(replies), WatchedReplies(replies)
+def test_a_stopped_backfill_keeps_its_buckets_and_never_asks_for_them_again(spark, small_data, tmp_path, stop_once):
+    stop_once("outcomes/changes-00000002")
     with pytest.raises(InterruptedError):
-        continue_lookup(spark, data, out_dir, stopped)
-    first_batch = stopped.requests[0]
-    assert len(first_batch) == 2
-
-    expected = [(*outcome[:4], 1 if outcome[0] in first_batch else 2) for outcome in OUTCOMES]
-    assert_rows(continue_lookup(spark, data, out_dir, resumed), expected)
-    assert not first_batch & resumed.requests[0]
-    assert_rows(continue_lookup(spark, data, out_dir, idle), expected)
-    assert idle.requests == []
+        coordinate_backfill(spark, small_data, str(tmp_path))
+    saved = spark.read.parquet(f"{tmp_path}/*/outcomes/changes-0000000[01]/*").where("outcome <> 'deferred'").collect()
+
+    filled = coordinate_backfill(spark, small_data, str(tmp_path))
+    assert_matches_sql(filled, small_data, sql_definition("coordinate_backfill"))
+    outcomes = continue_lookup(spark, small_data, str(tmp_path)).collect()
+    assert {row.full_address for row in outcomes if row.settled_in_run == 1} == {row.full_address for row in saved}
+    assert {row.settled_in_run for row in outcomes} - {None} == {1, 2}
+    asked = [record(tmp_path / f"address_lookup/run-00000{run}", "started.json")["addresses"] for run in (2, 3)]
+    assert asked == [len(outcomes) - len(saved), sum(row.outcome == "deferred" for row in outcomes)]
+
+
+def test_bodies_are_whole_json_values_in_which_keys_may_repeat(spark, tmp_path):
+    documents = '"documents":[{"x":"127.0","y":"37.5"}]'
+    # All but the first two bodies are broken on purpose.
+    bodies = ["{%s}", '{"meta":{"a":1,"a":2},%s}', '{%s},"meta":{"n":1}', "{%s}}]] junk", '{%s},"x"]', "{%s,}", "{%s"]
+    replies = {str(number): [(200, body % documents)] for number, body in enumerate(bodies)}
+    data = write_input(tmp_path, "geocoder_replies", reply_rows(replies))
+    expected = [(address, "hit", 127.0) if address in "01" else (address, "error", None) for address in replies]
+    assert_rows(geocode_reply_parse(spark, data).select("address", "kind", "lon"), expected)
+    assert_rows(stream_geocode_cache(spark, data).select("address", "lon"), [row[::2] for row in expected])
 
 
 def test_backfill_keeps_deferred_sales_and_fills_them_on_the_next_run(spark, data, tmp_path):
