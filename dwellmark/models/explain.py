@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator, Sequence
 
 from pyspark.ml import Transformer
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from dwellmark.functions.numbers import squared_error
 from dwellmark.operators.joins import attach
 from dwellmark.operators.ordering import with_row_numbers
+from dwellmark.operators.splits import draw
 from dwellmark.sizing import task_count
 from dwellmark.sources.tables import small_table
 from dwellmark.staging import stage
@@ -25,17 +27,16 @@ def with_donors(rows: DataFrame, column: str, repeats: int, seed: int) -> DataFr
     """Each row once per ``repeat``, with ``donated``: the column's value in a row drawn at random.
 
     Within a repeat every row donates exactly once, so the column keeps its values and their frequencies. The rows are
-    numbered in ``repeats + 1`` random orders, and a row's donor is the one with the same number in the repeat's order.
+    numbered once in a random order, and each repeat turns that ring by a random number of places.
     """
-    orders = rows.selectExpr("row_id", f"explode(sequence(0, {repeats})) AS repeat")
-    draws = stage(orders.selectExpr("*", f"xxhash64({seed}, repeat, row_id) AS draw"))
-    places = stage(with_row_numbers(draws, "place", order_by=["draw"], by=["repeat"]).drop("draw"))
-    takers = attach(rows, places.where("repeat = 0").select("row_id", "place"), ["row_id"], how="inner")
-    values = rows.select("row_id", F.col(column).alias("donated"))
-    donors = attach(values, places.where("repeat > 0"), ["row_id"], how="inner").drop("row_id")
-    tasks = task_count(rows.sparkSession, draws.rows * VARIANTS_PER_ROW)
-    donors = donors.repartition(tasks, "place").hint("shuffle_merge")
-    return takers.repartition(tasks, "place").join(donors, "place").drop("place")
+    drawn = stage(rows.withColumn("draw", draw("row_id", seed)))
+    ring = stage(with_row_numbers(drawn, "place", order_by=["draw"]).drop("draw")).frame
+    turns = F.lit(random.Random(seed).choices(range(max(drawn.rows, 1)), k=repeats))
+    donors = ring.select("place", F.col(column).alias("donated"), F.posexplode(turns).alias("number", "turn"))
+    moved = donors.selectExpr(f"(place + turn) % {drawn.rows} + 1 AS place", "number + 1 AS repeat", "donated")
+    tasks = task_count(rows.sparkSession, drawn.rows * repeats * VARIANTS_PER_ROW)
+    takers = ring.repartition(tasks, "place")
+    return takers.join(moved.repartition(tasks, "place").hint("shuffle_merge"), "place").drop("place")
 
 
 def permutation_rises(scored: DataFrame, model: Transformer, label: str, repeats: int, seed: int) -> DataFrame:

@@ -25,8 +25,10 @@ def with_group_stats(
     null_safe: bool = False,
 ) -> DataFrame:
     """Add aggregates of each row's group, taken over ``fitted_on`` or else over the table itself."""
-    source = frame if fitted_on is None else fitted_on
-    return attach(frame, source.groupBy(*by).agg(*named(stats)), by, null_safe=null_safe)
+    if fitted_on is not None:
+        return attach(frame, fitted_on.groupBy(*by).agg(*named(stats)), by, null_safe=null_safe)
+    groups = frame.groupBy(*by).agg(*named(stats), F.count("*").alias("_group_rows"))
+    return attach(frame, groups, by, null_safe=null_safe, weight="_group_rows").drop("_group_rows")
 
 
 def group_modes(frame: DataFrame, by: Sequence[str], columns: Sequence[str], weight: str) -> DataFrame:

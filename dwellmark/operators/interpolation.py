@@ -40,11 +40,11 @@ class Interpolation:
 
     @classmethod
     def plan(cls, frame: DataFrame, columns: Sequence[str], order_by: Sequence[str], rows: int) -> Interpolation:
-        """Cut the order into blocks and find their outside neighbours, reading only the keys and ``columns``."""
+        """Cut the order into blocks and find their outside neighbours, from aggregates that shuffle no rows."""
         blocks = Blocks.of(frame, order_by, rows)
         if blocks.count == 1 or not columns:
             return cls(columns, blocks, None)
-        return cls(columns, blocks, stage(_outside_neighbours(_with_positions(frame, blocks), columns)))
+        return cls(columns, blocks, stage(_outside_neighbours(_block_edges(frame, blocks, columns), columns)))
 
     def apply(self, frame: DataFrame) -> DataFrame:
         """Fill a table that has the same rows as the one that was planned for."""
@@ -63,7 +63,7 @@ class Interpolation:
         if self.outside:
             parts = [f"{part}_{i}" for part in _NEIGHBOURS for i in range(len(self.columns))]
             anywhere = {f"_{part}": F.expr(f"coalesce(_{part}, _outside.{part})") for part in parts}
-            found = attach(found, self.outside, [BLOCK]).withColumns(anywhere)
+            found = attach(found, self.outside, [BLOCK], weight="_length").withColumns(anywhere)
         results = {name: f"_others.{ident(name)}" for name in others}
         results |= {name: _on_the_line(name, i) for i, name in enumerate(self.columns)}
         return found.selectExpr(*[f"{results.get(name, ident(name))} AS {ident(name)}" for name in frame.columns])
@@ -84,18 +84,32 @@ def _with_positions(frame: DataFrame, blocks: Blocks) -> DataFrame:
     return blocks.gather(blocks.assign(frame)).selectExpr("*", position)
 
 
-def _outside_neighbours(placed: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _block_edges(frame: DataFrame, blocks: Blocks, columns: Sequence[str]) -> DataFrame:
+    """Per block: its ``length``, and each column's last and first value with their positions in the block.
+
+    One aggregation finds the values and their keys, and a second counts the rows up to each of those keys.
+    """
+    key = F.struct(*map(ident, blocks.order_by)).alias("_key")
+    numbered = blocks.assign(frame).select(BLOCK, key, *map(ident, columns))
+    edges, placed = [], []
+    for side, extreme in (("before", "max"), ("after", "min")):
+        for i, value in enumerate(_as_doubles(columns)):
+            edges.append(f"{extreme}(if({value} IS NULL, NULL, struct(_key, {value} AS value))) AS edge_{side}_{i}")
+            placed.append(f"first(edge_{side}_{i}.value) AS {side}_{i}")
+            placed.append(f"sum(int(_key <= edge_{side}_{i}._key)) AS {side}_at_{i}")
+    per_block = numbered.groupBy(BLOCK).agg(F.expr("count(*) AS length"), *map(F.expr, edges))
+    compared = attach(numbered.select(BLOCK, "_key"), per_block, [BLOCK], weight="length")
+    return compared.groupBy(BLOCK, "length").agg(*map(F.expr, placed))
+
+
+def _outside_neighbours(edges: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per block: each column's nearest values in other blocks, with positions counted from the block's own start."""
-    edges, nearest = [], []
-    for side, extreme, direction in (("before", "max", "ASC"), ("after", "min", "DESC")):
+    nearest = []
+    for side, direction in (("before", "ASC"), ("after", "DESC")):
         other_blocks = f"ORDER BY {BLOCK} {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        for i, value in enumerate(_as_doubles(columns)):
-            present_at = f"if({value} IS NULL, NULL, _at)"
-            edges.append(f"{extreme}_by({value}, {present_at}) AS {side}_{i}")
-            edges.append(f"{extreme}({present_at}) AS {side}_at_{i}")
+        for i in range(len(columns)):
             nearest.append(f"last({side}_{i}, true) OVER ({other_blocks}) AS {side}_{i}")
             nearest.append(f"last(start + {side}_at_{i}, true) OVER ({other_blocks}) - start AS {side}_at_{i}")
     # One row per block, and the number of blocks is capped, so these windows need no partitioning.
-    summary = placed.groupBy(BLOCK).agg(F.expr("count(*) AS length"), *map(F.expr, edges))
-    started = summary.selectExpr("*", f"sum(length) OVER ({running_frame([], [BLOCK])}) - length AS start")
-    return started.selectExpr(BLOCK, f"struct({', '.join(nearest)}) AS _outside")
+    started = edges.selectExpr("*", f"sum(length) OVER ({running_frame([], [BLOCK])}) - length AS start")
+    return started.selectExpr(BLOCK, "length AS _length", f"struct({', '.join(nearest)}) AS _outside")

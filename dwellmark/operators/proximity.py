@@ -69,12 +69,13 @@ class PlaceGrid:
         return cls(list(place_sets), places, stage(cells), levels)
 
     def measure(self, points: DataFrame, radii_km: Mapping[str, float]) -> Staged:
-        """One row per distinct valid ``(lon, lat)`` of ``points``, with each set's measures.
+        """One row per distinct valid ``(lon, lat)`` of ``points``, with its ``point_rows`` and each set's measures.
 
         ``<set>_km`` is the distance to the set's nearest place, null if it has none. ``<set>_<label>`` counts its
         places within the radius of that label, boundary included.
         """
-        distinct = stage(points.select("lon", "lat").where(is_valid_point()).distinct())
+        distinct = stage(points.where(is_valid_point()).groupBy("lon", "lat").agg(F.count("*").alias("point_rows")))
+        point = distinct.frame.columns
         tasks = task_count(points.sparkSession, distinct.rows * ROWS_PER_POINT)
         located = distinct.frame.withColumns(position_km()).selectExpr("*", f"{_cell_id(0)} AS tile")
         limits = {label: (chord_km(km) + BOUNDARY_SLACK_KM) ** 2 for label, km in radii_km.items()}
@@ -84,13 +85,13 @@ class PlaceGrid:
         nearby = (
             attach(located.repartition(tasks, "lon", "lat"), in_reach, ["tile"])
             .where(f"reach IS NULL OR {point_gap} <= reach")
-            .select("lon", "lat", *_AXES, "place_set", "cell")
+            .select(*point, *_AXES, "place_set", "cell")
         )
         places = self.places.select(
             "place_set", "copies", F.expr(f"{_cell_id(0)} AS cell"), *[F.expr(f"{a} AS place_{a}") for a in _AXES]
         )
         pairs = attach(nearby, places, ["place_set", "cell"]).selectExpr(
-            "lon", "lat", "place_set", "copies", f"{_squared([f'{a} - place_{a}' for a in _AXES])} AS squared_chord"
+            *point, "place_set", "copies", f"{_squared([f'{a} - place_{a}' for a in _AXES])} AS squared_chord"
         )
 
         measures = []
@@ -99,11 +100,14 @@ class PlaceGrid:
             measures.append(arc_km(F.expr(f"sqrt(min({own}))")).alias(f"{name}_km"))
             for label, limit in limits.items():
                 measures.append(F.expr(f"sum(if({own} <= {limit!r}D, copies, 0))").alias(f"{name}_{label}"))
-        return stage(pairs.groupBy("lon", "lat").agg(*measures))
+        return stage(pairs.groupBy(*point).agg(*measures))
 
     def enrich(self, rows: DataFrame, radii_km: Mapping[str, float]) -> DataFrame:
         """Add the measures to every row; they are null where the row has no valid point."""
-        return attach(rows, self.measure(rows, radii_km), ["lon", "lat"])
+        measured = self.measure(rows, radii_km).select("*", F.lit(True).alias("_valid"))
+        marked = rows.withColumn("_valid", F.when(is_valid_point(), True))
+        enriched = attach(marked, measured, ["lon", "lat", "_valid"], weight="point_rows", skip_null_keys=True)
+        return enriched.drop("_valid", "point_rows")
 
     def _cells_in_reach(self, located: DataFrame, squared_radius: float) -> DataFrame:
         """Per tile and set: the finest cells that can matter, and ``reach``, the squared distance that bounds them.

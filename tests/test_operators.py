@@ -48,7 +48,9 @@ def test_attach_equals_a_plain_join(spark, either_plan, how, null_safe):
     entries = [("hot", 1), ("hot", 2), (None, 3), ("key1", 4), ("unused", 5)]
     lookup = small_table(spark, entries, {"key": "string", "value": "int"})
     plain = facts.join(lookup, facts.key.eqNullSafe(lookup.key) if null_safe else facts.key == lookup.key, how)
-    assert_rows(attach(facts, lookup, ["key"], how, null_safe), plain.drop(lookup.key).collect())
+    expected = plain.drop(lookup.key).collect()
+    assert_rows(attach(facts, lookup, ["key"], how, null_safe), expected)
+    assert_rows(attach(facts, lookup, ["key"], how, null_safe, F.col("value") * 30, skip_null_keys=True), expected)
 
 
 def test_attach_matches_hot_keys_that_are_equal_but_stored_differently(spark, either_plan):
@@ -64,6 +66,31 @@ def test_attach_spreads_a_hot_key_when_the_lookup_is_too_large_to_broadcast(spar
         assert largest_partition(attach(facts, lookup, ["key"])) < 2000 / 4
 
 
+def test_chained_joins_with_known_weights_read_the_facts_once_and_spread_hot_and_null_keys(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    keys = spark.range(2000).selectExpr("id AS row_id", "CASE WHEN id % 10 < 5 THEN 0 WHEN id % 10 = 9 THEN id END key")
+    joined = keys.mapInArrow(counted, keys.schema)
+    with settings(spark, CLUSTER_SCALE | UNCOALESCED):
+        for name in "abc":
+            joined = attach(joined, keys.groupBy("key").agg(F.count("*").alias(name)), ["key"], weight=name)
+        assert largest_partition(joined) < 2000 / 4
+    assert reads.value == 2000
+
+
+def test_the_cuts_of_blocks_stay_small_however_long_the_keys(spark):
+    rows = spark.range(400).selectExpr("concat(lpad(id, 3, '0'), repeat('x', 10000)) AS key")
+    with settings(spark, CLUSTER_SCALE):
+        blocks = Blocks.of(rows, ["key"], 400)
+    assert len(spark.range(1).select(F.to_json(blocks.cuts)).first()[0]) < 20 * 300
+    assert [row[BLOCK] for row in sorted(blocks.assign(rows).collect())] == [n // 20 for n in range(400)]
+
+
 def test_staging_measures_what_a_broadcast_would_hold(spark):
     rows = spark.range(10).selectExpr("struct(array(repeat('가', 1000))) AS nested", "map(id, repeat('x', 500)) AS map")
     staged = stage(rows, widest=F.max(F.size("map")))

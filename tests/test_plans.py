@@ -4,10 +4,22 @@ import re
 
 import pytest
 
+from dwellmark import staging
 from dwellmark.catalogue import JOBS
-from dwellmark.operators import geocoding
-from dwellmark.sources.tables import read_table
+from dwellmark.models.explain import with_donors
+from dwellmark.operators import geocoding, interpolation
+from dwellmark.plans.preparation.encoding import sale_labels
+from dwellmark.sizing import TASK_ROWS_SETTING
+from dwellmark.sources.tables import read_sales, read_table
 from dwellmark.staging import stage
+from tests.support import CLUSTER_SCALE, settings
+
+LARGE_TABLES = CLUSTER_SCALE | {TASK_ROWS_SETTING: "500"}
+
+
+def shuffled_columns(plan):
+    """The names of the columns that each shuffle of a formatted plan moves."""
+    return [set(re.findall(r"(\w+)#", found)) for found in re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan)]
 
 
 @pytest.fixture
@@ -35,3 +47,28 @@ def test_a_hot_address_is_cut_to_five_replies_before_the_shuffle(spark, small_da
     monkeypatch.setattr(geocoding, "stage", lambda frame: plans.append(plan_of(frame)) or stage(frame))
     geocoding.settle_requests(read_table(spark, small_data, "geocoder_replies"))
     assert "row_number(), 5, Partial" in plans[0]
+
+
+def test_sales_are_shuffled_without_their_text_to_be_encoded(spark, small_data, plan_of):
+    sales = read_sales(spark, small_data).select("is_test", "row_id", "name", "road", "deal_type")
+    with settings(spark, LARGE_TABLES):
+        labels = sale_labels(sales)
+        shuffled = shuffled_columns(plan_of(labels.encode(sales, labels.fit_codes())))
+    assert len([columns for columns in shuffled if "row_id" in columns]) == 2
+    assert not {"name", "road", "deal_type"} & set().union(*shuffled)
+
+
+def test_interpolation_shuffles_the_rows_once(spark, small_data, plan_of, monkeypatch):
+    staged = []
+    for module in (interpolation, staging):
+        monkeypatch.setattr(module, "stage", lambda frame: staged.append(plan_of(frame)) or stage(frame))
+    with settings(spark, {TASK_ROWS_SETTING: "500"}):
+        filled = interpolation.interpolate(read_table(spark, small_data, "deals_train"), ["floor"], ["row_id"])
+    shuffled = [columns for plan in [*staged, plan_of(filled)] for columns in shuffled_columns(plan)]
+    assert staged and len([columns for columns in shuffled if columns & {"row_id", "_key"}]) == 1
+
+
+def test_permuting_a_column_takes_one_join(spark, plan_of):
+    with settings(spark, LARGE_TABLES):
+        plan = plan_of(with_donors(spark.range(900).selectExpr("id AS row_id", "array(id) AS inputs"), "inputs", 3, 1))
+    assert len(re.findall(r"\(\d+\) \w*Join", plan)) == 1
