@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 
@@ -12,13 +12,15 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellmark.concurrency import run_together
-from dwellmark.models.encoder import FeatureEncoder
-from dwellmark.models.inputs import TREE_AMOUNTS, TREE_CATEGORIES, training_layout
+from dwellmark.models.encoder import Clamp, FeatureEncoder
+from dwellmark.models.inputs import TREE_AMOUNTS, TREE_CATEGORIES, Layout
 from dwellmark.models.linear import LeastSquares, LinearModel
 from dwellmark.models.validation import Trial, run_trials
 from dwellmark.operators.splits import random_fold
 
 MODEL_SEED = 1
+# Models are used on months after those they saw, and a linear member must be able to follow the trend there.
+TREND_CLAMPS = {"contract_ym": Clamp(to_extremes=False)}
 
 
 def boosted_trees(tree_count: int = 12, max_depth: int = 5, learning_rate: float = 0.3) -> GBTRegressor:
@@ -26,12 +28,14 @@ def boosted_trees(tree_count: int = 12, max_depth: int = 5, learning_rate: float
     return GBTRegressor(maxIter=tree_count, maxDepth=max_depth, stepSize=learning_rate, maxBins=64, seed=MODEL_SEED)
 
 
-def random_forest(tree_count: int = 10, max_depth: int = 9, bins: int = 64) -> RandomForestRegressor:
+def random_forest(
+    tree_count: int = 10, max_depth: int = 9, bins: int = 64, leaf_rows: int = 3
+) -> RandomForestRegressor:
     """A random forest that considers every feature at every split, since few features carry most of the price."""
     return RandomForestRegressor(
         numTrees=tree_count,
         maxDepth=max_depth,
-        minInstancesPerNode=3,
+        minInstancesPerNode=leaf_rows,
         featureSubsetStrategy="all",
         maxBins=bins,
         seed=MODEL_SEED,
@@ -78,11 +82,18 @@ class Voting:
     weights: Mapping[str, float] | None = None
     amounts: Sequence[str] = TREE_AMOUNTS
     categories: Sequence[str] = TREE_CATEGORIES
+    clamps: Mapping[str, Clamp] = field(default_factory=TREND_CLAMPS.copy)
+    layout: Layout = Layout()
+
+    @property
+    def features(self) -> list[str]:
+        """The columns that the members learn from."""
+        return [*self.amounts, *self.categories]
 
     def fit(self, sales: DataFrame) -> EnsembleModel:
         """Encode the sales once, and fit the members side by side."""
-        encoder = FeatureEncoder.fit(sales, self.amounts, self.categories)
-        matrix = training_layout(encoder.transform(sales).select("row_id", "label", "features"), encoder.fit_rows)
+        encoder = FeatureEncoder.fit(sales, self.amounts, self.categories, self.clamps)
+        matrix = self.layout.apply(encoder.transform(sales).select("row_id", "label", "features"), encoder.fit_rows)
         fits = [
             partial(member.fit, matrix, {member.predictionCol: f"{name}_pred"}) for name, member in self.members.items()
         ]
@@ -97,7 +108,13 @@ class Voting:
             name: {param.name: member.getOrDefault(param) for param in member.params if member.isSet(param)}
             for name, member in self.members.items()
         }
-        return {"features": [*self.amounts, *self.categories], "members": members, "weights": self.weights}
+        return {
+            "features": self.features,
+            "clamps": {name: asdict(self.clamps.get(name, Clamp())) for name in self.amounts},
+            "layout": asdict(self.layout),
+            "members": members,
+            "weights": self.weights,
+        }
 
 
 @dataclass(frozen=True)
@@ -121,6 +138,6 @@ class Stacking:
 
     def _fit_blend(self, sales: DataFrame) -> LinearModel:
         fold = random_fold("row_id", self.folds, MODEL_SEED).alias("fold")
-        folded = sales.select("row_id", "label", *self.base.amounts, *self.base.categories, fold)
+        folded = sales.select("row_id", "label", *self.base.features, fold)
         out_of_fold = run_trials(self.base, folded, "fold", Trial.leaving_out_each(self.folds)).predictions
         return LeastSquares([f"{name}_pred" for name in self.base.members]).fit(out_of_fold.dropna(subset="prediction"))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.functions.columns import ColumnLike
 from dwellmark.functions.dates import month_of, year_of
 from dwellmark.functions.sales import building_age, district, is_top3_district
-from dwellmark.sizing import task_count
 from dwellmark.staging import stage
 
 # The first year of the sales, and the first month of the last year, which is kept back for validation.
@@ -19,8 +22,25 @@ LINEAR_FEATURES = ("log_area", "months", "age", "top3")
 TREE_AMOUNTS = ("area", "contract_ym", "floor", "age")
 TREE_CATEGORIES = ("district",)
 
-# Small training sets are cut for this many cores on any cluster, so a model does not depend on where it is trained.
-TRAINING_CORES = 8
+
+@dataclass(frozen=True)
+class Layout:
+    """How training rows are cut into partitions.
+
+    Spark ML draws its samples by partition and position, and the network averages over partitions. The layout is thus
+    a parameter of a model, and no setting of the session or cluster has a say in it.
+    """
+
+    fewest_partitions: int = 4
+    partition_rows: int = 250_000
+
+    def partitions(self, rows: int) -> int:
+        """The number of partitions for that many rows."""
+        return max(self.fewest_partitions, math.ceil(rows / self.partition_rows))
+
+    def apply(self, frame: DataFrame, rows: int, key: Sequence[str] = ("row_id",)) -> DataFrame:
+        """Checkpoint the rows in an order that depends only on their keys."""
+        return stage(frame.repartition(self.partitions(rows), *key).sortWithinPartitions(F.xxhash64(*key), *key)).frame
 
 
 def with_label(sales: DataFrame) -> DataFrame:
@@ -52,12 +72,3 @@ def with_tree_features(sales: DataFrame) -> DataFrame:
 def split_in_time(sales: DataFrame, validation_from: int = VALIDATION_FROM) -> tuple[DataFrame, DataFrame]:
     """The sales to fit on, and the later ones to validate on."""
     return sales.where(f"contract_ym < {validation_from}"), sales.where(f"contract_ym >= {validation_from}")
-
-
-def training_layout(frame: DataFrame, rows: int, key: tuple[str, ...] = ("row_id",)) -> DataFrame:
-    """Checkpoint training rows in an order that depends only on their keys.
-
-    Spark ML draws its samples by partition and position, so a seed repeats a model only if the layout is the same too.
-    """
-    tasks = task_count(frame.sparkSession, rows, TRAINING_CORES)
-    return stage(frame.repartition(tasks, *key).sortWithinPartitions(F.xxhash64(*key), *key)).frame

@@ -26,6 +26,7 @@ from dwellmark.staging import stage
 
 # Directions in which the standardised features vary less than this are treated as exactly collinear.
 COLLINEARITY_TOLERANCE = 1e-11
+LASSO_SWEEPS = 1000
 
 
 @dataclass(frozen=True)
@@ -115,6 +116,20 @@ class LeastSquares:
         return LinearModel(intercept, dict(zip(self.features, slopes.tolist())), moments.rows)
 
 
+def lasso_from_moments(moments: Moments, penalty: float) -> np.ndarray:
+    """The coefficients of :func:`lasso_coefficients` for a few dense features, by coordinate descent."""
+    varying = np.flatnonzero(moments.lowest[:-1] < moments.highest[:-1])
+    scale = np.sqrt(moments.products[varying, varying])
+    correlations = moments.products[np.ix_(varying, varying)] / np.outer(scale, scale)
+    pull, weights = moments.products[varying, -1] / scale / np.sqrt(moments.rows), np.zeros(len(varying))
+    for feature in list(range(len(varying))) * LASSO_SWEEPS:
+        free = pull[feature] - correlations[feature] @ weights + weights[feature]
+        weights[feature] = np.sign(free) * max(abs(free) - penalty, 0.0)
+    coefficients = np.zeros(len(moments.mean) - 1)
+    coefficients[varying] = weights
+    return coefficients
+
+
 def lasso_coefficients(sales: DataFrame, amounts: Sequence[str], category: str, penalty: float) -> dict[str, float]:
     """Coefficients of an L1-penalised regression of ``label``, on the standardised scale; dropped features get 0.
 

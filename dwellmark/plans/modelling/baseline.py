@@ -7,36 +7,36 @@ trains it and the others reuse it; on their own, each arrives at the same forest
 from __future__ import annotations
 
 import statistics
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmark.concurrency import run_together
-from dwellmark.functions.columns import named
 from dwellmark.functions.numbers import rmse, squared_error
 from dwellmark.models.ensemble import random_forest
 from dwellmark.models.explain import permutation_rises
-from dwellmark.models.inputs import training_layout
+from dwellmark.models.inputs import Layout
 from dwellmark.operators.encoding import CODE_SUFFIX, decode
 from dwellmark.operators.ordering import first_rows, with_row_numbers
 from dwellmark.operators.quantiles import box_stats, frequencies
+from dwellmark.operators.reconcile import require_equal
 from dwellmark.operators.splits import is_held_out
 from dwellmark.plans.preparation.matrix import Matrices, prepared_matrices
 from dwellmark.plans.preparation.splits import HOLDOUT_SHARE, SPLIT_SEED
 from dwellmark.sources import files
 from dwellmark.sources.csv import write_sorted_csv
-from dwellmark.sources.outputs import build_once
+from dwellmark.sources.outputs import build_once, run_folder
 from dwellmark.sources.tables import ranked_table
-from dwellmark.staging import output_folder, stage
+from dwellmark.staging import Meter, output_folder, stage
 
-TREE_COUNT = 5
-TREE_DEPTH = 10
-SPLIT_CANDIDATES = 32
+# Spark ML cannot grow trees without limits. These are the defaults, as arguments of ``random_forest``.
+FOREST_SETTINGS = {"tree_count": 5, "max_depth": 10, "bins": 32, "leaf_rows": 3}
 # Stands for a null that interpolation left; below all real values, so a split can set it apart.
 UNKNOWN_AMOUNT = -1e9
 COHORT_SIZE = 100
@@ -45,11 +45,10 @@ AREA_BINS = 10
 
 
 @dataclass(frozen=True)
-class BaselineRun:
-    """A trained and validated forest, as stored at ``path``, with the matrices that it came from."""
+class SavedForest:
+    """All that is needed to price sales with a trained forest, as stored at ``path``."""
 
     spark: SparkSession
-    matrices: Matrices
     path: str
 
     def forest(self) -> RandomForestRegressionModel:
@@ -60,6 +59,17 @@ class BaselineRun:
         """The category codes saved with the forest."""
         return self.spark.read.parquet(f"{self.path}/model/codes")
 
+    def description(self) -> dict[str, Any]:
+        """The forest's ``features`` in order, and the ``settings`` and ``layout`` that it was trained with."""
+        return files.read_record(self.spark, f"{self.path}/model/description.json")
+
+
+@dataclass(frozen=True)
+class BaselineRun(SavedForest):
+    """A saved forest with its validation, and the matrices that it came from."""
+
+    matrices: Matrices
+
     def validation(self) -> DataFrame:
         """The held-out matrix rows, with ``prediction`` and ``squared_error``."""
         return self.spark.read.parquet(f"{self.path}/validation")
@@ -69,19 +79,27 @@ class BaselineRun:
         return files.read_record(self.spark, f"{self.path}/scores.json")
 
 
-def baseline_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> BaselineRun:
-    """The forest in ``out_dir``, trained first if it is not complete."""
+def baseline_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Mapping[str, int] | None = None
+) -> BaselineRun:
+    """The forest in ``out_dir``, trained first if it is not complete. Fails if it has other ``settings`` than asked."""
     matrices = prepared_matrices(spark, data_dir, out_dir)
-    folder = output_folder(spark, out_dir, "baseline_forest")
-    return BaselineRun(spark, matrices, build_once(spark, folder, partial(_train_and_validate, matrices)))
+    train = partial(_train_and_validate, matrices, FOREST_SETTINGS | dict(settings or {}))
+    run = BaselineRun(spark, build_once(spark, output_folder(spark, out_dir, "baseline_forest"), train), matrices)
+    if settings:
+        require_equal("Settings of the stored forest", FOREST_SETTINGS | dict(settings), run.description()["settings"])
+    return run
 
 
-def baseline_forest_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def baseline_forest_validation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Mapping[str, int] | None = None
+) -> DataFrame:
     """Train the five-tree baseline forest on 80% of the training matrix, and give its error on each of the other sales.
 
-    The forest is saved with its category codes, and ``scores.json`` holds the RMSE.
+    ``settings`` may change ``tree_count``, ``max_depth``, ``bins`` and ``leaf_rows``. The forest is saved with them and
+    its category codes, and ``scores.json`` holds the RMSE.
     """
-    run = baseline_run(spark, data_dir, out_dir)
+    run = baseline_run(spark, data_dir, out_dir, settings)
     overall = F.lit(run.scores()["rmse"]).cast("double").alias("rmse")
     return run.validation().select("row_id", "target", "prediction", "squared_error", overall)
 
@@ -91,7 +109,7 @@ def baseline_forest_submission(spark: SparkSession, data_dir: str, out_dir: str
     run = baseline_run(spark, data_dir, out_dir)
     scored = predict(run.forest(), run.matrices.features, run.matrices.test)
     priced = stage(scored.selectExpr("row_id", "prediction", "bigint(prediction) AS target"))
-    write_sorted_csv(priced.frame, output_folder(spark, out_dir, "baseline_forest_submission"), "row_id", ["target"])
+    write_sorted_csv(priced.frame, run_folder(spark, out_dir, "baseline_forest_submission"), "row_id", ["target"])
     return with_row_numbers(priced, "line_no", order_by=["row_id"]).select("row_id", "line_no", "prediction", "target")
 
 
@@ -163,27 +181,25 @@ def _with_vector(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     return matrix.withColumn("features", array_to_vector(_inputs(features)))
 
 
-def _train_and_validate(matrices: Matrices, path: str) -> None:
+def _train_and_validate(matrices: Matrices, settings: Mapping[str, int], path: str) -> None:
     spark, train = matrices.train.sparkSession, matrices.train
     held_out, rows = run_together(spark, partial(is_held_out, train, "row_id", HOLDOUT_SHARE, SPLIT_SEED), train.count)
     vectors = _with_vector(train.where(~held_out), matrices.features)
     fit_rows = vectors.selectExpr("row_id", "target AS label", "features")
-    forest = random_forest(TREE_COUNT, TREE_DEPTH, SPLIT_CANDIDATES).fit(training_layout(fit_rows, rows))
+    forest = random_forest(**settings).fit(Layout().apply(fit_rows, rows))
 
-    scores = Observation()
+    scored = predict(forest, matrices.features, train.where(held_out))
     metrics = {"valid_rows": F.count("*"), "mse": F.avg("squared_error"), "rmse": rmse("target", "prediction")}
-    validation = (
-        predict(forest, matrices.features, train.where(held_out))
-        .withColumn("squared_error", squared_error("target", "prediction"))
-        .observe(scores, *named(metrics))
-    )
+    validation = Meter(scored.withColumn("squared_error", squared_error("target", "prediction")), **metrics)
     run_together(
         spark,
         partial(forest.save, f"{path}/model/forest"),
         partial(matrices.codes.write.parquet, f"{path}/model/codes"),
-        partial(validation.write.parquet, f"{path}/validation"),
+        partial(validation.frame.write.parquet, f"{path}/validation"),
     )
-    files.write_record(spark, f"{path}/scores.json", scores.get)
+    description = {"features": matrices.features, "settings": settings, "layout": asdict(Layout())}
+    files.write_record(spark, f"{path}/model/description.json", description)
+    files.write_record(spark, f"{path}/scores.json", validation.read())
 
 
 def _cohorts(run: BaselineRun) -> DataFrame:

@@ -26,8 +26,8 @@ from dwellmark.models.validation import Learner, Trial, mean_of_known, run_trial
 from dwellmark.operators.splits import random_fold, span_number
 from dwellmark.plans.preparation.splits import SPLIT_SEED, time_series_folds
 from dwellmark.sources import files
+from dwellmark.sources.outputs import run_folder
 from dwellmark.sources.tables import ranked_table, read_table, small_table
-from dwellmark.staging import output_folder
 
 KEY_FEATURE_LINE = LeastSquares(LINEAR_FEATURES)
 WINDOW_STARTS = (200701, 201310, 201701, 202001)
@@ -85,7 +85,7 @@ def kfold_validation(
     results = run_trials(learner, sales, "fold", Trial.leaving_out_each(folds))
     fold_rmse = [log_rmse for log_rmse, _ in results.errors().values()]
     scores = {"fold_rmse": fold_rmse, "mean_rmse": mean_of_known(fold_rmse)}
-    files.write_record(spark, f"{output_folder(spark, out_dir, 'kfold_validation')}/scores.json", scores)
+    files.write_record(spark, f"{run_folder(spark, out_dir, 'kfold_validation')}/scores.json", scores)
     return results.predictions.select(
         "row_id",
         "fold",
@@ -110,7 +110,7 @@ def time_series_validation(
     columns = {"fold": "int", "fit_rows": "bigint", "valid_rows": "bigint"}
     columns |= dict.fromkeys(["log_rmse", "price_rmse", "mean_price_rmse"], "double")
     record = {"folds": [dict(zip(columns, row[:-1])) for row in rows], "mean_price_rmse": mean}
-    files.write_record(spark, f"{output_folder(spark, out_dir, 'time_series_validation')}/scores.json", record)
+    files.write_record(spark, f"{run_folder(spark, out_dir, 'time_series_validation')}/scores.json", record)
     return small_table(spark, rows, columns)
 
 

@@ -13,9 +13,9 @@ from dwellmark.operators.cleaning import (
     within_fences,
 )
 from dwellmark.sources import files
+from dwellmark.sources.outputs import run_folder
 from dwellmark.sources.schemas import PLACEHOLDERS, SALE_KEY
 from dwellmark.sources.tables import read_sales
-from dwellmark.staging import output_folder
 
 
 def sparse_column_screen(
@@ -56,6 +56,6 @@ def area_outlier_filter(spark: SparkSession, data_dir: str, out_dir: str | None
     sales = read_sales(spark, data_dir).select(*SALE_KEY, "area")
     kept = has_usual_area(sales)
     counts = sales.agg(F.count("*").alias("rows_before"), F.count_if(kept).alias("rows_after")).first()
-    folder = output_folder(spark, out_dir, "area_outlier_filter")
+    folder = run_folder(spark, out_dir, "area_outlier_filter")
     files.write_record(spark, f"{folder}/row_counts.json", counts.asDict())
     return sales.where(kept)

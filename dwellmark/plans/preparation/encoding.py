@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from dwellmark.functions.columns import text_columns
 from dwellmark.functions.sales import district
 from dwellmark.operators.encoding import Labels, one_hot, standardise
-from dwellmark.sources.outputs import write_table
+from dwellmark.sources.outputs import run_folder, write_table
 from dwellmark.sources.schemas import SALE_KEY
 from dwellmark.sources.tables import read_sales
-from dwellmark.staging import output_folder
 
 SCALED_COLUMNS = ("area", "floor", "built_year")
 # The text that differs from sale to sale within a complex; all other text describes the complex.
@@ -30,7 +29,7 @@ def category_codes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Labels seen only in test sales get codes of their own after the training labels.
     """
     codes = sale_labels(read_sales(spark, data_dir)).fit_codes()
-    return write_table(codes, output_folder(spark, out_dir, "category_codes"))
+    return write_table(codes, run_folder(spark, out_dir, "category_codes"))
 
 
 def scale_and_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:

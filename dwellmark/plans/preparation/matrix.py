@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,14 +13,15 @@ from dwellmark.concurrency import run_together
 from dwellmark.functions.columns import flag, numeric_columns
 from dwellmark.functions.sales import SOUTHERN_DISTRICTS, district, neighbourhood
 from dwellmark.operators.cleaning import clear_placeholders, screen_sparse_columns
-from dwellmark.operators.interpolation import Interpolation
+from dwellmark.operators.encoding import CODE_SUFFIX
+from dwellmark.operators.interpolation import Interpolation, interpolate
 from dwellmark.operators.reconcile import require_equal
 from dwellmark.plans.preparation.cleaning import has_usual_area
 from dwellmark.plans.preparation.encoding import sale_labels
 from dwellmark.sources.outputs import TRAIN_AND_TEST, build_once, routed_path, write_routed
 from dwellmark.sources.schemas import CODE_COLUMNS, PLACEHOLDERS, SALE_KEY
 from dwellmark.sources.tables import read_sales
-from dwellmark.staging import output_folder, stage
+from dwellmark.staging import Meter, output_folder, stage
 
 # The first year of construction that counts as new.
 NEW_SINCE = 2009
@@ -43,31 +45,54 @@ class Matrices:
         return [name for name in self.train.columns if name not in (*SALE_KEY, "target")]
 
 
-def baseline_prepare(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def baseline_prepare(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_null_count: int | None = None
+) -> DataFrame:
     """Turn the raw sales into the baseline's numeric training and test matrices, unless ``out_dir`` already holds them.
 
     Nearly empty columns and area outliers are dropped, numeric gaps interpolated and all text encoded. The full
-    matrices and their category codes are stored; the result shows the core columns.
+    matrices and their category codes are stored; the result shows the core columns. A column is nearly empty above
+    nine nulls in ten or, if that is given, above ``max_null_count`` of them.
     """
-    matrices = prepared_matrices(spark, data_dir, out_dir)
+    matrices = prepared_matrices(spark, data_dir, out_dir, max_null_count)
     codes = [f"{name}_code" for name in CORE_CATEGORIES]
     return matrices.train.union(matrices.test).select(*SALE_KEY, "target", *CORE_AMOUNTS, *codes, "is_south", "is_new")
 
 
-def prepared_matrices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Matrices:
+def prepared_matrices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_null_count: int | None = None
+) -> Matrices:
     """The matrices in ``out_dir``, built first if they are not complete."""
     folder = output_folder(spark, out_dir, "baseline_prepare")
-    path = build_once(spark, folder, lambda new: _write_matrices(spark, data_dir, new))
+    path = build_once(spark, folder, partial(_write_matrices, spark, data_dir, max_null_count))
     train, test = (spark.read.parquet(routed_path(f"{path}/matrix", name)) for name in TRAIN_AND_TEST)
     require_equal("Columns of the test matrix", train.dtypes, test.dtypes)
     return Matrices(train, test, spark.read.parquet(f"{path}/codes"))
 
 
-def _write_matrices(spark: SparkSession, data_dir: str, path: str) -> None:
+def prepare_like(sales: DataFrame, features: Sequence[str], codes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """New sales as rows of a matrix with the given features, and that matrix's codes extended by their new labels.
+
+    No sale is dropped, and gaps are interpolated among these sales alone. Other columns than the features, the key and
+    ``target`` are left out; a feature that the sales cannot supply fails the job.
+    """
+    table = _as_categories_and_amounts(clear_placeholders(sales, PLACEHOLDERS))
+    used = [name for name in table.columns if name in features or name + CODE_SUFFIX in features]
+    table = table.select(*SALE_KEY, "target", *used)
+    labels = sale_labels(table)
+    extended = stage(labels.extend_codes(codes))
+    amounts = numeric_columns(table, excluding=[*SALE_KEY, "target", "is_south"])
+    matrix = _with_is_new(interpolate(labels.encode(table, extended), amounts, ["row_id"]))
+    require_equal("Features of the new sales", sorted(features), sorted(set(matrix.columns) - {*SALE_KEY, "target"}))
+    return matrix, extended.frame
+
+
+def _write_matrices(spark: SparkSession, data_dir: str, max_null_count: int | None, path: str) -> None:
     sales = read_sales(spark, data_dir)
-    screen, is_kept_sale, rows = run_together(
-        spark, screen_sparse_columns(sales, PLACEHOLDERS).collect, lambda: has_usual_area(sales), sales.count
-    )
+    counted = Meter(sales, rows=F.count("*"))
+    screening = screen_sparse_columns(counted.frame, PLACEHOLDERS, max_null_count=max_null_count)
+    screen, is_kept_sale = run_together(spark, screening.collect, partial(has_usual_area, sales))
+    rows = counted.read()["rows"]
     spared = {*CORE_AMOUNTS, *CORE_CATEGORIES, "target"}
     too_empty = [column.column_name for column in screen if not column.kept and column.column_name not in spared]
     with_gaps = {column.column_name for column in screen if column.null_count}
@@ -84,8 +109,11 @@ def _write_matrices(spark: SparkSession, data_dir: str, path: str) -> None:
 
     # Outliers get no codes, but they stay until they have served as neighbours for the interpolation.
     encoded, gaps = run_together(spark, encode, partial(Interpolation.plan, sales, gappy_amounts, SALE_KEY, rows))
-    matrix = gaps.apply(encoded).where(is_kept_sale).withColumn("is_new", flag(F.col("built_year") >= NEW_SINCE))
-    write_routed(matrix, f"{path}/matrix", TRAIN_AND_TEST)
+    write_routed(_with_is_new(gaps.apply(encoded).where(is_kept_sale)), f"{path}/matrix", TRAIN_AND_TEST)
+
+
+def _with_is_new(filled: DataFrame) -> DataFrame:
+    return filled.withColumn("is_new", flag(F.col("built_year") >= NEW_SINCE))
 
 
 def _as_categories_and_amounts(sales: DataFrame) -> DataFrame:

@@ -7,25 +7,31 @@ import pandas as pd
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from dwellmark.catalogue import JOBS
 from dwellmark.definitions import self_contained, sql_definition
 from dwellmark.errors import DataCheckError
 from dwellmark.models import attention_layers
-from dwellmark.models.attention import AttentionModel
+from dwellmark.models.attention import AttentionModel, AttentionNetwork
 from dwellmark.models.clusters import assign_clusters
-from dwellmark.models.ensemble import EnsembleModel, Voting, boosted_trees, random_forest
+from dwellmark.models.encoder import Clamp, FeatureEncoder
+from dwellmark.models.ensemble import EnsembleModel, Stacking, Voting, boosted_trees, linear_regression, random_forest
 from dwellmark.models.explain import with_donors
 from dwellmark.models.inputs import LINEAR_FEATURES, split_in_time
 from dwellmark.models.linear import LeastSquares
+from dwellmark.plans.modelling.comparisons import compare_feature_sets
 from dwellmark.plans.modelling.final import network_sales
+from dwellmark.plans.modelling.linear import usable_sales
 from dwellmark.plans.modelling.trees import labelled_sales, validate
-from tests.support import assert_matches_sql, assert_rows, csv_rows, record, run_sql, side_by_side
+from dwellmark.sizing import TASK_ROWS_SETTING
+from dwellmark.staging import stage
+from tests.support import assert_matches_sql, assert_rows, csv_rows, record, run_sql, settings, side_by_side
 
 TERMS = ["x1", "x2", "x3", "x4"]
 SLOW_JOBS = [
+    "grid_search_refit",
     "enrichment_comparison",
     "final_ensemble_submission",
     "stacking_ensemble",
@@ -135,7 +141,7 @@ def test_boosted_trees_are_accurate_and_survive_saving(spark, awkward_data, resu
     assert_accurate(scored, validation_ids)
     recorded = record(out_dir / "boosted_price_model", "run.json")["valid_rmse"]["prediction"]
     assert recorded == pytest.approx(rmse(scored.label, scored.prediction))
-    model = EnsembleModel.load(spark, str(out_dir / "boosted_price_model/model"))
+    model = EnsembleModel.load(spark, str(out_dir / "boosted_price_model/run-000001/model"))
     again = model.transform(split_in_time(labelled_sales(spark, awkward_data))[1])
     assert_rows(again.select("row_id", "prediction"), zip(scored.row_id, scored.prediction))
 
@@ -151,6 +157,43 @@ def test_a_model_depends_on_neither_the_layout_nor_the_validation_prices(spark,
     assert sorted(first) == sorted(second)
 
 
+def test_no_model_depends_on_the_size_of_tasks(spark, awkward_data):
+    fit, valid = split_in_time(stage(labelled_sales(spark, awkward_data)).frame)
+    trees = Voting({"forest": random_forest(2, 3), "boosted": boosted_trees(2, 2)})
+    for learner in (trees, AttentionNetwork(["area", "age"], ["district"], epochs=1)):
+        usual = learner.fit(fit).transform(valid).select("row_id", "prediction").collect()
+        with settings(spark, {TASK_ROWS_SETTING: "100"}):
+            assert_rows(learner.fit(fit).transform(valid).select("row_id", "prediction"), usual)
+
+
+def test_each_amount_is_clamped_as_its_parameter_says(spark):
+    clamps = {"default": Clamp(), "trend": Clamp(to_extremes=False), "tight": Clamp(0.5), "free": Clamp(None, False)}
+    training = spark.range(2).selectExpr("0D AS label", *[f"2D * id AS `{name}`" for name in clamps])
+    later = spark.range(1).selectExpr(*[f"100D AS `{name}`" for name in clamps])
+    encoded = FeatureEncoder.fit(training, list(clamps), [], clamps).transform(later)
+    assert encoded.first().features.toArray().tolist() == [2.0, 5.0, 1.5, 100.0]
+
+
+@pytest.fixture(scope="module")
+def noisy_line(spark):
+    """Made-up sales whose label is their ``signal`` plus as much noise."""
+    draws = [f"pmod(xxhash64('{name}', id), 1000) / 1000 AS {name}" for name in ("signal", "noise", "area", "age")]
+    rows = spark.range(600).selectExpr("id AS row_id", "if(id < 450, 202001, 202301) AS contract_ym", *draws)
+    return rows.selectExpr("*", "1 AS floor", "signal + noise AS label", "string(floor(4 * signal)) AS band")
+
+
+def test_the_stack_gives_little_weight_to_a_member_that_only_memorises(noisy_line):
+    members = {"memoriser": DecisionTreeRegressor(maxDepth=12, seed=1), "line": linear_regression()}
+    blend = Stacking(Voting(members, amounts=["signal", "area", "age"], categories=[])).fit(noisy_line).blend
+    assert blend.coefficients["memoriser_pred"] < 0.25 < 0.7 < blend.coefficients["line_pred"]
+
+
+def test_a_compared_feature_set_reaches_the_model(noisy_line):
+    result = compare_feature_sets(noisy_line, {"none": (), "amount": ("signal",), "category": ("band",)})
+    errors = dict(result.select("feature_set", "valid_rmse").collect())
+    assert max(errors["amount"], errors["category"]) < 0.85 * errors["none"]
+
+
 def test_the_vote_is_the_weighted_mean(result_of, out_dir, validation_ids):
     scored = result_of("voting_ensemble")
     assert_accurate(scored, validation_ids)
@@ -177,6 +220,13 @@ def test_grid_scores_equal_separate_fits_and_the_best_is_refitted(spark, awkward
     assert [int(row["row_id"]) for row in csv_rows(tmp_path)] == ids_to_price
 
 
+def test_the_default_grid_has_eight_settings_and_an_accurate_best(result_of, sales, validation_ids):
+    grid = result_of("grid_search_refit")
+    labels = np.log1p(sales.query("is_test == 0 and row_id in @validation_ids").target)
+    assert len(grid.groupby(["max_depth", "learning_rate", "tree_count"])) == grid.valid_rmse.nunique() == 8
+    assert grid.query("is_best").valid_rmse.item() <= 0.7 * labels.std(ddof=0)
+
+
 def test_location_lowers_the_error(spark, medium_data):
     result = JOBS["location_feature_comparison"](spark, medium_data).toPandas().sort_values("set_rank")
     assert result.feature_set.tolist()[-1] == "none"
@@ -189,14 +239,21 @@ def test_every_enrichment_is_scored_on_the_same_sales(result_of, sales, validati
     labels = np.log1p(sales.query("is_test == 0 and row_id in @validation_ids").target)
     assert result.valid_rows.tolist() == [len(validation_ids)] * 5
     assert (result.valid_rmse < labels.std(ddof=0)).all()
+    assert result.valid_rmse.round(9).nunique() == 5
 
 
-def test_boosted_folds_use_the_same_sales_as_linear_ones(awkward_data, result_of, usable):
+def test_boosted_folds_use_the_same_sales_as_linear_ones(spark, awkward_data, result_of, usable):
     result = result_of("boosted_time_series_validation")
     linear = run_sql(awkward_data, sql_definition("time_series_validation")).fetchall()
     assert sorted(zip(result.fold, result.fit_rows, result.valid_rows)) == sorted(row[:3] for row in linear)
     assert (result.log_rmse < usable.y.std()).all()
 
+    _, train_to, valid_from, valid_to, *_ = min(run_sql(awkward_data, sql_definition("time_series_folds")).fetchall())
+    rows = usable_sales(spark, awkward_data)
+    model = Voting({"boosted": boosted_trees()}).fit(rows.where(rows.contract_ym <= train_to))
+    scored = model.transform(rows.where(rows.contract_ym.between(valid_from, valid_to))).toPandas()
+    assert result.query("fold == 1").log_rmse.item() == pytest.approx(rmse(scored.label, scored.prediction))
+
 
 def test_effects_add_up_to_the_prediction(result_of, sales, ids_to_price):
     result = result_of("prediction_explanations").sort_values("row_id")
@@ -238,7 +295,7 @@ def test_the_network_is_accurate_and_survives_saving(
     assert_accurate(result.query("split == 'validation'"), validation_ids)
     test = result.query("split == 'test'")
     assert sorted(test.row_id) == ids_to_price
-    model = AttentionModel.load(spark, str(out_dir / "neural_interaction_model/model"))
+    model = AttentionModel.load(spark, str(out_dir / "neural_interaction_model/run-000001/model"))
     again = model.transform(network_sales(spark, awkward_data).where("is_test = 1"))
     assert_rows(again.select("row_id", "prediction"), zip(test.row_id, test.prediction))
 
