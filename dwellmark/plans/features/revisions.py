@@ -22,7 +22,10 @@ FEATURE_COLUMNS = {"is_test": "int", "row_id": "bigint", "contract_ym": "int"} |
 
 @dataclass(frozen=True)
 class RateStore:
-    """The stored rate series, and the stored rate features of the sales, which are replaced month by month."""
+    """The stored rate series, and the stored rate features of the sales, which are replaced month by month.
+
+    A merge ends by storing the series under the features' version, which so marks the last completed merge.
+    """
 
     series: VersionedTable
     features: VersionedTable
@@ -52,7 +55,7 @@ class RateStore:
         refreshed = attach(as_stored, after, ["contract_ym"])
         # The features go first: after a stop in between, the series still shows the release as not merged.
         self.features.commit(refreshed.where(f"stored <> array({features})"))
-        self.series.commit(revised.frame)
+        self.series.commit(revised.frame, self.features.latest_version())
 
 
 def rate_revision_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -67,6 +70,6 @@ def rate_revision_merge(spark: SparkSession, data_dir: str, out_dir: str | None
         lambda: store.series.commit(read_table(spark, data_dir, "loan_rates"), version=0),
         lambda: store.features.commit(deal_rate_features(spark, data_dir), version=0),
     )
-    version_before = store.features.latest_version()
+    version_before = store.series.latest_version()
     store.merge(mortgage_rates(read_table(spark, data_dir, "stat_payloads")))
     return store.features.read().selectExpr(*SALE_KEY, *RATE_FEATURES, f"{VERSION} > {version_before} AS changed")

@@ -16,10 +16,11 @@ from dwellmark.operators.joins import attach
 from dwellmark.operators.proximity import PlaceGrid
 from dwellmark.operators.reconcile import require_equal
 from dwellmark.plans.location.geocoding import measure_sites, recorded_service, sales_at
-from dwellmark.sources.csv import read_train_and_test_csv, write_train_and_test_csv
+from dwellmark.sources.csv import write_train_and_test_csv
+from dwellmark.sources.outputs import run_folder, write_table
 from dwellmark.sources.schemas import SALE_KEY
 from dwellmark.sources.tables import read_sales, read_table, unstack_sales
-from dwellmark.staging import output_folder, stage
+from dwellmark.staging import stage
 
 STOP_TABLES = {"subway": "subway_stations", "bus": "bus_stops"}
 # The walking distances within which stops are counted, by column suffix.
@@ -62,13 +63,13 @@ def transport_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     Sales without a valid point stay, with nulls; the job fails if an output has more or fewer rows than its input.
     """
     sales = read_sales(spark, data_dir)
-    measured = measure_transport(sales, stop_grid(spark, data_dir))
     inputs = unstack_sales(sales)
-    folder = output_folder(spark, out_dir, "transport_features")
+    folder = run_folder(spark, out_dir, "transport_features")
+    measured = write_table(measure_transport(sales, stop_grid(spark, data_dir)), f"{folder}/table")
     write = partial(write_train_and_test_csv, measured, folder)
     written, *received = run_together(spark, write, *[table.count for table in inputs.values()])
     require_equal("Rows of transport features", dict(zip(inputs, received)), written)
-    return read_train_and_test_csv(spark, folder, dict(measured.dtypes))
+    return measured
 
 
 def geocoded_transport_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def transport_name_conflicts(spark: SparkSession, data_dir: str, out_dir: str |
     each_once = measured.withColumn("sale_count", F.lit(1))
     conflicts = stage(inconsistent_groups(each_once, ["name"], list(MEASURES), weight="sale_count"))
     for_review = attach(measured, conflicts.select("name"), ["name"], how="left_semi")
-    for_review.write.parquet(output_folder(spark, out_dir, "transport_name_conflicts"))
+    for_review.write.parquet(run_folder(spark, out_dir, "transport_name_conflicts"))
     return conflicts.frame
 
 

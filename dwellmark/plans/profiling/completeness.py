@@ -9,9 +9,10 @@ from dwellmark.operators.cleaning import filter_missing
 from dwellmark.operators.ordering import first_rows
 from dwellmark.operators.profiling import column_counts, column_roles, null_profile, value_counts, worst_filled_columns
 from dwellmark.sources.csv import write_report
+from dwellmark.sources.outputs import run_folder
 from dwellmark.sources.schemas import CODE_COLUMNS, PLACEHOLDERS, SALE_KEY
 from dwellmark.sources.tables import read_as_stored, read_sales, read_table, unstack_sales
-from dwellmark.staging import output_folder, stage
+from dwellmark.staging import stage
 
 ADDRESS_COLUMNS = ("road", "lot", "lot_main", "lot_sub")
 PREVIEW_COLUMNS = ("region", "name", "area", "contract_ym", "contract_day", "target")
@@ -44,7 +45,7 @@ def missing_data_report(spark: SparkSession, data_dir: str, out_dir: str | None
     Blanks and placeholders count as values here; ``placeholder_value_counts`` shows those.
     """
     report = stage(worst_filled_columns(read_as_stored(spark, data_dir, "deals_train"))).frame
-    write_report(report, output_folder(spark, out_dir, "missing_data_report"), order_by="report_rank")
+    write_report(report, run_folder(spark, out_dir, "missing_data_report"), order_by="report_rank")
     return report
 
 
@@ -52,7 +53,7 @@ def address_null_report(spark: SparkSession, data_dir: str, out_dir: str | None
     """Report how complete the address columns are, which bounds what geocoding can recover; also as a CSV file."""
     profile = null_profile(read_table(spark, data_dir, "deals_train").select(*ADDRESS_COLUMNS))
     report = stage(profile.withColumn("position", F.expr("position + 1"))).frame
-    write_report(report, output_folder(spark, out_dir, "address_null_report"), order_by="position")
+    write_report(report, run_folder(spark, out_dir, "address_null_report"), order_by="position")
     return report
 
 

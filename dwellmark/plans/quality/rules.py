@@ -12,10 +12,10 @@ from dwellmark.functions.sales import SOUTHERN_DISTRICTS, district
 from dwellmark.operators.reconcile import compare_shapes, list_coverage, require_equal
 from dwellmark.operators.validation import DEFAULT_AS_OF_MONTH, with_broken_rules
 from dwellmark.sources import files
-from dwellmark.sources.outputs import write_routed
+from dwellmark.sources.outputs import run_folder, write_routed
 from dwellmark.sources.schemas import SALE_KEY
 from dwellmark.sources.tables import read_as_stored, read_sales, read_table
-from dwellmark.staging import output_folder, stage
+from dwellmark.staging import stage
 
 RELATED_TABLES = (("deals_train", "deals_test"), ("deals_test", "submission_template"))
 
@@ -31,7 +31,7 @@ def validate_deals(
     population = read_table(spark, data_dir, "district_population")
     checked = with_broken_rules(read_sales(spark, data_dir, spread=True), population, as_of_month)
     routes = {"clean": "size(broken_rules) = 0", "review": "size(broken_rules) > 0"}
-    stored = write_routed(checked, output_folder(spark, out_dir, "validate_deals"), routes)
+    stored = write_routed(checked, run_folder(spark, out_dir, "validate_deals"), routes)
     received, *written = run_together(spark, read_sales(spark, data_dir).count, *[t.count for t in stored.values()])
     require_equal("Clean sales plus sales for review", received, sum(written))
     return stored["review"].select(*SALE_KEY, F.explode("broken_rules").alias("rule_name"))
@@ -51,7 +51,7 @@ def district_list_coverage(
     districts = read_sales(spark, data_dir).select(district().alias("district"))
     absent = F.expr("sort_array(collect_list(if(status = 'absent', district, NULL)))")
     coverage = stage(list_coverage(districts, "district", listed), absent=F.array_join(absent, ", "))
-    folder = output_folder(spark, out_dir, "district_list_coverage")
+    folder = run_folder(spark, out_dir, "district_list_coverage")
     files.report_check(spark, f"{folder}/check.json", coverage.metrics if coverage.metrics["absent"] else {}, strict)
     return coverage.frame.withColumnRenamed("row_count", "sale_count")
 

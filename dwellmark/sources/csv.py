@@ -68,11 +68,6 @@ def read_written_csv(spark: SparkSession, path: str, columns: Columns, empty_is_
     return reader.schema(ddl(columns)).csv(path)
 
 
-def read_train_and_test_csv(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:
-    """Read what :func:`write_train_and_test_csv` wrote, stacked again."""
-    return read_written_csv(spark, f"{folder}/{{train,test}}", columns)
-
-
 def read_csv(
     spark: SparkSession,
     path: str,

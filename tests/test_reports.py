@@ -25,7 +25,7 @@ def test_the_missing_data_report_is_one_ranked_file_with_a_byte_order_mark(spark
 def test_the_feature_table_is_written_as_train_and_test(spark, small_data, tmp_path):
     JOBS["feature_table"](spark, small_data, str(tmp_path))
     for name in ("train", "test"):
-        rows = csv_rows(tmp_path / "feature_table" / name)
+        rows = csv_rows(tmp_path / "feature_table/run-000001" / name)
         assert tuple(rows[0]) == FEATURE_TABLE_COLUMNS
         assert len(rows) == len(input_rows(small_data, f"deals_{name}"))
 
@@ -34,7 +34,7 @@ def test_rejected_sales_are_written_in_full_by_reason(spark, awkward_data, tmp_p
     reasons = Counter(row.reason for row in JOBS["geocode_rejects"](spark, awkward_data, str(tmp_path)).collect())
     assert reasons.keys() == {"failed", "deferred", "no_address"}
     for reason, count in reasons.items():
-        rows = csv_rows(tmp_path / f"geocode_rejects/reason={reason}")
+        rows = csv_rows(tmp_path / f"geocode_rejects/run-000001/reason={reason}")
         assert (len(rows), list(rows[0])) == (count, [*TABLES["deals_train"], "is_test", "full_address"])
 
 

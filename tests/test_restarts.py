@@ -8,15 +8,17 @@ from pyspark.errors import StreamingQueryException
 from dwellmark.catalogue import JOB_GROUPS, JOBS
 from dwellmark.definitions import sql_definition
 from dwellmark.errors import DataCheckError, InputError
+from dwellmark.operators.geocoding import RecordedReplies
 from dwellmark.plans.features.revisions import rate_revision_merge
 from dwellmark.plans.features.table import raw_to_features_run, reconcile_stages
-from dwellmark.sources import files
 from dwellmark.sources.schemas import TABLES
+from dwellmark.sources.tables import read_table
 from dwellmark.streaming.io import BATCH_BYTES_SETTING
 from tests.support import (
     assert_matches_sql,
     assert_rows,
     input_rows,
+    record,
     run_sql,
     selected_names,
     settings,
@@ -24,26 +26,22 @@ from tests.support import (
     write_input,
 )
 
+RERUN_JOBS = [
+    "baseline_forest_submission",
+    "boosted_price_model",
+    "feature_table",
+    "transport_features",
+    "deal_csv_import",
+    "geocode_rejects",
+    "validate_deals",
+    "category_codes",
+    "kfold_validation",
+    "missing_data_report",
+    "size_capped_extract",
+]
 STREAMED_TABLES = {"stream_geocode_cache": "geocoder_replies", "stream_price_scoring": "deals_test"}
 
 
-@pytest.fixture
-def stop_once(monkeypatch):
-    """Makes the job stop once, just before or after it marks an output whose path has the given text as complete."""
-    write_text, planned = files.write_text, {}
-
-    def write_or_stop(spark, path, text):
-        due = [marked for where, marked in planned.items() if where in path and path.endswith("_COMPLETE")]
-        if not due or due[0]:
-            write_text(spark, path, text)
-        if due:
-            planned.clear()
-            raise InterruptedError
-
-    monkeypatch.setattr(files, "write_text", write_or_stop)
-    return lambda where, after_marking=False: planned.update({where: after_marking})
-
-
 @pytest.fixture(scope="module")
 def fed_in_pieces(spark, small_data, tmp_path_factory, request):
     """Each stream's result after its shuffled rows came as one file and, after a restart, as two more micro-batches."""
@@ -92,6 +90,29 @@ def test_the_feature_run_keeps_finished_stages_and_redoes_the_stopped_one(spark,
     assert tries == [1, 2, 1]
 
 
+def test_a_refresh_fills_what_the_feature_run_had_to_defer(spark, small_data, tmp_path):
+    silent = RecordedReplies(read_table(spark, small_data, "geocoder_replies").limit(0))
+    raw_to_features_run(spark, small_data, str(tmp_path), silent)
+    assert record(tmp_path, "missing_coordinates.json")["deferred"] > 1000
+    refreshed = raw_to_features_run(spark, small_data, str(tmp_path), refresh=True)
+    assert_matches_sql(refreshed, small_data, sql_definition("raw_to_features_run"))
+
+
+@pytest.fixture(scope="module")
+def run_twice(spark, small_data, tmp_path_factory, request):
+    def run(name):
+        first = JOBS[name](spark, small_data, f"{root}/{name}").collect()
+        assert_rows(JOBS[name](spark, small_data, f"{root}/{name}"), first)
+
+    root = tmp_path_factory.mktemp("reruns")
+    return side_by_side(run, selected_names(request))
+
+
+@pytest.mark.parametrize("name", RERUN_JOBS)
+def test_a_job_can_be_run_again_in_the_same_folder(run_twice, name):
+    run_twice[name].result()
+
+
 def test_the_feature_run_checks_its_inputs_and_its_counts(spark, tmp_path):
     with pytest.raises(InputError, match="deals_train is missing.*district_population is missing"):
         raw_to_features_run(spark, str(tmp_path))
@@ -105,8 +126,10 @@ def test_a_stopped_rate_merge_completes_and_merging_again_changes_nothing(spark,
     stop_once("loan_rates/changes-00000001")
     with pytest.raises(InterruptedError):
         rate_revision_merge(spark, small_data, str(tmp_path))
-    unchanged = [(*row[:-1], False) for row in run_sql(small_data, sql_definition("rate_revision_merge")).fetchall()]
-    assert_rows(rate_revision_merge(spark, small_data, str(tmp_path)), unchanged)
+    undisturbed = run_sql(small_data, sql_definition("rate_revision_merge")).fetchall()
+    assert any(row[-1] for row in undisturbed)
+    assert_rows(rate_revision_merge(spark, small_data, str(tmp_path)), undisturbed)
+    unchanged = [(*row[:-1], False) for row in undisturbed]
     stored = set(tmp_path.rglob("*"))
     assert_rows(rate_revision_merge(spark, small_data, str(tmp_path)), unchanged)
     assert set(tmp_path.rglob("*")) == stored
