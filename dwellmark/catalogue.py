@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from dwellmark.plans.features import basic, market, revisions, table
 from dwellmark.plans.ingest import deliveries, landing, statistics
 from dwellmark.plans.location import clusters, distances, gazetteer, geocoding, transport
-from dwellmark.plans.modelling import baseline, comparisons, final, linear, trees
+from dwellmark.plans.modelling import baseline, comparisons, delivery, final, linear, recipe, trees
 from dwellmark.plans.preparation import cleaning, encoding, gaps, matrix, splits
 from dwellmark.plans.profiling import completeness, distributions, estimates
 from dwellmark.plans.quality import audits, rules
@@ -62,6 +62,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         geocoding.geocode_rejects,
         geocoding.coordinate_null_counts,
         gazetteer.gazetteer_backfill,
+        gazetteer.location_audit,
         transport.transport_features,
         transport.geocoded_transport_features,
         transport.transport_profile_by_name,
@@ -106,6 +107,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         baseline.permutation_importance,
         baseline.forest_error_cohorts,
         baseline.error_cohort_comparison,
+        delivery.delivery_pricing,
         linear.linear_price_fit,
         linear.validation_error_by_district,
         linear.calibration_line,
@@ -123,6 +125,8 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         trees.prediction_explanations,
         final.neural_interaction_model,
         final.final_ensemble_submission,
+        recipe.recipe_tuning,
+        recipe.recipe_submission,
     ),
     "Streaming": (
         enrichment.stream_deal_features,

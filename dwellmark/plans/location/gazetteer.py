@@ -1,4 +1,4 @@
-"""Filling coordinates from what is already known, without asking the address service."""
+"""Holding the sales against the register of known addresses, without asking the address service."""
 
 from __future__ import annotations
 
@@ -6,22 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmark.functions.addresses import compose_address, relax_address
-from dwellmark.operators.geocoding import address_cache
+from dwellmark.functions.geo import haversine_km, is_valid_point
 from dwellmark.operators.joins import attach, first_match
+from dwellmark.sources.outputs import run_folder, write_table
 from dwellmark.sources.schemas import SALE_KEY
 from dwellmark.sources.tables import read_sales, read_table
 
 ADDRESS_PARTS = ("region", "road", "lot")
 
 
-def gazetteer_backfill(spark: SparkSession, data_dir: str, gazetteer: DataFrame | None = None) -> DataFrame:
-    """Locate the sales without ``lon`` from a table of ``(address, lon, lat)``, trying four spellings of the address.
+def with_listed_point(sales: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Add ``listed_lon`` and ``listed_lat`` from the first of four spellings of the address that the register knows.
 
-    The land lot is tried before the road, and full forms before relaxed ones; ``matched_by`` names the first that is
-    known. The gazetteer defaults to the service's past hits. Sales that it cannot locate stay, with nulls.
+    The land lot is tried before the road, and full forms before relaxed ones; ``matched_by`` names the one that was
+    found. An address is known if it has an entry with a valid point, and the earliest such entry counts.
     """
-    if gazetteer is None:
-        gazetteer = address_cache(read_table(spark, data_dir, "geocoder_replies"))
     by_lot, by_road = compose_address("region", "lot"), compose_address("region", "road")
     spellings = {
         "lot": by_lot,
@@ -29,7 +28,36 @@ def gazetteer_backfill(spark: SparkSession, data_dir: str, gazetteer: DataFrame
         "relaxed_lot": relax_address(by_lot),
         "relaxed_road": relax_address(by_road),
     }
-    unlocated = read_sales(spark, data_dir).where(F.isnull("lon")).select(*SALE_KEY, *ADDRESS_PARTS)
-    known = gazetteer.select("address", "lon", "lat").dropna()
-    found = first_match(unlocated.select(*ADDRESS_PARTS).distinct(), spellings, known, "address")
-    return attach(unlocated, found, ADDRESS_PARTS, null_safe=True).drop(*ADDRESS_PARTS)
+    earliest = [F.min_by(axis, "entry_id").alias(f"listed_{axis}") for axis in ("lon", "lat")]
+    known = gazetteer.where(is_valid_point()).groupBy("address").agg(*earliest)
+    found = first_match(sales.select(*ADDRESS_PARTS).distinct(), spellings, known, "address")
+    return attach(sales, found, ADDRESS_PARTS, null_safe=True)
+
+
+def gazetteer_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate the sales without ``lon`` from the address register, by lot or road, in full or relaxed.
+
+    Sales that it cannot locate stay, with nulls.
+    """
+    unlocated = read_sales(spark, data_dir).where(F.isnull("lon"))
+    listed = with_listed_point(unlocated, read_table(spark, data_dir, "gazetteer"))
+    return listed.selectExpr(*SALE_KEY, "matched_by", "listed_lon AS lon", "listed_lat AS lat")
+
+
+def location_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None, limit_km: float = 1.0) -> DataFrame:
+    """Find addresses that the register does not know, and coordinates that are impossible or contradict it.
+
+    One row per sale and ``finding``: ``unknown_address``, ``invalid_point``, or ``misplaced_point`` for one more than
+    ``limit_km`` from where the register puts its address. The sales with findings are stored in full for review.
+    """
+    listed = with_listed_point(read_sales(spark, data_dir), read_table(spark, data_dir, "gazetteer"))
+    distance = F.when(is_valid_point(), haversine_km("listed_lon", "listed_lat", "lon", "lat"))
+    tests = {
+        "unknown_address": F.isnotnull(compose_address("region", "lot", "road")) & F.isnull("matched_by"),
+        "invalid_point": F.isnotnull(F.coalesce("lon", "lat")) & ~is_valid_point().eqNullSafe(True),
+        "misplaced_point": F.col("distance_km") > limit_km,
+    }
+    findings = F.array_compact(F.array(*[F.when(test, name) for name, test in tests.items()]))
+    audited = listed.withColumn("distance_km", distance).withColumn("findings", findings)
+    for_review = write_table(audited.where("size(findings) > 0"), run_folder(spark, out_dir, "location_audit"))
+    return for_review.selectExpr(*SALE_KEY, "explode(findings) AS finding", "listed_lon", "listed_lat", "distance_km")

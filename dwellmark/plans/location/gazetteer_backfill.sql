@@ -1,21 +1,4 @@
--- uses: sales, stream_geocode_cache
-WITH full_forms AS (
-    SELECT is_test, row_id, part, region || ' ' || detail AS address,
-           regexp_extract_all(address, '[^\t-\r\x{85}\p{Z}]+') AS words
-    FROM sales UNPIVOT (detail FOR part IN (lot, road))
-    WHERE regexp_matches(detail, '[^\t-\r\x{85}\p{Z}]')
-), spellings AS (
-    SELECT is_test, row_id, part AS matched_by, address FROM full_forms
-    UNION ALL
-    SELECT is_test, row_id, 'relaxed_' || part, array_to_string(words[:2] || words[4:], ' ')
-    FROM full_forms WHERE right(words[3], 1) IN ('동', '가', '로')
-), matches AS (
-    FROM spellings JOIN stream_geocode_cache USING (address)
-    WHERE hit_count > 0
-    QUALIFY row_number() OVER (
-        PARTITION BY is_test, row_id ORDER BY list_position(['lot', 'road', 'relaxed_lot', 'relaxed_road'], matched_by)
-    ) = 1
-)
-SELECT is_test, row_id, matched_by, matches.lon, matches.lat
-FROM sales LEFT JOIN matches USING (is_test, row_id)
-WHERE sales.lon IS NULL
+-- uses: listed_sales
+SELECT is_test, row_id, matched_by, listed_lon AS lon, listed_lat AS lat
+FROM listed_sales
+WHERE listed_sales.lon IS NULL

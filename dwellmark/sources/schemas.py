@@ -76,6 +76,7 @@ TABLES: Mapping[str, Columns] = {
         "http_status": "int",
         "body": "string",
     },
+    "gazetteer": {"entry_id": "bigint", "address": "string", "lon": "double", "lat": "double"},
     "subway_stations": {
         "station_id": "bigint",
         "station_name": "string",

@@ -7,8 +7,12 @@ import pandas as pd
 import pytest
 
 from dwellmark.catalogue import JOBS
-from dwellmark.plans.modelling.baseline import baseline_run, decoded_cohorts, predict
-from tests.support import assert_rows, csv_rows
+from dwellmark.definitions import sql_definition
+from dwellmark.errors import DataCheckError
+from dwellmark.plans.modelling.baseline import FOREST_SETTINGS, baseline_run, decoded_cohorts, predict
+from dwellmark.plans.modelling.delivery import delivery_pricing
+from tests.awkward import deal_line
+from tests.support import assert_rows, csv_rows, record, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -91,3 +95,39 @@ def test_the_cohort_comparison_describes_exactly_the_cohorts(result_of):
         inside = sales.target[sales.target.between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))]
         assert row[2:-1] == pytest.approx((100, q1, median, q3, inside.min(), inside.max(), 100 - len(inside)))
         assert list(row.area_counts) == np.bincount((sales.area // 20).clip(0, 9).astype(int), minlength=10).tolist()
+
+
+def test_the_forests_limits_are_recorded_and_not_silently_swapped(spark, medium_data, out_dir, validation):
+    assert record(out_dir, "description.json")["settings"] == FOREST_SETTINGS
+    with pytest.raises(DataCheckError, match="Settings of the stored forest"):
+        baseline_run(spark, medium_data, str(out_dir), {"max_depth": 3})
+
+
+def test_a_delivery_is_priced_accurately_by_the_saved_forest(spark, medium_data, out_dir, train, tmp_path):
+    saved = baseline_run(spark, medium_data, str(out_dir))
+    priced = delivery_pricing(spark, medium_data, str(tmp_path), saved.path).toPandas().sort_values("line_id")
+    lines = run_sql(medium_data, sql_definition("accepted_lines")).df().sort_values("line_id")
+    assert priced.line_id.tolist() == lines.line_id.tolist()
+    assert np.allclose(priced.households, lines.households.interpolate(), equal_nan=True)
+    assert [int(row["price"]) for row in csv_rows(tmp_path)] == priced.prediction.astype(int).tolist()
+    q1, q3 = train.area.quantile([0.25, 0.75])
+    is_usual = lines.area.between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)).to_numpy()
+    usual = priced[is_usual & (priced.actual > 0)]
+    assert ((usual.actual - usual.prediction) ** 2).mean() ** 0.5 <= 0.7 * usual.actual.std(ddof=0)
+
+
+def test_unseen_labels_follow_the_saved_codes_and_no_training_table_is_needed(spark, medium_data, out_dir, tmp_path):
+    saved = baseline_run(spark, medium_data, str(out_dir))
+    names = dict(saved.codes().where("column_name = 'name'").select("label", "code").collect())
+    # Made-up lines, the last of them broken.
+    fields = [{"name": "unseen b"}, {"name": "unseen a", "floor": "2", "target": "1"}]
+    fields += [fields[1] | {"target": "999999"}, {}, {"floor": "6"}, {"area": "x"}]
+    (tmp_path / "train_new.csv").write_text("\n".join(["header", *[deal_line(**line) for line in fields]]))
+    priced = delivery_pricing(spark, str(tmp_path), str(tmp_path), saved.path, [str(tmp_path / "train_new.csv")])
+    rows = sorted(priced.collect())
+    assert [row.name_code for row in rows] == [len(names) + 1, len(names), len(names), names["NULL"], names["NULL"]]
+    assert [row.floor for row in rows] == [None, 2, 2, 4, 6]
+    assert rows[1].prediction == rows[2].prediction
+    extended = spark.read.parquet(f"{tmp_path}/delivery_pricing/run-000001/codes")
+    assert saved.codes().subtract(extended).isEmpty()
+    assert extended.count() == extended.select("column_name", "code").distinct().count()
