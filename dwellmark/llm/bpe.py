@@ -49,14 +49,16 @@ def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
-def encode(text: ColumnLike, vocabulary: Vocabulary) -> Column:
-    """The token ids of a text, as :func:`tokenize` gives them, for use within an expression."""
+def encode_each(texts: ColumnLike, vocabulary: Vocabulary) -> Column:
+    """The token ids of each text in an array, encoded apart from the others. A null array has no texts."""
 
-    @F.arrow_udf("array<int>")
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        return pa.chunked_array(list(_encoded_pieces(texts, vocabulary)), pa.list_(pa.int32())).combine_chunks()
+    @F.arrow_udf("array<array<int>>")
+    def encode_texts(lists: pa.Array) -> pa.Array:
+        pieces = _encoded_pieces(lists.flatten().cast(pa.binary()).fill_null(b""), vocabulary)
+        ids = pa.chunked_array(list(pieces), pa.list_(pa.int32())).combine_chunks()
+        return pa.ListArray.from_arrays(_offsets(lists.value_lengths().fill_null(0).to_numpy()), ids)
 
-    return encode_texts(utf8(text))
+    return encode_texts(texts)
 
 
 def decode(token_ids: ColumnLike, vocabulary: Vocabulary) -> Column:

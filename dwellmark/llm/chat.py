@@ -16,13 +16,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dwellmark.functions.columns import ColumnLike
-from dwellmark.llm.bpe import encode
+from dwellmark.llm.bpe import encode_each
 from dwellmark.llm.text import or_empty
 from dwellmark.llm.vocabulary import Vocabulary
 from dwellmark.operators.joins import attach
@@ -91,26 +91,26 @@ def format_conversations(
     null role or text is an empty one, and rows without a ``conv_id`` form one conversation. Other columns are ignored,
     and an empty table gives an empty result. The texts are shuffled once, before they are encoded.
     """
-    role, text = or_empty("role").alias("role"), or_empty("text").alias("text")
-    rows = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", role, text)
-    segments = _segments(_in_parts(rows, most_turns).repartition(*SEQUENCE_KEY), vocabulary, template)
-
-    # Position 0 holds the begin marker. A prefix sum of the turns' lengths places each text, and so the mask.
-    so_far = Window.partitionBy(*SEQUENCE_KEY).orderBy(*_TURN_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    placed = segments.withColumn("last", F.sum(F.size("ids")).over(so_far))
-    learned_from = F.when(F.col("role") == template.learned_role, F.col("last") - F.col("text_tokens"))
-    turn = F.struct("last", learned_from.alias("learned_from"), "ids", "formatted")
-    gathered = placed.groupBy(*SEQUENCE_KEY).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-
-    def mask(turn: Column) -> Column:
-        learned_to = turn["last"] - int(not template.learn_to_stop)
-        positions = F.sequence(turn["last"] - F.size(turn["ids"]) + 1, turn["last"])
-        return F.transform(positions, lambda at: at.between(turn["learned_from"], learned_to).eqNullSafe(True))
-
-    return gathered.select(
+    role, text = (template.escape(or_empty(name)).alias(name) for name in ("role", "text"))
+    rows = _in_parts(turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", role, text), most_turns)
+    gathered = rows.groupBy(*SEQUENCE_KEY).agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"))
+    segments = gathered.select(*SEQUENCE_KEY, "turns.role", "turns.text")
+    encoded = segments.withColumns({f"{name}_ids": encode_each(name, vocabulary) for name in ("role", "text")})
+    each_turn = F.arrays_zip("role", "text", "role_ids", "text_ids")
+    spliced = encoded.withColumn("turns", F.transform(each_turn, lambda turn: _splice(turn, len(vocabulary), template)))
+
+    def mask(turn: Column, last: Column) -> Column:
+        learned_from, learned_to = last - turn["learned_tokens"], last - int(not template.learn_to_stop)
+        positions = F.sequence(last - F.size(turn["ids"]) + 1, last)
+        return F.transform(positions, lambda at: at.between(learned_from, learned_to).eqNullSafe(True))
+
+    # Position 0 holds the begin marker, so the prefix sums of the turns' lengths are their last positions.
+    sums = "aggregate(turns, array(0), (sums, turn) -> array_append(sums, element_at(sums, -1) + size(turn.ids)))"
+    lasts = F.expr(f"slice({sums}, 2, size(turns))")
+    return spliced.select(
         *SEQUENCE_KEY,
         F.array_prepend(F.flatten("turns.ids"), len(vocabulary)).alias("input_ids"),
-        F.array_prepend(F.flatten(F.transform("turns", mask)), False).alias("loss_mask"),
+        F.array_prepend(F.flatten(F.zip_with("turns", lasts, mask)), False).alias("loss_mask"),
         F.concat(F.lit(template.begin), F.array_join("turns.formatted", "")).alias("text"),
     )
 
@@ -165,27 +165,27 @@ def _in_parts(rows: DataFrame, most_turns: int) -> DataFrame:
     return whole.union(numbered.selectExpr(*rows.columns, part, parts))
 
 
-def _segments(turns: DataFrame, vocabulary: Vocabulary, template: ChatTemplate) -> DataFrame:
-    """Add each turn's ``ids`` and its ``formatted`` text, markers included, and the number of its ``text_tokens``."""
-    role_opener, text_opener, closer = map(F.lit, template.other_markers)
-    for role, markers in template.markers.items():
-        text_opener = F.when(F.col("role") == role, markers[0]).otherwise(text_opener)
-        closer = F.when(F.col("role") == role, markers[1]).otherwise(closer)
-
-    def reserved(marker: Column) -> Column:
-        return F.array((len(vocabulary) + F.array_position(F.lit(template.controls), marker) - 1).cast("int"))
-
-    label = F.when(~F.col("role").isin(*template.markers), template.escape("role"))
-    escaped = turns.withColumns({"label": label, "content": template.escape("text")})
-    encoded = escaped.withColumns({f"{name}_ids": encode(name, vocabulary) for name in ("label", "content")})
-    role_ids = F.when(F.isnotnull("label"), F.concat(reserved(role_opener), "label_ids")).otherwise(F.array())
-    return encoded.withColumns(
-        {
-            "ids": F.concat(role_ids, reserved(text_opener), "content_ids", reserved(closer)),
-            "formatted": F.concat_ws("", F.concat(role_opener, "label"), text_opener, "content", closer),
-            "text_tokens": F.size("content_ids"),
-        }
-    )
+def _splice(turn: Column, first_reserved: int, template: ChatTemplate) -> Column:
+    """An encoded turn's ``ids`` and ``formatted`` text with its markers, and any ``learned_tokens``."""
+
+    def reserved(marker: str) -> Column:
+        return F.lit([first_reserved + template.controls.index(marker)])
+
+    def enclosed(head_ids: Column, head: Column, closer: str) -> Column:
+        return F.struct(
+            F.concat(head_ids, turn["text_ids"], reserved(closer)).alias("ids"),
+            F.concat(head, turn["text"], F.lit(closer)).alias("formatted"),
+            F.when(turn["role"] == template.learned_role, F.size(turn["text_ids"])).alias("learned_tokens"),
+        )
+
+    role_opener, text_opener, other_closer = template.other_markers
+    spelled_ids = F.concat(reserved(role_opener), turn["role_ids"], reserved(text_opener))
+    spelled = enclosed(spelled_ids, F.concat(F.lit(role_opener), turn["role"], F.lit(text_opener)), other_closer)
+    known = [
+        F.when(turn["role"] == role, enclosed(reserved(opener), F.lit(opener), closer))
+        for role, (opener, closer) in template.markers.items()
+    ]
+    return F.coalesce(*known, spelled)
 
 
 @dataclass(frozen=True)

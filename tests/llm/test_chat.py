@@ -89,3 +89,10 @@ def test_a_template_that_cannot_be_read_back_is_refused():
 def test_no_turns_give_no_sequences(spark, vocabulary):
     sequences = format_conversations(small_table(spark, [], TURN_COLUMNS), vocabulary)
     assert conversation_digests(sequences, vocabulary).collect() == []
+
+
+def test_turns_are_shuffled_once_and_before_they_are_encoded(spark, vocabulary, capsys):
+    format_conversations(small_table(spark, TURNS, TURN_COLUMNS), vocabulary).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1
+    assert plan.index("encode_texts") < plan.index("Exchange")
