@@ -84,7 +84,7 @@ class VersionedTable:
 
     Without a ``key``, versions are appended. With one they are upserts: the rows that a version holds for a key
     replace all earlier rows of that key. Every ``snapshot_every`` versions a keyed table is written out in full, so
-    reading never merges more than that many.
+    reading never merges more than that many; a table without a key then packs its new versions into one.
     """
 
     spark: SparkSession
@@ -99,22 +99,27 @@ class VersionedTable:
 
     def commit(self, rows: DataFrame, version: int | None = None) -> bool:
         """Store the rows as the given version, by default the next. False if that version was already stored."""
-        latest = self.latest_version()
-        version = latest + 1 if version is None else version
-        if version <= latest:
+        version = self.latest_version() + 1 if version is None else version
+        if self._complete("changes", f"{version:08d}"):
             return False
         self._write("changes", version, rows.select(*self.columns, F.lit(version).cast("bigint").alias(VERSION)))
-        if self.key and version and version % self.snapshot_every == 0:
-            self._write("snapshot", version, self.read())
+        if version and version % self.snapshot_every == 0:
+            self._write("snapshot", version, self.read() if self.key else self._merged(self._paths()[1]))
         return True
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``version`` that wrote it."""
-        columns = {**self.columns, VERSION: "bigint"}
+        snapshots, changes = self._paths()
+        return self._merged([*(snapshots[-1:] if self.key else snapshots), *changes])
+
+    def _paths(self) -> tuple[list[str], list[str]]:
+        """The snapshots in order, and the changes after the last of them."""
         snapshots = self._complete("snapshot")
         start = max(snapshots, default=-1)
-        paths = [path for version, path in self._complete("changes").items() if version > start]
-        paths += [snapshots[start]] if snapshots else []
+        return list(snapshots.values()), [path for number, path in self._complete("changes").items() if number > start]
+
+    def _merged(self, paths: Sequence[str]) -> DataFrame:
+        columns = {**self.columns, VERSION: "bigint"}
         if not paths:
             return small_table(self.spark, [], columns)
         rows = self.spark.read.schema(ddl(columns)).parquet(*paths)
@@ -127,7 +132,7 @@ class VersionedTable:
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
         build_once(self.spark, f"{self.folder}/{kind}-{version:08d}", rows.write.parquet)
 
-    def _complete(self, kind: str) -> dict[int, str]:
-        marks = files.find(self.spark, f"{self.folder}/{kind}-*/try-*/{COMPLETE_MARK}")
+    def _complete(self, kind: str, versions: str = "*") -> dict[int, str]:
+        marks = files.find(self.spark, f"{self.folder}/{kind}-{versions}/try-*/{COMPLETE_MARK}")
         found = [re.fullmatch(rf"(.*-(\d+)/try-\w+)/{COMPLETE_MARK}", mark) for mark in marks]
         return {int(match.group(2)): match.group(1) for match in found if match}

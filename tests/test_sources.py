@@ -174,3 +174,12 @@ def test_versions_replace_rows_by_key_and_are_written_once(spark, tmp_path):
     Path(tmp_path, "changes-00000004/try-0").mkdir(parents=True)
     Path(tmp_path, "changes-00000004/try-0/part-0.parquet").write_bytes(b"PAR1")
     assert_rows(table.read(), [("a", 3, 1), ("b", 1, 0), ("c", 1, 2), (None, 2, 3)])
+
+
+def test_appended_versions_are_packed_and_each_row_is_read_once(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), {"id": "bigint"}, snapshot_every=2)
+    for version in range(6):
+        assert table.commit(spark.range(version, version + 1, 1, 1), version)
+    assert_rows(table.read(), [(version, version) for version in range(6)])
+    read = {Path(file).parents[1].name for file in table.read().inputFiles()}
+    assert read == {"snapshot-00000002", "snapshot-00000004", "changes-00000005"}
