@@ -133,13 +133,13 @@ def _record(page: dict[str, Any], url: str, digest: str, captured_at: str) -> by
     }
     if not original:
         return warc.pack_record(headers, http_head + page["payload"])
-    reference = {
+    referral = {
         "WARC-Profile": IDENTICAL_PAYLOAD_PROFILE,
         "WARC-Refers-To": original["record_id"],
         "WARC-Refers-To-Target-URI": _header_safe(original["url"]),
         "WARC-Refers-To-Date": captured_at,
     }
-    return warc.pack_record(headers | reference, http_head)
+    return warc.pack_record(headers | referral, http_head)
 
 
 def _header_safe(url: str) -> str:

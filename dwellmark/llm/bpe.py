@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dwellmark.functions.columns import ColumnLike
+from dwellmark.llm.rows import restore, set_aside
 from dwellmark.llm.text import utf8
 from dwellmark.llm.vocabulary import NO_MERGE, Vocabulary
 
@@ -43,10 +44,11 @@ def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Columns of these names are replaced too. Null is encoded as an empty text, and no string is a special token. Every
     row comes back, repeated ones included, and an empty table gives an empty result.
     """
-    texts = documents.drop("token_ids", "decoded").withColumn("text", utf8("text"))
+    texts = set_aside(documents, "text", text=utf8("text"))
     schema = StructType([*texts.drop("text").schema, *StructType.fromDDL("token_ids array<int>, decoded binary")])
     encoded = texts.mapInArrow(partial(_tokenize_batches, vocabulary), schema)
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    counted = encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    return restore(counted, documents.drop("text"), "token_ids", "decoded", "n_tokens")
 
 
 def encode_each(texts: ColumnLike, vocabulary: Vocabulary) -> Column:

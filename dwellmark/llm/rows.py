@@ -21,9 +21,10 @@ def findings(documents: DataFrame, **columns: Column) -> DataFrame:
     return documents.select("doc_id", row_hash(documents).alias("row_hash"), *named(columns))
 
 
-def set_aside(frame: DataFrame, **working: Column) -> DataFrame:
-    """The table's columns under numbered names that nothing clashes with, followed by the ``working`` columns."""
-    return frame.select(*[F.col(ident(name)).alias(alias) for alias, name in aside(frame).items()], *named(working))
+def set_aside(frame: DataFrame, *dropped: str, **working: Column) -> DataFrame:
+    """All but the ``dropped`` columns under numbered names that nothing clashes with, then the ``working`` ones."""
+    given = [F.col(ident(name)).alias(alias) for alias, name in aside(frame.drop(*dropped)).items()]
+    return frame.select(*given, *named(working))
 
 
 def aside(frame: DataFrame) -> dict[str, str]:

@@ -33,15 +33,15 @@ def with_signatures(texts: DataFrame, samples: int = 64, seed: int = 0) -> DataF
     task that reads it, so only its signature and the other columns are shuffled.
     """
     others = texts.drop("text")
-    carried = [alias for alias, name in aside(texts).items() if name in others.columns]
+    carried = list(aside(others))
     terms = F.sort_array(F.transform(words("text"), lambda word: F.xxhash64(F.lit(seed), word)))
-    bags = set_aside(texts, identity=row_hash(texts), terms=terms)
+    bags = set_aside(texts, "text", identity=row_hash(texts), terms=terms)
     winners = [F.expr(f"min({_bid(sample)}) AS bid_{sample}") for sample in range(samples)]
     reduced = _weighted_terms(bags).groupBy("identity", *carried).agg(F.expr("count_if(is_first) AS rows"), *winners)
     # A bid depends only on the word and its t, so it stands for the pair that was sampled.
     signature = F.array(*[F.hash(f"bid_{sample}") for sample in range(samples)])
     repeated = reduced.select(*carried, signature.alias("signature"), F.expr("explode(sequence(1, rows))"))
-    return restore(repeated.toDF(*aside(others), "signature", "copy"), others, "signature")
+    return restore(repeated, others, "signature")
 
 
 def likeness(left: ColumnLike, right: ColumnLike) -> Column:
