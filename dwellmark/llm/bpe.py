@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import heapq
 import itertools
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -25,17 +24,14 @@ from pyspark.sql.types import StructType
 from dwellmark.functions.columns import ColumnLike
 from dwellmark.llm.rows import restore, set_aside
 from dwellmark.llm.text import utf8
-from dwellmark.llm.vocabulary import NO_MERGE, Vocabulary
+from dwellmark.llm.vocabulary import NO_MERGE, NO_TOKEN, Vocabulary
 
-# A slice is closed once its distinct words, or all its words, are this many. That bounds the memory of a replay.
-SLICE_DISTINCT_WORDS = 200_000
-SLICE_WORDS = 4_000_000
+# The texts that start within this many bytes make one slice. That bounds the memory of a replay.
+SLICE_BYTES = 6 * 2**20
 # A slice's texts are handed on in pieces of about this many words.
 PIECE_WORDS = 200_000
 # The most positions that are entered into the index at once.
-_INDEXED_AT_ONCE = 500_000
-# Stands between words, and in the place of a token that was merged into its left neighbour.
-_GAP = -1
+_INDEXED_AT_ONCE = 200_000
 
 
 def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -73,63 +69,64 @@ def decode(token_ids: ColumnLike, vocabulary: Vocabulary) -> Column:
     return decode_ids(token_ids)
 
 
-def replay_merges(words: Sequence[bytes], vocabulary: Vocabulary) -> pa.ListArray:
+def replay_merges(words: Sequence[bytes] | pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The token ids of each word."""
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    starts = _offsets(lengths)
-    tokens = np.insert(vocabulary.byte_ids[np.frombuffer(b"".join(words), np.uint8)], starts, _GAP)
-    replay = _Replay(tokens, vocabulary)
+    words = pa.array(words, pa.binary())
+    starts = _offsets(pc.binary_length(words))
+    (end_to_end,) = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b"")
+    byte_ids = vocabulary.byte_ids[np.frombuffer(end_to_end.as_py(), np.uint8)]
+    replay = _Replay(np.insert(byte_ids, starts, NO_TOKEN), vocabulary)
     while replay.pending:
         replay.merge(heapq.heappop(replay.pending))
-    is_token = tokens != _GAP
-    tokens_before_gap = np.cumsum(is_token, dtype=np.int32)[starts + np.arange(len(starts))]
-    return pa.ListArray.from_arrays(tokens_before_gap, tokens[is_token])
+    is_token = replay.tokens != NO_TOKEN
+    tokens_before_word = np.cumsum(is_token, dtype=np.int32)[starts + np.arange(len(starts))]
+    return pa.ListArray.from_arrays(tokens_before_word, replay.tokens[is_token])
 
 
 class _Replay:
     """Words as one doubly linked list of tokens, with the inverted index from each mergeable pair to its positions.
 
-    A pair is known by the token that it merges into. ``pending`` is a heap of the pairs in the index.
+    ``NO_TOKEN`` stands around each word, and in the place of a token that was merged into its left neighbour. A pair is
+    known by the token that it merges into. ``pending`` is a heap of the pairs in the index.
     """
 
     def __init__(self, tokens: np.ndarray, vocabulary: Vocabulary) -> None:
-        self.tokens, self.vocabulary = tokens, vocabulary
+        self.vocabulary = vocabulary
         places = np.arange(len(tokens), dtype=np.int32)
-        self.before, self.after = places - 1, places + 1
-        self.pair_at = np.full(len(tokens), NO_MERGE, np.int32)
+        # A merge visits scattered places, so all that is known of one place is kept within one cache line.
+        cells = np.column_stack([tokens, places - 1, places + 1, np.full_like(places, NO_MERGE)])
+        self.tokens, self.before, self.after, self.pair_at = cells.T
         self.index: dict[int, list[np.ndarray]] = {}
         self.pending: list[int] = []
-        for start in range(0, len(places), _INDEXED_AT_ONCE):
-            self._index(places[start : start + _INDEXED_AT_ONCE])
+        for start in range(0, len(places) - 1, _INDEXED_AT_ONCE):
+            self._index(places[:-1][start : start + _INDEXED_AT_ONCE])
 
     def merge(self, merged: int) -> None:
         """Apply one merge wherever its pair still stands."""
-        listed = np.concatenate(self.index.pop(merged))
+        listed = np.concatenate(self.index.pop(merged), dtype=np.intp)
         left = np.sort(listed[self.pair_at[listed] == merged])
         if not len(left):
             return
-        overlaps = self.after[left[:-1]] == left[1:]
+        right = self.after[left].astype(np.intp)
+        overlaps = right[:-1] == left[1:]
         if overlaps.any():
             # In a run such as "aaaaa", pairs are taken from the left, so every other one is lost.
             order = np.arange(len(left))
             run_start = np.maximum.accumulate(np.where(np.append(False, overlaps), 0, order))
-            left = left[(order - run_start) % 2 == 0]
-        right = self.after[left]
-        self.tokens[left], self.tokens[right] = merged, _GAP
+            is_taken = (order - run_start) % 2 == 0
+            left, right = left[is_taken], right[is_taken]
+        following, neighbours = self.after[right], self.before[left]
+        self.tokens[left], self.tokens[right] = merged, NO_TOKEN
         self.pair_at[right] = NO_MERGE
-        self.after[left] = self.after[right]
-        self.before[self.after[left]] = left
-        neighbours = self.before[left]
-        self._index(np.concatenate([neighbours[self.tokens[neighbours] != merged], left]))
+        self.after[left], self.before[following] = following, left
+        # A neighbour that this same merge swallowed is in ``left`` already, as part of the token before it.
+        self._index(np.concatenate([neighbours[self.tokens[neighbours] != NO_TOKEN], left]))
 
     def _index(self, places: np.ndarray) -> None:
         """Enter the pairs that start at these places. Their old entries stay, and are passed over when they are due."""
-        self.pair_at[places] = NO_MERGE
-        places = places[self.tokens[places] != _GAP]
-        places = places[self.tokens[self.after[places]] != _GAP]
         pairs = self.pair_at[places] = self.vocabulary.merged(self.tokens[places], self.tokens[self.after[places]])
-        order = np.argsort(pairs)
-        pairs, places = pairs[order], places[order]
+        entries = np.sort((pairs.astype(np.int64) << 32 | places)[pairs != NO_MERGE])
+        pairs, places = entries >> 32, entries.astype(np.int32)
         starts = np.flatnonzero(pairs != np.append(NO_MERGE, pairs[:-1])).tolist()
         for pair, start, end in zip(pairs[starts].tolist(), starts, [*starts[1:], len(pairs)]):
             if pair not in self.index:
@@ -138,30 +135,37 @@ class _Replay:
             self.index[pair].append(places[start:end])
 
 
-def _slices(texts: pa.Array, pattern: str) -> Iterator[tuple[list[str], list[np.ndarray]]]:
-    """Per slice of the texts: its distinct words, and each text as the numbers of its words in that list."""
-    split = partial(regex.compile(pattern).findall, concurrent=False)
-    numbers, numbered, word_count = defaultdict(itertools.count().__next__), [], 0
-    for text in texts:
-        if len(numbers) >= SLICE_DISTINCT_WORDS or word_count >= SLICE_WORDS:
-            yield list(numbers), numbered
-            numbers, numbered, word_count = defaultdict(itertools.count().__next__), [], 0
-        found = split(text.as_py().decode(errors="surrogateescape"))
-        numbered.append(np.fromiter(map(numbers.__getitem__, found), np.int32, len(found)))
-        word_count += len(found)
-    yield list(numbers), numbered
-
-
 def _encoded_pieces(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
     """The ids of the texts, in order, a few texts at a time."""
-    for words, numbered in _slices(texts, vocabulary.pattern):
-        word_ids = replay_merges([word.encode(errors="surrogateescape") for word in words], vocabulary)
-        starts = _offsets(list(map(len, numbered)))
-        _, firsts = np.unique(starts[:-1] // PIECE_WORDS, return_index=True)
-        for first, end in itertools.pairwise([*firsts, len(numbered)]):
-            in_order = word_ids.take(np.concatenate(numbered[first:end]))
-            text_starts = in_order.offsets.take(starts[first : end + 1] - starts[first])
-            yield pa.ListArray.from_arrays(text_starts, in_order.values)
+    for corpus_slice in _runs(texts, pc.binary_length(texts), SLICE_BYTES):
+        words, numbered = _numbered_words(corpus_slice, regex.compile(vocabulary.pattern))
+        word_ids = replay_merges(words, vocabulary)
+        for piece in _runs(numbered, numbered.value_lengths(), PIECE_WORDS):
+            in_order = word_ids.take(piece.flatten())
+            yield pa.ListArray.from_arrays(in_order.offsets.take(_offsets(piece.value_lengths())), in_order.values)
+
+
+def _runs(items: pa.Array, sizes: pa.Array, run_size: int) -> Iterator[pa.Array]:
+    """Consecutive runs of the items, whose sizes add up to about ``run_size`` each."""
+    _, firsts = np.unique(_offsets(sizes)[:-1] // run_size, return_index=True)
+    return (items[first:end] for first, end in itertools.pairwise([*firsts, len(items)]))
+
+
+def _numbered_words(texts: pa.Array, pattern: regex.Pattern) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct words of the texts, and each text as the numbers of its words among those."""
+    found = [_words(text.as_py(), pattern) for text in texts]
+    coded = pa.concat_arrays(found).dictionary_encode()
+    return coded.dictionary, pa.ListArray.from_arrays(_offsets(list(map(len, found))), coded.indices)
+
+
+def _words(data: bytes, pattern: regex.Pattern) -> pa.Array:
+    """The bytes of each match. A byte that is not valid UTF-8 counts as a character that is no letter or digit."""
+    try:
+        found = pattern.findall(data.decode(), concurrent=False)
+    except UnicodeDecodeError:
+        escaped = pattern.findall(data.decode(errors="surrogateescape"))
+        found = [word.encode(errors="surrogateescape") for word in escaped]
+    return pa.array(found, pa.binary())
 
 
 def _decoded(id_lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
@@ -180,5 +184,5 @@ def _tokenize_batches(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch])
             done += len(ids)
 
 
-def _offsets(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
+def _offsets(lengths: Sequence[int] | np.ndarray | pa.Array) -> np.ndarray:
     return np.append(0, np.cumsum(lengths, dtype=np.int64))

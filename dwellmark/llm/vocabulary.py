@@ -18,6 +18,7 @@ DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 # The pattern that cuts a text into the words within which the 50k vocabularies merge bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_MERGE = -1
+NO_TOKEN = -1
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,8 +36,8 @@ class Vocabulary:
         return len(self.tokens)
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The token that each pair of tokens merges into, or ``NO_MERGE``."""
-        wanted = left.astype(np.int64) * len(self) + right
+        """The token that each pair of tokens merges into, or ``NO_MERGE``. ``NO_TOKEN`` merges with nothing."""
+        wanted = left.astype(np.int64) << 32 | right
         found = np.searchsorted(self.pairs, wanted)
         return np.where(self.pairs[found] == wanted, self.merged_ids[found], NO_MERGE)
 
@@ -58,13 +59,13 @@ def _load(path: str, pattern: str) -> Vocabulary:
     byte_ids = [ranks.get(bytes([code])) for code in range(256)]
     if None in byte_ids or sorted(ranks.values()) != list(range(len(ranks))):
         raise InputError(f"{path} must rank every single byte, and use each rank from 0 once")
-    merges = [(len(ranks) ** 2, NO_MERGE)]
+    merges = [(len(ranks) << 32, NO_MERGE)]
     for token, rank in ranks.items():
         if len(token) > 1:
             halves = _parts_before(token, ranks)
             if len(halves) != 2:
                 raise InputError(f"{path} is not the result of merges: no two earlier tokens make {token!r}")
-            merges.append((ranks[halves[0]] * len(ranks) + ranks[halves[1]], rank))
+            merges.append((ranks[halves[0]] << 32 | ranks[halves[1]], rank))
     pairs, merged_ids = np.array(sorted(merges), np.int64).T
     tokens = pa.array(sorted(ranks, key=ranks.get), pa.binary())
     return Vocabulary(tokens, np.array(byte_ids, np.int32), pairs.copy(), merged_ids.astype(np.int32), pattern)

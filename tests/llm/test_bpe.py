@@ -39,7 +39,7 @@ def test_ranks_that_no_merges_explain_are_refused(tmp_path):
 
 
 def test_texts_encode_as_tiktoken_does_and_decode_again(spark, vocabulary, tiktoken_encoding, monkeypatch):
-    monkeypatch.setattr(bpe, "SLICE_DISTINCT_WORDS", 300)
+    monkeypatch.setattr(bpe, "SLICE_BYTES", 3000)
     monkeypatch.setattr(bpe, "PIECE_WORDS", 200)
     unusual = ["<|endoftext|>", "it's  they'll\n\n 12345 ½", "한국어 日本語 Ελληνικά", " " * 5000 + "x", "=" * 999]
     rows = [*odd_documents(), *[(n, text, "a") for n, text in enumerate([*unusual, *map(prose, range(20))])]]
@@ -51,6 +51,13 @@ def test_texts_encode_as_tiktoken_does_and_decode_again(spark, vocabulary, tikto
         assert (row.n_tokens, row.decoded, row.size) == (len(row.token_ids), (row.given or "").encode(), "extra")
 
 
+def test_bytes_that_are_not_utf8_survive_the_round_trip(spark, vocabulary):
+    # Made-up damage: a stray continuation byte, a character cut short and a byte that UTF-8 never uses.
+    damaged = [b"caf\xa9 au lait", b"cut \xe2\x82", b"\xff\xff word"]
+    table = spark.createDataFrame(zip(damaged), "raw binary").selectExpr("string(raw) AS text").coalesce(1)
+    assert [row.decoded for row in bpe.tokenize(table, vocabulary).collect()] == damaged
+
+
 def test_unknown_ids_decode_to_null(spark, vocabulary):
     ids = spark.createDataFrame(zip([[64], None, [64, None], [-1], [len(vocabulary)], []]), "ids array<int>")
     decoded = [row[0] for row in ids.coalesce(1).select(bpe.decode("ids", vocabulary)).collect()]
