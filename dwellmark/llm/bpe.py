@@ -47,16 +47,10 @@ def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return restore(counted, documents.drop("text"), "token_ids", "decoded", "n_tokens")
 
 
-def encode_each(texts: ColumnLike, vocabulary: Vocabulary) -> Column:
-    """The token ids of each text in an array, encoded apart from the others. A null array has no texts."""
-
-    @F.arrow_udf("array<array<int>>")
-    def encode_texts(lists: pa.Array) -> pa.Array:
-        pieces = _encoded_pieces(lists.flatten().cast(pa.binary()).fill_null(b""), vocabulary)
-        ids = pa.chunked_array(list(pieces), pa.list_(pa.int32())).combine_chunks()
-        return pa.ListArray.from_arrays(_offsets(lists.value_lengths().fill_null(0).to_numpy()), ids)
-
-    return encode_texts(texts)
+def encode_apart(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    """Within a task: the token ids of each text, encoded apart from the others. Null is an empty text."""
+    pieces = _encoded_pieces(texts.cast(pa.binary()).fill_null(b""), vocabulary)
+    return pa.chunked_array(list(pieces), pa.list_(pa.int32())).combine_chunks()
 
 
 def decode(token_ids: ColumnLike, vocabulary: Vocabulary) -> Column:

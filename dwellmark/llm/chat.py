@@ -16,13 +16,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dwellmark.functions.columns import ColumnLike
-from dwellmark.llm.bpe import encode_each
+from dwellmark.llm.bpe import encode_apart
 from dwellmark.llm.text import or_empty
 from dwellmark.llm.vocabulary import Vocabulary
 from dwellmark.operators.joins import attach
@@ -73,8 +74,10 @@ class ChatTemplate:
 
     def escape(self, text: ColumnLike) -> Column:
         """Break each control string in a text by the escape mark after its first character; the mark is doubled."""
-        starts = "|".join(map(re.escape, [*self.controls, self.escape_mark]))
-        return F.regexp_replace(text, f"(?s)(?={starts}).", "$0\\" + self.escape_mark)
+        broken = [*self.controls, self.escape_mark]
+        # Looking at the first character alone spares nearly all positions the list of alternatives.
+        firsts, starts = re.escape("".join(sorted({text[0] for text in broken}))), "|".join(map(re.escape, broken))
+        return F.regexp_replace(text, f"(?s)(?=[{firsts}])(?={starts}).", "$0\\" + self.escape_mark)
 
     def unescape(self, text: ColumnLike) -> Column:
         """Undo :meth:`escape`."""
@@ -94,25 +97,15 @@ def format_conversations(
     role, text = (template.escape(or_empty(name)).alias(name) for name in ("role", "text"))
     rows = _in_parts(turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", role, text), most_turns)
     gathered = rows.groupBy(*SEQUENCE_KEY).agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"))
-    segments = gathered.select(*SEQUENCE_KEY, "turns.role", "turns.text")
-    encoded = segments.withColumns({f"{name}_ids": encode_each(name, vocabulary) for name in ("role", "text")})
-    each_turn = F.arrays_zip("role", "text", "role_ids", "text_ids")
-    spliced = encoded.withColumn("turns", F.transform(each_turn, lambda turn: _splice(turn, len(vocabulary), template)))
-
-    def mask(turn: Column, last: Column) -> Column:
-        learned_from, learned_to = last - turn["learned_tokens"], last - int(not template.learn_to_stop)
-        positions = F.sequence(last - F.size(turn["ids"]) + 1, last)
-        return F.transform(positions, lambda at: at.between(learned_from, learned_to).eqNullSafe(True))
-
-    # Position 0 holds the begin marker, so the prefix sums of the turns' lengths are their last positions.
-    sums = "aggregate(turns, array(0), (sums, turn) -> array_append(sums, element_at(sums, -1) + size(turn.ids)))"
-    lasts = F.expr(f"slice({sums}, 2, size(turns))")
-    return spliced.select(
-        *SEQUENCE_KEY,
-        F.array_prepend(F.flatten("turns.ids"), len(vocabulary)).alias("input_ids"),
-        F.array_prepend(F.flatten(F.zip_with("turns", lasts, mask)), False).alias("loss_mask"),
-        F.concat(F.lit(template.begin), F.array_join("turns.formatted", "")).alias("text"),
-    )
+    of_turns = F.flatten(F.transform("turns", lambda turn: _turn_segments(turn, template)))
+    segmented = gathered.select(*SEQUENCE_KEY, F.array_prepend(of_turns, _segment(template.begin)).alias("segments"))
+
+    @F.arrow_udf("struct<input_ids: array<int>, loss_mask: array<boolean>>")
+    def encode_texts(sequences: pa.Array) -> pa.Array:
+        return _assemble(sequences, vocabulary, template)
+
+    formatted = "array_join(transform(segments, segment -> concat(segment.marker, segment.text)), '') AS text"
+    return segmented.withColumn("tokens", encode_texts("segments")).selectExpr(*SEQUENCE_KEY, "tokens.*", formatted)
 
 
 def read_turns(sequences: DataFrame, vocabulary: Vocabulary, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -165,27 +158,42 @@ def _in_parts(rows: DataFrame, most_turns: int) -> DataFrame:
     return whole.union(numbered.selectExpr(*rows.columns, part, parts))
 
 
-def _splice(turn: Column, first_reserved: int, template: ChatTemplate) -> Column:
-    """An encoded turn's ``ids`` and ``formatted`` text with its markers, and any ``learned_tokens``."""
+def _segment(marker: str, text: Column | str = "", learned: Column | bool = False) -> Column:
+    """A marker with the text that follows it, and whether that text lies under the loss."""
+    return F.struct(F.lit(marker).alias("marker"), F.lit(text).alias("text"), F.lit(learned).alias("learned"))
 
-    def reserved(marker: str) -> Column:
-        return F.lit([first_reserved + template.controls.index(marker)])
 
-    def enclosed(head_ids: Column, head: Column, closer: str) -> Column:
-        return F.struct(
-            F.concat(head_ids, turn["text_ids"], reserved(closer)).alias("ids"),
-            F.concat(head, turn["text"], F.lit(closer)).alias("formatted"),
-            F.when(turn["role"] == template.learned_role, F.size(turn["text_ids"])).alias("learned_tokens"),
-        )
+def _turn_segments(turn: Column, template: ChatTemplate) -> Column:
+    def enclosed(opener: str, closer: str) -> list[Column]:
+        return [_segment(opener, turn["text"], turn["role"] == template.learned_role), _segment(closer)]
 
-    role_opener, text_opener, other_closer = template.other_markers
-    spelled_ids = F.concat(reserved(role_opener), turn["role_ids"], reserved(text_opener))
-    spelled = enclosed(spelled_ids, F.concat(F.lit(role_opener), turn["role"], F.lit(text_opener)), other_closer)
-    known = [
-        F.when(turn["role"] == role, enclosed(reserved(opener), F.lit(opener), closer))
-        for role, (opener, closer) in template.markers.items()
-    ]
-    return F.coalesce(*known, spelled)
+    role_opener, *around_text = template.other_markers
+    known = [F.when(turn["role"] == role, F.array(*enclosed(*markers))) for role, markers in template.markers.items()]
+    return F.coalesce(*known, F.array(_segment(role_opener, turn["role"]), *enclosed(*around_text)))
+
+
+def _assemble(sequences: pa.ListArray, vocabulary: Vocabulary, template: ChatTemplate) -> pa.StructArray:
+    """The ids and masks of sequences of segments, built end to end and then cut apart.
+
+    The prefix sums of the segments' lengths place the markers. The mask is the prefix sum of a step up where a learned
+    text starts, and a step down where it ends.
+    """
+    markers, texts, learned = sequences.flatten().flatten()
+    encoded = encode_apart(texts, vocabulary)
+    text_starts = encoded.offsets.to_numpy()
+    reserved = pc.index_in(markers, pa.array(template.controls)).to_numpy() + len(vocabulary)
+    ids = np.insert(encoded.values.to_numpy(), text_starts[:-1], reserved)
+
+    marker_places = text_starts + np.arange(len(text_starts))
+    learned_segments = np.flatnonzero(learned)
+    steps = np.zeros(len(ids) + 1, np.int8)
+    steps[marker_places[learned_segments] + 1] += 1
+    steps[marker_places[learned_segments + 1] + template.learn_to_stop] -= 1
+    mask = np.cumsum(steps[:-1], dtype=np.int8) > 0
+
+    cuts = marker_places[np.append(0, np.cumsum(sequences.value_lengths()))]
+    per_sequence = [pa.ListArray.from_arrays(cuts, values) for values in (ids, mask)]
+    return pa.StructArray.from_arrays(per_sequence, ["input_ids", "loss_mask"])
 
 
 @dataclass(frozen=True)

@@ -51,6 +51,19 @@ def test_texts_are_encoded_separately_between_reserved_ids(spark, vocabulary, ti
     assert row.text == f"<s>[INST]Hi <{MARK}/s>[/INST][ANSWER]Hello there</s>"
 
 
+@pytest.mark.parametrize("learn_to_stop", [False, True])
+def test_a_spelled_out_role_is_never_under_the_mask_of_its_text(spark, vocabulary, tiktoken_encoding, learn_to_stop):
+    # Made-up turns of a role that has no markers of its own; the second is empty.
+    turns = small_table(spark, [(1, 0, "critic", "Too long"), (1, 1, "critic", None)], TURN_COLUMNS)
+    template = ChatTemplate(learned_role="critic", learn_to_stop=learn_to_stop)
+    (row,) = format_conversations(turns, vocabulary, template).collect()
+
+    role, text = map(tiktoken_encoding.encode_ordinary, ["critic", "Too long"])
+    head = [False] * (len(role) + 2)
+    assert row.loss_mask == [False, *head, *[True] * len(text), learn_to_stop, *head, learn_to_stop]
+    assert row.text == "<s>[ROLE]critic[TURN]Too long[/TURN][ROLE]critic[TURN][/TURN]"
+
+
 def test_odd_turns_are_read_back_as_they_were(spark, vocabulary):
     turns = with_clashing_columns(small_table(spark, TURNS[::-1], TURN_COLUMNS))
     read_back = read_turns(format_conversations(turns, vocabulary), vocabulary).collect()
