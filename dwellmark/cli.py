@@ -3,112 +3,32 @@
 from __future__ import annotations
 
 import argparse
-import inspect
-import json
-import logging
-import sys
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import SparkSession
 
-from dwellmark.catalogue import JOB_GROUPS, JOBS
-from dwellmark.errors import DataCheckError, InputError
+from dwellmark.catalogue import JOB_GROUPS
+from dwellmark.commands import CommandLine, session_for
+from dwellmark.errors import DataCheckError
 from dwellmark.operators.reconcile import check_submission
-from dwellmark.session import build_session
 from dwellmark.sources.csv import read_csv
 from dwellmark.sources.tables import check_inputs, present_tables, read_as_stored
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Carry out a command. The exit status is 1 if an input is missing or the data fails a check."""
-    arguments = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("dwellmark").setLevel(logging.INFO)
-    try:
-        arguments.command(arguments)
-    except (InputError, DataCheckError) as error:
-        print(f"error: {error}", file=sys.stderr)
-        return 1
-    return 0
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="dwellmark", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-    on_spark = argparse.ArgumentParser(add_help=False)
-    on_spark.add_argument("--input", required=True, help="folder that holds the input tables")
-    on_spark.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    on_spark.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
-
-    commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
-
-    describe = commands.add_parser("describe", help="say what a job does and which options it has")
-    describe.add_argument("job", choices=JOBS, metavar="job")
-    describe.set_defaults(command=_describe)
-
-    run = commands.add_parser("run", parents=[on_spark], help="run a job")
-    run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("--output", help="folder for the files that the job writes")
-    run.add_argument("--save", help="store the result as Parquet at this path instead of showing its first rows")
-    run.add_argument("--set", action="append", default=[], type=_option, metavar="NAME=VALUE", help="a job option")
-    run.set_defaults(command=_run)
-
-    check = commands.add_parser("check", parents=[on_spark], help="check predictions against the submission template")
+    command_line = CommandLine("dwellmark", __doc__, JOB_GROUPS, before_job=_check_present_tables)
+    check = command_line.add_spark_command("check", "check predictions against the submission template", _check)
     check.add_argument("predictions", help="CSV file or folder")
-    check.set_defaults(command=_check)
-    return parser
-
-
-def _option(text: str) -> tuple[str, Any]:
-    """A value is read as JSON if it can be, and as plain text otherwise."""
-    name, _, value = text.partition("=")
-    try:
-        return name, json.loads(value)
-    except ValueError:
-        return name, value
-
-
-def _session(arguments: argparse.Namespace) -> SparkSession:
-    settings = [setting.partition("=") for setting in arguments.conf]
-    return build_session(arguments.master, {key: value for key, _, value in settings})
-
-
-def _options_of(job: str) -> dict[str, inspect.Parameter]:
-    parameters = inspect.signature(JOBS[job]).parameters
-    return {name: parameter for name, parameter in parameters.items() if name not in ("spark", "data_dir")}
-
-
-def _list(_: argparse.Namespace) -> None:
-    lines = []
-    for group, jobs in JOB_GROUPS.items():
-        lines += [group, *[f"  {job.__name__:32}{inspect.getdoc(job).splitlines()[0]}" for job in jobs]]
-    sys.stdout.write("\n".join(lines) + "\n")
-
-
-def _describe(arguments: argparse.Namespace) -> None:
-    print(inspect.getdoc(JOBS[arguments.job]))
-    for name, parameter in _options_of(arguments.job).items():
-        print(f"  {name} = {parameter.default!r}")
+    return command_line.main(argv)
 
 
-def _run(arguments: argparse.Namespace) -> None:
-    options, known = dict(arguments.set), _options_of(arguments.job)
-    if unknown := sorted(options.keys() - known.keys()):
-        raise InputError(f"{arguments.job} has no option {', '.join(unknown)}")
-    if "out_dir" in known:
-        options.setdefault("out_dir", arguments.output)
-    spark = _session(arguments)
-    check_inputs(spark, arguments.input, present_tables(spark, arguments.input))
-    result = JOBS[arguments.job](spark, arguments.input, **options)
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        result.show(truncate=40)
+def _check_present_tables(spark: SparkSession, data_dir: str) -> None:
+    check_inputs(spark, data_dir, present_tables(spark, data_dir))
 
 
 def _check(arguments: argparse.Namespace) -> None:
-    spark = _session(arguments)
+    spark = session_for(arguments)
     predictions = read_csv(spark, arguments.predictions)
     # A CSV file does not say how wide its integers are.
     widened = {name: predictions[name].cast("bigint") for name, data_type in predictions.dtypes if data_type == "int"}
