@@ -11,6 +11,7 @@ from dwellmark.errors import DataCheckError
 from dwellmark.llm.archive_reader import read_index, read_records, resolve_revisits
 from dwellmark.llm.archive_writer import Packaging, write_archives
 from dwellmark.llm.bpe import tokenize
+from dwellmark.llm.chat import ChatTemplate, conversation_digests, format_conversations
 from dwellmark.llm.host_rules import MEASURES, QualityRules, judge_documents, text_measures
 from dwellmark.llm.importance import Resampling, resample_documents
 from dwellmark.llm.mixing import Mix, plan_mix
@@ -20,7 +21,8 @@ from dwellmark.llm.tables import read_corpus
 from dwellmark.llm.text import utf8
 from dwellmark.llm.url_filter import TemplateLearning, TemplateTree, UrlRule, judge_urls
 from dwellmark.llm.vocabulary import load_vocabulary
-from dwellmark.sources.outputs import run_folder
+from dwellmark.llm.weighted_sampling import signature_text, with_signatures
+from dwellmark.sources.outputs import run_folder, write_table
 from dwellmark.staging import stage
 
 URL_RULES = (
@@ -38,6 +40,20 @@ _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*+>|&#?\w++;"
 RECORD_OVERHEAD_BYTES = 16
 
 
+def chat_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    ranks_path: str | None = None,
+    template: ChatTemplate = ChatTemplate(),
+) -> DataFrame:
+    """Write the conversations as token ids with loss masks, and digest what can be read back from the files."""
+    vocabulary = load_vocabulary(ranks_path)
+    sequences = format_conversations(read_corpus(spark, data_dir, "conversations"), vocabulary, template)
+    stored = write_table(sequences, run_folder(spark, out_dir, "chat_sequences"))
+    return conversation_digests(stored, vocabulary, template)
+
+
 def archive_pages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, packaging: Packaging = Packaging()
 ) -> DataFrame:
@@ -64,6 +80,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, settings: SimHash
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
+def document_signatures(spark: SparkSession, data_dir: str, samples: int = 64, seed: int = 0) -> DataFrame:
+    """Give each document a signature, in hex, whose samples agree with another's as far as their word counts do."""
+    signed = with_signatures(read_corpus(spark, data_dir, "documents").select("doc_id", "text"), samples, seed)
+    return signed.withColumn("signature", signature_text("signature"))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode each document with byte-level BPE and decode it again; gives the token count and digests of both."""
     documents = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
@@ -131,5 +153,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str, rules: QualityRules = Q
     return judged.select("doc_id", *MEASURES, "base_failed", "kept", "host_rate")
 
 
+JOB_GROUPS = {
+    "Web pages": (archive_pages, url_verdicts),
+    "Selection": (quality_selection, quality_verdicts, near_duplicate_groups, document_signatures),
+    "Training sets": (source_mix, token_round_trip, chat_sequences, shard_documents),
+}
+
+
 def _is_junk() -> Column:
     return QualityRules().any_failed() | F.col("text").rlike(rf"(?i)\b(?:{'|'.join(SPAM_WORDS)})\b")

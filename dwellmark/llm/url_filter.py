@@ -114,7 +114,7 @@ def judge_urls(pages: DataFrame, tree: TemplateTree, rules: Sequence[UrlRule] =
     dotted_host = F.concat(F.lit("."), "host")
     fitting = [
         F.when(dotted_host.endswith(f".{host}") & F.col("path").startswith(path), _ruling(host + path, F.lit(verdict)))
-        for verdict, host, path in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
+        for verdict, host, path in sorted(map(UrlRule._make, rules), key=lambda rule: -len(rule.host + rule.path))
     ]
     by_template = _ruling(None, F.when(F.col("rejected"), "block").otherwise("allow"))
     ruled = matched.withColumn("ruling", F.coalesce(*fitting, by_template)).select("*", "ruling.*")
