@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dwellmark.functions.columns import ident
 from dwellmark.operators.joins import attach
-from dwellmark.operators.ordering import BLOCK, Blocks, running_frame
+from dwellmark.operators.ordering import BLOCK, Blocks, fits_plain_window, running_frame
 from dwellmark.staging import Staged, stage
 
 # What a null needs to know: the nearest value on each side, and its position.
@@ -23,7 +23,10 @@ def interpolate(frame: DataFrame, columns: Sequence[str], order_by: Sequence[str
     Nulls after the last value repeat it; nulls before the first stay. The filled columns are doubles. ``order_by``
     must be unique.
     """
-    return Interpolation.plan(frame, columns, order_by, frame.count()).apply(frame)
+    rows = frame.count()
+    if fits_plain_window(frame.sparkSession, rows):
+        return Interpolation(columns, Blocks.single(order_by), None).apply(frame)
+    return Interpolation.plan(frame, columns, order_by, rows).apply(frame)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -46,7 +46,7 @@ class Blocks:
         """
         wanted = (fine_task_count if fine else task_count)(frame.sparkSession, rows)
         if wanted == 1:
-            return cls(order_by, F.array(), 1)
+            return cls.single(order_by)
         share = min(SAMPLES_PER_BLOCK * wanted, MOST_SAMPLES, rows) / rows
         sample = frame.select(_shortened_key(frame, order_by).alias("key")).sample(share, seed=0).distinct()
         ranges = sample.repartitionByRange(wanted, "key").withColumn("range", F.spark_partition_id())
@@ -55,6 +55,11 @@ class Blocks:
         as_json, cut_count = firsts.selectExpr(f"to_json({cuts})", f"size({cuts})").first()
         return cls(order_by, F.from_json(F.lit(as_json), ArrayType(sample.schema["key"].dataType)), cut_count + 1)
 
+    @classmethod
+    def single(cls, order_by: Sequence[str]) -> Blocks:
+        """The order without any cut."""
+        return cls(order_by, F.array(), 1)
+
     def assign(self, frame: DataFrame) -> DataFrame:
         """Add ``_block``, the number of cuts at or below the row's key, by binary search."""
         key = F.struct(*map(ident, self.order_by))
@@ -70,6 +75,11 @@ class Blocks:
         return numbered.repartitionById(self.count, BLOCK) if self.count > 1 else numbered
 
 
+def fits_plain_window(spark: SparkSession, rows: int) -> bool:
+    """Whether a table of this many rows is too small to be worth cutting into blocks."""
+    return rows <= PLAIN_WINDOW_SHARE * task_rows(spark)
+
+
 def with_running_totals(
     table: DataFrame | Staged,
     amounts: Sequence[str],
@@ -89,7 +99,7 @@ def with_running_totals(
     kept = list(map(ident, frame.columns))
     names = [(ident(amount), ident(f"running_{amount}"), ident(f"total_{amount}")) for amount in amounts]
     totals = [f"sum({amount}) OVER ({_partition(by)}) AS {total}" for amount, _, total in names]
-    if not fine and rows <= PLAIN_WINDOW_SHARE * task_rows(frame.sparkSession):
+    if not fine and fits_plain_window(frame.sparkSession, rows):
         so_far = [f"sum({amount}) OVER ({running_frame(by, order_by)}) AS {running}" for amount, running, _ in names]
         return frame.selectExpr(*kept, *so_far, *totals)
 
