@@ -20,7 +20,7 @@ from dwellmark.llm.bpe import tokenize
 from dwellmark.llm.host_rules import judge_documents
 from dwellmark.llm.importance import resample_documents
 from dwellmark.llm.mixing import mixed_documents, plan_mix
-from dwellmark.llm.rows import kept_documents
+from dwellmark.llm.rows import kept_documents, restore, set_aside
 from dwellmark.llm.simhash import SimHash, without_near_duplicates
 from dwellmark.llm.tables import read_corpus
 from dwellmark.llm.text import utf8
@@ -53,9 +53,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``; ``round_trips`` says that they decode to the text."""
-    tokens = tokenize(docs.withColumn("text_hash", F.xxhash64(utf8("text"))), load_vocabulary())
-    return tokens.withColumn("round_trips", F.xxhash64("decoded") == F.col("text_hash")).drop("text_hash", "decoded")
+    """Replace each text by its ``token_ids`` and ``n_tokens``; ``round_trips`` says that they decode to the text.
+
+    Given columns of these three names are replaced, and all others are kept.
+    """
+    texts = set_aside(docs, "text", text=F.col("text"), text_hash=F.xxhash64(utf8("text")))
+    tokens = tokenize(texts, load_vocabulary()).withColumn("round_trips", F.xxhash64("decoded") == F.col("text_hash"))
+    return restore(tokens, docs.drop("text"), "token_ids", "n_tokens", "round_trips")
 
 
 STAGES: list[tuple[str, Stage]] = [
