@@ -44,5 +44,12 @@ def test_each_stage_removes_what_was_planted_for_it_and_a_rerun_repeats_nothing(
     assert corpus_pipeline.run(spark, data_dir, data_dir).count() == len(tokens)
 
 
+def test_encoding_keeps_given_columns_that_share_a_name_with_its_working_ones(spark, tmp_path):
+    table = documents(spark, [(1, "a", None)]).selectExpr("*", "'own' AS text_hash", "7 AS decoded", "'x' AS n_tokens")
+    (row,) = corpus_pipeline.encode_tokens(spark, table, str(tmp_path)).collect()
+    given = {"doc_id": 1, "source": None, "text_hash": "own", "decoded": 7}
+    assert row.asDict() == given | {"token_ids": [64], "n_tokens": 1, "round_trips": True}
+
+
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
