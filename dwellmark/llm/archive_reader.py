@@ -67,7 +67,8 @@ def read_index(packages: DataFrame) -> DataFrame:
     """Per indexed record: ``url``, ``mime``, ``status``, ``digest``, and its ``package``, ``start`` and ``length``.
 
     An index is a CDXJ member of ``indexes/``, stored or deflated, and gzipped or not. ``start`` is null for a line that
-    points at no range of a stored member of ``archive/``.
+    points at no range of a stored member of ``archive/``. An index that cannot be read in full fails the job, and is
+    named, since its records would otherwise be lost unnoticed.
     """
     members = stage(list_members(packages))
     indexes = members.frame.where(F.col("name").rlike(r"\Aindexes/.*\.cdxj?(\.gz)?\z"))
@@ -135,29 +136,43 @@ def _read_directories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for member in _rows(batches):
-        with _open(member["package"]) as file:
-            start, end = member["data_start"], member["data_start"] + member["data_bytes"]
-            pieces = (file.read_at(min(SPAN_BYTES, end - at), at) for at in range(start, end, SPAN_BYTES))
-            if member["method"] != zip_directory.STORED:
-                pieces = _inflated(pieces, -zlib.MAX_WBITS)
-            if member["name"].endswith(".gz"):
-                pieces = _inflated(pieces, zlib.MAX_WBITS | 16)
-            unfinished = b""
-            for piece in itertools.chain(pieces, [b"\n"]):
+        unfinished = b""
+        try:
+            for piece in itertools.chain(_index_pieces(member), [b"\n"]):
                 *whole, unfinished = (unfinished + piece).split(b"\n")
                 if lines := [line.decode(errors="replace") for line in whole if line.strip() and line[:1] != b"!"]:
                     yield pa.record_batch({"package": [member["package"]] * len(lines), "line": lines})
+        except (ValueError, zlib.error) as error:
+            raise ValueError(f"{member['package']}, {member['name']}: {error}") from error
+
+
+def _index_pieces(member: dict) -> Iterator[bytes]:
+    """The plain bytes of an index member, at most a span at a time."""
+    if member["method"] not in (zip_directory.STORED, zip_directory.DEFLATED):
+        raise ValueError(f"ZIP method {member['method']} is neither stored nor deflated")
+    with _open(member["package"]) as file:
+        start, end = member["data_start"], member["data_start"] + member["data_bytes"]
+        pieces = (file.read_at(min(SPAN_BYTES, end - at), at) for at in range(start, end, SPAN_BYTES))
+        if member["method"] == zip_directory.DEFLATED:
+            pieces = _inflated(pieces, -zlib.MAX_WBITS)
+        if member["name"].endswith(".gz"):
+            pieces = _inflated(pieces, zlib.MAX_WBITS | 16)
+        yield from pieces
 
 
 def _inflated(pieces: Iterable[bytes], window_bits: int) -> Iterator[bytes]:
-    """Decompress a stream piece by piece. A gzipped index is usually many gzip members, one after another."""
-    inflater = zlib.decompressobj(window_bits)
+    """Decompress a stream a span at a time. A gzipped index is usually many gzip members, one after another."""
+    inflater = None
     for piece in pieces:
         while piece:
-            yield inflater.decompress(piece)
-            piece = inflater.unused_data
-            if inflater.eof:
+            if inflater is None or inflater.eof:
                 inflater = zlib.decompressobj(window_bits)
+            yield inflater.decompress(piece, SPAN_BYTES)
+            piece = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+    if inflater is not None:
+        yield inflater.flush()
+        if not inflater.eof:
+            raise ValueError("the compressed stream is cut short")
 
 
 def _read_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,11 +23,11 @@ class _Record(NamedTuple):
 
     def unpack(self, data: bytes, at: int) -> tuple[int, ...]:
         if not data.startswith(self.signature, at) or at + self.size > len(data):
-            raise ValueError(f"a ZIP record with the signature {self.signature!r} is missing or cut short")
+            raise ValueError(f"the ZIP record {self.signature or 'of extra fields'} is missing or cut short")
         return struct.unpack_from(self.layout, data, at)
 
     def read(self, file: pa.NativeFile, start: int) -> tuple[int, ...]:
-        return self.unpack(file.read_at(self.size, start), 0)
+        return self.unpack(_read_range(file, self.size, start), 0)
 
 
 _END = _Record(b"PK\x05\x06", "<12xIIH")
@@ -52,19 +52,30 @@ class Member(NamedTuple):
 
 
 def read_members(file: pa.NativeFile) -> Iterator[Member]:
-    """The members, in directory order. Raises ``ValueError`` if the file is no ZIP file, or is cut short."""
-    directory, at = file.read_at(*_directory_range(file)), 0
+    """The members, in directory order. Raises ``ValueError`` if the file is no ZIP file, is cut short or damaged."""
+    directory, at = _read_range(file, *_directory_range(file)), 0
     while at < len(directory):
         method, packed, plain, name_bytes, extra_bytes, comment_bytes, start = _DIRECTORY_ENTRY.unpack(directory, at)
         name_at = at + _DIRECTORY_ENTRY.size
         extra_at = name_at + name_bytes
         _, packed, start = _widened((plain, packed, start), directory[extra_at : extra_at + extra_bytes])
         # The local header has a name and extra fields of its own, which need not be as long as the directory's.
-        local_bytes = _LOCAL_HEADER.size + sum(_LOCAL_HEADER.read(file, start))
-        yield Member(directory[name_at:extra_at].decode(errors="replace"), method, start + local_bytes, packed)
+        data_start = start + _LOCAL_HEADER.size + sum(_LOCAL_HEADER.read(file, start))
+        _require_inside(file, packed, data_start)
+        yield Member(directory[name_at:extra_at].decode(errors="replace"), method, data_start, packed)
         at = extra_at + extra_bytes + comment_bytes
 
 
+def _require_inside(file: pa.NativeFile, length: int, start: int) -> None:
+    if start + length > file.size():
+        raise ValueError(f"the ZIP directory names {length} bytes at {start}, beyond the end of the file")
+
+
+def _read_range(file: pa.NativeFile, length: int, start: int) -> bytes:
+    _require_inside(file, length, start)
+    return file.read_at(length, start)
+
+
 def _directory_range(file: pa.NativeFile) -> tuple[int, int]:
     """The length and start of the central directory."""
     tail_bytes = min(file.size(), _ZIP64_LOCATOR.size + _END.size + _LONGEST_COMMENT)
@@ -89,7 +100,7 @@ def _widened(values: tuple[int, ...], extra: bytes) -> list[int]:
         field_id, field_bytes = _EXTRA_FIELD.unpack(extra, at)
         at += _EXTRA_FIELD.size
         if field_id == _ZIP64_EXTRA_ID:
-            wide = iter(struct.unpack_from(f"<{values.count(_SEE_ZIP64)}Q", extra, at))
+            wide = iter(_Record(b"", f"<{values.count(_SEE_ZIP64)}Q").unpack(extra[: at + field_bytes], at))
             return [next(wide) if value == _SEE_ZIP64 else value for value in values]
         at += field_bytes
     return list(values)
