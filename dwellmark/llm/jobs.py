@@ -14,14 +14,19 @@ from dwellmark.llm.bpe import tokenize
 from dwellmark.llm.chat import ChatTemplate, conversation_digests, format_conversations
 from dwellmark.llm.host_rules import MEASURES, QualityRules, judge_documents, text_measures
 from dwellmark.llm.importance import Resampling, resample_documents
+from dwellmark.llm.lexical_search import Ranking, rank_documents
 from dwellmark.llm.mixing import Mix, plan_mix
+from dwellmark.llm.personal_data import SpanModel, find_personal_data, redact
+from dwellmark.llm.personal_kinds import KINDS
 from dwellmark.llm.sharding import assign_shards, rendezvous_shard, write_shards
 from dwellmark.llm.simhash import SimHash, near_duplicates
+from dwellmark.llm.spelling import Spelling, group_variants, letter_runs
 from dwellmark.llm.tables import read_corpus
 from dwellmark.llm.text import utf8
 from dwellmark.llm.url_filter import TemplateLearning, TemplateTree, UrlRule, judge_urls
 from dwellmark.llm.vocabulary import load_vocabulary
 from dwellmark.llm.weighted_sampling import signature_text, with_signatures
+from dwellmark.sources import files
 from dwellmark.sources.outputs import run_folder, write_table
 from dwellmark.staging import stage
 
@@ -153,9 +158,41 @@ def quality_verdicts(spark: SparkSession, data_dir: str, rules: QualityRules = Q
     return judged.select("doc_id", *MEASURES, "base_failed", "kept", "host_rate")
 
 
+def spelling_variants(spark: SparkSession, data_dir: str, settings: Spelling = Spelling()) -> DataFrame:
+    """List the corpus's words, each with the far more frequent word that it is probably a misspelling of."""
+    return group_variants(letter_runs(read_corpus(spark, data_dir, "documents"), settings.shortest_word), settings)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str, ranking: Ranking = Ranking()) -> DataFrame:
+    """Find the documents that match each benchmark item best by BM25, which are those that may have leaked it."""
+    return rank_documents(read_corpus(spark, data_dir, "benchmark"), read_corpus(spark, data_dir, "documents"), ranking)
+
+
+def personal_data_report(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """List each document's personal data as ``kind:start:end``, with counts and a digest of the base spans."""
+    found = find_personal_data(read_corpus(spark, data_dir, "documents").select("doc_id", "text"), threshold=threshold)
+    base = "filter(spans, span -> span.is_base)"
+    counts = [f"bigint(size(filter({base}, s -> s.kind = '{k.name}'))) AS n_{k.name}" for k in KINDS if k.is_base]
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
+    lists = f"sha2({listed(base)}, 256) AS base_sha256", f"{listed('spans')} AS spans"
+    return found.selectExpr("doc_id", *counts, *lists)
+
+
+def redacted_documents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = 0.5
+) -> DataFrame:
+    """Write the documents with tags in place of their personal data, and record the labelers' reliabilities."""
+    documents, folder = read_corpus(spark, data_dir, "documents"), run_folder(spark, out_dir, "redacted_documents")
+    model = SpanModel.fit(documents)
+    files.write_record(spark, f"{folder}/reliabilities.json", model.reliabilities())
+    masked = documents.withColumn("text", redact("text", model.spans("text", threshold)))
+    return write_table(masked, f"{folder}/documents.parquet")
+
+
 JOB_GROUPS = {
     "Web pages": (archive_pages, url_verdicts),
     "Selection": (quality_selection, quality_verdicts, near_duplicate_groups, document_signatures),
+    "Content": (personal_data_report, redacted_documents, spelling_variants, benchmark_search),
     "Training sets": (source_mix, token_round_trip, chat_sequences, shard_documents),
 }
 

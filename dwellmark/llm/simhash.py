@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from dwellmark.functions.columns import ColumnLike
 from dwellmark.llm.bk_trees import BkForest
-from dwellmark.llm.components import connected_components, unite
 from dwellmark.llm.rows import ROW_KEY, each_once, findings, restore
 from dwellmark.llm.text import per_text
+from dwellmark.operators.components import connected_components
 from dwellmark.operators.joins import attach
 from dwellmark.staging import Staged, stage
 
@@ -171,6 +171,16 @@ def _search_shards(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             distinct, node_places = np.unique(forest.fingerprints, return_inverse=True)
             probe_places, leaders = np.searchsorted(distinct, probes), np.arange(len(distinct))
             for asking, nodes in forest.search(asked, probes, radius):
-                leaders = unite(leaders, probe_places[asking], node_places[nodes])
+                leaders = _unite(leaders, probe_places[asking], node_places[nodes])
             led = distinct[leaders] != distinct
             yield pa.record_batch({"a": distinct[leaders[led]], "b": distinct[led]})
+
+
+def _unite(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Given each position's smallest linked position, the same after linking ``left`` to ``right``."""
+    while (apart := leaders[left] != leaders[right]).any():
+        left, right = leaders[left[apart]], leaders[right[apart]]
+        np.minimum.at(leaders, np.maximum(left, right), np.minimum(left, right))
+        while (leaders != (jumped := leaders[leaders])).any():
+            leaders = jumped
+    return leaders

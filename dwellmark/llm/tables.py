@@ -11,6 +11,7 @@ from dwellmark.sources.tables import read_as_stored, spread_over_cores
 REQUIRED_COLUMNS = {
     "documents": ("doc_id", "text", "source"),
     "labels": ("doc_id", "quality"),
+    "benchmark": ("item_id", "text"),
     "pages": ("page_id", "url", "html"),
     "conversations": ("conv_id", "turn", "role", "text"),
 }

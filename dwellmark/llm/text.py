@@ -6,6 +6,7 @@ expressions and what ``bytes.split`` cuts at, so both sides agree. A null text i
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 from typing import Any
 
@@ -30,6 +31,11 @@ def utf8(text: ColumnLike) -> Column:
     return or_empty(text).cast("binary")
 
 
+def ascii_lower(text: ColumnLike) -> Column:
+    """The text with A to Z lower-cased, and no other letter."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def words(text: ColumnLike) -> Column:
     """The text's words, in order."""
     return F.regexp_extract_all(or_empty(text), F.lit(_WORD), 0)

@@ -8,8 +8,8 @@ import pytest
 import xxhash
 
 from dwellmark.llm import bk_trees
-from dwellmark.llm.components import connected_components
 from dwellmark.llm.simhash import SimHash, near_duplicates, near_links, without_near_duplicates
+from dwellmark.operators.components import connected_components
 from dwellmark.sources.tables import small_table
 from dwellmark.staging import stage
 from tests.llm.samples import documents, odd_documents, prose, unordered, with_clashing_columns, words_of
