@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dwellmark.functions.columns import ColumnLike, as_column
 from dwellmark.functions.text import has_text, word, words
 
+ADDRESS_PARTS = ("region", "road", "lot")
 # Last syllables of neighbourhood names.
 NEIGHBOURHOOD_ENDINGS = ("동", "가", "로")
 NEIGHBOURHOOD_WORD = 2
@@ -24,3 +25,8 @@ def relax_address(address: ColumnLike) -> Column:
     names_neighbourhood = F.right(word(address, NEIGHBOURHOOD_WORD), F.lit(1)).isin(*NEIGHBOURHOOD_ENDINGS)
     other_words = F.filter(words(address), lambda _, index: index != NEIGHBOURHOOD_WORD)
     return F.when(names_neighbourhood, F.array_join(other_words, " ")).otherwise(as_column(address))
+
+
+def address_numbers(address: ColumnLike) -> Column:
+    """The lot and street numbers in an address, such as ``12-3``, in order."""
+    return F.regexp_extract_all(address, F.lit("[0-9-]+"), 0)

@@ -21,6 +21,13 @@ def words(text: ColumnLike) -> Column:
     return F.regexp_extract_all(text, F.lit(f"{_NON_SPACE}+"), 0)
 
 
+def tidy(text: ColumnLike) -> Column:
+    """The text in Unicode's composed form (NFC), with single spaces between its words and none around them."""
+    # Spark has no function for this, but it ships the ICU library, which spares the texts a trip to Python.
+    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    return F.when(F.isnotnull(text), F.array_join(words(composed), " "))
+
+
 def word(text: ColumnLike, index: int) -> Column:
     """The word at a 0-based index, or null when the text is shorter."""
     skipped = f"{_NON_SPACE}++{_SPACE}++" * index

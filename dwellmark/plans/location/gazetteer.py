@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellmark.functions.addresses import compose_address, relax_address
+from dwellmark.functions.addresses import ADDRESS_PARTS, compose_address, relax_address
 from dwellmark.functions.geo import haversine_km, is_valid_point
 from dwellmark.operators.joins import attach, first_match
 from dwellmark.sources.outputs import run_folder, write_table
 from dwellmark.sources.schemas import SALE_KEY
 from dwellmark.sources.tables import read_sales, read_table
 
-ADDRESS_PARTS = ("region", "road", "lot")
-
 
 def with_listed_point(sales: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Add ``listed_lon`` and ``listed_lat`` from the first of four spellings of the address that the register knows.
