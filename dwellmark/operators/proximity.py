@@ -17,24 +17,23 @@ import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.functions.columns import named
-from dwellmark.functions.geo import EARTH_RADIUS_KM, arc_km, chord_km, is_valid_point, position_km
+from dwellmark.functions.geo import BOUNDARY_SLACK_KM, EARTH_RADIUS_KM, arc_km, chord_km, is_valid_point, position_km
+from dwellmark.functions.vectors import AXES
 from dwellmark.operators.joins import attach
 from dwellmark.sizing import task_count
 from dwellmark.staging import Staged, stage
 
 CELL_KM = 1.0
 CELL_GROWTH = 4
-# Keeps a place that lies exactly on a radius from falling outside it through rounding.
-BOUNDARY_SLACK_KM = 1e-11
 # Measuring a point costs about as much as handling this many ordinary rows; it sizes the tasks.
 ROWS_PER_POINT = 20
 
-_AXES = "xyz"
 _ROOT_CELL = "-1L"
 
 
@@ -55,18 +54,23 @@ class PlaceGrid:
         ]
         spots = reduce(DataFrame.union, tagged).where(is_valid_point()).groupBy("place_set", "lon", "lat").count()
         positions = spots.select("place_set", F.col("count").alias("copies"), *named(position_km()))
-        places = stage(positions, extent=F.expr(f"greatest({', '.join(f'max({a}) - min({a})' for a in _AXES)})"))
-        extent = places.metrics["extent"] or 0.0
-        levels = next(count for count in itertools.count(1) if CELL_KM * CELL_GROWTH**count >= extent)
+        return cls.lay_out(list(place_sets), positions.withColumn("extent", F.lit(0.0)))
+
+    @classmethod
+    def lay_out(cls, names: Sequence[str], positions: DataFrame) -> Self:
+        """Index rows of ``place_set``, ``copies``, ``x``, ``y`` and ``z`` that reach ``extent`` km from there."""
+        places = stage(positions, span=F.expr(f"greatest({', '.join(f'max({a}) - min({a})' for a in AXES)})"))
+        span = places.metrics["span"] or 0.0
+        levels = next(count for count in itertools.count(1) if CELL_KM * CELL_GROWTH**count >= span)
 
         ids = [*map(_cell_id, range(levels)), _ROOT_CELL]
         memberships = ", ".join(f"struct({own} AS child, {parent} AS cell)" for own, parent in itertools.pairwise(ids))
         cells = (
             places.frame.selectExpr("*", f"inline(array({memberships}))")
             .groupBy("place_set", "cell", "child")
-            .agg(*_bounding_box("box"), F.expr("min_by(struct(x, y, z), xxhash64(x, y, z)) AS witness"))
+            .agg(*_bounding_box("box", "extent"), F.expr("min_by(struct(x, y, z), xxhash64(x, y, z)) AS witness"))
         )
-        return cls(list(place_sets), places, stage(cells), levels)
+        return cls(names, places, stage(cells), levels)
 
     def measure(self, points: DataFrame, radii_km: Mapping[str, float]) -> Staged:
         """One row per distinct valid ``(lon, lat)`` of ``points``, with its ``point_rows`` and each set's measures.
@@ -81,17 +85,17 @@ class PlaceGrid:
         limits = {label: (chord_km(km) + BOUNDARY_SLACK_KM) ** 2 for label, km in radii_km.items()}
 
         in_reach = self._cells_in_reach(located, max(limits.values(), default=0.0))
-        point_gap = _squared([f"greatest(box_low_{a} - {a}, {a} - box_high_{a}, 0D)" for a in _AXES])
+        point_gap = _squared([f"greatest(box_low_{a} - {a}, {a} - box_high_{a}, 0D)" for a in AXES])
         nearby = (
             attach(located.repartition(tasks, "lon", "lat"), in_reach, ["tile"])
             .where(f"reach IS NULL OR {point_gap} <= reach")
-            .select(*point, *_AXES, "place_set", "cell")
+            .select(*point, *AXES, "place_set", "cell")
         )
-        places = self.places.select(
-            "place_set", "copies", F.expr(f"{_cell_id(0)} AS cell"), *[F.expr(f"{a} AS place_{a}") for a in _AXES]
-        )
-        pairs = attach(nearby, places, ["place_set", "cell"]).selectExpr(
-            *point, "place_set", "copies", f"{_squared([f'{a} - place_{a}' for a in _AXES])} AS squared_chord"
+        described = self.places.frame.drop("place_set", "copies").columns
+        shape = [F.col(name).alias(f"place_{name}") for name in described]
+        places = self.places.select("place_set", "copies", F.expr(f"{_cell_id(0)} AS cell"), *shape)
+        pairs = attach(nearby, places, ["place_set", "cell"]).select(
+            *point, "place_set", "copies", self._squared_chord().alias("squared_chord")
         )
 
         measures = []
@@ -109,14 +113,18 @@ class PlaceGrid:
         enriched = attach(marked, measured, ["lon", "lat", "_valid"], weight="point_rows", skip_null_keys=True)
         return enriched.drop("_valid", "point_rows")
 
+    def _squared_chord(self) -> Column:
+        """From a point's ``x``, ``y`` and ``z`` to a place, whose columns start with ``place_``."""
+        return F.expr(_squared([f"{a} - place_{a}" for a in AXES]))
+
     def _cells_in_reach(self, located: DataFrame, squared_radius: float) -> DataFrame:
         """Per tile and set: the finest cells that can matter, and ``reach``, the squared distance that bounds them.
 
         No point of a tile is further from its nearest place than from any cell's witness. A cell whose whole box lies
         beyond the best such bound, and beyond the radius, is dropped along with everything inside it.
         """
-        gap = _squared([f"greatest(box_low_{a} - tile_high_{a}, tile_low_{a} - box_high_{a}, 0D)" for a in _AXES])
-        to_witness = _squared([f"greatest(witness.{a} - tile_low_{a}, tile_high_{a} - witness.{a})" for a in _AXES])
+        gap = _squared([f"greatest(box_low_{a} - tile_high_{a}, tile_low_{a} - box_high_{a}, 0D)" for a in AXES])
+        to_witness = _squared([f"greatest(witness.{a} - tile_low_{a}, tile_high_{a} - witness.{a})" for a in AXES])
         reach = f"greatest(min({to_witness}) OVER (PARTITION BY tile, place_set), {squared_radius!r}D) AS reach"
         searched = ["tile", *_box_columns("tile"), "place_set"]
 
@@ -132,16 +140,16 @@ class PlaceGrid:
 def _cell_id(level: int) -> str:
     """SQL for one number that holds the level and, in 19 bits each, the cell's index on the three axes."""
     edge = CELL_KM * CELL_GROWTH**level
-    indexes = [f"shiftleft(floor(({a} + {EARTH_RADIUS_KM}D) / {edge}D), {19 * i})" for i, a in enumerate(_AXES)]
+    indexes = [f"shiftleft(floor(({a} + {EARTH_RADIUS_KM}D) / {edge}D), {19 * i})" for i, a in enumerate(AXES)]
     return f"({level << 57}L + {' + '.join(indexes)})"
 
 
 def _box_columns(prefix: str) -> list[str]:
-    return [f"{prefix}_{side}_{axis}" for side in ("low", "high") for axis in _AXES]
+    return [f"{prefix}_{side}_{axis}" for side in ("low", "high") for axis in AXES]
 
 
-def _bounding_box(prefix: str) -> list[Column]:
-    extremes = [f"{extreme}({axis})" for extreme in ("min", "max") for axis in _AXES]
+def _bounding_box(prefix: str, margin: str = "0") -> list[Column]:
+    extremes = [f"{extreme}({axis} {sign} {margin})" for extreme, sign in (("min", "-"), ("max", "+")) for axis in AXES]
     return [F.expr(f"{extreme} AS {name}") for extreme, name in zip(extremes, _box_columns(prefix))]
 
 

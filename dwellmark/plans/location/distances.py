@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dwellmark.functions.geo import haversine_km, is_valid_point
 from dwellmark.functions.sales import district
+from dwellmark.operators.courses import CourseGrid
 from dwellmark.operators.joins import attach
 from dwellmark.operators.proximity import PlaceGrid
 from dwellmark.plans.location.geocoding import located_sales, measure_sites, sales_at
@@ -27,6 +28,13 @@ def landmark_distances(spark: SparkSession, data_dir: str, names: Sequence[str]
     return sales_at(spark, data_dir, measure_sites(spark, data_dir, lay_out, radii_km={})).drop("name")
 
 
+def river_course_distance(spark: SparkSession, data_dir: str, name: str = "river") -> DataFrame:
+    """Measure each backfilled sale's distance to the river as a line, the stretches between its points included."""
+    points = read_table(spark, data_dir, "landmarks").where(F.col("landmark") == name)
+    lay_out = partial(CourseGrid.through, {name: points}, "point_id")
+    return sales_at(spark, data_dir, measure_sites(spark, data_dir, lay_out, radii_km={})).drop("name")
+
+
 def leader_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each backfilled sale's distance to its district's leading complex, whose price the others follow."""
     located = located_sales(spark, data_dir).withColumn("district", district())
