@@ -37,10 +37,21 @@ def build_once(spark: SparkSession, folder: str, build: Callable[[str], object])
         return marks[0].removesuffix(f"/{COMPLETE_MARK}")
     path = f"{folder}/try-{uuid.uuid4().hex}"
     build(path)
-    files.write_text(spark, f"{path}/{COMPLETE_MARK}", "")
+    mark_complete(spark, path)
     return path
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Say that a folder has been written in full."""
+    files.write_text(spark, f"{path}/{COMPLETE_MARK}", "")
+
+
+def latest_complete(spark: SparkSession, pattern: str) -> str | None:
+    """Of the complete folders that match a glob pattern, the last by name."""
+    marks = files.find(spark, f"{pattern}/{COMPLETE_MARK}")
+    return marks[-1].removesuffix(f"/{COMPLETE_MARK}") if marks else None
+
+
 def next_run(spark: SparkSession, folder: str) -> tuple[int, str]:
     """The number, from 1, and the path of a new run in a folder that keeps all earlier ones."""
     number = 1 + max((int(path.rsplit("-", 1)[1]) for path in files.find(spark, f"{folder}/run-[0-9]*")), default=0)
