@@ -1,14 +1,14 @@
-"""Linear interpolation along the order of a whole table."""
+"""Linear interpolation along the order of a whole table, or of each of its groups."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellmark.functions.columns import ident
+from dwellmark.functions.columns import ident, literal
 from dwellmark.operators.joins import attach
 from dwellmark.operators.ordering import BLOCK, Blocks, fits_plain_window, running_frame
 from dwellmark.staging import Staged, stage
@@ -17,16 +17,19 @@ from dwellmark.staging import Staged, stage
 _NEIGHBOURS = ("before", "before_at", "after", "after_at")
 
 
-def interpolate(frame: DataFrame, columns: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def interpolate(
+    table: DataFrame | Staged, columns: Sequence[str], order_by: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """Fill each column's nulls on the straight line between the nearest values before and after, by row position.
 
-    Nulls after the last value repeat it; nulls before the first stay. The filled columns are doubles. ``order_by``
-    must be unique.
+    Nulls after the last value repeat it; nulls before the first stay. The filled columns are doubles. Each group of
+    ``by``, where null is a value like any other, is filled from its own rows alone, and may be of any size. Rows that
+    tie in ``order_by`` have no position, and fail the job.
     """
-    rows = frame.count()
+    frame, rows = (table.frame, table.rows) if isinstance(table, Staged) else (table, table.count())
     if fits_plain_window(frame.sparkSession, rows):
-        return Interpolation(columns, Blocks.single(order_by), None).apply(frame)
-    return Interpolation.plan(frame, columns, order_by, rows).apply(frame)
+        return Interpolation(columns, Blocks.single([*by, *order_by]), None, by).apply(frame)
+    return Interpolation.plan(frame, columns, order_by, rows, by).apply(frame)
 
 
 @dataclass(frozen=True)
@@ -34,20 +37,24 @@ class Interpolation:
     """The two passes of :func:`interpolate`, for callers that change other columns in between.
 
     Each block of the order finds the neighbours that lie inside it. For the rest, ``outside`` tells it the nearest
-    value on either side of the block and how far off that is, so a gap may span any number of blocks.
+    value on either side of the block and how far off that is, so a gap may span any number of blocks. Groups lie one
+    after another in the order, and a value from outside counts only for the group that it belongs to.
     """
 
     columns: Sequence[str]
     blocks: Blocks
     outside: Staged | None
+    by: Sequence[str] = ()
 
     @classmethod
-    def plan(cls, frame: DataFrame, columns: Sequence[str], order_by: Sequence[str], rows: int) -> Interpolation:
+    def plan(
+        cls, frame: DataFrame, columns: Sequence[str], order_by: Sequence[str], rows: int, by: Sequence[str] = ()
+    ) -> Interpolation:
         """Cut the order into blocks and find their outside neighbours, from aggregates that shuffle no rows."""
-        blocks = Blocks.of(frame, order_by, rows)
+        blocks = Blocks.of(frame, [*by, *order_by], rows)
         if blocks.count == 1 or not columns:
-            return cls(columns, blocks, None)
-        return cls(columns, blocks, stage(_outside_neighbours(_block_edges(frame, blocks, columns), columns)))
+            return cls(columns, blocks, None, by)
+        return cls(columns, blocks, stage(_outside_neighbours(_block_edges(frame, blocks, columns), columns)), by)
 
     def apply(self, frame: DataFrame) -> DataFrame:
         """Fill a table that has the same rows as the one that was planned for."""
@@ -56,21 +63,27 @@ class Interpolation:
         # The other columns cross both sorts as one packed value, which is far cheaper to copy than each on its own.
         others = [name for name in frame.columns if name not in (*self.columns, *self.blocks.order_by)]
         packed = frame.withColumn("_others", F.struct(*map(ident, others))).drop(*others)
-        found = _with_positions(packed, self.blocks)
+        found, in_group = _with_positions(packed, self.blocks), self.blocks.order_by[len(self.by) :]
         for side in ("before", "after"):
-            window, nearest = running_frame([BLOCK], self.blocks.order_by, descending=side == "after"), []
+            window, nearest = running_frame([BLOCK, *self.by], in_group, descending=side == "after"), []
             for i, value in enumerate(_as_doubles(self.columns)):
                 nearest.append(f"last({value}, true) OVER ({window}) AS _{side}_{i}")
                 nearest.append(f"last(if({value} IS NULL, NULL, _at), true) OVER ({window}) AS _{side}_at_{i}")
             found = found.selectExpr("*", *nearest)
         if self.outside:
-            parts = [f"{part}_{i}" for part in _NEIGHBOURS for i in range(len(self.columns))]
-            anywhere = {f"_{part}": F.expr(f"coalesce(_{part}, _outside.{part})") for part in parts}
+            places = range(len(self.columns))
+            anywhere = {f"_{part}_{i}": self._anywhere(part, i) for part in _NEIGHBOURS for i in places}
             found = attach(found, self.outside, [BLOCK], weight="_length").withColumns(anywhere)
         results = {name: f"_others.{ident(name)}" for name in others}
         results |= {name: _on_the_line(name, i) for i, name in enumerate(self.columns)}
         return found.selectExpr(*[f"{results.get(name, ident(name))} AS {ident(name)}" for name in frame.columns])
 
+    def _anywhere(self, part: str, i: int) -> Column:
+        """A neighbour's value or position from inside the block or else, if it is of the row's group, from outside."""
+        key = f"_outside.{part.removesuffix('_at')}_key_{i}"
+        same_group = " AND ".join(["true", *[f"{key}.{ident(name)} <=> {ident(name)}" for name in self.by]])
+        return F.expr(f"coalesce(_{part}_{i}, if({same_group}, _outside.{part}_{i}, NULL))")
+
 
 def _on_the_line(column: str, i: int) -> str:
     before, before_at, after, after_at = (f"_{part}_{i}" for part in _NEIGHBOURS)
@@ -83,12 +96,16 @@ def _as_doubles(columns: Sequence[str]) -> list[str]:
 
 
 def _with_positions(frame: DataFrame, blocks: Blocks) -> DataFrame:
-    position = f"bigint(row_number() OVER ({running_frame([BLOCK], blocks.order_by)})) AS _at"
+    order = ", ".join(map(ident, blocks.order_by))
+    key, in_block = f"struct({order})", f"OVER (PARTITION BY {BLOCK} ORDER BY {order})"
+    complaint = literal(f"Cannot interpolate: several rows have the same {', '.join(blocks.order_by)}: ")
+    is_tied, fail = f"lag({key}) {in_block} <=> {key}", f"raise_error(concat({complaint}, string({key})))"
+    position = f"if({is_tied}, {fail}, bigint(row_number() {in_block})) AS _at"
     return blocks.gather(blocks.assign(frame)).selectExpr("*", position)
 
 
 def _block_edges(frame: DataFrame, blocks: Blocks, columns: Sequence[str]) -> DataFrame:
-    """Per block: its ``length``, and each column's last and first value with their positions in the block.
+    """Per block: its ``length``, and each column's last and first value with their keys and positions.
 
     One aggregation finds the values and their keys, and a second counts the rows up to each of those keys.
     """
@@ -99,6 +116,7 @@ def _block_edges(frame: DataFrame, blocks: Blocks, columns: Sequence[str]) -> Da
         for i, value in enumerate(_as_doubles(columns)):
             edges.append(f"{extreme}(if({value} IS NULL, NULL, struct(_key, {value} AS value))) AS edge_{side}_{i}")
             placed.append(f"first(edge_{side}_{i}.value) AS {side}_{i}")
+            placed.append(f"first(edge_{side}_{i}._key) AS {side}_key_{i}")
             placed.append(f"sum(int(_key <= edge_{side}_{i}._key)) AS {side}_at_{i}")
     per_block = numbered.groupBy(BLOCK).agg(F.expr("count(*) AS length"), *map(F.expr, edges))
     compared = attach(numbered.select(BLOCK, "_key"), per_block, [BLOCK], weight="length")
@@ -112,6 +130,7 @@ def _outside_neighbours(edges: DataFrame, columns: Sequence[str]) -> DataFrame:
         other_blocks = f"ORDER BY {BLOCK} {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         for i in range(len(columns)):
             nearest.append(f"last({side}_{i}, true) OVER ({other_blocks}) AS {side}_{i}")
+            nearest.append(f"last({side}_key_{i}, true) OVER ({other_blocks}) AS {side}_key_{i}")
             nearest.append(f"last(start + {side}_at_{i}, true) OVER ({other_blocks}) - start AS {side}_at_{i}")
     # One row per block, and the number of blocks is capped, so these windows need no partitioning.
     started = edges.selectExpr("*", f"sum(length) OVER ({running_frame([], [BLOCK])}) - length AS start")

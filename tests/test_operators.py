@@ -149,6 +149,25 @@ def test_interpolation_equals_pandas_also_across_empty_blocks(spark, either_plan
     assert_rows(interpolate(table, list(columns), ["part", "step"]), expected)
 
 
+def test_grouped_interpolation_equals_pandas_for_groups_that_span_blocks(spark, either_plan):
+    draw = np.random.default_rng(3)
+    sizes = {"long": 150, "empty": 45, None: 30, "short": 2, "lone": 1, **{f"g{number}": 7 for number in range(12)}}
+    rows = pd.DataFrame([(group, step) for group, size in sizes.items() for step in range(size)], columns=["g", "step"])
+    for name, share in (("sparse", 0.04), ("dense", 0.5)):
+        rows[name] = np.where((draw.random(len(rows)) < share) & (rows.g != "empty"), draw.random(len(rows)), np.nan)
+    filled = rows.groupby("g", dropna=False)[["sparse", "dense"]].transform(pd.Series.interpolate)
+
+    given, expected = (own.replace({np.nan: None}).to_numpy().tolist() for own in (rows, rows.assign(**filled)))
+    table = small_table(spark, given[::-1], {"g": "string", "step": "int", "sparse": "double", "dense": "double"})
+    assert_rows(interpolate(table, ["sparse", "dense"], ["step"], by=["g"]), expected)
+
+
+def test_interpolation_names_a_tie_in_its_order(spark, either_plan):
+    table = spark.range(60).selectExpr("'a' AS g", "if(id = 31, 30, id) AS step", "if(id % 2 = 0, id, NULL) AS value")
+    with pytest.raises(Exception, match=r"several rows have the same g, step: \{a, 30\}"):
+        interpolate(table, ["value"], ["step"], by=["g"]).collect()
+
+
 def great_circle(a, b):
     (lon_a, lat_a), (lon_b, lat_b) = map(np.radians, (a, b))
     h = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
