@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from typing import Any
 
 import numpy as np
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -26,7 +27,8 @@ from dwellmark.staging import stage
 
 # Directions in which the standardised features vary less than this are treated as exactly collinear.
 COLLINEARITY_TOLERANCE = 1e-11
-LASSO_SWEEPS = 1000
+# The moments of each part come to the driver, so more parts than this are refused.
+MOST_PARTS = 200_000
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,18 @@ class Moments:
             np.maximum(self.highest, other.highest),
         )
 
+    def standardised(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places of the features that vary, the root of each one's sum of squares, and their correlations."""
+        varying = np.flatnonzero(self.lowest[:-1] < self.highest[:-1])
+        scale = np.sqrt(self.products[varying, varying])
+        return varying, scale, self.products[np.ix_(varying, varying)] / np.outer(scale, scale)
+
+    def rmse(self, intercept: float, slopes: np.ndarray) -> float:
+        """The error that a line makes on these rows."""
+        residual = np.append(-slopes, 1.0)
+        spread = max(residual @ self.products @ residual / self.rows, 0.0)
+        return float(np.sqrt(spread + (residual @ self.mean - intercept) ** 2))
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -66,6 +80,10 @@ class LinearModel:
         """Add ``prediction``."""
         return sales.withColumn("prediction", self.output())
 
+    def rmse(self, moments: Moments) -> float:
+        """The error on the rows that have these moments."""
+        return moments.rmse(self.intercept, np.array(list(self.coefficients.values())))
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in a folder."""
         files.write_record(spark, f"{folder}/linear_model.json", asdict(self))
@@ -90,25 +108,34 @@ class LeastSquares:
             raise DataCheckError("There are no sales to fit on")
         return self.solve(parts[0])
 
-    def moments_by(self, sales: DataFrame, part: str) -> dict[int, Moments]:
+    def moments_by(self, sales: DataFrame, part: str) -> dict[Any, Moments]:
         """The moments of each value of ``part``, a column with few values such as a fold number."""
         values = [f"double({ident(name)})" for name in (*self.features, self.label)]
         pairs = [f"{first}, {second}" for first, second in itertools.combinations_with_replacement(values, 2)]
         statistics = [("avg", values), ("covar_pop", pairs), ("min", values), ("max", values)]
         arrays = [F.expr(f"array({', '.join(f'{name}({item})' for item in items)})") for name, items in statistics]
-        moments = {}
-        for key, rows, mean, covariances, lowest, highest in sales.groupBy(part).agg(F.count("*"), *arrays).collect():
+        found, moments = sales.groupBy(part).agg(F.count("*"), *arrays).take(MOST_PARTS + 1), {}
+        if len(found) > MOST_PARTS:
+            raise DataCheckError(f"{part} has more than {MOST_PARTS} values, too many to fit a model by")
+        for key, rows, mean, covariances, lowest, highest in found:
             upper = np.zeros((len(values), len(values)))
             upper[np.triu_indices(len(values))] = covariances
             products = rows * (upper + np.triu(upper, 1).T)
             moments[key] = Moments(rows, np.array(mean), products, np.array(lowest), np.array(highest))
         return moments
 
+    def weighted_moments(self, sales: DataFrame, weight: str, plain: Moments) -> Moments:
+        """The moments with each row counted by its positive ``weight``. Centring on the ``plain`` ones keeps digits."""
+        centred = [F.col(ident(name)) - mean for name, mean in zip((*self.features, self.label), plain.mean.tolist())]
+        terms = [*centred, *[first * second for first in centred for second in centred]]
+        total, *sums = sales.agg(F.sum(weight), *[F.sum(F.col(weight) * term) for term in terms]).first()
+        shift, squares = np.split(np.array(sums) / total, [len(centred)])
+        products = plain.rows * (squares.reshape(len(centred), -1) - np.outer(shift, shift))
+        return replace(plain, mean=plain.mean + shift, products=products)
+
     def solve(self, moments: Moments) -> LinearModel:
         """Solve the normal equations, on the standardised scale to keep them well conditioned."""
-        varying = np.flatnonzero(moments.lowest[:-1] < moments.highest[:-1])
-        scale = np.sqrt(moments.products[varying, varying])
-        correlations = moments.products[np.ix_(varying, varying)] / np.outer(scale, scale)
+        varying, scale, correlations = moments.standardised()
         solution = np.linalg.lstsq(correlations, moments.products[varying, -1] / scale, COLLINEARITY_TOLERANCE)[0]
         slopes = np.zeros(len(self.features))
         slopes[varying] = solution / scale
@@ -116,20 +143,6 @@ class LeastSquares:
         return LinearModel(intercept, dict(zip(self.features, slopes.tolist())), moments.rows)
 
 
-def lasso_from_moments(moments: Moments, penalty: float) -> np.ndarray:
-    """The coefficients of :func:`lasso_coefficients` for a few dense features, by coordinate descent."""
-    varying = np.flatnonzero(moments.lowest[:-1] < moments.highest[:-1])
-    scale = np.sqrt(moments.products[varying, varying])
-    correlations = moments.products[np.ix_(varying, varying)] / np.outer(scale, scale)
-    pull, weights = moments.products[varying, -1] / scale / np.sqrt(moments.rows), np.zeros(len(varying))
-    for feature in list(range(len(varying))) * LASSO_SWEEPS:
-        free = pull[feature] - correlations[feature] @ weights + weights[feature]
-        weights[feature] = np.sign(free) * max(abs(free) - penalty, 0.0)
-    coefficients = np.zeros(len(moments.mean) - 1)
-    coefficients[varying] = weights
-    return coefficients
-
-
 def lasso_coefficients(sales: DataFrame, amounts: Sequence[str], category: str, penalty: float) -> dict[str, float]:
     """Coefficients of an L1-penalised regression of ``label``, on the standardised scale; dropped features get 0.
 

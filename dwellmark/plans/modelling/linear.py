@@ -129,10 +129,14 @@ def recent_window_comparison(
     return ranked_table(spark, rows, columns, "window_rank", by="price_rmse")
 
 
+def lasso_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable sales that have all the amounts which the Lasso chooses from."""
+    complete = usable_sales(spark, data_dir, spread=True).where("floor IS NOT NULL")
+    return complete.withColumn("name_length", text_length("name"))
+
+
 def lasso_select(spark: SparkSession, data_dir: str, penalty: float = 0.01) -> DataFrame:
     """Find the features, single districts among them, that an L1-penalised regression drops as not worth having."""
-    complete = usable_sales(spark, data_dir, spread=True).where("floor IS NOT NULL")
-    sales = complete.withColumn("name_length", text_length("name"))
-    coefficients = lasso_coefficients(sales, LASSO_AMOUNTS, "district", penalty)
+    coefficients = lasso_coefficients(lasso_sales(spark, data_dir), LASSO_AMOUNTS, "district", penalty)
     rows = [(feature, coefficient, coefficient != 0) for feature, coefficient in coefficients.items()]
     return small_table(spark, rows, {"feature": "string", "coefficient": "double", "selected": "boolean"})
