@@ -74,7 +74,7 @@ def prepare_like(sales: DataFrame, features: Sequence[str], codes: DataFrame) ->
     """New sales as rows of a matrix with the given features, and that matrix's codes extended by their new labels.
 
     No sale is dropped, and gaps are interpolated among these sales alone. Other columns than the features, the key and
-    ``target`` are left out; a feature that the sales cannot supply fails the job.
+    ``target``, which stays as it is, are left out; a feature that the sales cannot supply fails the job.
     """
     table = _as_categories_and_amounts(clear_placeholders(sales, PLACEHOLDERS))
     used = [name for name in table.columns if name in features or name + CODE_SUFFIX in features]
@@ -98,7 +98,7 @@ def _write_matrices(spark: SparkSession, data_dir: str, max_null_count: int | No
     with_gaps = {column.column_name for column in screen if column.null_count}
 
     cleared = clear_placeholders(read_sales(spark, data_dir, spread=True), PLACEHOLDERS)
-    table = _as_categories_and_amounts(cleared).drop(*too_empty)
+    table = _as_categories_and_amounts(cleared).drop(*too_empty).fillna(0, ["target"])
     gappy_amounts = [name for name in numeric_columns(table, excluding=["target"]) if name in with_gaps]
 
     def encode() -> DataFrame:
@@ -122,7 +122,6 @@ def _as_categories_and_amounts(sales: DataFrame) -> DataFrame:
     derived = {
         **{name: F.expr(f"double({name})") for name in amounts},
         **{name: F.expr(f"string(try_cast({name} AS BIGINT))") for name in CODE_COLUMNS},
-        "target": F.expr("coalesce(target, 0)"),
         "district": district(),
         "neighbourhood": neighbourhood(),
         "year": F.expr("substr(string(contract_ym), 1, 4)"),

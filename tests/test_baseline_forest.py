@@ -108,6 +108,8 @@ def test_a_delivery_is_priced_accurately_by_the_saved_forest(spark, medium_data,
     priced = delivery_pricing(spark, medium_data, str(tmp_path), saved.path).toPandas().sort_values("line_id")
     lines = run_sql(medium_data, sql_definition("accepted_lines")).df().sort_values("line_id")
     assert priced.line_id.tolist() == lines.line_id.tolist()
+    assert np.array_equal(priced.actual, lines.target.astype(float), equal_nan=True)
+    assert priced.actual.isna().any() and (priced.actual == 0).any()
     assert np.allclose(priced.households, lines.households.interpolate(), equal_nan=True)
     assert [int(row["price"]) for row in csv_rows(tmp_path)] == priced.prediction.astype(int).tolist()
     q1, q3 = train.area.quantile([0.25, 0.75])
@@ -131,3 +133,13 @@ def test_unseen_labels_follow_the_saved_codes_and_no_training_table_is_needed(sp
     extended = spark.read.parquet(f"{tmp_path}/delivery_pricing/run-000001/codes")
     assert saved.codes().subtract(extended).isEmpty()
     assert extended.count() == extended.select("column_name", "code").distinct().count()
+
+
+def test_several_files_are_one_delivery_with_one_order(spark, medium_data, out_dir, tmp_path):
+    saved = baseline_run(spark, medium_data, str(out_dir))
+    # Made-up lines whose gap in the floors spans the two files.
+    for name, floors in {"train_a.csv": ("1", "2", ""), "train_b.csv": ("", "8", "3")}.items():
+        (tmp_path / name).write_text("\n".join(["header", *[deal_line(floor=floor) for floor in floors]]))
+    priced = delivery_pricing(spark, str(tmp_path), f"{tmp_path}/out", saved.path, [f"{tmp_path}/*.csv"])
+    assert sorted(priced.select("line_id", "floor").collect()) == [(2, 1), (3, 2), (4, 4), (6, 6), (7, 8), (8, 3)]
+    assert [row["file_name"] for row in csv_rows(tmp_path / "out")] == ["train_a.csv"] * 3 + ["train_b.csv"] * 3
