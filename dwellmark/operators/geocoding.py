@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property, partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellmark.concurrency import run_together
@@ -35,6 +35,9 @@ class AddressService(Protocol):
     def begin(self, spark: SparkSession, folder: str | None) -> Enquiry:
         """Start a run of requests. What the service needs to remember goes into ``folder``, or else into a new one."""
 
+    def settle(self, requests: DataFrame) -> tuple[DataFrame, bool]:
+        """Ask once for each distinct ``address``: its row of :func:`settle_requests`, and whether quota was refused."""
+
 
 class Enquiry(Protocol):
     """One run of requests to a service, which is ``refused`` once the allowance is used up."""
@@ -67,6 +70,10 @@ class RecordedReplies:
         """The whole log is settled once and then serves every request."""
         return self._settled
 
+    def settle(self, requests: DataFrame) -> tuple[DataFrame, bool]:
+        """The part of the settled log that was asked for."""
+        return attach(self._settled.frame, requests, ["address"], "left_semi", weight=F.lit(1)), False
+
 
 def with_full_address(sales: DataFrame) -> DataFrame:
     """Add ``full_address`` to the sales that need a lookup, those without ``lon``: by road if known, else by lot."""
@@ -159,6 +166,31 @@ def resolve_addresses(
     )
 
 
+def ask_in_turn(places: DataFrame, spellings: Mapping[str, Column], enquiry: Enquiry) -> DataFrame:
+    """Ask for each row's spellings in order until one hits; add ``outcome``, ``lon``, ``lat`` and ``spellings_tried``.
+
+    A spelling that is null, or equals an earlier one of its row, is skipped. The outcome names the spelling that hit.
+    Without a hit it is ``deferred`` if a request stayed open, ``failed`` if all missed, and else ``no_address``.
+    """
+    untried = "'no_address' AS outcome", "double(NULL) AS lon", "double(NULL) AS lat", "0 AS spellings_tried"
+    rows = places.withColumn("_spellings", F.array(*spellings.values())).selectExpr("*", *untried)
+    for position, name in enumerate(spellings):
+        spelling = F.col("_spellings")[position]
+        is_due = F.isnull("lon") & (F.array_position("_spellings", spelling) == position + 1)
+        asking = stage(rows.withColumn("_asked", F.when(is_due, spelling))).frame
+        outcome = (
+            F.when(F.isnull("_asked"), F.col("outcome"))
+            .when(F.col("_reply_kind") == "hit", name)
+            .when(F.isnull("_reply_kind") | (F.col("outcome") == "deferred"), "deferred")
+            .otherwise("failed")
+        )
+        point = {axis: F.coalesce(axis, f"_reply_{axis}") for axis in ("lon", "lat")}
+        progress = {"outcome": outcome, "spellings_tried": F.expr("spellings_tried + int(isnotnull(_asked))"), **point}
+        answered = attach(asking, _ask(enquiry, asking, "_asked", "_reply"), ["_asked"], skip_null_keys=True)
+        rows = answered.withColumns(progress).select(*rows.columns)
+    return rows.drop("_spellings")
+
+
 def fill_coordinates(addressed: DataFrame, outcomes: DataFrame | Staged) -> DataFrame:
     """Give sales with a ``full_address`` the coordinates found for it, and every sale a ``source``.
 

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmark.concurrency import run_together
-from dwellmark.functions.addresses import relax_address
+from dwellmark.functions.addresses import ADDRESS_PARTS, compose_address, relax_address
 from dwellmark.operators.geocoding import (
     ANY_MISS,
     AddressService,
     RecordedReplies,
+    ask_in_turn,
     backfill,
     classify_replies,
     fill_coordinates,
@@ -30,7 +31,7 @@ from dwellmark.operators.profiling import joint_null_counts
 from dwellmark.operators.proximity import PlaceGrid
 from dwellmark.sources import files
 from dwellmark.sources.csv import read_written_csv, write_csv
-from dwellmark.sources.geocoder import resolve_resumably
+from dwellmark.sources.geocoder import SAVE_EVERY, SavedEnquiry, resolve_resumably
 from dwellmark.sources.outputs import run_folder, write_routed
 from dwellmark.sources.schemas import SALE_KEY
 from dwellmark.sources.tables import read_sales, read_table, small_table
@@ -109,6 +110,29 @@ def continue_lookup(
     return resolve_resumably(_pending_addresses(spark, data_dir), service, folder)
 
 
+def geocode_spelling_cascade(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    service: AddressService | None = None,
+    save_every: int = SAVE_EVERY,
+) -> DataFrame:
+    """Locate each sale without ``lon`` by asking for its lot, its road and their relaxed forms, until one is known.
+
+    A spelling is asked for at most once, and only while a sale still needs it. Answers are stored in ``out_dir`` after
+    every ``save_every`` requests, and a rerun asks only for what is not stored. Saves follow one another, so raise that
+    number when calls are free, as in the replay of a large log.
+    """
+    by_lot, by_road = compose_address("region", "lot"), compose_address("region", "road")
+    spellings = {"lot": by_lot, "road": by_road}
+    spellings |= {"relaxed_road": relax_address(by_road), "relaxed_lot": relax_address(by_lot)}
+    folder = output_folder(spark, out_dir, "geocode_spelling_cascade")
+    enquiry = SavedEnquiry(spark, service or recorded_service(spark, data_dir), folder, save_every)
+    unlocated = read_sales(spark, data_dir).where(F.isnull("lon")).select(*SALE_KEY, *ADDRESS_PARTS)
+    found = ask_in_turn(unlocated.groupBy(*ADDRESS_PARTS).count(), spellings, enquiry)
+    return attach(unlocated, found, ADDRESS_PARTS, null_safe=True, weight="count").drop("count", *ADDRESS_PARTS)
+
+
 def coordinate_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, service: AddressService | None = None
 ) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,7 @@ from dwellmark.operators.geocoding import (
     settle_requests,
 )
 from dwellmark.operators.joins import attach
+from dwellmark.operators.ordering import with_row_numbers
 from dwellmark.sources import files
 from dwellmark.sources.outputs import VersionedTable, next_run
 from dwellmark.sources.tables import small_table
@@ -35,6 +38,8 @@ OUTCOME_COLUMNS = {
 ANSWER_COLUMNS = {"address": "string", "kind": "string", "lon": "double", "lat": "double", "replies_used": "bigint"}
 # Recorded in place of an HTTP status when a call raises anything but a network failure.
 FETCH_FAILED = 0
+# Answers are stored after at most this many requests, which bounds the paid calls that a stop can waste.
+SAVE_EVERY = 1000
 
 
 @dataclass(frozen=True)
@@ -51,10 +56,16 @@ class LiveService:
     connections: int = 4
     retry_seconds: float = 5.0
     saves: int = 16
+    save_every: int = SAVE_EVERY
 
     def begin(self, spark: SparkSession, folder: str | None) -> Enquiry:
         """Start a run that stores every answer by the address asked, and asks only for what is not stored."""
-        return _LiveEnquiry(self, VersionedTable(spark, output_folder(spark, folder, "answers"), ANSWER_COLUMNS))
+        return SavedEnquiry(spark, self, folder, self.save_every)
+
+    def settle(self, requests: DataFrame) -> tuple[DataFrame, bool]:
+        """Make the calls for the addresses, once, and give what they decide and whether quota was refused."""
+        replies = stage(self.replies(requests), refusals=F.count_if(F.col("http_status").isin(*QUOTA_STATUSES)))
+        return settle_requests(replies.frame).frame, replies.metrics["refusals"] > 0
 
     def replies(self, requests: DataFrame) -> DataFrame:
         """One row per call that is made for the addresses. Every evaluation of the result makes the calls."""
@@ -88,21 +99,49 @@ class LiveService:
         return replies.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS replied_at")
 
 
-@dataclass
-class _LiveEnquiry:
-    service: LiveService
-    stored: VersionedTable
-    refused: bool = False
+class SavedEnquiry:
+    """A run of requests that stores its answers in ``folder`` after every ``save_every`` addresses, at any size.
+
+    No address is asked for twice in a run, and none whose hit or miss an earlier run has stored.
+    """
+
+    def __init__(self, spark: SparkSession, service: AddressService, folder: str | None, save_every: int) -> None:
+        self.refused = False
+        self._service, self._save_every = service, save_every
+        self._stored = VersionedTable(spark, output_folder(spark, folder, "answers"), ANSWER_COLUMNS)
+        self._asked: list[DataFrame] = []
 
     def answers(self, requests: DataFrame) -> Staged:
-        if not self.refused:
-            unknown = attach(requests, self.stored.read().select("address"), ["address"], "left_anti", weight=F.lit(1))
-            refusals = F.count_if(F.col("http_status").isin(*QUOTA_STATUSES))
-            replies = stage(self.service.replies(unknown), refusals=refusals)
-            self.refused = replies.metrics["refusals"] > 0
-            if replies.rows > replies.metrics["refusals"]:
-                self.stored.commit(settle_requests(replies.frame).frame.where("kind IS NOT NULL"))
-        return stage(self.stored.read())
+        """The stored answers for distinct values of ``address``, after asking for those that are new."""
+        wanted = stage(requests)
+
+        def only_wanted(table: DataFrame) -> DataFrame:
+            return attach(table, wanted, ["address"], "left_semi", weight=F.lit(1))
+
+        if wanted.rows and not self.refused:
+            seen = only_wanted(reduce(DataFrame.union, self._asked, self._stored.read().select("address")))
+            self._ask(stage(attach(wanted.frame, seen, ["address"], "left_anti", weight=F.lit(1))))
+        return stage(only_wanted(self._stored.read()))
+
+    def _ask(self, requests: Staged) -> None:
+        self._asked.append(requests.frame)
+        for version, batch in enumerate(self._batches(requests), self._stored.latest_version() + 1):
+            answers, self.refused = self._service.settle(batch)
+            self._stored.commit(answers.where("kind IS NOT NULL"), version)
+            if self.refused:
+                return
+
+    def _batches(self, requests: Staged) -> Iterator[DataFrame]:
+        """Several batches are first written to a folder each, so that none has to scan the others."""
+        count, spark = math.ceil(requests.rows / self._save_every), requests.frame.sparkSession
+        if count <= 1:
+            yield from [requests.frame] * count
+            return
+        numbered = with_row_numbers(requests, "number", ["address"])
+        folder, batch = output_folder(spark, None, "requests"), f"(number - 1) DIV {self._save_every} AS batch"
+        numbered.selectExpr("address", batch).write.partitionBy("batch").parquet(folder)
+        for number in range(count):
+            yield spark.read.schema("address string").parquet(f"{folder}/batch={number}")
 
 
 def resolve_resumably(
@@ -114,8 +153,8 @@ def resolve_resumably(
     """Resolve the addresses that the outcome table in ``folder`` has not settled yet, and return that table.
 
     The addresses are hashed into as many buckets as the service has ``saves``, however many they are, and outcomes are
-    stored after each bucket. A stop thus costs at most one bucket. Failed addresses count as settled; deferred ones
-    are taken up by the next run. After a refusal, all remaining buckets are deferred in one write.
+    stored after each bucket; a live service stores its answers more often still. Failed addresses count as settled;
+    deferred ones are taken up by the next run. After a refusal, all remaining buckets are deferred in one write.
     """
     spark = addresses.sparkSession
     table = VersionedTable(spark, f"{folder}/outcomes", OUTCOME_COLUMNS, key=["full_address"])

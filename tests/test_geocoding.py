@@ -11,6 +11,7 @@ from dwellmark.plans.location.geocoding import (
     coordinate_backfill,
     geocode_addresses,
     geocode_reply_parse,
+    geocode_spelling_cascade,
 )
 from dwellmark.sources.geocoder import LiveService
 from dwellmark.sources.schemas import TABLES
@@ -145,3 +146,34 @@ def test_backfill_keeps_deferred_sales_and_fills_them_on_the_next_run(spark, dat
     assert csv_rows(written / "no_address") == []
     counts = record(written, "missing_coordinates.json")["counts"]
     assert {row["stage"]: row["lon_nulls"] for row in counts if row["is_test"] == 0} == {"before": 12, "after": 0}
+
+
+def test_spellings_are_asked_in_turn_once_each_and_only_while_needed(spark, tmp_path):
+    empty = (200, '{"documents": []}')
+    replies = dict.fromkeys(["시 구 가동 2", "시 구 가동 3", "시 구 가동 길 3", "시 구 길 3", "시 구 4"], [empty])
+    replies |= {"시 구 가동 1": [hit("1", "1")], "시 구 가동 길 2": [hit("2", "2")], "시 구 3": [hit("3", "3")]}
+    expected = {
+        ("시 구 가동", "1", "길 1"): ("lot", 1.0, 1),
+        ("시 구 가동", "2", "길 2"): ("road", 2.0, 2),
+        ("시 구 가동", "3", "길 3"): ("relaxed_lot", 3.0, 4),
+        ("시 구", "4", "길 3"): ("failed", None, 2),
+        ("시 구", " ", None): ("no_address", None, 0),
+    }
+    sales = [sale(n, region=region, lot=lot, road=road) for n, (region, lot, road) in enumerate(expected)]
+    write_input(tmp_path, "deals_test", [sale(0, lon=127.0)])
+    service = scripted_service(replies, tmp_path / "calls")
+    found = geocode_spelling_cascade(spark, write_input(tmp_path, "deals_train", sales), service=service)
+    assert_rows(found.select("outcome", "lon", "spellings_tried"), list(expected.values()))
+    assert sorted((tmp_path / "calls").read_text(encoding="utf-8").splitlines()) == sorted(replies)
+
+
+def test_a_stop_wastes_no_more_calls_than_lie_between_two_saves(spark, tmp_path, stop_once):
+    data = write_roads(tmp_path / "in", [("시 구", f"길 {number}") for number in range(18)])
+    service = scripted_service({f"시 구 길 {number}": [hit("1", "2")] for number in range(18)}, tmp_path / "calls")
+    stop_once("answers/changes-00000002")
+    with pytest.raises(InterruptedError):
+        geocode_spelling_cascade(spark, data, str(tmp_path), service, save_every=5)
+    found = geocode_spelling_cascade(spark, data, str(tmp_path), service, save_every=5)
+    assert [row.outcome for row in found.collect()] == ["road"] * 18
+    calls = Counter((tmp_path / "calls").read_text(encoding="utf-8").splitlines())
+    assert Counter(calls.values()) == {1: 13, 2: 5}
