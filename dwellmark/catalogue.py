@@ -6,10 +6,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from dwellmark.plans.features import basic, market, revisions, table
+from dwellmark.plans.features import basic, history, market, refresh, revisions, table
 from dwellmark.plans.ingest import deliveries, landing, statistics
-from dwellmark.plans.location import clusters, distances, gazetteer, geocoding, transport
-from dwellmark.plans.modelling import baseline, comparisons, delivery, final, linear, recipe, trees
+from dwellmark.plans.location import clusters, complexes, distances, gazetteer, geocoding, matching, transport
+from dwellmark.plans.modelling import (
+    baseline,
+    comparisons,
+    delivery,
+    final,
+    linear,
+    ordered,
+    penalties,
+    recipe,
+    shift,
+    trees,
+)
 from dwellmark.plans.preparation import cleaning, encoding, gaps, matrix, splits
 from dwellmark.plans.profiling import completeness, distributions, estimates
 from dwellmark.plans.quality import audits, rules
@@ -57,18 +68,22 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         geocoding.lookup_addresses,
         geocoding.geocode_reply_parse,
         geocoding.geocode_addresses,
+        geocoding.geocode_spelling_cascade,
         geocoding.continue_lookup,
         geocoding.coordinate_backfill,
         geocoding.geocode_rejects,
         geocoding.coordinate_null_counts,
         gazetteer.gazetteer_backfill,
         gazetteer.location_audit,
+        matching.address_similarity_match,
+        complexes.complex_resolution,
         transport.transport_features,
         transport.geocoded_transport_features,
         transport.transport_profile_by_name,
         transport.transport_name_conflicts,
         transport.transit_score,
         distances.landmark_distances,
+        distances.river_course_distance,
         distances.leader_distance,
         clusters.location_clusters,
     ),
@@ -78,11 +93,14 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         basic.calendar_features,
         basic.complex_features,
         basic.interaction_features,
+        history.complex_price_history,
+        ordered.ordered_target_encoding,
         market.deal_rate_features,
         market.deal_population_features,
         revisions.rate_revision_merge,
         table.feature_table,
         table.raw_to_features_run,
+        refresh.refresh_features,
     ),
     "Preparation": (
         cleaning.sparse_column_screen,
@@ -115,7 +133,10 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         linear.time_series_validation,
         linear.recent_window_comparison,
         linear.lasso_select,
+        penalties.lasso_penalty_path,
+        shift.shift_weighted_fit,
         trees.boosted_price_model,
+        ordered.early_stopped_boosting,
         trees.boosted_time_series_validation,
         trees.voting_ensemble,
         trees.stacking_ensemble,
@@ -127,6 +148,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         final.final_ensemble_submission,
         recipe.recipe_tuning,
         recipe.recipe_submission,
+        delivery.final_models_pricing,
     ),
     "Streaming": (
         enrichment.stream_deal_features,

@@ -43,6 +43,10 @@ def test_job_matches_its_definition(comparisons, name):
         "cancellation_conflicts",
         "complex_features",
         "area_box_stats",
+        "ordered_target_encoding",
+        "address_similarity_match",
+        "complex_price_history",
+        "geocode_spelling_cascade",
     ],
 )
 def test_job_matches_its_definition_with_the_plans_for_large_tables(comparisons_at_scale, name):
