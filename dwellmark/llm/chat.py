@@ -27,10 +27,13 @@ from dwellmark.llm.bpe import encode_apart
 from dwellmark.llm.text import or_empty
 from dwellmark.llm.vocabulary import Vocabulary
 from dwellmark.operators.joins import attach
-from dwellmark.operators.ordering import with_row_numbers
+from dwellmark.operators.ordering import with_running_totals
 from dwellmark.staging import stage
 
 SEQUENCE_KEY = ("conv_id", "part", "parts")
+PART_BYTES = 2**20
+# What a turn is reckoned to take in a part besides its role and text.
+_TURN_OVERHEAD_BYTES = 32
 _TURN_ORDER = ("unnumbered", "turn", "role", "text")
 _TURN_TEXTS = ("role", "text", "learned")
 _READ_BACK = {"formatted_chars": pa.int64(), "turns": pa.list_(pa.struct(dict.fromkeys(_TURN_TEXTS, pa.string())))}
@@ -85,20 +88,25 @@ class ChatTemplate:
 
 
 def format_conversations(
-    turns: DataFrame, vocabulary: Vocabulary, template: ChatTemplate = ChatTemplate(), most_turns: int = 1024
+    turns: DataFrame, vocabulary: Vocabulary, template: ChatTemplate = ChatTemplate(), part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """Per conversation: ``conv_id``, ``part``, ``parts``, ``input_ids``, ``loss_mask`` and the formatted ``text``.
 
-    A conversation of more than ``most_turns`` turns becomes several sequences, numbered from 0 in ``part``, so that
-    none outgrows a task. Turns go by ``turn`` with nulls last, and ties by role and text; repeated rows all stay. A
-    null role or text is an empty one, and rows without a ``conv_id`` form one conversation. Other columns are ignored,
-    and an empty table gives an empty result. The texts are shuffled once, before they are encoded.
+    So that no row outgrows a task, a conversation of more than ``part_bytes`` is stored in several rows, numbered from
+    0 in ``part``. They are only pieces: joined in that order, they give the same ids, mask and text at any part size.
+    No turn is cut, however long, so a part may exceed the size by its last turn.
+
+    Turns go by ``turn`` with nulls last, and ties by role and text; repeated rows all stay. A null role or text is an
+    empty one, and rows without a ``conv_id`` form one conversation. Other columns are ignored, and an empty table gives
+    an empty result. The texts are shuffled before they are encoded.
     """
-    role, text = (template.escape(or_empty(name)).alias(name) for name in ("role", "text"))
-    rows = _in_parts(turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", role, text), most_turns)
+    said = [template.escape(or_empty(name)).alias(name) for name in ("role", "text")]
+    size = (F.octet_length(F.concat_ws("", "role", "text")).cast("bigint") + _TURN_OVERHEAD_BYTES).alias("bytes")
+    rows = _in_parts(turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", *said, size), part_bytes)
     gathered = rows.groupBy(*SEQUENCE_KEY).agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"))
     of_turns = F.flatten(F.transform("turns", lambda turn: _turn_segments(turn, template)))
-    segmented = gathered.select(*SEQUENCE_KEY, F.array_prepend(of_turns, _segment(template.begin)).alias("segments"))
+    opening = F.array_repeat(_segment(template.begin), (F.col("part") == 0).cast("int"))
+    segmented = gathered.select(*SEQUENCE_KEY, F.concat(opening, of_turns).alias("segments"))
 
     @F.arrow_udf("struct<input_ids: array<int>, loss_mask: array<boolean>>")
     def encode_texts(sequences: pa.Array) -> pa.Array:
@@ -145,17 +153,22 @@ def conversation_digests(
     return texts.mapInArrow(partial(_digests, to_arrow_schema(schema)), schema)
 
 
-def _in_parts(rows: DataFrame, most_turns: int) -> DataFrame:
-    """Add ``part`` and ``parts``. Only the turns of overlong conversations have to be numbered for that."""
-    overlong = stage(rows.groupBy("conv_id").agg(F.count("*").alias("length")).where(F.col("length") > most_turns))
+def _in_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
+    """Add ``part`` and ``parts``. Only the turns of overlong conversations need a running total for that."""
+    sizes = rows.groupBy("conv_id").agg(F.count("*").alias("length"), F.sum("bytes").alias("size"))
+    overlong = stage(sizes.where(F.col("size") > part_bytes))
     short = attach(rows, overlong, ["conv_id"], "left_anti", null_safe=True, weight="length") if overlong.rows else rows
     whole = short.selectExpr("*", "0L AS part", "1L AS parts")
     if not overlong.rows:
         return whole
-    long_ones = attach(rows, overlong, ["conv_id"], "inner", null_safe=True, weight="length")
-    numbered = with_row_numbers(long_ones, "number", _TURN_ORDER, by=["conv_id"], fine=True)
-    part, parts = f"(number - 1) DIV {most_turns}", f"(length - 1) DIV {most_turns} + 1"
-    return whole.union(numbered.selectExpr(*rows.columns, part, parts))
+    long_ones = stage(attach(rows, overlong, ["conv_id"], "left_semi", null_safe=True, weight="length"))
+    summed = with_running_totals(long_ones, ["bytes"], _TURN_ORDER, by=["conv_id"], fine=True)
+    placed = stage(summed.withColumn("stretch", F.expr(f"(running_bytes - bytes) DIV {part_bytes}"))).frame
+    # A long turn leaves stretches in which no turn starts, so those that are used are numbered anew.
+    used = stage(placed.groupBy("conv_id", "stretch").agg(F.count("*").alias("length"), F.expr("1L AS one")))
+    numbered = with_running_totals(used, ["one"], ["stretch"], by=["conv_id"])
+    in_parts = attach(placed, numbered, ["conv_id", "stretch"], null_safe=True, weight="length")
+    return whole.union(in_parts.selectExpr(*rows.columns, "running_one - 1", "total_one"))
 
 
 def _segment(marker: str, text: Column | str = "", learned: Column | bool = False) -> Column:

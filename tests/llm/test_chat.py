@@ -73,17 +73,27 @@ def test_odd_turns_are_read_back_as_they_were(spark, vocabulary):
         assert row.turns == [(role, text, text if role == "assistant" else "") for role, text in given]
 
 
-def test_a_long_conversation_is_cut_into_parts_and_digested_whole(spark, vocabulary, either_plan):
-    sequences = format_conversations(small_table(spark, TURNS[::-1], TURN_COLUMNS), vocabulary, most_turns=4)
-    rows = sequences.collect()
-    assert sorted((row.part, row.parts) for row in rows if row.conv_id == 3) == [(part, 13) for part in range(13)]
-    expected = [
-        (*expected_digests(conv_id), sum(len(row.text) for row in rows if row.conv_id == conv_id))
-        for conv_id in (1, 2, 3, None)
-    ]
+def test_parts_are_bounded_in_bytes_and_join_to_the_uncut_sequence(spark, vocabulary, either_plan):
+    turns = small_table(spark, TURNS[::-1], TURN_COLUMNS)
+    uncut = format_conversations(turns, vocabulary).collect()
+    sequences = format_conversations(turns, vocabulary, part_bytes=120)
+    rows = sorted(sequences.collect(), key=lambda row: row.part)
+    for whole in uncut:
+        parts = [row for row in rows if row.conv_id == whole.conv_id]
+        assert [(row.part, row.parts) for row in parts] == [(part, len(parts)) for part in range(len(parts))]
+        for name in ("input_ids", "loss_mask", "text"):
+            assert [item for row in parts for item in row[name]] == list(whole[name])
+    assert max(len(row.text.encode()) for row in rows if row.conv_id == 3) < 2 * 120
+    expected = [(*expected_digests(row.conv_id), len(row.text)) for row in uncut]
     assert unordered(conversation_digests(sequences, vocabulary).collect()) == unordered(expected)
 
 
+def test_turns_larger_than_a_part_leave_no_gap_in_the_numbering(spark, vocabulary):
+    turns = small_table(spark, TURNS[:4], TURN_COLUMNS)
+    parts = format_conversations(turns, vocabulary, part_bytes=1).select("part", "parts")
+    assert sorted(parts.collect()) == [(part, 4) for part in range(4)]
+
+
 def test_escaping_leaves_no_control_string_and_is_reversible(spark):
     template = ChatTemplate(begin="<<s>", markers={"user": ("<s>", "s><")}, escape_mark="\\")
     texts = ["<<s><<s>", "\\", "<\\s>", "a\\\nb", "<s><s><"]
