@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from dwellmark.errors import DataCheckError
 from dwellmark.llm import warc, zip_directory
 from dwellmark.operators.joins import attach
 from dwellmark.sizing import MOST_TASKS
@@ -67,17 +68,21 @@ def read_index(packages: DataFrame) -> DataFrame:
     """Per indexed record: ``url``, ``mime``, ``status``, ``digest``, and its ``package``, ``start`` and ``length``.
 
     An index is a CDXJ member of ``indexes/``, stored or deflated, and gzipped or not. ``start`` is null for a line that
-    points at no range of a stored member of ``archive/``. An index that cannot be read in full fails the job, and is
-    named, since its records would otherwise be lost unnoticed.
+    points at no range of a stored member of ``archive/``. An index that cannot be read in full, or an archive that no
+    line points at, fails the job and is named, since its records would otherwise be lost unnoticed.
     """
     members = stage(list_members(packages))
     indexes = members.frame.where(F.col("name").rlike(r"\Aindexes/.*\.cdxj?(\.gz)?\z"))
     lines = indexes.mapInArrow(_read_lines, "package string, line string")
     entry = F.from_json(F.expr("substr(line, instr(line, ' {') + 1)"), _INDEX_ENTRY)
-    entries = lines.select("package", F.inline(F.array(entry)))
-    archives = members.where(F.col("name").startswith("archive/") & (F.col("method") == zip_directory.STORED))
+    entries = stage(lines.select("package", F.inline(F.array(entry)))).frame
     filename = F.expr("substr(name, length('archive/') + 1) AS filename")
-    named = archives.select("package", filename, "data_start", "data_bytes")
+    archives = members.where("startswith(name, 'archive/') AND data_bytes > 0").select("*", filename)
+    indexed = entries.select("package", "filename").distinct()
+    if lost := attach(archives.frame, indexed, ["package", "filename"], "left_anti", weight=F.lit(1)).first():
+        raise DataCheckError(f"No index of {lost.package} points at its archive {lost.name}")
+    stored = archives.where(F.col("method") == zip_directory.STORED)
+    named = stored.select("package", "filename", "data_start", "data_bytes")
     numbers = {name: F.col(name).try_cast("bigint") for name in ("offset", "length")}
     located = attach(entries.withColumns(numbers), named, ["package", "filename"])
     start = "if(offset >= 0 AND length BETWEEN 1 AND data_bytes - offset, data_start + offset, NULL) AS start"

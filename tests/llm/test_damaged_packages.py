@@ -2,7 +2,6 @@
 
 import gzip
 import io
-import struct
 import zipfile
 import zlib
 
@@ -12,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
+from dwellmark.errors import DataCheckError
 from dwellmark.llm import archive_reader
 from dwellmark.llm.zip_directory import read_members
 
@@ -55,6 +55,12 @@ def test_an_index_that_cannot_be_read_in_full_fails_the_job_by_name(spark, tmp_p
         archive_reader.read_index(archive_reader.find_packages(spark, str(tmp_path))).collect()
 
 
+def test_an_archive_without_an_index_fails_the_job_by_name(spark, tmp_path):
+    (tmp_path / "bare.wacz").write_bytes(zipped("archive/data.warc", b"some records"))
+    with pytest.raises(DataCheckError, match="bare.wacz points at its archive archive/data.warc"):
+        archive_reader.read_index(archive_reader.find_packages(spark, str(tmp_path)))
+
+
 def test_a_highly_compressed_index_is_inflated_in_bounded_pieces():
     blank_lines = b"\n" * 40 * archive_reader.SPAN_BYTES
     pieces = list(archive_reader._inflated([gzip.compress(blank_lines) * 2], zlib.MAX_WBITS | 16))
