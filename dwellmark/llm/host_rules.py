@@ -70,7 +70,8 @@ def judge_documents(
 
     A document is kept unless it breaks a base rule or its host is rejected by :func:`judge_hosts`. One without a host
     has a null ``host_rate`` and stands for itself. Repeated rows each count, and get the same verdict; an empty table
-    gives an empty result. The texts are read once and never shuffled.
+    gives an empty result. Texts of any length are read once, in full, and never shuffled. Other columns, whatever their
+    names, only tell rows apart.
     """
     measured = findings(documents, host=as_column(host), measures=text_measures("text"))
     outcomes = {"base_failed": rules.base_failed(), "failed": rules.any_failed()}

@@ -7,6 +7,8 @@ top k draws k documents without replacement, each in proportion to its weight.
 
 from __future__ import annotations
 
+import math
+import re
 import string
 import zlib
 from collections.abc import Iterator
@@ -29,6 +31,9 @@ from dwellmark.staging import Staged, stage
 _PUNCTUATION = string.punctuation.encode()
 _WORDS_ONLY = bytes(ord(" ") if code in _PUNCTUATION else code for code in range(256))
 _PUNCTUATION_ONLY = bytes(code if code in _PUNCTUATION else ord(" ") for code in range(256))
+# In UTF-8, a character of a script that is written without spaces: U+0E00 to U+0FFF (Thai, Lao, Tibetan), Myanmar,
+# Khmer, and U+3000 to U+9FFF (Chinese and Japanese).
+_UNSPACED = re.compile(rb"(?s)[\xe0-\xe9].(?<=\xe0[\xb8-\xbf]|\xe1[\x80-\x82\x9e\x9f]|[\xe3-\xe9].).")
 # 2**64 over the golden ratio: multiplying by it spreads any hash over the top bits.
 _SPREAD = 0x9E3779B97F4A7C15
 _PAIR_OFFSET = 2**40
@@ -67,10 +72,30 @@ class NgramRatio:
         return cls(log_ratios)
 
     def mean_log_ratio(self, text: ColumnLike) -> Column:
-        """The log ratio per n-gram of the whole text; 0 for a text that has none."""
+        """The log ratio per n-gram of the whole text; null for a text that has none."""
         return per_text(partial(_mean_log_ratio, self.log_ratios), pa.float64(), text)
 
 
+@dataclass(frozen=True)
+class TextJudge:
+    """Calls a text poor if its mean log ratio, in steps of 0.01, is at most ``cut``. It serves texts of any origin."""
+
+    model: NgramRatio
+    cut: float
+
+    @classmethod
+    def fit(cls, documents: DataFrame, labels: DataFrame, settings: Resampling = Resampling()) -> TextJudge:
+        """Fit the ratio as :func:`resample_documents` does, and cut where bad and good examples part best."""
+        marked = attach(documents.select("doc_id", "text"), _bounded_examples(labels, settings), ["doc_id"])
+        model = NgramRatio.fit(marked, F.col("good"), settings)
+        scored = marked.where("good IS NOT NULL").withColumn("log_ratio", model.mean_log_ratio("text"))
+        return cls(model, _best_cut(scored)[0])
+
+    def is_poor(self, text: ColumnLike) -> Column:
+        """The verdict; a text without n-grams is poor."""
+        return F.coalesce(F.round(self.model.mean_log_ratio(text), 2) <= self.cut, F.lit(True))
+
+
 def resample_documents(
     documents: DataFrame, labels: DataFrame, count: int | None = None, settings: Resampling = Resampling()
 ) -> DataFrame:
@@ -80,14 +105,15 @@ def resample_documents(
     document with both is bad. ``count`` documents are drawn; by default as many as score above the point that best
     parts the bad examples from the good, which is all of them unless there are examples of both kinds.
 
-    Null and empty texts have weight 1. Repeated rows get the same draw, and all rows tied with the last one drawn are
-    kept. An empty table gives an empty result. The texts are read twice and never shuffled.
+    Null, empty and blank texts have weight 0: they have no logarithm or draw, and are never kept. Repeated rows get the
+    same draw, and all rows tied with the last one drawn are kept. An empty table gives an empty result. Texts of any
+    length are read twice, in full, and never shuffled. Other columns, whatever their names, only tell rows apart.
     """
     examples = _bounded_examples(labels, settings)
     model = NgramRatio.fit(attach(documents.select("doc_id", "text"), examples, ["doc_id"]), F.col("good"), settings)
     scored = attach(findings(documents, log_ratio=model.mean_log_ratio("text")), examples, ["doc_id"])
     weighted = stage(scored.withColumn("log_weight", F.col("log_ratio") * settings.passage_ngrams))
-    return gumbel_top_k(weighted, _good_looking(weighted) if count is None else count, settings.seed)
+    return gumbel_top_k(weighted, _best_cut(weighted.frame)[1] if count is None else count, settings.seed)
 
 
 def gumbel_top_k(weighted: Staged, count: int, seed: int = 0) -> DataFrame:
@@ -97,19 +123,22 @@ def gumbel_top_k(weighted: Staged, count: int, seed: int = 0) -> DataFrame:
     """
     noise = -F.log(-F.log(uniform_from(F.xxhash64(F.lit(seed), *ROW_KEY))))
     drawn = weighted.select("*", (F.col("log_weight") + noise).alias("draw"))
-    if not 0 < count < drawn.rows:
-        return drawn.frame.withColumn("kept", F.lit(count > 0))
-    ranked = with_row_numbers(drawn.select(F.expr("-draw AS descending")), "place", ["descending"], fine=True)
-    last_draw = -ranked.where(F.col("place") == count).collect()[0].descending
-    return drawn.frame.withColumn("kept", F.col("draw") >= last_draw)
+    last_draw = -math.inf if count > 0 else math.inf
+    if 0 < count < drawn.rows:
+        descending = drawn.where("draw IS NOT NULL").select(F.expr("-draw AS descending"))
+        ranked = with_row_numbers(descending, "place", ["descending"], fine=True)
+        last_draw = max((-row.descending for row in ranked.where(F.col("place") == count).collect()), default=last_draw)
+    return drawn.frame.withColumn("kept", F.coalesce(F.col("draw") >= last_draw, F.lit(False)))
 
 
 def ngram_buckets(data: bytes, bucket_bits: int) -> np.ndarray:
     """The bucket of each word, each run of punctuation and each pair of neighbouring words.
 
     A pair is hashed by the difference of its words' hashes. All stutters, such as "the the", thus share one bucket.
+    In scripts that are written without spaces, each character is a word.
     """
-    word_hashes = np.fromiter(map(zlib.crc32, data.translate(_WORDS_ONLY).split()), np.uint64)
+    spaced = _UNSPACED.sub(rb" \g<0> ", data.translate(_WORDS_ONLY))
+    word_hashes = np.fromiter(map(zlib.crc32, spaced.split()), np.uint64)
     mark_hashes = np.fromiter(map(zlib.crc32, data.translate(_PUNCTUATION_ONLY).split()), np.uint64)
     hashes = np.concatenate([word_hashes, mark_hashes, np.diff(word_hashes) + _PAIR_OFFSET])
     return (hashes * _SPREAD >> (64 - bucket_bits)).astype(np.int64)
@@ -122,16 +151,17 @@ def _bounded_examples(labels: DataFrame, settings: Resampling) -> Staged:
     return stage(sampled.groupBy("doc_id").agg(F.bool_and("good").alias("good")))
 
 
-def _good_looking(weighted: Staged) -> int:
-    """The number of documents above the lowest cut that misjudges the fewest examples.
+def _best_cut(scored: DataFrame) -> tuple[float, int]:
+    """The lowest ``log_ratio`` that, as a cut, misjudges the fewest examples, and the number of rows above it.
 
     It is read from a histogram in steps of 0.01, whose length the range of a logarithm bounds.
     """
     counts = F.count("*"), F.count_if("good"), F.count_if(~F.col("good"))
-    histogram = sorted(weighted.frame.groupBy(F.round("log_ratio", 2)).agg(*counts).collect())
-    _, documents, good, bad = np.array([(0, 0, 0, 0), *histogram]).cumsum(axis=0).T
-    rejected = documents[np.argmax(bad - good)] if good[-1] else 0
-    return weighted.rows - int(rejected)
+    histogram = scored.groupBy(F.round("log_ratio", 2)).agg(*counts).collect()
+    steps = [(-math.inf, 0, 0, 0), *sorted(row for row in histogram if row[0] is not None)]
+    rows, good, bad = np.array([step[1:] for step in steps]).cumsum(axis=0).T
+    best = np.argmax(bad - good) if good[-1] else 0
+    return steps[best][0], int(rows[-1] - rows[best])
 
 
 def _count_buckets(bucket_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,6 +174,6 @@ def _count_buckets(bucket_bits: int, batches: Iterator[pa.RecordBatch]) -> Itera
     yield pa.record_batch({"bucket": seen, "raw": raw[seen], "target": target[seen]})
 
 
-def _mean_log_ratio(log_ratios: np.ndarray, data: bytes) -> float:
+def _mean_log_ratio(log_ratios: np.ndarray, data: bytes) -> float | None:
     buckets = ngram_buckets(data, len(log_ratios).bit_length() - 1)
-    return float(log_ratios[buckets].mean()) if len(buckets) else 0.0
+    return float(log_ratios[buckets].mean()) if len(buckets) else None

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmark.errors import DataCheckError
 from dwellmark.llm.archive_reader import read_index, read_records, resolve_revisits
 from dwellmark.llm.archive_writer import Packaging, write_archives
 from dwellmark.llm.bpe import tokenize
-from dwellmark.llm.chat import ChatTemplate, conversation_digests, format_conversations
-from dwellmark.llm.host_rules import MEASURES, QualityRules, judge_documents, text_measures
-from dwellmark.llm.importance import Resampling, resample_documents
+from dwellmark.llm.chat import PART_BYTES, ChatTemplate, conversation_digests, format_conversations
+from dwellmark.llm.host_rules import MEASURES, QualityRules, judge_documents
+from dwellmark.llm.importance import Resampling, TextJudge, resample_documents
 from dwellmark.llm.lexical_search import Ranking, rank_documents
 from dwellmark.llm.mixing import Mix, plan_mix
 from dwellmark.llm.personal_data import SpanModel, find_personal_data, redact
@@ -37,8 +37,6 @@ URL_RULES = (
     UrlRule("allow", "com", "/fr/"),
     UrlRule("block", "com", "/de/"),
 )
-# Words that mark a page as spam.
-SPAM_WORDS = ("bets", "betting", "casino", "payday", "pills", "poker", "porn", "viagra", "xxx")
 # What a reader of a page does not see: scripts, styles, tags and the names of entities.
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*+>|&#?\w++;"
 # The bytes that frame a record in a shard, as its size is reckoned.
@@ -51,10 +49,11 @@ def chat_sequences(
     out_dir: str | None = None,
     ranks_path: str | None = None,
     template: ChatTemplate = ChatTemplate(),
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Write the conversations as token ids with loss masks, and digest what can be read back from the files."""
     vocabulary = load_vocabulary(ranks_path)
-    sequences = format_conversations(read_corpus(spark, data_dir, "conversations"), vocabulary, template)
+    sequences = format_conversations(read_corpus(spark, data_dir, "conversations"), vocabulary, template, part_bytes)
     stored = write_table(sequences, run_folder(spark, out_dir, "chat_sequences"))
     return conversation_digests(stored, vocabulary, template)
 
@@ -102,6 +101,13 @@ def token_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None
     )
 
 
+def labelled_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's id and URL, and whether its whole visible text ``is_junk`` to a model of the labelled documents."""
+    judge = TextJudge.fit(*[read_corpus(spark, data_dir, name) for name in ("documents", "labels")])
+    is_junk = F.when(F.isnotnull("html"), judge.is_poor(F.regexp_replace("html", _MARKUP, " ")))
+    return read_corpus(spark, data_dir, "pages").select("page_id", "url", is_junk.alias("is_junk"))
+
+
 def url_verdicts(
     spark: SparkSession,
     data_dir: str,
@@ -110,13 +116,10 @@ def url_verdicts(
 ) -> DataFrame:
     """Allow or block each page's URL, by the rules or else by what the pages under its path template are like.
 
-    Pages label themselves: one is junk if its visible text breaks a quality rule or holds a spam word. A page without
-    html gives no label, but is judged like any other.
+    The templates are learned from :func:`labelled_pages`. A page without html gives no label, but is judged like any
+    other, and an empty table gives an empty result.
     """
-    pages = read_corpus(spark, data_dir, "pages")
-    visible = pages.select("page_id", "url", F.regexp_replace("html", _MARKUP, " ").alias("text"))
-    measured = visible.select("*", text_measures("text").alias("measures")).select("*", "measures.*")
-    labelled = stage(measured.select("page_id", "url", F.when(F.isnotnull("text"), _is_junk()).alias("is_junk"))).frame
+    labelled = stage(labelled_pages(spark, data_dir)).frame
     judged = judge_urls(labelled, TemplateTree.learn(labelled, "is_junk", settings), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
@@ -195,7 +198,3 @@ JOB_GROUPS = {
     "Content": (personal_data_report, redacted_documents, spelling_variants, benchmark_search),
     "Training sets": (source_mix, token_round_trip, chat_sequences, shard_documents),
 }
-
-
-def _is_junk() -> Column:
-    return QualityRules().any_failed() | F.col("text").rlike(rf"(?i)\b(?:{'|'.join(SPAM_WORDS)})\b")

@@ -3,13 +3,13 @@
 The templates form a tree that is grown a path segment at a time, for all hosts at once. Numbers and ids in a segment
 become placeholders. Under each node, the segments that are rare, or whose pages are as good as their siblings', share
 the wildcard branch ``*``; the others share a branch with those that are about as bad. The next level is grown under the
-merged branches, so their subtrees merge too. A template is rejected if its smoothed share of junk is high.
+merged branches, so their subtrees merge too. The tree grows as deep as any segment still stands out. A template is
+rejected if its smoothed share of junk is high.
 """
 
 from __future__ import annotations
 
-import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dwellmark.functions.columns import ColumnLike, as_column
 from dwellmark.llm.rows import restore, set_aside
-from dwellmark.llm.text import or_empty
+from dwellmark.llm.text import ascii_lower, or_empty
 from dwellmark.operators.joins import attach
 from dwellmark.staging import Staged, stage
 
@@ -40,8 +40,6 @@ class UrlRule(NamedTuple):
 class TemplateLearning:
     """The settings of the template tree."""
 
-    # Levels of the tree. All that lies deeper is matched by a closing ``**``.
-    depth: int = 4
     # A segment is variable unless this many labelled URLs have it under one node.
     fewest_labels: int = 5
     # A segment's junk rate differs from its siblings' at this two-proportion z-score.
@@ -56,14 +54,14 @@ class TemplateLearning:
 def url_parts(url: ColumnLike) -> dict[str, Column]:
     """The ``host``, with A to Z lower-cased, and the ``path``. Both are empty for null, or a text without ``://``."""
     host, path = (F.regexp_extract(or_empty(url), _HOST_AND_PATH, group) for group in (1, 2))
-    return {"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path}
+    return {"host": ascii_lower(host), "path": path}
 
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """Per level, the table of segments that have a ``branch`` other than ``*``; and the table of whole templates."""
+    """The segments that have a ``branch`` other than ``*``, by the levels that have any; and the whole templates."""
 
-    levels: Sequence[Staged]
+    levels: Mapping[int, Staged]
     templates: Staged
 
     @classmethod
@@ -77,17 +75,15 @@ class TemplateTree:
         host, path = url_parts("url").values()
         shaped = pages.select(host.alias("host"), _segments(path), as_column(is_junk).alias("is_junk"))
         counts = F.count("*").alias("labels"), F.count_if("is_junk").alias("junk")
-        shapes = stage(
-            shaped.where("is_junk IS NOT NULL").groupBy("host", "segments").agg(*counts),
-            deepest=F.max(F.size("segments")),
-            junk_rate=F.expr("sum(junk) / sum(labels)"),
-        )
-        routed, levels = shapes.frame.withColumn("template", F.lit("")), []
-        for level in range(min(settings.depth, shapes.metrics["deepest"] or 0)):
-            levels.append(_named_branches(routed.withColumn("segment", F.get("segments", level)), settings))
-            routed = _descend(routed, level, levels[-1])
-
-        totals = _summed(_closed(routed, len(levels)), _NODE)
+        counted = shaped.where("is_junk IS NOT NULL").groupBy("host", "segments").agg(*counts)
+        shapes = stage(counted, junk_rate=F.expr("sum(junk) / sum(labels)"))
+        routed, levels = _at_the_root(shapes.frame), {}
+        while (outliers := _outliers(routed, settings)).rows:
+            level = outliers.metrics["first_level"]
+            levels[level] = _named_branches(outliers.frame.where(F.col("level") == level).drop("level"))
+            routed = stage(_descend(routed, level, levels[level])).frame
+
+        totals = _summed(_closed(routed), _NODE)
         prior_junk = settings.smoothing * (shapes.metrics["junk_rate"] or 0.0)
         purity = (F.col("junk") + prior_junk) / (F.col("labels") + settings.smoothing)
         judged = totals.withColumns({"purity": purity, "rejected": purity >= settings.rejected_purity})
@@ -95,11 +91,10 @@ class TemplateTree:
 
     def match(self, urls: DataFrame) -> DataFrame:
         """Add the ``template`` of each ``host`` and ``path``, with ``purity`` and ``rejected`` if it has labels."""
-        routed = urls.select("*", _segments("path"), F.lit("").alias("template"))
-        for level, branches in enumerate(self.levels):
+        routed = _at_the_root(urls.select("*", _segments("path")))
+        for level, branches in self.levels.items():
             routed = _descend(routed, level, branches)
-        judged = self.templates.select(*_NODE, "purity", "rejected")
-        return attach(_closed(routed, len(self.levels)).drop("segments"), judged, _NODE)
+        return attach(_closed(routed), self.templates.select(*_NODE, "purity", "rejected"), _NODE)
 
 
 def judge_urls(pages: DataFrame, tree: TemplateTree, rules: Sequence[UrlRule] = ()) -> DataFrame:
@@ -107,8 +102,8 @@ def judge_urls(pages: DataFrame, tree: TemplateTree, rules: Sequence[UrlRule] =
 
     Of the rules that fit, the longest decides, and of equally long ones the first. Where none fits, a URL is blocked
     if its template is rejected, and so allowed if its host or template is unknown. Null and malformed URLs are judged
-    as the empty host's. Columns of the added names are replaced. Every row comes back, repeated ones included, and an
-    empty table gives an empty result.
+    as the empty host's, and paths of any length in full. Columns of the added names are replaced. Every row comes back,
+    repeated ones included, and an empty table gives an empty result.
     """
     matched = tree.match(set_aside(pages, **url_parts("url")))
     dotted_host = F.concat(F.lit("."), "host")
@@ -135,32 +130,50 @@ def _summed(counted: DataFrame, by: Sequence[str], prefix: str = "") -> DataFram
     return counted.groupBy(*by).agg(*[F.sum(name).alias(prefix + name) for name in ("labels", "junk")])
 
 
-def _named_branches(routed: DataFrame, settings: TemplateLearning) -> Staged:
-    """The segments that stand out under their node. A branch of several is named ``{first..last}``."""
-    segments = _summed(routed.where("segment IS NOT NULL"), [*_NODE, "segment"])
+def _outliers(routed: DataFrame, settings: TemplateLearning) -> Staged:
+    """The segments that stand out under their node, with the ``band`` of their junk rate, at every ``level`` ahead.
+
+    Levels without any leave the nodes as they are. One pass so settles all levels up to the first that has some, and a
+    path of a thousand segments does not take a thousand passes.
+    """
+    ahead = routed.selectExpr("*", "posexplode(segments) AS (level, segment)").where("level >= depth")
+    node = [*_NODE, "level"]
+    segments = _summed(ahead, [*node, "segment"])
     frequent = segments.where(F.col("labels") >= settings.fewest_labels)
-    compared = attach(frequent, _summed(segments, _NODE, prefix="all_"), _NODE, "inner")
+    compared = attach(frequent, _summed(segments, node, prefix="all_"), node, "inner")
     variance = "all_junk / all_labels * (1 - all_junk / all_labels) * (1 / labels - 1 / all_labels)"
     z_score = F.expr(f"try_divide(abs(junk / labels - all_junk / all_labels), sqrt({variance}))")
     band = f"least(junk * {settings.rate_bands} DIV labels, {settings.rate_bands - 1}) AS band"
-    outliers = stage(compared.where(z_score >= settings.significant_z).selectExpr(*_NODE, "segment", band))
-    if not outliers.rows:
-        return outliers
+    outliers = compared.where(z_score >= settings.significant_z).selectExpr(*node, "segment", band)
+    return stage(outliers, first_level=F.min("level"))
+
+
+def _named_branches(outliers: DataFrame) -> Staged:
+    """Each of a level's outliers with its ``branch``. One of several segments is named ``{first..last}``."""
     name = "if(count(*) = 1, min(segment), concat('{', min(segment), '..', max(segment), '}')) AS branch"
-    names = outliers.frame.groupBy(*_NODE, "band").agg(F.expr(name))
-    return stage(attach(outliers.frame, names, [*_NODE, "band"]).drop("band"))
+    names = outliers.groupBy(*_NODE, "band").agg(F.expr(name))
+    return stage(attach(outliers, names, [*_NODE, "band"]).drop("band"))
+
+
+def _at_the_root(paths: DataFrame) -> DataFrame:
+    """Add an empty ``template``, and the ``depth`` that it has reached."""
+    return paths.withColumns({"template": F.lit(""), "depth": F.lit(0)})
+
+
+def _wildcards(routed: DataFrame, level: Column) -> DataFrame:
+    """Lengthen each template up to a level, or to the end of its path."""
+    skipped = F.least(F.size("segments"), level) - F.col("depth")
+    return routed.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), skipped)))
 
 
 def _descend(routed: DataFrame, level: int, branches: Staged) -> DataFrame:
-    """Lengthen each ``template`` by the branch of its segment at this level, if its path goes that deep."""
-    at_level = routed.withColumn("segment", F.get("segments", level))
-    if branches.rows:
-        at_level = attach(at_level, branches, [*_NODE, "segment"])
-    step = F.concat(F.lit("/"), F.coalesce("branch", F.lit("*"))) if branches.rows else F.lit("/*")
-    longer = F.concat_ws("", "template", F.when(F.isnotnull("segment"), step))
-    return at_level.withColumn("template", longer).drop("segment", "branch")
-
-
-def _closed(routed: DataFrame, depth: int) -> DataFrame:
-    ending = F.when(F.size("segments") > depth, "/**").when(F.size("segments") == 0, "/")
-    return routed.withColumn("template", F.concat_ws("", "template", ending))
+    """Lengthen each template by the branch of its segment at this level, if its path goes that deep."""
+    at_level = attach(routed.withColumn("segment", F.get("segments", level)), branches, [*_NODE, "segment"])
+    step = F.when(F.isnotnull("segment"), F.concat(F.lit("/"), F.coalesce("branch", F.lit("*"))))
+    longer = {"template": F.concat_ws("", "template", step), "depth": F.lit(level + 1)}
+    return _wildcards(at_level, F.lit(level)).withColumns(longer).drop("segment", "branch")
+
+
+def _closed(routed: DataFrame) -> DataFrame:
+    whole = _wildcards(routed, F.size("segments")).drop("segments", "depth")
+    return whole.withColumn("template", F.expr("if(template = '', '/', template)"))

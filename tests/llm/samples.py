@@ -7,6 +7,7 @@ import re
 from collections.abc import Sequence
 from typing import Any
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,3 +64,21 @@ def with_clashing_columns(frame: DataFrame) -> DataFrame:
 def unordered(rows: Sequence[Sequence[Any]]) -> list[tuple[Any, ...]]:
     """Rows in an order that nulls do not upset, for comparing two collections."""
     return sorted(map(tuple, rows), key=repr)
+
+
+def chained_hash(*parts: bytes) -> int:
+    """Spark's ``xxhash64`` of values with these bytes, unsigned."""
+    hashed = 42
+    for part in parts:
+        hashed = xxhash.xxh64_intdigest(part, hashed)
+    return hashed
+
+
+def little(number: int, size: int = 8) -> bytes:
+    """The bytes of an ``int`` or ``bigint``."""
+    return (number % 256**size).to_bytes(size, "little")
+
+
+def uniform(hashed: int, first_bit: int = 12, bits: int = 52) -> float:
+    """A number between 0 and 1 from some bits of a hash."""
+    return ((hashed >> first_bit) % 2**bits + 0.5) / 2**bits

@@ -1,19 +1,34 @@
 """Importance resampling by held-out accuracy, and the quality rules against plain counting and SQL."""
 
+import itertools
+import math
 import re
+import statistics
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from dwellmark.definitions import sql_definition
-from dwellmark.llm.host_rules import MEASURES, judge_documents
-from dwellmark.llm.importance import Resampling, gumbel_top_k, resample_documents
+from dwellmark.llm.host_rules import MEASURES, judge_documents, judge_hosts
+from dwellmark.llm.importance import Resampling, gumbel_top_k, ngram_buckets, resample_documents
 from dwellmark.llm.jobs import quality_verdicts
 from dwellmark.llm.rows import kept_documents
 from dwellmark.llm.tables import read_corpus
 from dwellmark.sources.tables import small_table
 from dwellmark.staging import stage
-from tests.llm.samples import documents, odd_documents, prose, unordered, with_clashing_columns, words_of
+from tests.llm.samples import (
+    chained_hash,
+    documents,
+    little,
+    odd_documents,
+    prose,
+    uniform,
+    unordered,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import assert_matches_sql
 
 LABEL_COLUMNS = {"doc_id": "bigint", "quality": "int"}
@@ -46,19 +61,62 @@ def test_resampling_odd_rows_with_a_bounded_sample_of_odd_labels(spark, either_p
     odd_labels = [(0, 1), (1, None), (None, 1), (999, 1)]
     labels = small_table(spark, [*[(n, int(n % 4 > 0)) for n in range(100)], *odd_labels], LABEL_COLUMNS)
     table = with_clashing_columns(documents(spark, rows))
-    verdicts = resample_documents(table, labels, len(rows) - 50, Resampling(most_labels=60))
+    without_spam = [row for row in rows if words_of(row[1]) and "$$$" not in row[1]]
+    verdicts = resample_documents(table, labels, len(without_spam), Resampling(most_labels=60))
     assert 30 < verdicts.where("good IS NOT NULL").count() < 80
     kept = kept_documents(table, verdicts)
     assert kept.dtypes == table.dtypes
-    without_spam = [row for row in rows if "$$$" not in (row[1] or "")]
     assert unordered(kept.select("doc_id", "text", "source").collect()) == unordered(without_spam)
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 0)]])
-def test_without_examples_of_both_kinds_every_document_stays(spark, labels):
+def test_without_examples_of_both_kinds_every_document_with_a_text_stays(spark, labels):
     table = documents(spark, [(1, prose(1), "a"), (2, spam(2), "a"), (3, None, None)])
     verdicts = resample_documents(table, small_table(spark, labels, LABEL_COLUMNS))
-    assert [row.kept for row in verdicts.collect()] == [True] * 3
+    assert [row.kept for row in verdicts.collect()] == [True, True, False]
+
+
+def plain_buckets(text):
+    words = [zlib.crc32(word.encode()) for word in re.findall(r"[^\s!-/:-@[-`{-~]+", text)]
+    marks = [zlib.crc32(mark.encode()) for mark in re.findall(r"[!-/:-@[-`{-~]+", text)]
+    pairs = [second - first + 2**40 for first, second in itertools.pairwise(words)]
+    return [hashed * 0x9E3779B97F4A7C15 % 2**64 >> 48 for hashed in words + marks + pairs]
+
+
+def test_ratios_cut_and_draw_equal_plain_counting(spark):
+    texts = [spam(n) if n % 5 == 0 else prose(n) for n in range(80)]
+    buckets, good = list(map(plain_buckets, texts)), {n: n % 5 > 0 for n in range(40)}
+    raw, target = Counter(itertools.chain(*buckets)), Counter(b for n in good if good[n] for b in buckets[n])
+    share = target.total() / raw.total()
+    ratios = [statistics.fmean(math.log((target[b] + 10) / (raw[b] * share + 10)) for b in own) for own in buckets]
+    steps = [round(ratio, 2) for ratio in ratios]
+    cut = min(sorted(steps), key=lambda step: sum((steps[n] > step) != good[n] for n in good))
+
+    labels = small_table(spark, [(n, int(is_good)) for n, is_good in good.items()], LABEL_COLUMNS)
+    rows = sorted(resample_documents(documents(spark, [(n, t, "a") for n, t in enumerate(texts)]), labels).collect())
+    chances = [uniform(chained_hash(little(0, 4), little(row.doc_id), little(row.row_hash))) for row in rows]
+    draws = [256 * ratio - math.log(-math.log(chance)) for ratio, chance in zip(ratios, chances)]
+    assert [row.draw for row in rows] == pytest.approx(draws)
+    assert [row.kept for row in rows] == [draw >= sorted(draws)[sum(s <= cut for s in steps)] for draw in draws]
+
+
+def test_scripts_without_spaces_give_a_word_per_character():
+    for text, spaced in {"日本語のtext": "日 本 語 の text", "ไทย": "ไ ท ย"}.items():
+        assert ngram_buckets(text.encode(), 16).tolist() == plain_buckets(spaced)
+    assert ngram_buckets("한국어 né—e हिंदी".encode(), 16).tolist() == plain_buckets("한국어 né—e हिंदी")
+
+
+def test_no_documents_give_no_verdicts(spark):
+    assert resample_documents(documents(spark, []), small_table(spark, [(1, 1)], LABEL_COLUMNS)).collect() == []
+    assert judge_documents(documents(spark, [])).collect() == []
+
+
+def test_the_prior_is_the_distribution_that_the_hosts_rates_were_drawn_from(spark):
+    draw = np.random.default_rng(1)
+    rates = np.repeat(draw.beta(4, 12, 3000), sizes := draw.integers(1, 60, 3000))
+    pages = zip(np.repeat(np.arange(3000), sizes).tolist(), (draw.random(len(rates)) < rates).tolist())
+    hosts = judge_hosts(small_table(spark, list(pages), {"host": "int", "failed": "boolean"})).frame.toPandas()
+    assert hosts.host_rate.to_numpy() == pytest.approx((hosts.failures + 4) / (hosts.documents + 16), abs=0.015)
 
 
 def test_the_top_draws_are_as_many_as_asked_and_follow_the_weights(spark):

@@ -1,11 +1,16 @@
-"""Written rules on hand-picked URLs, and learned templates on URLs that were held out."""
+"""Written rules on hand-picked URLs, and learned templates against a plain tree and on URLs that were held out."""
+
+import math
+import random
+from collections import Counter, defaultdict
 
 from dwellmark.llm.jobs import URL_RULES, url_verdicts
-from dwellmark.llm.url_filter import TemplateLearning, TemplateTree, UrlRule, judge_urls
+from dwellmark.llm.url_filter import TemplateTree, UrlRule, judge_urls
 from dwellmark.sources.tables import small_table
-from tests.llm.samples import unordered, with_clashing_columns
+from tests.llm.samples import documents, prose, unordered, with_clashing_columns
 from tests.support import assert_rows
 
+PAGE_COLUMNS = {"page_id": "bigint", "url": "string", "html": "string"}
 LABELLED_COLUMNS = {"url": "string", "junk": "boolean"}
 
 
@@ -44,14 +49,14 @@ def test_templates_generalise_merge_and_reject(spark, either_plan):
         labelled += [(f"http://shop.test/{section}/{letters(n)}", n != 0) for section in ("search", "tag")]
         labelled += [(f"http://shop.test/{letters(n)}/{n}/print", True), (f"http://wiki.test/tag/{n}", n % 8 == 0)]
         labelled += [(f"http://shop.test/{letters(n)}/{n + k}/view", False) for k in range(3)]
-    tree = TemplateTree.learn(small_table(spark, labelled, LABELLED_COLUMNS), "junk", TemplateLearning(depth=3))
+    tree = TemplateTree.learn(small_table(spark, labelled, LABELLED_COLUMNS), "junk")
     expected = [
         ("http://shop.test/tag/new", "/{search..tag}/*", "block"),
         ("http://shop.test/search/new/", "/{search..tag}/*", "block"),
         ("http://shop.test/search/allowed", "/{search..tag}/*", "allow"),
         ("http://shop.test/new/77777/print", "/*/*/print", "block"),
         ("http://shop.test/new/77777/view", "/*/*/view", "allow"),
-        ("http://shop.test/new/7/print/more", "/*/*/print/**", "allow"),
+        ("http://shop.test/new/7/print/more", "/*/*/print/*", "allow"),
         ("http://shop.test", "/", "allow"),
         ("http://wiki.test/tag/99", "/*/*", "allow"),
         ("http://tiny.test/page", "/*", "allow"),
@@ -64,8 +69,58 @@ def test_templates_generalise_merge_and_reject(spark, either_plan):
     assert_rows(tree.templates.frame.where("host = 'tiny.test'").select("purity"), [(one_junk_page,)])
 
 
-def test_the_job_blocks_spam_hosts_and_little_else_beyond_its_rules(spark, medium_data):
-    verdicts = url_verdicts(spark, medium_data).where("rule IS NULL").collect()
-    blocked = [row.host for row in verdicts if row.verdict == "block"]
-    assert 0 < len(blocked) < 0.15 * len(verdicts)
-    assert sum("casino" in host or "pills" in host or "bets" in host for host in blocked) > len(blocked) / 2
+def plain_templates(pages, template=""):
+    """One host's pages, as URL, remaining segments and label, each with its template, by recursion."""
+    yield from ((url, template or "/", junk) for url, segments, junk in pages if not segments)
+    deeper = [page for page in pages if page[1]]
+    labels, junk = Counter(page[1][0] for page in deeper), Counter(page[1][0] for page in deeper if page[2])
+    bands, children = defaultdict(list), defaultdict(list)
+    for segment, count in sorted(labels.items()):
+        rate = junk.total() / len(deeper)
+        spread = math.sqrt(rate * (1 - rate) * (1 / count - 1 / len(deeper)))
+        if count >= 5 and spread and abs(junk[segment] / count - rate) >= 3 * spread:
+            bands[min(4 * junk[segment] // count, 3)].append(segment)
+    names = {s: s if len(own) == 1 else f"{{{own[0]}..{own[-1]}}}" for own in bands.values() for s in own}
+    for url, (first, *rest), is_junk in deeper:
+        children[names.get(first, "*")].append((url, rest, is_junk))
+    for name, own in children.items():
+        yield from plain_templates(own, f"{template}/{name}")
+
+
+def test_templates_and_verdicts_equal_those_of_a_plain_tree_at_any_depth(spark):
+    draw, hosts = random.Random(1), defaultdict(list)
+    for _ in range(1500):
+        path = draw.choices(["x", "y", "z", "w"], k=draw.randint(0, 4))
+        hosts["mixed"].append((path, draw.random() < (0.9 if "x" in path[1:3] or path[:1] == ["w"] else 0.1)))
+    for depth in (5, 9, 300):
+        hosts[f"deep{depth}"] = [(["a"] * (depth - 1) + [last, "p"], last == "spam") for last in ("spam", "news")] * 30
+    pages = {h: [(f"http://{h}/{'/'.join(path)}", path, junk) for path, junk in own] for h, own in hosts.items()}
+    placed = [(url, (host, template), junk) for host in pages for url, template, junk in plain_templates(pages[host])]
+    labels, junk = Counter(row[1] for row in placed), Counter(row[1] for row in placed if row[2])
+    rejected = {node for node in labels if (junk[node] + 2 * junk.total() / len(placed)) / (labels[node] + 2) >= 0.7}
+
+    table = small_table(spark, [row[::2] for row in placed], LABELLED_COLUMNS)
+    judged = judge_urls(table, TemplateTree.learn(table, "junk")).select("url", "template", "verdict")
+    assert_rows(judged, [(url, node[1], "block" if node in rejected else "allow") for url, node, _ in placed])
+    assert all((node in rejected) == is_junk for url, node, is_junk in placed if "deep" in url)
+
+
+def write_site(spark, folder, pages):
+    """Made-up labelled documents, every fourth of them shouting, beside the pages."""
+    texts = [(n, prose(n) if n % 4 else prose(n).upper(), "a") for n in range(80)]
+    documents(spark, texts).write.parquet(f"{folder}/documents.parquet")
+    spark.range(80).selectExpr("id AS doc_id", "int(id % 4 > 0) AS quality").write.parquet(f"{folder}/labels.parquet")
+    small_table(spark, pages, PAGE_COLUMNS).write.parquet(f"{folder}/pages.parquet")
+    return str(folder)
+
+
+def test_the_job_learns_from_labelled_documents_which_unfetched_urls_to_block(spark, tmp_path):
+    bodies = {n: f"<p>{prose(n + 100) if n % 2 else prose(n + 100).upper()}</p>" for n in range(60)}
+    bodies |= dict.fromkeys(range(60, 80)) | {80: "", 81: f"<script>X</script>{prose(1, 30_000)}", 82: "<" * 100_000}
+    pages = [(n, f"http://site.test/{'news' if n % 2 else 'ads'}/{n}", html) for n, html in bodies.items()]
+    verdicts = url_verdicts(spark, write_site(spark, tmp_path, [*pages, (83, None, "<p>")]))
+    assert_rows(verdicts.select("page_id", "verdict"), [(n, "allow" if n % 2 else "block") for n in range(84)])
+
+
+def test_no_pages_give_no_verdicts(spark, tmp_path):
+    assert url_verdicts(spark, write_site(spark, tmp_path, [])).collect() == []
