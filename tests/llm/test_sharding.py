@@ -1,12 +1,13 @@
 """The shares, stability and slots of rendezvous shards."""
 
+import math
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
 from dwellmark.llm.sharding import assign_shards, rendezvous_shard, write_shards
-from tests.llm.samples import documents, odd_documents, unordered, with_clashing_columns
+from tests.llm.samples import chained_hash, documents, little, odd_documents, uniform, unordered, with_clashing_columns
 
 
 def test_shares_follow_the_weights_and_a_change_moves_keys_only_to_or_from_that_shard(spark):
@@ -49,3 +50,15 @@ def test_an_empty_table_gives_empty_shards(spark, tmp_path):
 def test_unusable_weights_are_refused(weights):
     with pytest.raises(ValueError):
         rendezvous_shard("id", weights)
+
+
+def test_each_key_goes_to_the_shard_that_waits_least_for_it(spark):
+    weights, rows = [1, 0, 2.5, 1], [(None, "", "a"), *[(n, "", "a") for n in range(-50, 150)]]
+
+    def winner(key):
+        key_hash = little(chained_hash(little(0, 4), *([] if key is None else [str(key).encode()])))
+        draws = {shard: uniform(chained_hash(key_hash, little(shard, 4))) for shard in (0, 2, 3)}
+        return min(draws, key=lambda shard: -math.log(draws[shard]) / weights[shard])
+
+    assigned = assign_shards(documents(spark, rows), weights).select("doc_id", "shard")
+    assert dict(assigned.collect()) == {key: winner(key) for key, *_ in rows}

@@ -1,5 +1,6 @@
 """The collision rate of signatures against the generalised Jaccard similarity, worked out plainly."""
 
+import math
 import statistics
 from collections import Counter
 
@@ -7,7 +8,7 @@ import pytest
 
 from dwellmark.llm import weighted_sampling
 from dwellmark.llm.weighted_sampling import likeness, signature_text, with_signatures
-from tests.llm.samples import documents, odd_documents, prose, with_clashing_columns
+from tests.llm.samples import chained_hash, documents, little, odd_documents, prose, uniform, with_clashing_columns
 
 SAMPLES = 8
 
@@ -63,3 +64,25 @@ def test_likeness_and_text_of_signatures(spark):
     pair = spark.range(1).selectExpr("array(1, -1, 3, 4) AS a", "array(1, -1, 4, 4) AS b")
     found = pair.select(likeness("a", "b"), signature_text("a")).first()
     assert found == (0.75, "00000001ffffffff0000000300000004")
+
+
+def plain_sample(text, sample):
+    """The word and step that the sampler picks as it was published, with every bid worked out."""
+    bids = {}
+    for word, weight in Counter(text.split()).items():
+        salted = chained_hash(little(0, 4), word.encode()) ^ (sample * weighted_sampling._SALT_STEP) % 2**63
+        hashed = chained_hash(little(salted))
+        u, v = uniform(chained_hash(little(hashed)), 0, 52), uniform(hashed, 0, 28)
+        r, c = -math.log(u * v), -math.log(uniform(hashed, 28, 18) * uniform(hashed, 46, 18))
+        beta = -math.log(u) / r
+        t = math.floor(math.log(weight) / r + beta)
+        bids[word, t] = c / math.exp(r * (t - beta + 1))
+    return min(bids, key=bids.get)
+
+
+def test_samples_stand_one_to_one_for_what_the_plain_sampler_picks(spark):
+    texts = [prose(n, 5 + 4 * n) for n in range(100)]
+    signed = signatures(documents(spark, [(n, text, "a") for n, text in enumerate(texts)]))
+    for sample in range(SAMPLES):
+        pairs = {(signature[sample], plain_sample(texts[n], sample)) for n, signature in signed}
+        assert len(pairs) == len(dict(pairs)) == len({picked for _, picked in pairs}) < len(texts)
