@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellmark.llm.rows import ROW_KEY, aside, each_once, findings, restore
-from dwellmark.llm.text import first_words, words
+from dwellmark.llm.rows import ROW_KEY, aside, findings, keyed, restore
+from dwellmark.llm.text import first_words, has_words, words
 from dwellmark.operators.joins import attach
 from dwellmark.operators.ordering import with_row_numbers, with_running_totals
 from dwellmark.staging import Staged, stage
@@ -42,13 +42,14 @@ def plan_mix(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
     document per source. Nothing depends on partitioning, so reruns agree.
 
     Null and empty texts have size 0 and nothing is taken of them. Null is a source like any other. Repeated rows each
-    count, and stand side by side in the order. An empty table gives an empty result.
+    count, and stand side by side in the order. An empty table gives an empty result. Texts of any length are counted in
+    full, and other columns, whatever their names, only tell rows apart.
     """
     sized = stage(findings(documents, source=F.col("source"), size=F.size(words("text")).cast("bigint")))
     sources = sized.frame.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     targets = source_targets(stage(sources, words=F.sum("source_size")), mix)
 
-    shuffled = sized.select("*", F.xxhash64(F.lit(mix.seed), *ROW_KEY).alias("draw"))
+    shuffled = sized.select("*", _draw(mix))
     summed = with_running_totals(shuffled, ["size"], ["draw", *ROW_KEY], by=["source"], fine=True)
     budget = F.least(F.round("target"), F.floor(mix.most_epochs * F.col("source_size"))).cast("bigint")
     budgeted = attach(summed, targets.withColumn("budget", budget), ["source"], null_safe=True, weight="documents")
@@ -73,22 +74,40 @@ def source_targets(sources: Staged, mix: Mix) -> DataFrame:
     return limited.frame.withColumn("target", F.least("most", level * F.col("weight"))).drop("most")
 
 
-def mixed_documents(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """Carry out a plan: each document once per full epoch that takes it, with all its columns.
+def mixed_documents(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
+    """Carry out :func:`plan_mix`: each document once per epoch that takes it whole, with all its columns.
 
     The one document per source in which the budget ends comes once more, cut after the words taken. Its ``n_chars``,
-    if there is such a column, follows the cut.
+    if there is such a column, follows the cut. The plan is reduced to that one cut point per source, against which
+    each document places itself, so the texts are joined to nothing that grows with them.
     """
-    shares = F.expr("sum(taken DIV size) AS whole_copies"), F.expr("sum(taken % size) AS cut_words")
-    uses = plan.where("size > 0").groupBy(*ROW_KEY).agg(*shares, F.count("*").alias("rows"))
-    chosen = each_once(documents, uses.where("whole_copies + cut_words > 0"), text=F.col("text"))
-    copies = chosen.withColumn("copy", F.expr("explode(sequence(1, whole_copies + int(cut_words > 0)))"))
+    place = F.struct(_draw(mix), *ROW_KEY).alias("place")
+    totals = F.expr("min(taken DIV size) AS epochs"), F.expr("count(*) AS rows"), F.expr("sum(taken) AS taken")
+    uses = plan_mix(documents, mix).where("size > 0").groupBy("source", place, "size").agg(*totals)
+    first_short = F.expr("min(struct(epochs, place, size, rows, taken - rows * size * epochs AS words)) AS cut")
+    ends = stage(uses.groupBy("source").agg(first_short, F.sum("rows").alias("documents")), rows=F.max("cut.rows"))
+
+    rows = keyed(documents, source=F.col("source"), text=F.col("text")).where(has_words("text")).select("*", place)
+    placed = attach(rows, ends, ["source"], null_safe=True, weight="documents")
+    last_words = "if(place = cut.place AND cut.rows = 1, cut.words, 0) AS words"
+    chosen = placed.selectExpr("*", "cut.epochs + int(place < cut.place) AS epochs", last_words)
+    if (ends.metrics["rows"] or 0) > 1:
+        # Equal rows cannot tell which of them the budget ends in, so one takes the last epoch's words for all.
+        at_the_cut = placed.where("place = cut.place AND cut.rows > 1").dropDuplicates(list(ROW_KEY))
+        chosen = chosen.union(at_the_cut.selectExpr("*", "0", "cut.words"))
+    shares = chosen.selectExpr("*", "epochs + words DIV cut.size AS whole_copies", "words % cut.size AS cut_words")
+    taken = shares.where("whole_copies + cut_words > 0")
+    copies = taken.withColumn("copy", F.expr("explode(sequence(1, whole_copies + int(cut_words > 0)))"))
     cut_text = F.when(F.expr("copy > whole_copies"), first_words("text", F.col("cut_words")))
     cut = {"text": cut_text, "n_chars": F.length(cut_text)}
     changed = {alias: F.coalesce(cut[name], alias) for alias, name in aside(documents).items() if name in cut}
     return restore(copies.withColumns(changed), documents)
 
 
+def _draw(mix: Mix) -> Column:
+    return F.xxhash64(F.lit(mix.seed), *ROW_KEY).alias("draw")
+
+
 def _weighted(sources: Staged, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
         named = [F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items()]

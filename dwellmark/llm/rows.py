@@ -6,10 +6,13 @@ document by ``doc_id`` and a hash of the whole row, so that it finds its way bac
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.functions.columns import ident, named, row_hash
+from dwellmark.llm.positions import row_position, rows_at
 from dwellmark.operators.joins import attach
 from dwellmark.staging import stage
 
@@ -39,24 +42,32 @@ def restore(worked: DataFrame, original: DataFrame, *added: str) -> DataFrame:
 
 
 def kept_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents, with all their columns, except those whose verdict has ``kept`` false."""
-    rejected = verdicts.where("NOT kept").select(*ROW_KEY)
-    remaining = attach(_keyed(documents), rejected, ROW_KEY, "left_anti", null_safe=True, weight=F.lit(1))
-    return restore(remaining, documents)
-
-
-def each_once(documents: DataFrame, chosen: DataFrame, **working: Column) -> DataFrame:
-    """The ``chosen`` documents, set aside, with one row each however often the table repeats it.
+    """The documents, with all their columns, except those whose verdict has ``kept`` false.
 
-    ``chosen`` holds each key once, with the number of ``rows`` that have it. Only repeated rows are grouped.
+    Documents that come straight from Parquet files are filtered where they are read; others are joined to the verdicts.
     """
-    keyed, staged = _keyed(documents, **working), stage(chosen, repeats=F.count_if(F.col("rows") > 1))
-    singles = attach(keyed, staged.where("rows = 1"), ROW_KEY, "inner", null_safe=True, weight="rows")
-    if not staged.metrics["repeats"]:
-        return singles
-    repeated = attach(keyed, staged.where("rows > 1"), ROW_KEY, "inner", null_safe=True, weight="rows")
-    return singles.union(repeated.dropDuplicates(list(ROW_KEY)))
+    rejected, position = verdicts.where("NOT kept").select(*ROW_KEY), row_position(documents)
+    rows = keyed(documents) if position is None else findings(documents, position=position)
+    remaining = attach(rows, rejected, ROW_KEY, "left_anti", null_safe=True, weight=F.lit(1))
+    return restore(remaining, documents) if position is None else rows_at(documents, remaining)
 
 
-def _keyed(documents: DataFrame, **working: Column) -> DataFrame:
+def each_once(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``chosen`` documents, with one row each however often the table repeats it, found as by ``kept_documents``.
+
+    ``chosen`` holds each key once, with the number of ``rows`` that have it.
+    """
+    staged = stage(chosen, repeats=F.count_if(F.col("rows") > 1))
+    only = partial(attach, on=ROW_KEY, how="left_semi", null_safe=True, weight="rows")
+    if (position := row_position(documents)) is not None:
+        placed = only(findings(documents, position=position), staged)
+        return rows_at(documents, placed.groupBy(*ROW_KEY).agg(F.min("position").alias("position")))
+    found = only(keyed(documents), staged.where("rows = 1"))
+    if staged.metrics["repeats"]:
+        found = found.union(only(keyed(documents), staged.where("rows > 1")).dropDuplicates(list(ROW_KEY)))
+    return restore(found, documents)
+
+
+def keyed(documents: DataFrame, **working: Column) -> DataFrame:
+    """The documents set aside, with their key and the ``working`` columns."""
     return set_aside(documents, doc_id=F.col("doc_id"), row_hash=row_hash(documents), **working)

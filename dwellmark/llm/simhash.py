@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from dwellmark.functions.columns import ColumnLike
 from dwellmark.llm.bk_trees import BkForest
-from dwellmark.llm.rows import ROW_KEY, each_once, findings, restore
+from dwellmark.llm.rows import ROW_KEY, each_once, findings
 from dwellmark.llm.text import per_text
 from dwellmark.operators.components import connected_components
 from dwellmark.operators.joins import attach
@@ -66,7 +66,8 @@ def near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) -> Data
 
     The component's id is the smallest ``doc_id`` that links reach, and null only if all are null. Its leader is the
     row with that id; if several differ, the one with the lowest hash. Null and empty texts link like any other. Every
-    row comes back, repeated ones included, and an empty table gives an empty result. Texts are never shuffled.
+    row comes back, repeated ones included, and an empty table gives an empty result. Texts of any length are hashed in
+    full and never shuffled, and other columns, whatever their names, only tell rows apart.
     """
     printed = stage(findings(documents, fingerprint=fingerprint("text", settings.shingle_words))).frame
     first = F.min(F.struct(F.isnull("doc_id").alias("unnumbered"), *ROW_KEY)).alias("leader")
@@ -92,7 +93,7 @@ def near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) -> Data
 def without_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """The leader of each component of :func:`near_duplicates`, once, with all its columns."""
     leaders = near_duplicates(documents, settings).where("leads").groupBy(*ROW_KEY).agg(F.count("*").alias("rows"))
-    return restore(each_once(documents, leaders), documents)
+    return each_once(documents, leaders)
 
 
 def near_links(fingerprints: Staged, settings: SimHash = SimHash()) -> DataFrame:

@@ -41,6 +41,11 @@ def words(text: ColumnLike) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(_WORD), 0)
 
 
+def has_words(text: ColumnLike) -> Column:
+    """Whether the text has a word."""
+    return or_empty(text).rlike(_WORD)
+
+
 def first_words(text: ColumnLike, count: Column) -> Column:
     """The text up to the end of its first ``count`` words, with its white space as it is."""
     return F.array_join(F.slice(F.split(or_empty(text), _WORD_END), 1, count.cast("int")), "")

@@ -1,10 +1,15 @@
 """The stages one after another, on a corpus with something planted for each of them."""
 
+import re
+
 import pytest
 
 import corpus_pipeline
+from dwellmark.llm.positions import row_position
+from dwellmark.sizing import BROADCAST_BYTES_SETTING
 from dwellmark.sources.tables import small_table
 from tests.llm.samples import documents, odd_documents, prose, with_clashing_columns, words_of
+from tests.support import settings
 
 
 def write_corpus(spark, folder, rows, labels):
@@ -32,8 +37,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_a_rerun_repeats_nothing(
     def lost(before, after):
         return {row.doc_id for row in before} - {row.doc_id for row in after}
 
-    assert lost(start, selected) == set(range(100, 110))
-    assert lost(selected, ruled) == {*range(110, 115), -1, -2, -3, -4, -5, -7}
+    assert lost(start, selected) == {*range(100, 110), -1, -2, -3}
+    assert lost(selected, ruled) == {*range(110, 115), -4, -5, -7}
     assert lost(ruled, distinct) == {120, 121}
     assert len(distinct) == len(set(distinct)) == len(ruled) - 3
     before, after = (sum(len(words_of(row.text)) for row in rows) for rows in (distinct, mixed))
@@ -53,3 +58,23 @@ def test_encoding_keeps_given_columns_that_share_a_name_with_its_working_ones(sp
 
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
+
+
+@pytest.mark.parametrize("name", ["quality_classifier", "quality_rules", "near_dedup", "source_mixing"])
+def test_no_text_is_shuffled_when_the_verdicts_are_too_many_to_broadcast(spark, tmp_path, capsys, name):
+    rows = [(n, prose(n % 90, 60 if n % 5 else 20).replace("a", "a" if n % 6 else "#"), "a") for n in range(120)]
+    data_dir = write_corpus(spark, tmp_path, rows, [(n, int(n % 6 > 0)) for n in range(60)])
+    # There is room to broadcast a row per source, but not one per document.
+    with settings(spark, {BROADCAST_BYTES_SETTING: "500", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stored = spark.read.parquet(f"{data_dir}/documents.parquet")
+        result = dict(corpus_pipeline.STAGES)[name](spark, stored, data_dir)
+        result.explain()
+        assert 0 < result.count() != len(rows)
+    assert not re.search(r"\bExchange", capsys.readouterr().out)
+
+
+def test_only_rows_straight_from_parquet_files_have_a_position(spark, tmp_path):
+    stored = spark.read.parquet(f"{write_corpus(spark, tmp_path, odd_documents(), [])}/documents.parquet")
+    assert row_position(stored.select("text").where("text <> ''")) is not None
+    others = stored.union(stored), stored.selectExpr("explode(array(1, 2))"), spark.read.text(__file__), spark.range(1)
+    assert [row_position(table) is None for table in others] == [True] * 4

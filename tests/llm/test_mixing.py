@@ -7,7 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from dwellmark.llm.mixing import Mix, mixed_documents, plan_mix
-from tests.llm.samples import documents, odd_documents, prose, unordered, with_clashing_columns, words_of
+from tests.llm.samples import (
+    chained_hash,
+    documents,
+    little,
+    odd_documents,
+    prose,
+    unordered,
+    with_clashing_columns,
+    words_of,
+)
 
 SOURCES = ["hot"] * 6 + ["B", "a", "é", "😀", "～", None]
 ROWS = [
@@ -62,7 +71,7 @@ def test_the_mixed_documents_hold_the_words_of_named_weights(spark):
     rows = [*ROWS, *[(1000, " one  repeated\nrow ", "twins")] * 5]
     table = with_clashing_columns(documents(spark, rows)).withColumn("n_chars", F.length("text").cast("bigint"))
     wanted = {"hot": 30_001, None: 500, "twins": 23}
-    mixed = mixed_documents(table, plan_mix(table, Mix(wanted, sum(wanted.values()) / words_by_source(rows).total())))
+    mixed = mixed_documents(table, Mix(wanted, sum(wanted.values()) / words_by_source(rows).total()))
     assert mixed.dtypes == table.dtypes
     found = mixed.select("doc_id", "text", "source", "n_chars").collect()
     assert words_by_source([row[:3] for row in found]) == wanted
@@ -74,3 +83,26 @@ def test_the_mixed_documents_hold_the_words_of_named_weights(spark):
 def test_a_volume_beyond_reach_takes_all_that_is_allowed(spark):
     plan = plan_mix(documents(spark, [(1, "a b c", "x"), (2, "d", "y")]), Mix(volume=9))
     assert sorted(map(tuple, plan.select("doc_id", "target", "taken").collect())) == [(1, 6.0, 6), (2, 2.0, 2)]
+
+
+def test_each_document_gives_what_going_round_its_source_in_hash_order_takes(spark):
+    def draw(row):
+        key = [little(part) for part in (row.doc_id, row.row_hash) if part is not None]
+        return chained_hash(little(0, 4), *key) ^ 2**63
+
+    table, expected, planned, mixed = documents(spark, ROWS), Counter(), Counter(), Counter()
+    plan = sorted(plan_mix(table).collect(), key=draw)
+    for source, target in plain_targets(words_by_source(ROWS)).items():
+        budget = int(target + 0.5)
+        for row in [row for row in plan if row.source == source] * 2:
+            expected[row.doc_id] += min(row.size, budget)
+            budget -= min(row.size, budget)
+    for row in plan:
+        planned[row.doc_id] += row.taken
+    for row in mixed_documents(table).collect():
+        mixed[row.doc_id] += len(words_of(row.text))
+    assert planned == mixed == expected
+
+
+def test_no_documents_give_no_plan(spark):
+    assert plan_mix(documents(spark, [])).collect() == []
