@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder. All but the last return
 the columns that they were given. Null texts count as empty, null and repeated ids are told apart by the rest of the
-row, and an empty table passes through every stage.
+row, and an empty table passes through every stage. Texts of any length are processed in full and never shuffled, and
+further columns pass through whatever their names.
 
     spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from dwellmark.llm.bpe import tokenize
 from dwellmark.llm.host_rules import judge_documents
 from dwellmark.llm.importance import resample_documents
-from dwellmark.llm.mixing import mixed_documents, plan_mix
+from dwellmark.llm.mixing import mixed_documents
 from dwellmark.llm.rows import kept_documents, restore, set_aside
 from dwellmark.llm.simhash import SimHash, without_near_duplicates
 from dwellmark.llm.tables import read_corpus
@@ -33,7 +34,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling toward the good examples in ``labels`` draws."""
+    """Keep the documents that importance resampling toward the good examples in ``labels`` draws; no blank one is."""
     return kept_documents(docs, resample_documents(docs, read_corpus(spark, sf_dir, "labels")))
 
 
@@ -49,7 +50,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of the words. Repeats keep their ``doc_id``."""
-    return mixed_documents(docs, plan_mix(docs))
+    return mixed_documents(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
