@@ -47,7 +47,7 @@ def write_archives(pages: DataFrame, folder: str, packaging: Packaging = Packagi
     Of pages with equal payloads, the one with the smallest id is a ``response`` and the others ``revisit`` it. Null ids
     come last, and equal ids go by URL. Rows that repeat that first page are responses too. Null html is an empty
     payload, a null URL is ``about:blank``, and blanks and control characters in a URL are percent-encoded. Other
-    columns are ignored, and an empty table gives no package.
+    columns are ignored, and an empty table gives no package. A page of any length is one whole record.
 
     Every try of a task writes under new names, and only the tries that Spark commits enter the table ``manifest`` in
     the folder. Read the packages that it lists; a lost executor may leave others behind.

@@ -38,7 +38,8 @@ def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace ``text`` by its ``token_ids``, the bytes ``decoded`` from them, and their number ``n_tokens``.
 
     Columns of these names are replaced too. Null is encoded as an empty text, and no string is a special token. Every
-    row comes back, repeated ones included, and an empty table gives an empty result.
+    row comes back, repeated ones included, and an empty table gives an empty result. A text of any length is encoded in
+    full, in one task.
     """
     texts = set_aside(documents, "text", text=utf8("text"))
     schema = StructType([*texts.drop("text").schema, *StructType.fromDDL("token_ids array<int>, decoded binary")])

@@ -189,6 +189,8 @@ def redacted_documents(
     model = SpanModel.fit(documents)
     files.write_record(spark, f"{folder}/reliabilities.json", model.reliabilities())
     masked = documents.withColumn("text", redact("text", model.spans("text", threshold)))
+    if "n_chars" in masked.columns:
+        masked = masked.withColumn("n_chars", F.length("text").cast(masked.schema["n_chars"].dataType))
     return write_table(masked, f"{folder}/documents.parquet")
 
 

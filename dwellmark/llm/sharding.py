@@ -43,7 +43,8 @@ def assign_shards(
     Slots follow a hash of the ``shuffle_by`` columns, which shuffles each shard the same way in every run. They are
     counted in ranges, so a shard may be far larger than a task. Finding the ranges takes two passes over those columns,
     so name a unique key if there is one. Records with equal keys share a shard, and those that are equal in
-    ``shuffle_by`` too get neighbouring slots. An empty table gives an empty result.
+    ``shuffle_by`` too get neighbouring slots. An empty table gives an empty result. A record's size plays no part, so a
+    very long text is placed like any other.
     """
     draw = F.xxhash64(F.lit(seed), row_hash(records.select(*shuffle_by)))
     placed = set_aside(records, shard=rendezvous_shard(key, weights, seed), draw=draw)

@@ -29,8 +29,8 @@ def with_signatures(texts: DataFrame, samples: int = 64, seed: int = 0) -> DataF
     """Replace ``text`` by ``signature``, an array of ``samples`` integers; a column of that name is replaced too.
 
     Equal bags of words have equal signatures. Null and empty texts share one signature, which matches no other text's.
-    Every row comes back, repeated ones included, and an empty table gives an empty result. Each text is reduced in the
-    task that reads it, so only its signature and the other columns are shuffled.
+    Every row comes back, repeated ones included, and an empty table gives an empty result. Each text, however long, is
+    reduced in full in the task that reads it, so only its signature and the other columns are shuffled.
     """
     others = texts.drop("text")
     carried = list(aside(others))

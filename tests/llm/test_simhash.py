@@ -8,6 +8,7 @@ import pytest
 import xxhash
 
 from dwellmark.llm import bk_trees
+from dwellmark.llm.jobs import near_duplicate_groups
 from dwellmark.llm.simhash import SimHash, near_duplicates, near_links, without_near_duplicates
 from dwellmark.operators.components import connected_components
 from dwellmark.sources.tables import small_table
@@ -127,3 +128,10 @@ def test_one_document_of_each_group_stays_with_its_columns(spark, either_plan):
 
 def test_an_empty_table_has_no_duplicates(spark):
     assert without_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_the_job_shows_fingerprints_as_sixteen_hex_digits(spark, tmp_path):
+    rows = [*odd_documents(), *[(n, prose(n), "a") for n in range(40)]]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = near_duplicate_groups(spark, str(tmp_path)).select("doc_id", "fingerprint").collect()
+    assert unordered(found) == unordered([(n, f"{plain_fingerprint(text) % 2**64:016x}") for n, text, _ in rows])
