@@ -16,7 +16,7 @@ def with_complexes(sales: DataFrame, radius_km: float = 0.3, fewest_sales: int =
     """Add ``role``, ``complex_no`` and ``complex_sales`` to located sales; name and number identify a complex."""
     clusters = density_clusters(sales.where("name <> ''"), ["name"], SALE_KEY, radius_km, fewest_sales)
     named = clusters.withColumnsRenamed({"cluster_no": "complex_no", "cluster_rows": "complex_sales"})
-    placed = attach(sales, named, ["name", "lon", "lat"], skip_null_keys=True)
+    placed = attach(sales, named, ["name", "lon", "lat"], weight="point_rows", skip_null_keys=True)
     return placed.withColumn("role", F.coalesce("role", F.lit("unplaced"))).drop("point_rows")
 
 
