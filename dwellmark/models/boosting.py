@@ -1,7 +1,7 @@
 """Gradient boosting with two things that Spark ML's lacks: missing values as they are, and stopping with patience.
 
-The trees are symmetric: all nodes of a level share one split. A level thus takes one aggregation, of residuals by leaf,
-feature and bin, and only that histogram leaves the executors. A fitted model is a plain column expression.
+The trees are symmetric: all nodes of a level share one split. A level thus takes one pass, which sums residuals by
+leaf, feature and bin, and only that histogram leaves the executors. A fitted model is a plain column expression.
 """
 
 from __future__ import annotations
@@ -12,21 +12,19 @@ from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmark.errors import DataCheckError
 from dwellmark.functions.columns import ident
+from dwellmark.models.bin_blocks import BinnedRows, Route
 from dwellmark.operators.quantiles import frequencies, quantile_edges
-from dwellmark.sizing import task_count
 from dwellmark.sources import files
 from dwellmark.staging import stage
 
 # Labels and leaves are multiples of one over this. Sums of such doubles are exact, so neither the order of the rows nor
 # their partitioning has any say in the model.
 _GRID = 2**20
-# Residuals are stored anew once this many trees have to be evaluated to get them.
-_TREES_PER_CHECKPOINT = 4
 
 Edges = Mapping[str, Sequence[float]]
 
@@ -97,36 +95,29 @@ class Boosting:
             raise ValueError("All settings of boosting must be positive, and a feature needs two bins")
 
     def fit(self, fit_rows: DataFrame, watched_rows: DataFrame, features: Sequence[str]) -> BoostedModel:
-        """Learn ``label`` by squared error. The watched rows decide when to stop, and nothing else."""
+        """Learn ``label`` by squared error, from the rows that have one. The watched rows only decide when to stop."""
+        fit_rows, watched_rows = (rows.where("label IS NOT NULL") for rows in (fit_rows, watched_rows))
         edges = self._bin_edges(fit_rows, features)
-        on_grid = F.expr(f"rint(label * {_GRID}) / {_GRID} AS _residual")
-        binned = [_upper_edge(name, own).alias(name) for name, own in edges.items()]
-        fitted, watched = (
-            rows.select(F.lit(side).alias("_watched"), on_grid, *binned)
-            for side, rows in enumerate((fit_rows, watched_rows))
-        )
-        totals = {"mean": F.expr("avg(if(_watched = 0, _residual, NULL))"), "watched": F.sum("_watched")}
-        staged = stage(fitted.union(watched), **totals)
-        if staged.metrics["mean"] is None or not staged.metrics["watched"]:
+        columns = [f"rint(label * {_GRID}) / {_GRID} AS _label", *[f"double({ident(name)})" for name in edges]]
+        both = fit_rows.selectExpr("0 AS _watched", *columns).union(watched_rows.selectExpr("1", *columns))
+        moments = {f"moment_{power}": F.expr(f"sum(_watched * pow(_label, {power}))") for power in range(3)}
+        staged = stage(both, mean=F.expr("avg(if(_watched = 0, _label, NULL))"), **moments)
+        watched, watched_sum, watched_squares = (staged.metrics[name] for name in moments)
+        if staged.metrics["mean"] is None or not watched:
             raise DataCheckError("Boosting needs sales to fit on and sales to watch")
 
         base = round(staged.metrics["mean"] * _GRID) / _GRID
-        tasks = task_count(fit_rows.sparkSession, staged.rows)
-        spread = staged.frame.repartition(tasks)
-        squares = F.expr("sum(_watched * _residual * _residual)")
-        centred = stage(spread.withColumn("_residual", F.col("_residual") - base), squares=squares)
-        matrix, squared_error, trees, errors = centred.frame, centred.metrics["squares"], [], []
+        binned = BinnedRows.pack(staged, list(edges.values()), self.bins).minus([], [base])
+        squared_error, trees, errors = watched_squares - 2 * base * watched_sum + watched * base**2, [], []
         while True:
-            tree, error_change = self._grow(matrix, tasks, edges)
+            tree, error_change = self._grow(binned, edges)
             squared_error += error_change
             trees.append(tree)
-            errors.append(math.sqrt(max(squared_error, 0.0) / staged.metrics["watched"]))
+            errors.append(math.sqrt(max(squared_error, 0.0) / watched))
             best_round = 1 + errors.index(min(errors))
             if len(trees) == min(best_round + self.patience, self.most_rounds):
                 return BoostedModel(base, trees[:best_round], errors)
-            matrix = matrix.withColumn("_residual", F.expr(f"_residual - {tree.sql()}"))
-            if len(trees) % _TREES_PER_CHECKPOINT == 0:
-                matrix = matrix.checkpoint()
+            binned = binned.minus(self._routes(tree.splits, edges), tree.leaves)
 
     def _bin_edges(self, rows: DataFrame, features: Sequence[str]) -> Edges:
         """Per feature, the exact quantiles that end its bins; one more bin lies above the last."""
@@ -135,31 +126,24 @@ class Boosting:
         found = dict(quantile_edges(counts, self.bins, ["feature"]).collect())
         return {name: found.get(number, []) for number, name in enumerate(features)}
 
-    def _grow(self, matrix: DataFrame, tasks: int, edges: Edges) -> tuple[Tree, float]:
+    def _grow(self, binned: BinnedRows, edges: Edges) -> tuple[Tree, float]:
         """The next tree, and how it changes the watched rows' squared error, which follows from the last histogram."""
         splits: list[Split] = []
         for _ in range(self.depth):
-            # Coalescing parts the routing, which is new each time, from the aggregation, which is compiled only once.
-            routed = matrix.selectExpr("*", f"{_leaf_sql(splits)} AS _leaf").coalesce(tasks)
-            split, leaf_totals = self._best_split(self._histogram(routed, 2 ** len(splits), edges), edges)
+            split, leaf_totals = self._best_split(binned.histogram(self._routes(splits, edges)), edges)
             splits.append(split)
         (rows, sums), (watched_rows, watched_sums) = leaf_totals
         leaves = np.rint(self.learning_rate * sums / (rows + self.leaf_prior_rows) * _GRID) / _GRID
         return Tree(splits, leaves.tolist()), float(watched_rows @ leaves**2 - 2 * watched_sums @ leaves)
 
-    def _histogram(self, routed: DataFrame, leaves: int, edges: Edges) -> np.ndarray:
-        """By fitted or watched, count or residual sum, leaf, feature and bin. The last bin holds the missing values."""
-        each_value = f"posexplode(array({', '.join(map(ident, edges))})) AS (feature, edge)"
-        cells = routed.selectExpr("_watched", "_residual", "_leaf", each_value)
-        totals = cells.groupBy("_watched", "_leaf", "feature", "edge").agg(F.count("*"), F.sum("_residual")).toArrow()
-        side, leaf, feature, edge, rows, sums = (column.to_numpy() for column in totals.columns)
-        place = np.full(len(edge), self.bins)
-        for number, own in enumerate(edges.values()):
-            present = (feature == number) & ~np.isnan(edge)
-            place[present] = np.searchsorted(own, edge[present])
-        histogram = np.zeros((2, 2, leaves, len(edges), self.bins + 1))
-        histogram[side, :, leaf, feature, place] = np.column_stack([rows, sums])
-        return histogram
+    def _routes(self, splits: Sequence[Split], edges: Edges) -> list[Route]:
+        """The splits in terms of bins. Every limit is an edge, so all values of a bin go the same way."""
+        routes = []
+        for feature, above, missing_right in splits:
+            last_left = self.bins if above is None else np.searchsorted(edges[feature], above)
+            right = np.append(np.arange(self.bins) > last_left, missing_right)
+            routes.append(Route(list(edges).index(feature), right.astype(np.uint8)))
+        return routes
 
     def _best_split(self, histogram: np.ndarray, edges: Edges) -> tuple[Split, np.ndarray]:
         """The split that lowers the fitted rows' error most, with the histogram's totals for the leaves it makes.
@@ -180,9 +164,3 @@ class Boosting:
 
 def _leaf_sql(splits: Sequence[Split]) -> str:
     return " + ".join(f"{2**power} * {split.sql()}" for power, split in enumerate(reversed(splits))) or "0"
-
-
-def _upper_edge(feature: str, edges: Sequence[float]) -> Column:
-    """A value rounded up to the edge of its bin, on which every split comes out as on the value itself."""
-    value, tops = F.col(ident(feature)), F.lit([*edges, math.inf])
-    return F.when(value.isNotNull(), tops[F.least(F.size(F.filter(tops, lambda top: value > top)), F.lit(len(edges)))])

@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from dwellmark.errors import DataCheckError
+from dwellmark.models import bin_blocks
+from dwellmark.models.bin_blocks import BinnedRows, Route
 from dwellmark.models.boosting import BoostedModel, Boosting
 from dwellmark.models.target_statistics import TargetStatistics
 from dwellmark.plans.modelling.ordered import OrderedModel, early_stopped_boosting, ordered_target_encoding
 from dwellmark.sizing import TASK_ROWS_SETTING
 from dwellmark.sources.tables import read_table, small_table
+from dwellmark.staging import stage
 from tests.support import assert_rows, csv_rows, input_rows, record, sale, settings, side_by_side, write_input
 
 HISTORY_COLUMNS = {"shop": "string", "week": "int", "label": "double"}
@@ -102,6 +105,22 @@ def test_the_model_does_not_depend_on_order_or_partitioning(spark, noisy):
         assert fitted(noisy[::-1]) == in_one_task
 
 
+def test_histograms_merged_in_steps_equal_plain_counting_with_more_bins_than_a_byte_holds(spark, monkeypatch):
+    monkeypatch.setattr(bin_blocks, "FAN_IN", 2)
+    rows = [(n % 2, n / 8, None if n % 7 == 0 else float(n % 310)) for n in range(900)]
+    table = stage(small_table(spark, rows, {"watched": "int", "label": "double", "value": "double"}))
+    with settings(spark, {TASK_ROWS_SETTING: "100"}):
+        binned = BinnedRows.pack(table, [list(range(299))], bins=300)
+    for _ in range(bin_blocks.TREES_PER_CHECKPOINT + 1):
+        binned = binned.minus([], [0.5])
+
+    expected = np.zeros((2, 2, 2, 1, 301))
+    for side, label, value in rows:
+        place = 300 if value is None else min(int(value), 299)
+        expected[side, :, int(place > 100), 0, place] += 1, label - 0.5 * (bin_blocks.TREES_PER_CHECKPOINT + 1)
+    assert np.array_equal(binned.histogram([Route(0, np.arange(301) > 100)]), expected)
+
+
 def test_boosting_needs_rows_to_watch(spark, noisy):
     with pytest.raises(DataCheckError, match="sales to watch"):
         Boosting().fit(as_table(spark, noisy), as_table(spark, noisy).limit(0), ["a"])
