@@ -67,8 +67,8 @@ class RecordedReplies:
         return settle_requests(self._replies, self._count_replies)
 
     def answers(self, requests: DataFrame) -> Staged:
-        """The whole log is settled once and then serves every request."""
-        return self._settled
+        """The log is settled once. Too large to broadcast, it is cut to the requests; few of those do not move it."""
+        return self._settled if self._settled.fits_broadcast else stage(self.settle(requests)[0])
 
     def settle(self, requests: DataFrame) -> tuple[DataFrame, bool]:
         """The part of the settled log that was asked for."""
