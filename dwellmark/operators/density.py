@@ -31,19 +31,25 @@ _REFINEMENT = 4
 
 
 def density_clusters(
-    rows: DataFrame, by: Sequence[str], order_by: Sequence[str], radius_km: float, fewest_rows: int
+    rows: DataFrame,
+    by: Sequence[str],
+    order_by: Sequence[str],
+    radius_km: float,
+    fewest_rows: int,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group and distinct valid ``lon`` and ``lat``: ``point_rows``, ``role``, ``cluster_no`` and ``cluster_rows``.
 
     Rows of one group within ``radius_km``, boundary included, are neighbours. A row with ``fewest_rows`` neighbours,
     itself included, is ``core``, and chains of neighbouring core rows form a cluster. A group's clusters are numbered
     from 1 by their first core row in ``order_by``, which must be unique. Any other row with a core neighbour is
-    ``border`` and joins the lowest-numbered such cluster. The rest are ``noise``, and have no cluster.
+    ``border`` and joins the lowest-numbered such cluster. The rest are ``noise``, and have no cluster. A row counts
+    as many times as its ``weight`` column says, if one is named.
     """
     if radius_km <= 0 or fewest_rows < 1:
         raise ValueError("Density needs a positive radius and a positive number of rows")
     reach, edge = chord_km(radius_km) + BOUNDARY_SLACK_KM, chord_km(radius_km) / math.sqrt(3)
-    spots = _spots(rows, by, order_by, edge)
+    spots = _spots(rows, by, order_by, F.col(ident(weight)) if weight else F.lit(1), edge)
     cubes = stage(spots.groupBy("cube").agg(F.sum("weight").alias("weight"), F.count("*").alias("spots"), *_box()))
     adjacent = _adjacent_cubes(cubes.frame, edge, reach)
 
@@ -71,11 +77,11 @@ def density_clusters(
     )
 
 
-def _spots(rows: DataFrame, by: Sequence[str], order_by: Sequence[str], edge: float) -> DataFrame:
+def _spots(rows: DataFrame, by: Sequence[str], order_by: Sequence[str], weight: Column, edge: float) -> DataFrame:
     """Per ``spot``, a group's distinct point: its ``weight`` in rows, its ``first`` row, place ``at`` and ``cube``."""
     spot = F.struct(F.struct(*map(ident, by), F.lit(0).alias("_any")).alias("group"), "lon", "lat").alias("spot")
     first = F.min(F.struct(*map(ident, order_by))).alias("first")
-    distinct = rows.where(is_valid_point()).groupBy(spot).agg(F.count("*").alias("weight"), first)
+    distinct = rows.where(is_valid_point()).groupBy(spot).agg(F.sum(weight).alias("weight"), first)
     placed = distinct.withColumn("at", F.struct(*named(position_km("spot.lon", "spot.lat"))))
     return stage(placed.withColumn("cube", _cube(edge))).frame
 

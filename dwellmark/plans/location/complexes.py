@@ -2,24 +2,54 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwellmark.concurrency import run_together
+from dwellmark.functions.sales import district, neighbourhood
 from dwellmark.operators.density import density_clusters
+from dwellmark.operators.geocoding import backfill, with_site
+from dwellmark.operators.groups import group_modes
 from dwellmark.operators.joins import attach
-from dwellmark.plans.location.geocoding import located_sales
+from dwellmark.plans.location.geocoding import located_sales, recorded_service
+from dwellmark.plans.location.transport import MEASURES, RADII_KM, stop_grid
 from dwellmark.sources.schemas import SALE_KEY
+from dwellmark.sources.tables import read_sales
 from dwellmark.staging import stage
 
+COMPLEX = ("name", "complex_no")
+
+
+def with_complexes(
+    sales: DataFrame, radius_km: float = 0.3, fewest_sales: int = 3, weight: str | None = None
+) -> DataFrame:
+    """Add ``role``, ``complex_no`` and ``complex_sales`` to located sales; name and number identify a complex.
 
-def with_complexes(sales: DataFrame, radius_km: float = 0.3, fewest_sales: int = 3) -> DataFrame:
-    """Add ``role``, ``complex_no`` and ``complex_sales`` to located sales; name and number identify a complex."""
-    clusters = density_clusters(sales.where("name <> ''"), ["name"], SALE_KEY, radius_km, fewest_sales)
+    With a ``weight`` column, a row stands for that many sales and has the key of the first.
+    """
+    clusters = density_clusters(sales.where("name <> ''"), ["name"], SALE_KEY, radius_km, fewest_sales, weight)
     named = clusters.withColumnsRenamed({"cluster_no": "complex_no", "cluster_rows": "complex_sales"})
     placed = attach(sales, named, ["name", "lon", "lat"], weight="point_rows", skip_null_keys=True)
     return placed.withColumn("role", F.coalesce("role", F.lit("unplaced"))).drop("point_rows")
 
 
+def adopt_unplaced(placed: DataFrame) -> DataFrame:
+    """Give each unplaced row the complex of its name that has the highest ``sale_count`` in its neighbourhood.
+
+    Ties go to the lowest number, and the row's role becomes ``adopted``. Namesakes elsewhere never adopt a row.
+    """
+    area = ["name", "_district", "_neighbourhood"]
+    keyed = placed.withColumns({"_district": district(), "_neighbourhood": neighbourhood()})
+    sizes = keyed.groupBy(*area, "complex_no").agg(F.sum("sale_count").alias("sales"), F.count("*").alias("rows"))
+    largest = F.expr("min_by(complex_no, struct(isnull(complex_no), -sales, complex_no)) AS _home")
+    offered = attach(keyed, sizes.groupBy(*area).agg(largest, F.sum("rows").alias("_rows")), area, weight="_rows")
+    is_adopted = "role = 'unplaced' AND _home IS NOT NULL"
+    changes = {"role": f"if({is_adopted}, 'adopted', role)", "complex_no": f"if({is_adopted}, _home, complex_no)"}
+    return offered.withColumns({name: F.expr(value) for name, value in changes.items()}).select(*placed.columns)
+
+
 def complex_resolution(spark: SparkSession, data_dir: str, radius_km: float = 0.3, fewest_sales: int = 3) -> DataFrame:
     """Tell apart unrelated complexes that share a name, by clustering each name's backfilled sales by location.
 
@@ -28,3 +58,54 @@ def complex_resolution(spark: SparkSession, data_dir: str, radius_km: float = 0.
     """
     sales = stage(located_sales(spark, data_dir).select(*SALE_KEY, "name", "lon", "lat")).frame
     return with_complexes(sales, radius_km, fewest_sales).drop("lon", "lat")
+
+
+def resolved_transport_profile(
+    spark: SparkSession, data_dir: str, radius_km: float = 0.3, fewest_sales: int = 3
+) -> DataFrame:
+    """Reduce the transport measures to one row per resolved complex, so that namesakes stop sharing them.
+
+    Each measure is the most frequent among the complex's sales, and the lowest on ties.
+    """
+    return _profiles(_measured_sites(spark, data_dir, radius_km, fewest_sales))
+
+
+def resolved_transport_features(
+    spark: SparkSession, data_dir: str, radius_km: float = 0.3, fewest_sales: int = 3
+) -> DataFrame:
+    """Give every sale the subway and bus access of its own complex, even if the sale itself cannot be located.
+
+    Such a sale is ``adopted`` by the largest complex of its name in its neighbourhood. A sale in no complex keeps the
+    measures of its own point, or nulls without one. No sale is dropped, not even after a failed lookup.
+    """
+    measured = _measured_sites(spark, data_dir, radius_km, fewest_sales)
+    shared = _profiles(measured).select(*COMPLEX, F.struct(*MEASURES).alias("shared"))
+    sites = attach(adopt_unplaced(measured), shared, COMPLEX)
+    chosen = sites.withColumn("chosen", F.coalesce("shared", F.struct(*MEASURES)))
+    per_site = chosen.select("site", "name", "sale_count", "role", "complex_no", "chosen.*")
+    sales = with_site(read_sales(spark, data_dir)).select(*SALE_KEY, "name", "site")
+    return attach(sales, per_site, ["site", "name"], null_safe=True, weight="sale_count").drop("site", "sale_count")
+
+
+def transport_by_complex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale's key with the eight measures of :func:`resolved_transport_features`."""
+    return resolved_transport_features(spark, data_dir).select(*SALE_KEY, *MEASURES)
+
+
+def _measured_sites(spark: SparkSession, data_dir: str, radius_km: float, fewest_sales: int) -> DataFrame:
+    """Per ``site`` and ``name``: its ``sale_count``, complex and measures. The sales are read only to count them."""
+
+    def resolve() -> DataFrame:
+        totals = F.count("*").alias("sale_count"), F.min(F.struct(*SALE_KEY)).alias("first")
+        sites = stage(with_site(read_sales(spark, data_dir)).groupBy("site", "name").agg(*totals)).frame
+        unpacked = sites.select("site", "name", "sale_count", "first.*", "site.*")
+        located = stage(backfill(unpacked, recorded_service(spark, data_dir))).frame
+        return stage(with_complexes(located, radius_km, fewest_sales, "sale_count")).frame
+
+    sites, stops = run_together(spark, resolve, partial(stop_grid, spark, data_dir))
+    return stage(stops.enrich(sites, RADII_KM)).frame
+
+
+def _profiles(measured: DataFrame) -> DataFrame:
+    members = measured.where("complex_no IS NOT NULL")
+    return group_modes(members, [*COMPLEX, "complex_sales"], list(MEASURES), weight="sale_count")
