@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from dwellmark.concurrency import run_together
 from dwellmark.functions.addresses import ADDRESS_PARTS, address_numbers, compose_address
-from dwellmark.functions.geo import is_valid_point
+from dwellmark.functions.geo import haversine_km, is_valid_point
 from dwellmark.functions.text import tidy
 from dwellmark.operators.joins import attach
 from dwellmark.operators.similarity import edit_distance_join
+from dwellmark.plans.location.gazetteer import with_listed_point
 from dwellmark.sources import files
 from dwellmark.sources.outputs import run_folder
+from dwellmark.sources.schemas import SALE_KEY
 from dwellmark.sources.tables import read_sales, read_table
 from dwellmark.staging import stage
 
-MATCH_KINDS = ("exact", "tidied", "similar", "unmatched")
+LOCATING_KINDS = ("exact", "tidied", "similar")
+MATCH_KINDS = (*LOCATING_KINDS, "unmatched")
 
 
 def match_addresses(addresses: DataFrame, gazetteer: DataFrame, limit: int = 1) -> DataFrame:
@@ -51,6 +54,22 @@ def match_addresses(addresses: DataFrame, gazetteer: DataFrame, limit: int = 1)
     return matched.selectExpr("address", kind, *found)
 
 
+def with_matched_point(sales: DataFrame, gazetteer: DataFrame, limit: int = 1, agree_km: float = 1.0) -> DataFrame:
+    """Add ``kind``, ``matched_by``, ``listed_lon`` and ``listed_lat``, by exact spellings first and then by similarity.
+
+    Where :func:`with_listed_point` finds nothing, the lot's or road's match with fewer edits counts, the lot's on ties.
+    One edit can also turn an address into its neighbour's. A ``similar`` match thus needs the other spelling's within
+    ``agree_km`` or, if that has none, must be the only entry in reach. Else it is ``ambiguous`` and gives no point.
+    """
+    places = stage(sales.groupBy(*ADDRESS_PARTS).agg(F.count("*").alias("_sales"))).frame
+    listed = stage(with_listed_point(places, gazetteer)).frame
+    unknown = listed.where("matched_by IS NULL").select(*places.columns)
+    closest = _closest_entries(unknown, gazetteer, limit, agree_km)
+    recovered = attach(unknown, closest, ADDRESS_PARTS, null_safe=True, weight=F.lit(1)).fillna({"kind": "unmatched"})
+    found = recovered.unionByName(listed.where("matched_by IS NOT NULL").withColumn("kind", F.lit("exact")))
+    return attach(sales, found, ADDRESS_PARTS, null_safe=True, weight="_sales").drop("_sales")
+
+
 def address_similarity_match(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int = 1
 ) -> DataFrame:
@@ -66,3 +85,43 @@ def address_similarity_match(
     folder = run_folder(spark, out_dir, "address_similarity_match")
     files.write_record(spark, f"{folder}/recovered.json", counted.metrics)
     return counted.frame
+
+
+def similar_address_backfill(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int = 1, agree_km: float = 1.0
+) -> DataFrame:
+    """Locate the sales without ``lon`` from the register, even if their address is badly spaced, encoded or typed.
+
+    Sales that stay unlocated keep nulls. Those that report a valid point show how far each kind of match can be
+    trusted: ``accuracy.json`` counts per kind the sales filled, those checked, and those placed within ``agree_km``.
+    """
+    sales = read_sales(spark, data_dir).select(*SALE_KEY, *ADDRESS_PARTS, "lon", "lat")
+    matched = with_matched_point(sales, read_table(spark, data_dir, "gazetteer"), limit, agree_km).drop(*ADDRESS_PARTS)
+    is_right = is_valid_point() & (haversine_km("listed_lon", "listed_lat", "lon", "lat") <= agree_km)
+    tests = {"filled": F.isnull("lon"), "checked": is_valid_point(), "right": is_right}
+    counts = {
+        f"{kind}_{name}": F.count_if((F.col("kind") == kind) & test)
+        for kind in LOCATING_KINDS
+        for name, test in tests.items()
+    }
+    counted, folder = stage(matched, **counts), run_folder(spark, out_dir, "similar_address_backfill")
+    files.write_record(spark, f"{folder}/accuracy.json", counted.metrics)
+    unlocated = counted.frame.where(F.isnull("lon"))
+    return unlocated.selectExpr(*SALE_KEY, "kind", "matched_by", "listed_lon AS lon", "listed_lat AS lat")
+
+
+def _closest_entries(places: DataFrame, gazetteer: DataFrame, limit: int, agree_km: float) -> DataFrame:
+    """The columns of :func:`with_matched_point` for those distinct places whose lot or road has a match."""
+    spellings = [
+        F.struct(F.lit(part).alias("by"), compose_address("region", part).alias("address")) for part in ("lot", "road")
+    ]
+    asked = places.select(*ADDRESS_PARTS, F.inline(F.array(*spellings))).where("address IS NOT NULL")
+    matches = match_addresses(asked, gazetteer, limit).where("kind <> 'unmatched'")
+    option = F.struct("edits", "by", "kind", "lon", "lat", "match_count")
+    offered = attach(asked, matches, ["address"], "inner")
+    both = offered.groupBy(*ADDRESS_PARTS).agg(F.min(option).alias("best"), F.max(option).alias("other"))
+    agree = haversine_km("best.lon", "best.lat", "other.lon", "other.lat") <= agree_km
+    is_backed = F.when(F.expr("best.by = other.by"), F.expr("best.match_count = 1")).otherwise(agree)
+    judged = both.withColumn("sure", F.when(F.expr("best.edits = 0") | is_backed, F.col("best")))
+    point = "sure.lon AS listed_lon", "sure.lat AS listed_lat"
+    return judged.selectExpr(*ADDRESS_PARTS, "nvl(sure.kind, 'ambiguous') AS kind", "sure.by AS matched_by", *point)

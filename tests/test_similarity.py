@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dwellmark.functions.text import tidy
 from dwellmark.operators.similarity import edit_distance_join
-from dwellmark.plans.location.matching import address_similarity_match
+from dwellmark.plans.location.matching import address_similarity_match, similar_address_backfill
 from dwellmark.sources.tables import small_table
 from tests.support import assert_rows, record, sale, write_input
 
@@ -80,3 +80,32 @@ def test_addresses_are_recovered_but_no_number_is_ever_changed(spark, tmp_path):
     expected += [(detail, "unmatched", None, None, 0) for detail in ("12-4", "가상로 77", "123", "가성길 7")]
     assert_rows(matches.drop("lon", "lat"), [(f"시 구 가상동 {detail}", *rest) for detail, *rest in expected])
     assert record(tmp_path, "recovered.json") == {"exact": 1, "tidied": 2, "similar": 1, "unmatched": 4}
+
+
+def test_a_mistyped_address_locates_its_sale_only_if_nothing_speaks_against_it(spark, tmp_path):
+    # A made-up register and made-up typing errors. A hundredth of a degree is more than a kilometre.
+    listed = {"가상동 1": 37.1, "가상동 2": 37.2, "가성동 2": 37.3, "가상동 가상로 2": 37.201, "가상동 가상로 9": 37.9}
+    entries = [
+        {"entry_id": n, "address": f"시 구 {address}", "lon": 127.0, "lat": lat}
+        for n, (address, lat) in enumerate(listed.items())
+    ]
+    cases = {
+        ("가상동", "1", "가상로 9"): ("exact", "lot", 37.1),
+        ("가상동", " 1", None): ("tidied", "lot", 37.1),
+        ("가상동", "1호", "가상로  9"): ("tidied", "road", 37.9),
+        ("가샹동", "1", None): ("similar", "lot", 37.1),
+        ("가샹동", "2", None): ("ambiguous", None, None),
+        ("가샹동", "2", "가상로 2"): ("similar", "lot", 37.2),
+        ("가샹동", "1", "가상로 9"): ("ambiguous", None, None),
+        ("가상동", "11", None): ("unmatched", None, None),
+        ("가상동", None, None): ("unmatched", None, None),
+    }
+    train = [sale(n, region=f"시 구 {area}", lot=lot, road=road) for n, (area, lot, road) in enumerate(cases)]
+    test = [sale(n, region="시 구 가샹동", lot="1", road=None, lon=127.0, lat=37.1 + n / 200) for n in range(3)]
+    for name, rows in {"gazetteer": entries, "deals_train": train, "deals_test": test}.items():
+        write_input(tmp_path, name, rows)
+
+    located = similar_address_backfill(spark, str(tmp_path), str(tmp_path))
+    assert_rows(located.drop("lon"), [(0, n, *outcome) for n, outcome in enumerate(cases.values())])
+    counts = {name: count for name, count in record(tmp_path, "accuracy.json").items() if name.startswith("similar")}
+    assert counts == {"similar_filled": 2, "similar_checked": 3, "similar_right": 2}
