@@ -76,7 +76,10 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         gazetteer.gazetteer_backfill,
         gazetteer.location_audit,
         matching.address_similarity_match,
+        matching.similar_address_backfill,
         complexes.complex_resolution,
+        complexes.resolved_transport_profile,
+        complexes.resolved_transport_features,
         transport.transport_features,
         transport.geocoded_transport_features,
         transport.transport_profile_by_name,
