@@ -38,8 +38,8 @@ class Split(NamedTuple):
 
     def sql(self) -> str:
         """1 for right and 0 for left."""
-        limit = "NULL" if self.above is None else f"double('{self.above!r}')"
-        return f"coalesce(int({ident(self.feature)} > {limit}), {int(self.missing_right)})"
+        is_above = "false" if self.above is None else f"{ident(self.feature)} > double('{self.above!r}')"
+        return f"if(isnull({ident(self.feature)}), {int(self.missing_right)}, int({is_above}))"
 
 
 class Tree(NamedTuple):

@@ -95,6 +95,14 @@ def test_boosting_equals_trying_every_split_and_stops_when_its_patience_ends(spa
     assert scored.prediction.to_numpy() == pytest.approx(rounds[len(model.trees) - 1], abs=1e-5)
 
 
+def test_a_split_on_missing_values_alone_is_scored_as_it_was_fitted(spark):
+    rows = spark.range(200).selectExpr("if(id % 2 = 0, id, NULL) AS amount", "double(id % 2) AS label")
+    model = Boosting(most_rounds=1, depth=1, learning_rate=1, bins=4).fit(rows, rows, ["amount"])
+    assert model.trees[0].splits == [("amount", None, True)]
+    scored = model.transform(rows).toPandas()
+    assert model.watched_rmse == pytest.approx([((scored.label - scored.prediction) ** 2).mean() ** 0.5])
+
+
 def test_the_model_does_not_depend_on_order_or_partitioning(spark, noisy):
     def fitted(rows):
         table = as_table(spark, rows.assign(label=rows.label * np.pi)).withColumn("empty", F.lit(None).cast("int"))
