@@ -18,6 +18,7 @@ from dwellmark.llm.lexical_search import Ranking, rank_documents
 from dwellmark.llm.mixing import Mix, plan_mix
 from dwellmark.llm.personal_data import SpanModel, find_personal_data, redact
 from dwellmark.llm.personal_kinds import KINDS
+from dwellmark.llm.respelling import respell
 from dwellmark.llm.sharding import assign_shards, rendezvous_shard, write_shards
 from dwellmark.llm.simhash import SimHash, near_duplicates
 from dwellmark.llm.spelling import Spelling, group_variants, letter_runs
@@ -166,6 +167,15 @@ def spelling_variants(spark: SparkSession, data_dir: str, settings: Spelling = S
     return group_variants(letter_runs(read_corpus(spark, data_dir, "documents"), settings.shortest_word), settings)
 
 
+def respelled_documents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Spelling = Spelling()
+) -> DataFrame:
+    """Write the documents with each rare spelling replaced by its root, and beside them the replacements made."""
+    documents, folder = read_corpus(spark, data_dir, "documents"), run_folder(spark, out_dir, "respelled_documents")
+    variants = spelling_variants(spark, data_dir, settings).where("form IS NOT NULL")
+    return _write_edited(respell(documents, write_table(variants, f"{folder}/variants.parquet")), folder)
+
+
 def benchmark_search(spark: SparkSession, data_dir: str, ranking: Ranking = Ranking()) -> DataFrame:
     """Find the documents that match each benchmark item best by BM25, which are those that may have leaked it."""
     return rank_documents(read_corpus(spark, data_dir, "benchmark"), read_corpus(spark, data_dir, "documents"), ranking)
@@ -182,21 +192,28 @@ def personal_data_report(spark: SparkSession, data_dir: str, threshold: float =
 
 
 def redacted_documents(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = 0.5
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = 0.5, model_dir: str | None = None
 ) -> DataFrame:
-    """Write the documents with tags in place of their personal data, and record the labelers' reliabilities."""
+    """Write the documents with tags in place of their personal data, and keep the model and its reliabilities.
+
+    ``model_dir`` names an earlier run's folder. Its model is then applied as it is, in one pass over the texts.
+    """
     documents, folder = read_corpus(spark, data_dir, "documents"), run_folder(spark, out_dir, "redacted_documents")
-    model = SpanModel.fit(documents)
+    model = SpanModel.load(spark, model_dir) if model_dir else SpanModel.fit(documents)
+    model.save(spark, folder)
     files.write_record(spark, f"{folder}/reliabilities.json", model.reliabilities())
-    masked = documents.withColumn("text", redact("text", model.spans("text", threshold)))
-    if "n_chars" in masked.columns:
-        masked = masked.withColumn("n_chars", F.length("text").cast(masked.schema["n_chars"].dataType))
-    return write_table(masked, f"{folder}/documents.parquet")
+    return _write_edited(documents.withColumn("text", redact("text", model.spans("text", threshold))), folder)
+
+
+def _write_edited(edited: DataFrame, folder: str) -> DataFrame:
+    if "n_chars" in edited.columns:
+        edited = edited.withColumn("n_chars", F.length("text").cast(edited.schema["n_chars"].dataType))
+    return write_table(edited, f"{folder}/documents.parquet")
 
 
 JOB_GROUPS = {
     "Web pages": (archive_pages, url_verdicts),
     "Selection": (quality_selection, quality_verdicts, near_duplicate_groups, document_signatures),
-    "Content": (personal_data_report, redacted_documents, spelling_variants, benchmark_search),
+    "Content": (personal_data_report, redacted_documents, spelling_variants, respelled_documents, benchmark_search),
     "Training sets": (source_mix, token_round_trip, chat_sequences, shard_documents),
 }

@@ -14,14 +14,16 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwellmark.errors import InputError
 from dwellmark.functions.columns import ColumnLike, as_column, named
 from dwellmark.llm.arrays import before_each, let
 from dwellmark.llm.personal_kinds import IMPERSONAL_CUES, IMPERSONAL_SEQUELS, KINDS, LINKING_WORDS, Kind, any_of
 from dwellmark.llm.text import or_empty
 from dwellmark.llm.weak_supervision import ABSTAIN, AGAINST, FOR, VOTES, Expectations, VoteClassifier
+from dwellmark.sources import files
 
 # Code points on either side of a span that the context labelers see.
 CONTEXT = 48
@@ -79,6 +81,8 @@ TRAITS = {
     "lead": ("before", (r"[:=] ?[\"']?\z", r"(?:\A|\n|[.!?] )\z", r" \z")),
 }
 _TRAIT_LEVELS = [len(patterns) + 1 for _, patterns in TRAITS.values()]
+# What a classifier's weights stand for, in their order.
+_EVIDENCE = [*LABELERS, *[f"{name}/{levels}" for name, levels in zip(TRAITS, _TRAIT_LEVELS)]]
 
 
 @dataclass(frozen=True)
@@ -106,6 +110,25 @@ class SpanModel:
             classifiers.append(VoteClassifier.fit(votes, traits, _TRAIT_LEVELS, counts.ravel(), expected))
         return cls(kinds, classifiers)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store what was learned in a folder, so that later batches and streams are judged alike."""
+        learned = {
+            kind.name: [own.rates.tolist(), own.trait_weights.tolist(), own.intercept]
+            for kind, own in zip(self.kinds, self.classifiers)
+        }
+        files.write_record(spark, f"{folder}/span_model.json", {"evidence": _EVIDENCE, "classifiers": learned})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, kinds: Sequence[Kind] = KINDS) -> SpanModel:
+        """Read a stored model for some or all of its kinds. One learned with other labelers or traits is refused."""
+        stored = files.read_record(spark, f"{folder}/span_model.json")
+        if stored["evidence"] != _EVIDENCE:
+            raise InputError(f"The model in {folder} was learned with other labelers or traits")
+        if unknown := [kind.name for kind in kinds if kind.name not in stored["classifiers"]]:
+            raise InputError(f"The model in {folder} has no classifier for {', '.join(unknown)}")
+        learned = [stored["classifiers"][kind.name] for kind in kinds]
+        return cls(kinds, [VoteClassifier(*map(np.array, tables), intercept) for *tables, intercept in learned])
+
     def reliabilities(self) -> dict[str, dict[str, dict[str, list[float]]]]:
         """Per kind and labeler, how often it votes against, abstains and votes for, on harmless and personal spans."""
         return {

@@ -6,14 +6,17 @@ All names, addresses, numbers and keys here are made up for the tests.
 import hashlib
 import random
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from dwellmark.errors import InputError
 from dwellmark.llm.jobs import personal_data_report, redacted_documents
 from dwellmark.llm.personal_data import SpanModel, find_personal_data, redact
 from dwellmark.llm.weak_supervision import ABSTAIN, AGAINST, FOR, Expectations, VoteClassifier
 from dwellmark.models.logistic import indicators
+from dwellmark.sources import files
 from tests.llm.samples import documents, odd_documents, prose, unordered, with_clashing_columns
 from tests.support import input_rows, record
 
@@ -169,3 +172,35 @@ def test_nothing_is_left_to_find_in_the_redacted_corpus(spark, small_data, tmp_p
     beliefs, rates = Expectations(), record(tmp_path, "reliabilities.json")["email"]["form"]["personal"]
     always_for = (1 + beliefs.weight * beliefs.vote_rates[1][FOR]) / (1 + beliefs.weight)
     assert rates[FOR] == pytest.approx(always_for, abs=0.01)
+
+
+def test_a_stored_model_judges_a_stream_as_the_fitted_one_judges_the_table(spark, tmp_path):
+    table = documents(spark, [(seed, planted(seed)[0], "a") for seed in range(100)] + [(None, None, None)])
+    table.write.parquet(f"{tmp_path}/arrived")
+    model = SpanModel.fit(table)
+    model.save(spark, str(tmp_path))
+
+    arriving = spark.readStream.schema(table.schema).parquet(f"{tmp_path}/arrived")
+    writer = find_personal_data(arriving, SpanModel.load(spark, str(tmp_path))).writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/judged", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    streamed = spark.read.parquet(f"{tmp_path}/judged").collect()
+    assert any(not span.is_base for row in streamed for span in row.spans)
+    assert unordered(streamed) == unordered(find_personal_data(table, model).collect())
+
+
+def test_redaction_applies_a_given_model_instead_of_learning_one(spark, tmp_path):
+    table = documents(spark, [(1, "visa card 4539 1488 0343 6468 of a@b.org", "a")])
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    model = SpanModel.fit(table)
+    sceptical = [replace(classifier, intercept=-99.0) for classifier in model.classifiers]
+    SpanModel(model.kinds, sceptical).save(spark, f"{tmp_path}/model")
+    redacted = redacted_documents(spark, str(tmp_path), str(tmp_path), model_dir=f"{tmp_path}/model")
+    assert redacted.first().text == "visa card 4539 1488 0343 6468 of [EMAIL]"
+
+
+@pytest.mark.parametrize(("field", "complaint"), [("evidence", "other labelers"), ("classifiers", "for email")])
+def test_a_model_of_other_labelers_or_kinds_is_refused(spark, tmp_path, field, complaint):
+    SpanModel([], []).save(spark, f"{tmp_path}/stored")
+    files.write_record(spark, f"{tmp_path}/span_model.json", record(tmp_path, "span_model.json") | {field: []})
+    with pytest.raises(InputError, match=complaint):
+        SpanModel.load(spark, str(tmp_path))
