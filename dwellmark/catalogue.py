@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from dwellmark.plans.features import basic, history, market, refresh, revisions, table
 from dwellmark.plans.ingest import deliveries, landing, statistics
-from dwellmark.plans.location import clusters, complexes, distances, gazetteer, geocoding, matching, transport
+from dwellmark.plans.location import clusters, complexes, distances, gazetteer, geocoding, matching, names, transport
 from dwellmark.plans.modelling import (
     baseline,
     comparisons,
@@ -77,6 +77,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         gazetteer.location_audit,
         matching.address_similarity_match,
         matching.similar_address_backfill,
+        names.complex_name_variants,
         complexes.complex_resolution,
         complexes.resolved_transport_profile,
         complexes.resolved_transport_features,
@@ -98,6 +99,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         basic.interaction_features,
         history.complex_price_history,
         ordered.ordered_target_encoding,
+        ordered.nested_target_encoding,
         market.deal_rate_features,
         market.deal_population_features,
         revisions.rate_revision_merge,
@@ -140,6 +142,8 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         shift.shift_weighted_fit,
         trees.boosted_price_model,
         ordered.early_stopped_boosting,
+        ordered.boosting_explanations,
+        delivery.boosted_delivery_pricing,
         trees.boosted_time_series_validation,
         trees.voting_ensemble,
         trees.stacking_ensemble,

@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmark.errors import DataCheckError
@@ -66,6 +66,10 @@ class BoostedModel:
         outputs = f"array({', '.join(tree.sql() for tree in self.trees)})"
         return rows.withColumn("prediction", F.expr(f"aggregate({outputs}, {self.base!r}D, (sum, leaf) -> sum + leaf)"))
 
+    def leaves(self) -> Column:
+        """The number of a row's leaf in each tree."""
+        return F.expr(f"array({', '.join(_leaf_sql(tree.splits) for tree in self.trees)})")
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in a folder."""
         files.write_record(spark, f"{folder}/boosted_model.json", asdict(self))

@@ -7,7 +7,7 @@ trust it far more than it deserves. Here a row sees only strictly earlier period
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from dwellmark.sources import files
 from dwellmark.staging import stage
 
 # Decimal sums do not depend on the order of the rows, so a rerun gives the same features to the last bit.
-_EXACT_LABEL = "decimal(28, 13)"
+EXACT_LABEL = "decimal(28, 13)"
 # The column name under which all rows form one category.
 _OVERALL = ""
 
@@ -43,11 +43,19 @@ class TargetStatistics:
         """Sum ``label`` for all columns in one aggregation. Rows without a label or period are left out."""
         if prior_weight < 0:
             raise ValueError("The prior cannot have a negative weight")
-        known = history.dropna(subset=["label", ident(period)]).withColumn("label", F.col("label").cast(_EXACT_LABEL))
+        known = history.dropna(subset=["label", ident(period)]).withColumn("label", F.col("label").cast(EXACT_LABEL))
         cells = _cells(known, categories, period, "label").groupBy("column_name", "category", "period")
         sums = stage(cells.agg(F.count("*").alias("rows"), F.sum("label").alias("label_sum")))
         return cls(sums.frame, list(categories), period, prior_weight)
 
+    def revised(self, history: DataFrame, since: int) -> TargetStatistics:
+        """The statistics with the periods from ``since`` on summed anew from ``history``; earlier rows are not read.
+
+        Those periods are replaced, not added to, so late and withdrawn reports count and a repeat changes nothing.
+        """
+        recent = self.fit(history.where(F.col(ident(self.period)) >= since), self.categories, self.period)
+        return replace(self, sums=self.sums.where(F.col("period") < since).unionByName(recent.sums))
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``prior``, the mean label of each row's past, and per column its ``<name>_count`` and ``<name>_mean``.
 
@@ -64,7 +72,7 @@ class TargetStatistics:
             own = past.where(F.col("column_name") == name).selectExpr(
                 "category AS _category", "period AS _period", "_asking", f"past_rows AS {count}", "past_sum AS _sum"
             )
-            keyed = encoded.withColumn("_category", F.expr(_as_category(name)))
+            keyed = encoded.withColumn("_category", F.expr(as_category(name)))
             joined = attach(keyed, own, ["_category", "_period"], null_safe=True, weight="_asking")
             shrunk = F.try_divide(F.col("_sum") + self.prior_weight * F.col("prior"), F.col(count) + self.prior_weight)
             encoded = joined.withColumn(f"{name}_mean", F.coalesce(shrunk, "prior")).drop("_asking", "_sum")
@@ -97,12 +105,13 @@ class TargetStatistics:
         return stage(merged.select(*cell, "_asking", past_rows, past_sum).where("_asking > 0")).frame
 
 
-def _as_category(name: str) -> str:
+def as_category(name: str) -> str:
+    """SQL for a column's values as categories."""
     return f"coalesce(string({ident(name)}), '')"
 
 
 def _cells(rows: DataFrame, categories: Sequence[str], period: str, *kept: str) -> DataFrame:
     """Each row once for all rows together, and once per category column."""
-    values = {_OVERALL: "''"} | {name: _as_category(name) for name in categories}
+    values = {_OVERALL: "''"} | {name: as_category(name) for name in categories}
     each = ", ".join(f"struct({literal(name)} AS column_name, {value} AS category)" for name, value in values.items())
     return rows.selectExpr(f"inline(array({each}))", f"{ident(period)} AS period", *kept)

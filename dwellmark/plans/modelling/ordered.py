@@ -13,16 +13,20 @@ from dwellmark.functions.numbers import rmse
 from dwellmark.functions.sales import neighbourhood
 from dwellmark.models.boosting import BoostedModel, Boosting
 from dwellmark.models.inputs import VALIDATION_FROM, split_in_time, with_label, with_tree_features
+from dwellmark.models.nested_statistics import Nesting
+from dwellmark.models.shapley import ShapleyShares
 from dwellmark.models.target_statistics import TargetStatistics
+from dwellmark.plans.location.names import with_usual_names
 from dwellmark.plans.modelling.final import whole_price
 from dwellmark.sources import files
 from dwellmark.sources.csv import write_sorted_csv
-from dwellmark.sources.outputs import run_folder
+from dwellmark.sources.outputs import latest_complete, mark_complete, run_folder
 from dwellmark.sources.schemas import SALE_KEY
 from dwellmark.sources.tables import read_sales, unstack_sales
-from dwellmark.staging import stage
+from dwellmark.staging import output_folder, stage
 
 CATEGORIES = ("name", "builder", "district", "neighbourhood")
+PLACE_PATH = ("district", "neighbourhood", "name")
 AMOUNTS = ("area", "contract_ym", "floor", "households", "parking", "age")
 FEATURES = (*AMOUNTS, *[f"{name}_mean" for name in CATEGORIES])
 # The first of the months, up to the validation year, that decide when boosting stops.
@@ -36,14 +40,23 @@ class OrderedModel:
     statistics: TargetStatistics
     trees: BoostedModel
 
+    def encode(self, sales: DataFrame) -> DataFrame:
+        """Add the features to raw sales."""
+        return self.statistics.transform(_described(sales))
+
     def transform(self, sales: DataFrame) -> DataFrame:
         """Add the features and the log-scale ``prediction`` to raw sales."""
-        return self.trees.transform(self.statistics.transform(_described(sales)))
+        return self.trees.transform(self.encode(sales))
+
+    def revised(self, sales: DataFrame, since: int) -> OrderedModel:
+        """The same trees, with the statistics of the months from ``since`` on taken from these raw sales."""
+        return OrderedModel(self.statistics.revised(with_label(_described(sales)), since), self.trees)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store everything that scoring needs in a folder."""
         self.statistics.save(folder)
         self.trees.save(spark, folder)
+        mark_complete(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> OrderedModel:
@@ -61,6 +74,23 @@ def ordered_target_encoding(spark: SparkSession, data_dir: str, prior_weight: fl
     return statistics.transform(sales).drop("contract_ym", "area", "target", *CATEGORIES)
 
 
+def nested_target_encoding(
+    spark: SparkSession, data_dir: str, nesting: Nesting = Nesting(), merge_names: bool = False
+) -> DataFrame:
+    """Encode each sale by how far its district, neighbourhood and complex sold above the market in earlier months.
+
+    All figures are log prices per square metre. A complex is a name within its neighbourhood, and one with few past
+    sales leans on that neighbourhood. ``estimate`` is the log price that this gives the sale's area, without a model.
+    With ``merge_names``, the spellings of a complex's name share one past.
+    """
+    reported = with_usual_names(read_sales(spark, data_dir)) if merge_names else read_sales(spark, data_dir)
+    sales = _described(reported).select(*SALE_KEY, "contract_ym", "area", "target", *PLACE_PATH)
+    per_area = with_label(sales).withColumn("label", F.col("label") - F.log("area"))
+    encoded = nesting.fit(per_area, PLACE_PATH, "contract_ym").transform(sales)
+    estimate = F.expr("market + name_premium + ln(area)")
+    return encoded.withColumn("estimate", estimate).drop("contract_ym", "area", "target", *PLACE_PATH)
+
+
 def early_stopped_boosting(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting = Boosting()
 ) -> DataFrame:
@@ -91,5 +121,37 @@ def early_stopped_boosting(
     return scored.frame.withColumns({name: F.lit(count) for name, count in rounds.items()})
 
 
+def boosting_explanations(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    compared_from: int = VALIDATION_FROM,
+) -> DataFrame:
+    """Say why the early-stopped model prices each test sale above or below recent sales, by exact Shapley values.
+
+    ``base`` is the mean prediction for all usable sales from the month ``compared_from``, and the effects lead from it
+    to the sale's own. ``importance.json`` has each feature's mean absolute effect. Without ``model_dir``, the latest
+    model in ``out_dir`` is explained, and trained first if there is none.
+    """
+    folder = run_folder(spark, out_dir, "boosting_explanations")
+    model = OrderedModel.load(spark, model_dir or latest_ordered_model(spark, data_dir, out_dir or folder))
+    sales = read_sales(spark, data_dir).where(F.expr("is_test = 1") | (F.col("contract_ym") >= compared_from))
+    train, test = unstack_sales(stage(model.encode(sales).select(*SALE_KEY, "target", *FEATURES)).frame).values()
+    shares = ShapleyShares.fit(model.trees, with_label(train), FEATURES)
+    explained = shares.transform(model.trees.transform(test)).drop("is_test", "target", *FEATURES)
+    measured = stage(explained, **{name: F.avg(F.abs(f"{name}_effect")) for name in FEATURES})
+    files.write_record(spark, f"{folder}/importance.json", measured.metrics)
+    return measured.frame
+
+
+def latest_ordered_model(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """The folder of the last model that :func:`early_stopped_boosting` saved in full; it is run if there is none."""
+    models = f"{output_folder(spark, out_dir, 'early_stopped_boosting')}/run-*/model"
+    if not latest_complete(spark, models):
+        early_stopped_boosting(spark, data_dir, out_dir)
+    return latest_complete(spark, models)
+
+
 def _described(sales: DataFrame) -> DataFrame:
     return with_tree_features(sales).withColumn("neighbourhood", neighbourhood())

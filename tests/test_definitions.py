@@ -44,6 +44,7 @@ def test_job_matches_its_definition(comparisons, name):
         "complex_features",
         "area_box_stats",
         "ordered_target_encoding",
+        "nested_target_encoding",
         "address_similarity_match",
         "complex_price_history",
         "geocode_spelling_cascade",
