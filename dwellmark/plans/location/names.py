@@ -1,4 +1,4 @@
-"""Which names mean one complex. Reports spell a name in several ways, and each spelling splits off some of its sales."""
+"""Which names mean one complex. Reports spell a name in several ways, and each splits off some of its sales."""
 
 from __future__ import annotations
 
