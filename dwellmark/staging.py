@@ -20,6 +20,7 @@ from dwellmark.sizing import broadcast_bytes
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LOCAL_CHECKPOINT_VARIABLE = "DWELLMARK_LOCAL_CHECKPOINT_DIR"
 METER_PATIENCE_SECONDS = 120
+LARGEST_SIZE_ESTIMATE = 2**128
 
 
 @dataclass(frozen=True)
@@ -98,7 +99,7 @@ def stage(frame: DataFrame, **metrics: Column) -> Staged:
     """Checkpoint a table. Its rows, bytes and any further aggregate ``metrics`` are measured in the same pass."""
     shared_folder(frame.sparkSession)
     meter = Meter(frame, staged_rows=F.expr("count(*)"), staged_bytes=F.sum(_row_bytes(frame)), **metrics)
-    stored = meter.frame.checkpoint()
+    stored = _with_bounded_estimate(meter.frame.checkpoint())
     measured = meter.read(stored)
     return Staged(stored, measured.pop("staged_rows"), measured.pop("staged_bytes") or 0, measured)
 
@@ -108,6 +109,23 @@ def as_staged(table: DataFrame | Staged) -> Staged:
     return table if isinstance(table, Staged) else stage(table)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that Spark's planner assumes for a table."""
+    return int(str(frame._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
+def _with_bounded_estimate(stored: DataFrame) -> DataFrame:
+    """The same checkpoint, of unknown size to the planner if its estimate has lost all meaning.
+
+    Spark takes a join's size to be the product of its sides', and a checkpoint inherits that number. In a loop of joins
+    its digits thus multiply with every pass, until the driver's time and memory go into long multiplication.
+    """
+    if estimated_bytes(stored) <= LARGEST_SIZE_ESTIMATE:
+        return stored
+    spark, rows = stored.sparkSession, stored._jdf.queryExecution().analyzed().rdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, stored._jdf.schema(), False), spark)
+
+
 def _row_bytes(frame: DataFrame) -> Column:
     """The memory that a row of the table takes in a join's hash table, rounded up."""
     return F.expr(" + ".join(["32L", *[_bytes_sql(ident(f.name), f.dataType) for f in frame.schema]]))
