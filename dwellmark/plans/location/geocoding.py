@@ -120,8 +120,8 @@ def geocode_spelling_cascade(
     """Locate each sale without ``lon`` by asking for its lot, its road and their relaxed forms, until one is known.
 
     A spelling is asked for at most once, and only while a sale still needs it. Answers are stored in ``out_dir`` after
-    every ``save_every`` requests, and a rerun asks only for what is not stored. Saves follow one another, so raise that
-    number when calls are free, as in the replay of a large log.
+    every ``save_every`` requests, and a rerun asks only for what is not stored. The saves of a live service follow one
+    another; a recorded log is replayed by all tasks at once, each saving as often.
     """
     by_lot, by_road = compose_address("region", "lot"), compose_address("region", "road")
     spellings = {"lot": by_lot, "road": by_road}

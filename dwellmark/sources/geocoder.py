@@ -18,6 +18,7 @@ from dwellmark.operators.geocoding import (
     QUOTA_STATUSES,
     AddressService,
     Enquiry,
+    RecordedReplies,
     resolve_addresses,
     settle_requests,
 )
@@ -25,6 +26,7 @@ from dwellmark.operators.joins import attach
 from dwellmark.operators.ordering import with_row_numbers
 from dwellmark.sources import files
 from dwellmark.sources.outputs import VersionedTable, next_run
+from dwellmark.sources.pieces import PieceTable
 from dwellmark.sources.tables import small_table
 from dwellmark.staging import Staged, output_folder, stage
 
@@ -102,13 +104,16 @@ class LiveService:
 class SavedEnquiry:
     """A run of requests that stores its answers in ``folder`` after every ``save_every`` addresses, at any size.
 
-    No address is asked for twice in a run, and none whose hit or miss an earlier run has stored.
+    No address is asked for twice in a run, and none whose hit or miss an earlier run has stored. A live service is
+    asked batch after batch. A log has no allowance to run out, so all tasks replay it at once, and each stores its own
+    answers ``save_every`` at a time.
     """
 
     def __init__(self, spark: SparkSession, service: AddressService, folder: str | None, save_every: int) -> None:
         self.refused = False
         self._service, self._save_every = service, save_every
         self._stored = VersionedTable(spark, output_folder(spark, folder, "answers"), ANSWER_COLUMNS)
+        self._replayed = PieceTable(spark, f"{self._stored.folder}/replayed", ANSWER_COLUMNS)
         self._asked: list[DataFrame] = []
 
     def answers(self, requests: DataFrame) -> Staged:
@@ -119,12 +124,20 @@ class SavedEnquiry:
             return attach(table, wanted, ["address"], "left_semi", weight=F.lit(1))
 
         if wanted.rows and not self.refused:
-            seen = only_wanted(reduce(DataFrame.union, self._asked, self._stored.read().select("address")))
+            seen = only_wanted(reduce(DataFrame.union, self._asked, self._saved().select("address")))
             self._ask(stage(attach(wanted.frame, seen, ["address"], "left_anti", weight=F.lit(1))))
-        return stage(only_wanted(self._stored.read()))
+        return stage(only_wanted(self._saved()).distinct())
+
+    def _saved(self) -> DataFrame:
+        return self._stored.read().select(*ANSWER_COLUMNS).union(self._replayed.read())
 
     def _ask(self, requests: Staged) -> None:
         self._asked.append(requests.frame)
+        is_long_replay = isinstance(self._service, RecordedReplies) and requests.rows > self._save_every
+        if is_long_replay and self._replayed.is_writable():
+            answers, self.refused = self._service.settle(requests.frame)
+            self._replayed.append(answers.where("kind IS NOT NULL"), self._save_every)
+            return
         for version, batch in enumerate(self._batches(requests), self._stored.latest_version() + 1):
             answers, self.refused = self._service.settle(batch)
             self._stored.commit(answers.where("kind IS NOT NULL"), version)
