@@ -22,6 +22,7 @@ from dwellmark.functions.numbers import rmse, squared_error
 from dwellmark.models.ensemble import random_forest
 from dwellmark.models.explain import permutation_rises
 from dwellmark.models.inputs import Layout
+from dwellmark.models.packed_trees import can_pack, fit_packed
 from dwellmark.operators.encoding import CODE_SUFFIX, decode
 from dwellmark.operators.ordering import first_rows, with_row_numbers
 from dwellmark.operators.quantiles import box_stats, frequencies
@@ -167,6 +168,17 @@ def error_cohort_comparison(spark: SparkSession, data_dir: str, out_dir: str | N
     return prices.withColumnRenamed("value_count", "sale_count").join(areas, "cohort")
 
 
+def fit_forest(
+    matrix: DataFrame, features: Sequence[str], settings: Mapping[str, int], train_rows: int
+) -> RandomForestRegressionModel:
+    """Learn ``target`` from the matrix rows that the holdout leaves of ``train_rows``."""
+    forest, layout = random_forest(**settings), Layout()
+    fit_rows = matrix.select("row_id", F.col("target").alias("label"), _inputs(features).alias("features"))
+    if train_rows > layout.packed_above and can_pack(forest):
+        return fit_packed([forest], fit_rows, len(features), round(train_rows * (1 - HOLDOUT_SHARE)))[0]
+    return forest.fit(layout.apply(fit_rows.withColumn("features", array_to_vector("features")), train_rows))
+
+
 def predict(forest: RandomForestRegressionModel, features: Sequence[str], matrix: DataFrame) -> DataFrame:
     """Add the forest's ``prediction`` to matrix rows."""
     return forest.transform(_with_vector(matrix, features)).drop("features")
@@ -184,9 +196,7 @@ def _with_vector(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
 def _train_and_validate(matrices: Matrices, settings: Mapping[str, int], path: str) -> None:
     spark, train = matrices.train.sparkSession, matrices.train
     held_out, rows = run_together(spark, partial(is_held_out, train, "row_id", HOLDOUT_SHARE, SPLIT_SEED), train.count)
-    vectors = _with_vector(train.where(~held_out), matrices.features)
-    fit_rows = vectors.selectExpr("row_id", "target AS label", "features")
-    forest = random_forest(**settings).fit(Layout().apply(fit_rows, rows))
+    forest = fit_forest(train.where(~held_out), matrices.features, settings, rows)
 
     scored = predict(forest, matrices.features, train.where(held_out))
     metrics = {"valid_rows": F.count("*"), "mse": F.avg("squared_error"), "rmse": rmse("target", "prediction")}
