@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from dwellmark.functions.numbers import squared_error
+from dwellmark.models.forest_paths import ForestPaths
 from dwellmark.operators.joins import attach
 from dwellmark.operators.ordering import with_row_numbers
 from dwellmark.operators.splits import draw
@@ -39,17 +40,24 @@ def with_donors(rows: DataFrame, column: str, repeats: int, seed: int) -> DataFr
     return takers.join(moved.repartition(tasks, "place").hint("shuffle_merge"), "place").drop("place")
 
 
-def permutation_rises(scored: DataFrame, model: Transformer, label: str, repeats: int, seed: int) -> DataFrame:
+def permutation_rises(
+    scored: DataFrame, model: Transformer | ForestPaths, label: str, repeats: int, seed: int
+) -> DataFrame:
     """Per feature ``index`` and ``repeat``: the ``total_rise`` in squared error when that feature alone is shuffled.
 
     ``scored`` holds ``row_id``, the model's ``inputs`` as an array, the label and the unshuffled ``squared_error``.
     All variants are scored in one pass, except those whose donated value equals their own, which cannot move. A feature
-    in which no row changes has no result.
+    in which no row changes has no result. A forest is far faster to score as :class:`ForestPaths`, which builds no
+    vector per variant.
     """
+    paired = with_donors(scored.select("row_id", "inputs", label, "squared_error"), "inputs", repeats, seed)
+    if isinstance(model, ForestPaths):
+        rows = paired.select("repeat", F.col(label).cast("double"), "inputs", "donated")
+        rises = rows.mapInArrow(model.rises, "index int, repeat int, rise double")
+        return rises.groupBy("index", "repeat").agg(F.sum("rise").alias("total_rise"))
     swapped = "concat(slice(inputs, 1, index), array(value), slice(inputs, index + 2, size(inputs)))"
     variants = (
-        with_donors(scored.select("row_id", "inputs", label, "squared_error"), "inputs", repeats, seed)
-        .selectExpr("*", "posexplode(donated) AS (index, value)")
+        paired.selectExpr("*", "posexplode(donated) AS (index, value)")
         .where("value <> inputs[index]")
         .withColumn("features", array_to_vector(F.expr(swapped)))
     )

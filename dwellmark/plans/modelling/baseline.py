@@ -21,6 +21,7 @@ from dwellmark.concurrency import run_together
 from dwellmark.functions.numbers import rmse, squared_error
 from dwellmark.models.ensemble import random_forest
 from dwellmark.models.explain import permutation_rises
+from dwellmark.models.forest_paths import ForestPaths
 from dwellmark.models.inputs import Layout
 from dwellmark.models.packed_trees import can_pack, fit_packed
 from dwellmark.operators.encoding import CODE_SUFFIX, decode
@@ -56,6 +57,10 @@ class SavedForest:
         """The saved forest, loaded afresh."""
         return RandomForestRegressionModel.load(f"{self.path}/model/forest")
 
+    def paths(self) -> ForestPaths:
+        """The saved forest's nodes, for scoring many variants of a row."""
+        return ForestPaths.load(self.spark, f"{self.path}/model/forest")
+
     def codes(self) -> DataFrame:
         """The category codes saved with the forest."""
         return self.spark.read.parquet(f"{self.path}/model/codes")
@@ -132,7 +137,7 @@ def permutation_importance(
     run = baseline_run(spark, data_dir, out_dir)
     features, scores = run.matrices.features, run.scores()
     scored = run.validation().withColumn("inputs", _inputs(features))
-    shuffled = permutation_rises(scored, run.forest(), "target", repeats, seed)
+    shuffled = permutation_rises(scored, run.paths(), "target", repeats, seed)
     total_rises = {(index, repeat): total for index, repeat, total in shuffled.collect()}
     rows = []
     for index, name in enumerate(features):
