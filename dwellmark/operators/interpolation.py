@@ -51,7 +51,7 @@ class Interpolation:
         cls, frame: DataFrame, columns: Sequence[str], order_by: Sequence[str], rows: int, by: Sequence[str] = ()
     ) -> Interpolation:
         """Cut the order into blocks and find their outside neighbours, from aggregates that shuffle no rows."""
-        blocks = Blocks.of(frame, [*by, *order_by], rows)
+        blocks = Blocks.of(frame, [*by, *order_by], rows, columns=len(frame.columns) + len(_NEIGHBOURS) * len(columns))
         if blocks.count == 1 or not columns:
             return cls(columns, blocks, None, by)
         return cls(columns, blocks, stage(_outside_neighbours(_block_edges(frame, blocks, columns), columns)), by)
@@ -107,20 +107,21 @@ def _with_positions(frame: DataFrame, blocks: Blocks) -> DataFrame:
 def _block_edges(frame: DataFrame, blocks: Blocks, columns: Sequence[str]) -> DataFrame:
     """Per block: its ``length``, and each column's last and first value with their keys and positions.
 
-    One aggregation finds the values and their keys, and a second counts the rows up to each of those keys.
+    One aggregation finds the values and their keys, and a second counts the rows up to each of those keys. The second
+    holds nothing but counts: were it to carry the keys along, Spark would sort every row with all its block's edges.
     """
     key = F.struct(*map(ident, blocks.order_by)).alias("_key")
     numbered = blocks.assign(frame).select(BLOCK, key, *map(ident, columns))
-    edges, placed = [], []
+    edges, unpacked, positions = [], [], []
     for side, extreme in (("before", "max"), ("after", "min")):
         for i, value in enumerate(_as_doubles(columns)):
             edges.append(f"{extreme}(if({value} IS NULL, NULL, struct(_key, {value} AS value))) AS edge_{side}_{i}")
-            placed.append(f"first(edge_{side}_{i}.value) AS {side}_{i}")
-            placed.append(f"first(edge_{side}_{i}._key) AS {side}_key_{i}")
-            placed.append(f"sum(int(_key <= edge_{side}_{i}._key)) AS {side}_at_{i}")
-    per_block = numbered.groupBy(BLOCK).agg(F.expr("count(*) AS length"), *map(F.expr, edges))
+            unpacked += [f"edge_{side}_{i}.value AS {side}_{i}", f"edge_{side}_{i}._key AS {side}_key_{i}"]
+            positions.append(f"sum(int(_key <= edge_{side}_{i}._key)) AS {side}_at_{i}")
+    per_block = stage(numbered.groupBy(BLOCK).agg(F.expr("count(*) AS length"), *map(F.expr, edges)))
     compared = attach(numbered.select(BLOCK, "_key"), per_block, [BLOCK], weight="length")
-    return compared.groupBy(BLOCK, "length").agg(*map(F.expr, placed))
+    counted = compared.groupBy(BLOCK).agg(*map(F.expr, positions))
+    return per_block.frame.selectExpr(BLOCK, "length", *unpacked).join(counted, BLOCK)
 
 
 def _outside_neighbours(edges: DataFrame, columns: Sequence[str]) -> DataFrame:
