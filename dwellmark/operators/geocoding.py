@@ -203,7 +203,7 @@ def fill_coordinates(addressed: DataFrame, outcomes: DataFrame | Staged) -> Data
              WHEN full_address IS NULL THEN 'no_address'
              ELSE coalesce(outcome, 'deferred') END"""
     filled = {"lon": F.coalesce("_lon", "lon"), "lat": F.coalesce("_lat", "lat"), "source": F.expr(source)}
-    with_outcome = attach(addressed, found, ["full_address"], skip_null_keys=True)
+    with_outcome = attach(addressed, found, ["full_address"], skip_null_keys=True, wide=True)
     return with_outcome.withColumns(filled).drop("outcome", "_lon", "_lat")
 
 
