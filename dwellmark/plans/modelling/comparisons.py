@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dwellmark.concurrency import run_together
 from dwellmark.functions.columns import text_columns
 from dwellmark.functions.numbers import rmse, weighted_sum
-from dwellmark.models.ensemble import Voting, boosted_trees
+from dwellmark.models.ensemble import EnsembleModel, Voting, boosted_trees
 from dwellmark.models.inputs import TREE_AMOUNTS, split_in_time, with_label, with_tree_features
 from dwellmark.plans.features.market import RATE_FEATURES
 from dwellmark.plans.features.table import assemble_features
@@ -48,16 +48,18 @@ def enrichment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_feature_sets(sales: DataFrame, extras: Mapping[str, Sequence[str]]) -> DataFrame:
     """Rank named sets of columns by the validation RMSE that each gives on top of area, month, floor and age."""
-    used = stage(sales.select("row_id", "label", *dict.fromkeys(itertools.chain(TREE_AMOUNTS, *extras.values())))).frame
-    fit, valid = split_in_time(used)
-
-    def score(name: str) -> tuple[str, int, int, float]:
-        categories = text_columns(used.select(*extras[name]))
-        amounts = [column for column in (*TREE_AMOUNTS, *extras[name]) if column not in categories]
-        model = Voting({"boosted": boosted_trees()}, amounts=amounts, categories=categories).fit(fit)
-        valid_rows, valid_rmse = model.transform(valid).agg(F.count("*"), rmse("label", "prediction")).first()
+    subsets = [(*TREE_AMOUNTS, *columns) for columns in extras.values()]
+    features = list(dict.fromkeys(itertools.chain(TREE_AMOUNTS, *subsets)))
+    fit, valid = split_in_time(stage(sales.select("row_id", "label", *features)).frame)
+    categories = text_columns(fit.select(*features))
+    amounts = [column for column in features if column not in categories]
+    models = Voting({"boosted": boosted_trees()}, amounts=amounts, categories=categories).fit_subsets(fit, subsets)
+    held_out = stage(valid).frame
+
+    def score(name: str, model: EnsembleModel) -> tuple[str, int, int, float]:
+        valid_rows, valid_rmse = model.transform(held_out).agg(F.count("*"), rmse("label", "prediction")).first()
         return name, model.encoder.fit_rows, valid_rows, valid_rmse
 
-    rows = run_together(sales.sparkSession, *[partial(score, name) for name in extras])
+    rows = run_together(sales.sparkSession, *[partial(score, *fitted) for fitted in zip(extras, models)])
     columns = {"feature_set": "string", "fit_rows": "bigint", "valid_rows": "bigint", "valid_rmse": "double"}
     return ranked_table(sales.sparkSession, rows, columns, "set_rank", by="valid_rmse")
