@@ -7,16 +7,17 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellmark.operators.joins import attach
+from dwellmark.operators.joins import Join, attach
 from dwellmark.staging import Staged, stage
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, join: Join = attach) -> DataFrame:
     """Per ``node`` in the links between ``a`` and ``b``: a ``component``, which is one of the nodes that it can reach.
 
     In each pass every node steps to the neighbour with the lowest hash, or stays, and the links are renamed to match.
     That removes a quarter of the nodes or more on average whatever the graph's shape, so even a long chain takes few
     passes. No step gathers a component or a node's neighbours. Null links and those from a node to itself are ignored.
+    Each pass makes three calls of ``join``.
     """
     remaining, steps = stage(links.select("a", "b").where("a <> b")), []
     for number in itertools.count():
@@ -24,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         renamed = remaining.frame
         for end in "ab":
             moves = steps[-1].select(F.col("node").alias(end), F.col("component").alias(f"new_{end}"), "degree")
-            renamed = attach(renamed, moves, [end], "inner", weight="degree").drop("degree")
+            renamed = join(renamed, moves, [end], "inner", weight="degree").drop("degree")
         ends = "least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b"
         remaining = stage(renamed.where("new_a <> new_b").selectExpr(*ends).distinct())
         if not remaining.rows:
@@ -34,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     found: DataFrame | Staged = steps.pop()
     for step in reversed(steps):
         later = found.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        found = attach(step.frame, later, ["component"]).selectExpr("node", "coalesce(final, component) AS component")
+        found = join(step.frame, later, ["component"]).selectExpr("node", "coalesce(final, component) AS component")
     return (found.frame if isinstance(found, Staged) else found).select("node", "component")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from dwellmark.functions.columns import ident, named
 from dwellmark.functions.geo import BOUNDARY_SLACK_KM, chord_km, is_valid_point, position_km
 from dwellmark.functions.vectors import AXES, box_gap, extremes, squared_distance, vector
 from dwellmark.operators.components import connected_components
-from dwellmark.operators.joins import attach
+from dwellmark.operators.joins import Join, attach_by_shuffle
 from dwellmark.operators.ordering import with_row_numbers
 from dwellmark.staging import Staged, stage
 
@@ -51,27 +51,30 @@ def density_clusters(
     reach, edge = chord_km(radius_km) + BOUNDARY_SLACK_KM, chord_km(radius_km) / math.sqrt(3)
     spots = _spots(rows, by, order_by, F.col(ident(weight)) if weight else F.lit(1), edge)
     cubes = stage(spots.groupBy("cube").agg(F.sum("weight").alias("weight"), F.count("*").alias("spots"), *_box()))
-    adjacent = _adjacent_cubes(cubes.frame, edge, reach)
+    # Every join stays within a group, so no key has more rows than the largest group has spots.
+    (largest,) = cubes.frame.groupBy("cube.group").agg(F.sum("spots").alias("spots")).agg(F.max("spots")).first()
+    join = partial(attach_by_shuffle, heaviest=largest or 0)
+    adjacent = _adjacent_cubes(cubes.frame, edge, reach, join)
 
-    light = attach(spots, cubes.where(F.col("weight") < fewest_rows), ["cube"], "left_semi", weight="spots")
-    neighbours = _neighbours(light, spots, adjacent, reach)
+    light = join(spots, cubes.where(F.col("weight") < fewest_rows), ["cube"], "left_semi", weight="spots")
+    neighbours = _neighbours(light, spots, adjacent, reach, join)
     counted = neighbours.groupBy("spot").agg(F.sum("weight").alias("weight"))
     lonely = stage(counted.where(F.col("weight") < fewest_rows).select("spot"))
-    cores = stage(attach(spots, lonely, ["spot"], "left_anti", weight=F.lit(1))).frame
+    cores = stage(join(spots, lonely, ["spot"], "left_anti", weight=F.lit(1))).frame
 
-    numbers = _cluster_numbers(cores, _links(cores, adjacent.frame.where("cube < other"), edge, reach))
-    core_numbers = stage(attach(cores, numbers, ["cube"], weight="spots").select("spot", "cluster_no"))
+    numbers = _cluster_numbers(cores, _links(cores, adjacent.frame.where("cube < other"), edge, reach, join), join)
+    core_numbers = stage(join(cores, numbers, ["cube"], weight="spots").select("spot", "cluster_no"))
     offered = core_numbers.select(F.expr("spot AS neighbour"), "cluster_no")
-    offers = attach(attach(neighbours, lonely, ["spot"], "left_semi"), offered, ["neighbour"])
+    offers = join(join(neighbours, lonely, ["spot"], "left_semi"), offered, ["neighbour"])
     others = offers.groupBy("spot").agg(F.min("cluster_no").alias("cluster_no"))
     roles = core_numbers.frame.selectExpr("*", "'core' AS role").union(
         others.selectExpr("*", "if(cluster_no IS NULL, 'noise', 'border')")
     )
 
-    placed = stage(attach(spots.select("spot", "spot.*", "weight"), roles, ["spot"], weight=F.lit(1))).frame
+    placed = stage(join(spots.select("spot", "spot.*", "weight"), roles, ["spot"], weight=F.lit(1))).frame
     clustered = placed.where("cluster_no IS NOT NULL").groupBy("group", "cluster_no")
     sizes = clustered.agg(F.sum("weight").alias("cluster_rows"), F.count("*").alias("spots"))
-    return attach(placed, sizes, ["group", "cluster_no"], weight="spots").select(
+    return join(placed, sizes, ["group", "cluster_no"], weight="spots").select(
         *[F.col("group")[name].alias(name) for name in by],
         *["lon", "lat", F.expr("weight AS point_rows"), "role", F.col("cluster_no").cast("int"), "cluster_rows"],
     )
@@ -94,7 +97,7 @@ def _box() -> list[Column]:
     return named(extremes("at"))
 
 
-def _adjacent_cubes(cubes: DataFrame, edge: float, reach: float) -> Staged:
+def _adjacent_cubes(cubes: DataFrame, edge: float, reach: float, join: Join) -> Staged:
     """Each ``cube`` with every ``other`` of its group, itself included, whose box lies within reach of its own."""
     block_edge = edge * _BLOCK_CUBES
     homes = [F.floor(F.col("low")[axis] / block_edge).alias(axis) for axis in AXES]
@@ -105,21 +108,21 @@ def _adjacent_cubes(cubes: DataFrame, edge: float, reach: float) -> Staged:
         ends = F.col("low")[axis] - reach, F.col("high")[axis] + reach
         asking = asking.withColumn(axis, F.explode(F.sequence(*[F.floor(end / block_edge) for end in ends])))
     # A block holds a bounded number of a group's cubes, so no key of this join is hot.
-    met = attach(asking, filed, ["group", *AXES], "inner", weight=F.lit(1))
+    met = join(asking, filed, ["group", *AXES], "inner", weight=F.lit(1))
     return stage(met.where(box_gap("low", "high", "other_low", "other_high") <= reach**2).select("cube", "other"))
 
 
-def _neighbours(light: DataFrame, spots: DataFrame, adjacent: Staged, reach: float) -> DataFrame:
+def _neighbours(light: DataFrame, spots: DataFrame, adjacent: Staged, reach: float, join: Join) -> DataFrame:
     """Each ``spot`` of a light cube with every ``neighbour`` and that one's ``weight``.
 
     Only a bounded number of such spots lie around any cube, so the rows are at most proportional to all spots.
     """
-    probes = attach(light, adjacent, ["cube"], weight=F.lit(1)).selectExpr("other AS cube", "spot", "at AS probe")
-    met = attach(spots.selectExpr("cube", "spot AS neighbour", "at", "weight"), probes, ["cube"], "inner")
+    probes = join(light, adjacent, ["cube"], weight=F.lit(1)).selectExpr("other AS cube", "spot", "at AS probe")
+    met = join(spots.selectExpr("cube", "spot AS neighbour", "at", "weight"), probes, ["cube"], "inner")
     return stage(met.where(squared_distance("at", "probe") <= reach**2).select("spot", "neighbour", "weight")).frame
 
 
-def _links(cores: DataFrame, adjacent: DataFrame, edge: float, reach: float) -> DataFrame:
+def _links(cores: DataFrame, adjacent: DataFrame, edge: float, reach: float, join: Join) -> DataFrame:
     """The cubes ``a`` and ``b`` that have core points within reach of each other.
 
     Two cubes are linked if one witness from each is, and are not if their boxes lie too far apart. Otherwise both are
@@ -134,24 +137,24 @@ def _links(cores: DataFrame, adjacent: DataFrame, edge: float, reach: float) ->
         pairs = doubts.selectExpr("a", "b", "a_part AS a_whole", "b_part AS b_whole")
         for side in "ab":
             own = parts.select(*[F.col(name).alias(f"{side}_{name}") for name in parts.frame.columns])
-            pairs = attach(pairs, own, [f"{side}_whole"], "inner")
+            pairs = join(pairs, own, [f"{side}_whole"], "inner")
         is_linked = (squared_distance("a_witness", "b_witness") <= reach**2).alias("is_linked")
         possible = pairs.where(box_gap("a_low", "a_high", "b_low", "b_high") <= reach**2)
         judged = stage(possible.select(*doubts.columns, is_linked), open=F.count_if(~F.col("is_linked")))
         found.append(judged.frame.where("is_linked").select("a", "b").distinct())
         if not judged.metrics["open"]:
             break
-        doubts = attach(judged.frame.where("NOT is_linked").drop("is_linked"), found[-1], ["a", "b"], "left_anti")
+        doubts = join(judged.frame.where("NOT is_linked").drop("is_linked"), found[-1], ["a", "b"], "left_anti")
         in_doubt = doubts.select(F.explode(F.array("a_part", "b_part")).alias("part")).distinct()
-        members = stage(attach(members, in_doubt, ["part"], "left_semi").withColumn("whole", F.col("part"))).frame
+        members = stage(join(members, in_doubt, ["part"], "left_semi").withColumn("whole", F.col("part"))).frame
     return reduce(DataFrame.union, found)
 
 
-def _cluster_numbers(cores: DataFrame, links: DataFrame) -> DataFrame:
+def _cluster_numbers(cores: DataFrame, links: DataFrame, join: Join) -> DataFrame:
     """Per ``cube`` with core points: how many ``spots`` those are, and their ``cluster_no``."""
     cubes = cores.groupBy(F.col("cube").alias("node")).agg(F.min("first").alias("first"), F.count("*").alias("spots"))
-    joined = attach(cubes, connected_components(links), ["node"], weight=F.lit(1))
+    joined = join(cubes, connected_components(links, join), ["node"], weight=F.lit(1))
     members = stage(joined.selectExpr("node AS cube", "coalesce(component, node) AS component", "first", "spots")).frame
     clusters = members.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("cubes"))
     numbered = with_row_numbers(stage(clusters.select("*", "component.group")), "cluster_no", ["first"], by=["group"])
-    return attach(members, numbered.drop("first"), ["component"], weight="cubes").select("cube", "spots", "cluster_no")
+    return join(members, numbered.drop("first"), ["component"], weight="cubes").select("cube", "spots", "cluster_no")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ PIECES_PER_TASK = 4
 SAMPLES_PER_PIECE = 16
 MOST_SALTED_KEYS = 100_000
 
+# A join that takes the facts, the lookup, ``on``, ``how`` and ``weight`` as :func:`attach` does.
+Join = Callable[..., DataFrame]
+
 
 def attach(
     facts: DataFrame,
@@ -46,12 +49,60 @@ def attach(
     if staged.fits_broadcast:
         return _join(facts, staged.frame, on, how, null_safe, "broadcast")
 
-    cannot_match = F.expr("false" if null_safe else " OR ".join(f"isnull({ident(name)})" for name in on))
     if skip_null_keys and how in ("left", "left_anti"):
+        cannot_match = _cannot_match(on, null_safe)
         joined = attach(facts.where(~cannot_match), staged, on, how, null_safe, weight, wide=wide)
         return joined.unionByName(facts.where(cannot_match), allowMissingColumns=True)
+    return _salted_join(facts, staged, on, how, null_safe, weight, wide)
+
+
+def attach_by_shuffle(
+    facts: DataFrame,
+    lookup: DataFrame | Staged,
+    on: Sequence[str],
+    how: str = "left",
+    weight: ColumnLike | None = None,
+    *,
+    heaviest: int,
+) -> DataFrame:
+    """As :func:`attach`, for operators that join dozens of times: the lookup never passes through the driver.
+
+    Unless its key is a whole number, even a tiny broadcast takes a memory page of up to 64 MB there. ``heaviest``
+    bounds the facts of one key. While a task can hold those, the lookup is not staged and no hot keys are looked for.
+    """
+    if heaviest > task_rows(facts.sparkSession):
+        return _salted_join(facts, as_staged(lookup), on, how, null_safe=False, weight=weight, wide=False)
+    return _join(facts, lookup.frame if isinstance(lookup, Staged) else lookup, on, how, False, "shuffle_merge")
+
 
-    key_hash = _key_hash(facts, staged.frame, on)
+def first_match(rows: DataFrame, candidates: Mapping[str, Column], lookup: DataFrame, key: str) -> DataFrame:
+    """Per distinct row that matches: the lookup's values for the first of its candidate keys, named in ``matched_by``.
+
+    All candidates go through one join. The lookup must hold each ``key`` once.
+    """
+    options = [
+        F.struct(F.lit(rank).alias("_rank"), F.lit(name).alias("matched_by"), candidate.alias(key))
+        for rank, (name, candidate) in enumerate(candidates.items())
+    ]
+    hits = attach(rows.select("*", F.inline(F.array(*options))), lookup, [key], how="inner")
+    best = F.min_by(F.struct("matched_by", *lookup.drop(key).columns), "_rank").alias("_best")
+    return hits.groupBy(*rows.columns).agg(best).select(*rows.columns, "_best.*")
+
+
+def _cannot_match(on: Sequence[str], null_safe: bool) -> Column:
+    return F.expr("false" if null_safe else " OR ".join(f"isnull({ident(name)})" for name in on))
+
+
+def _salted_join(
+    facts: DataFrame,
+    staged: Staged,
+    on: Sequence[str],
+    how: str,
+    null_safe: bool,
+    weight: ColumnLike | None,
+    wide: bool,
+) -> DataFrame:
+    cannot_match, key_hash = _cannot_match(on, null_safe), _key_hash(facts, staged.frame, on)
     if weight is not None:
         key_rows = staged.frame.select(key_hash.alias("_key_hash"), as_column(weight).alias("_rows"))
     elif facts.isStreaming:
@@ -75,20 +126,6 @@ def attach(
     return _join(*sides, keys, how, null_safe, "shuffle_hash" if wide else "shuffle_merge").drop("_salt")
 
 
-def first_match(rows: DataFrame, candidates: Mapping[str, Column], lookup: DataFrame, key: str) -> DataFrame:
-    """Per distinct row that matches: the lookup's values for the first of its candidate keys, named in ``matched_by``.
-
-    All candidates go through one join. The lookup must hold each ``key`` once.
-    """
-    options = [
-        F.struct(F.lit(rank).alias("_rank"), F.lit(name).alias("matched_by"), candidate.alias(key))
-        for rank, (name, candidate) in enumerate(candidates.items())
-    ]
-    hits = attach(rows.select("*", F.inline(F.array(*options))), lookup, [key], how="inner")
-    best = F.min_by(F.struct("matched_by", *lookup.drop(key).columns), "_rank").alias("_best")
-    return hits.groupBy(*rows.columns).agg(best).select(*rows.columns, "_best.*")
-
-
 def _join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, null_safe: bool, hint: str) -> DataFrame:
     renames = {name: f"_lookup_{name}" for name in on}
     equals = "<=>" if null_safe else "="
