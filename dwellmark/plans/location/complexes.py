@@ -96,9 +96,7 @@ def _measured_sites(spark: SparkSession, data_dir: str, radius_km: float, fewest
     """Per ``site`` and ``name``: its ``sale_count``, complex and measures. The sales are read only to count them."""
 
     def resolve() -> DataFrame:
-        totals = F.count("*").alias("sale_count"), F.min(F.struct(*SALE_KEY)).alias("first")
-        sites = stage(with_site(read_sales(spark, data_dir)).groupBy("site", "name").agg(*totals)).frame
-        unpacked = sites.select("site", "name", "sale_count", "first.*", "site.*")
+        unpacked = stage(_counted_sites(read_sales(spark, data_dir))).frame.select("*", "site.*")
         located = stage(backfill(unpacked, recorded_service(spark, data_dir))).frame
         return stage(with_complexes(located, radius_km, fewest_sales, "sale_count")).frame
 
@@ -106,6 +104,17 @@ def _measured_sites(spark: SparkSession, data_dir: str, radius_km: float, fewest
     return stage(stops.enrich(sites, RADII_KM)).frame
 
 
+def _counted_sites(sales: DataFrame) -> DataFrame:
+    """Per ``site`` and ``name``: its ``sale_count`` and its first sale's key.
+
+    Each table's first row is found on its own, since Spark would sort all sales to find the least of a pair.
+    """
+    firsts = [F.expr(f"min(if(is_test = {is_test}, row_id, NULL)) AS first_{is_test}") for is_test in (0, 1)]
+    sites = with_site(sales).groupBy("site", "name").agg(F.count("*").alias("sale_count"), *firsts)
+    key = "int(isnull(first_0) AND isnotnull(first_1)) AS is_test", "coalesce(first_0, first_1) AS row_id"
+    return sites.selectExpr("site", "name", "sale_count", *key)
+
+
 def _profiles(measured: DataFrame) -> DataFrame:
     members = measured.where("complex_no IS NOT NULL")
     return group_modes(members, [*COMPLEX, "complex_sales"], list(MEASURES), weight="sale_count")
