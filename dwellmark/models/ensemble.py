@@ -18,6 +18,7 @@ from dwellmark.models.linear import LeastSquares, LinearModel
 from dwellmark.models.packed_trees import can_pack, fit_packed
 from dwellmark.models.validation import Trial, run_trials
 from dwellmark.operators.splits import random_fold
+from dwellmark.staging import stage
 
 MODEL_SEED = 1
 # Models are used on months after those they saw, and a linear member must be able to follow the trend there.
@@ -169,4 +170,7 @@ class Stacking:
         fold = random_fold("row_id", self.folds, MODEL_SEED).alias("fold")
         folded = sales.select("row_id", "label", *self.base.features, fold)
         out_of_fold = run_trials(self.base, folded, "fold", Trial.leaving_out_each(self.folds)).predictions
-        return LeastSquares([f"{name}_pred" for name in self.base.members]).fit(out_of_fold.dropna(subset="prediction"))
+        outputs = [f"{name}_pred" for name in self.base.members]
+        # A filter on predictions that are not stored would run the members a second time.
+        scored = stage(out_of_fold.select("label", *outputs, "prediction")).frame
+        return LeastSquares(outputs).fit(scored.dropna(subset="prediction"))
