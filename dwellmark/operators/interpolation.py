@@ -15,6 +15,8 @@ from dwellmark.staging import Staged, stage
 
 # What a null needs to know: the nearest value on each side, and its position.
 _NEIGHBOURS = ("before", "before_at", "after", "after_at")
+# Of a block's values, the last lies before later blocks, and the first after earlier ones.
+_EXTREMES = {"before": "max", "after": "min"}
 
 
 def interpolate(
@@ -111,19 +113,52 @@ def _block_edges(frame: DataFrame, blocks: Blocks, columns: Sequence[str]) -> Da
     holds nothing but counts: were it to carry the keys along, Spark would sort every row with all its block's edges.
     """
     key = F.struct(*map(ident, blocks.order_by)).alias("_key")
-    numbered = blocks.assign(frame).select(BLOCK, key, *map(ident, columns))
-    edges, unpacked, positions = [], [], []
-    for side, extreme in (("before", "max"), ("after", "min")):
-        for i, value in enumerate(_as_doubles(columns)):
-            edges.append(f"{extreme}(if({value} IS NULL, NULL, struct(_key, {value} AS value))) AS edge_{side}_{i}")
-            unpacked += [f"edge_{side}_{i}.value AS {side}_{i}", f"edge_{side}_{i}._key AS {side}_key_{i}"]
-            positions.append(f"sum(int(_key <= edge_{side}_{i}._key)) AS {side}_at_{i}")
-    per_block = stage(numbered.groupBy(BLOCK).agg(F.expr("count(*) AS length"), *map(F.expr, edges)))
-    compared = attach(numbered.select(BLOCK, "_key"), per_block, [BLOCK], weight="length")
-    counted = compared.groupBy(BLOCK).agg(*map(F.expr, positions))
+    numbered = blocks.assign(frame)
+    keys, unpacked, positions = [], [], []
+    for side in _EXTREMES:
+        for i in range(len(columns)):
+            keys.append(f"edge_{side}_{i}._key")
+            unpacked += [f"edge_{side}_{i}.value AS {side}_{i}", f"{keys[-1]} AS {side}_key_{i}"]
+            positions.append(f"sum(if(get(_marks, _passed) <= {keys[-1]}, _rows, NULL)) AS {side}_at_{i}")
+    edges = _outermost(_run_ends(numbered, blocks.order_by, columns), blocks.order_by, len(columns))
+    per_block = stage(edges.selectExpr("*", f"sort_array(array_distinct(array({', '.join(keys)}))) AS _marks"))
+    # Many columns share their edges, so the rows are counted between the distinct ones and not once per column.
+    marks = per_block.select(BLOCK, "length", "_marks")
+    compared = attach(numbered.select(BLOCK, key), marks, [BLOCK], weight="length")
+    passed = F.expr("size(filter(_marks, mark -> mark IS NULL OR mark < _key)) AS _passed")
+    stretches = compared.groupBy(BLOCK, passed).agg(F.count("*").alias("_rows"))
+    counted = stretches.join(per_block.frame, BLOCK).groupBy(BLOCK).agg(*map(F.expr, positions))
     return per_block.frame.selectExpr(BLOCK, "length", *unpacked).join(counted, BLOCK)
 
 
+def _run_ends(numbered: DataFrame, order_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per run of a block's rows that differ only in the key's last part: each column's last and first value.
+
+    Spark hashes rows to find the extremes of a number or date. For those of a whole key it would sort them all.
+    """
+    *leading, last = map(ident, order_by)
+    ends = ["count(*) AS _rows"]
+    for i, value in enumerate(_as_doubles(columns)):
+        place = f"if({value} IS NULL, NULL, {last})"
+        for side, extreme in _EXTREMES.items():
+            # A row whose last part is null has no place to go by, and is a run of its own.
+            ends.append(f"coalesce({extreme}_by({value}, {place}), max({value})) AS _{side}_{i}")
+            ends.append(f"{extreme}({place}) AS _{side}_place_{i}")
+    return numbered.groupBy(BLOCK, *leading, F.isnull(last).alias("_unplaced")).agg(*map(F.expr, ends))
+
+
+def _outermost(runs: DataFrame, order_by: Sequence[str], columns: int) -> DataFrame:
+    """Per block: its ``length``, and for each side and column the ``edge``, a value with its whole key."""
+    *leading, last = map(ident, order_by)
+    edges = ["sum(_rows) AS length"]
+    for side, extreme in _EXTREMES.items():
+        for i in range(columns):
+            key = ", ".join([*leading, f"_{side}_place_{i} AS {last}"])
+            edge = f"struct(struct({key}) AS _key, _{side}_{i} AS value)"
+            edges.append(f"{extreme}(if(_{side}_{i} IS NULL, NULL, {edge})) AS edge_{side}_{i}")
+    return runs.groupBy(BLOCK).agg(*map(F.expr, edges))
+
+
 def _outside_neighbours(edges: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per block: each column's nearest values in other blocks, with positions counted from the block's own start."""
     nearest = []

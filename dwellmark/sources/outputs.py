@@ -20,6 +20,7 @@ from dwellmark.operators.joins import attach
 from dwellmark.sources import files
 from dwellmark.sources.schemas import Columns, ddl
 from dwellmark.sources.tables import small_table
+from dwellmark.sources.writers import open_writers
 from dwellmark.staging import output_folder
 
 log = logging.getLogger(__name__)
@@ -77,7 +78,8 @@ def write_routed(frame: DataFrame, folder: str, routes: Mapping[str, str]) -> di
     spark = frame.sparkSession
     wanted_by = ", ".join(f"if({condition}, {literal(name)}, NULL)" for name, condition in routes.items())
     routed = frame.selectExpr("*", f"explode(array({wanted_by})) AS output").where("output IS NOT NULL")
-    routed.write.partitionBy("output").parquet(folder)
+    with open_writers(spark):
+        routed.write.partitionBy("output").parquet(folder)
     for name in routes:
         if not files.exists(spark, routed_path(folder, name)):
             frame.limit(0).write.parquet(routed_path(folder, name))
