@@ -16,6 +16,7 @@ from dwellmark.sizing import task_rows
 from dwellmark.sources import files
 from dwellmark.sources.schemas import Columns, ddl
 from dwellmark.sources.tables import unstack_sales
+from dwellmark.sources.writers import open_writers
 from dwellmark.staging import Meter
 
 _DIALECT = {
@@ -33,7 +34,8 @@ def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     A file whose values may span lines cannot be split among readers, so each holds at most one task's worth of rows.
     """
     written = Meter(frame, rows=F.expr("count(*)"))
-    _writer(written.frame).partitionBy(*partition_by).csv(path)
+    with open_writers(frame.sparkSession):
+        _writer(written.frame).partitionBy(*partition_by).csv(path)
     return written.read()["rows"]
 
 

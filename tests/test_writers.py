@@ -2,6 +2,7 @@
 
 import pytest
 
+from dwellmark.sources.csv import write_csv
 from dwellmark.sources.outputs import write_routed
 from dwellmark.sources.writers import OPEN_WRITERS_SETTING, open_writers
 from tests.support import assert_rows, settings
@@ -43,3 +44,9 @@ def test_the_limit_of_a_session_stands(spark):
         with open_writers(spark):
             assert spark.conf.get(OPEN_WRITERS_SETTING) == "3"
         assert spark.conf.get(OPEN_WRITERS_SETTING) == "3"
+
+
+def test_partitioned_csv_goes_to_open_files(spark, tmp_path, limits_at_writes):
+    rows = spark.range(4, numPartitions=1).selectExpr("id", "id % 2 AS reason")
+    assert write_csv(rows, str(tmp_path / "rows"), partition_by=["reason"]) == 4
+    assert limits_at_writes == [8]
