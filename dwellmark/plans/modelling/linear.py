@@ -97,13 +97,22 @@ def kfold_validation(
 
 
 def time_series_validation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: Learner = KEY_FEATURE_LINE, folds: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    learner: Learner = KEY_FEATURE_LINE,
+    folds: int = 5,
+    features: Sequence[str] = (),
 ) -> DataFrame:
-    """Cross-validate forward in time, as the model will be used: each fold is scored on months after its training."""
+    """Cross-validate forward in time, as the model will be used: each fold is scored on months after its training.
+
+    Naming the learner's ``features`` spares storing the sales' other columns, and reading them again for every fold.
+    """
     layout = sorted(time_series_folds(spark, data_dir, folds).collect())
     block = span_number("contract_ym", [row.valid_from for row in layout])
     trials = {row.fold: Trial(fit_parts=range(row.fold), valid_parts=[row.fold]) for row in layout}
-    results = run_trials(learner, usable_sales(spark, data_dir).withColumn("block", block), "block", trials)
+    used = dict.fromkeys(["row_id", "target", "label", *features] if features else ["*"])
+    results = run_trials(learner, usable_sales(spark, data_dir).select(*used, block.alias("block")), "block", trials)
     errors = results.errors()
     mean = mean_of_known([price_rmse for _, price_rmse in errors.values()])
     rows = [(fold, results.fit_rows[fold], results.valid_rows[fold], *errors[fold], mean) for fold in trials]
