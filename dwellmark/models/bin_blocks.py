@@ -28,6 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FAN_IN = 64
 # Residuals are stored anew once this many trees have to be evaluated to get them.
 TREES_PER_CHECKPOINT = 8
+BLOCK_ROWS = 60_000
 _BLOCKS = "watched bigint, bins binary, residuals binary"
 _TOTALS = "totals binary"
 
@@ -56,7 +57,7 @@ class BinnedRows:
         A value's bin is the number of its feature's ``edges`` below it, and that of a missing one is ``bins``.
         """
         tasks, reader = task_count(rows.frame.sparkSession, rows.rows), _BlockReader(len(edges), bins)
-        blocks = rows.frame.repartition(tasks).mapInArrow(partial(reader.pack, edges), _BLOCKS)
+        blocks = rows.frame.mapInArrow(partial(reader.pack, edges), _BLOCKS).repartition(tasks)
         return cls(blocks.checkpoint(), tasks, reader)
 
     def minus(self, routes: Sequence[Route], leaves: Sequence[float]) -> BinnedRows:
@@ -67,9 +68,22 @@ class BinnedRows:
         blocks = self.blocks.mapInArrow(reader.rewrite, _BLOCKS).checkpoint()
         return replace(self, blocks=blocks, reader=replace(reader, pending=()))
 
-    def histogram(self, routes: Sequence[Route]) -> np.ndarray:
-        """By fitted or watched, count or residual sum, leaf, feature and bin. The last bin holds the missing values."""
-        totals, parts = self.blocks.mapInArrow(partial(self.reader.histogram, routes), _TOTALS), self.tasks
+    def refined(self, parents: np.ndarray, routes: Sequence[Route]) -> np.ndarray:
+        """The histogram of ``routes``, given that of all but the last. Only the last split's smaller side is summed."""
+        feature, right = routes[-1]
+        rows = parents[:, 0, :, feature].sum(axis=(0, 1))
+        smaller = int(2 * (rows @ right) < rows.sum())
+        measured = self.histogram(routes[:-1], Route(feature, right == smaller))
+        children = np.repeat(parents - measured, 2, axis=2)
+        children[:, :, smaller::2] = measured
+        return children
+
+    def histogram(self, routes: Sequence[Route], only: Route | None = None) -> np.ndarray:
+        """By fitted or watched, count or residual sum, leaf, feature and bin. The last bin holds the missing values.
+
+        It covers all rows, or those that ``only`` sends right.
+        """
+        totals, parts = self.blocks.mapInArrow(partial(self.reader.histogram, routes, only), _TOTALS), self.tasks
         while parts > FAN_IN:
             parts = math.ceil(parts / FAN_IN)
             totals = totals.repartition(parts).mapInArrow(_added_up, _TOTALS)
@@ -88,7 +102,7 @@ class _BlockReader:
         return 2, 2, 2 ** len(routes), self.features, self.bins + 1
 
     def pack(self, edges: Sequence[Sequence[float]], batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in _enlarged(batches):
             watched, labels, *values = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
             bins = np.array(list(map(np.searchsorted, edges, values)), np.min_scalar_type(self.bins))
             bins[np.stack([column.is_null() for column in batch.columns[2:]])] = self.bins
@@ -98,22 +112,40 @@ class _BlockReader:
     def rewrite(self, batches: Batches) -> Batches:
         return (_block(*block) for block in self._unpacked(batches))
 
-    def histogram(self, routes: Sequence[Route], batches: Batches) -> Batches:
-        totals = np.zeros(self.shape(routes))
-        for side, bins, residuals in self._unpacked(batches):
-            leaf_starts = _leaves(bins, routes) * (self.bins + 1)
-            for feature, own_bins in enumerate(bins):
-                cells, (counts, sums) = leaf_starts + own_bins, totals[side, :, :, feature]
-                counts += np.bincount(cells, None, counts.size).reshape(counts.shape)
-                sums += np.bincount(cells, residuals, sums.size).reshape(sums.shape)
-        yield pa.record_batch({"totals": [totals.tobytes()]})
-
-    def _unpacked(self, batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def histogram(self, routes: Sequence[Route], only: Route | None, batches: Batches) -> Batches:
+        # A cell's count is its real part and its sum the imaginary one, so that one addition per row serves both.
+        totals = np.zeros((2, self.features, 2 ** len(routes), self.bins + 1), complex)
+        for side, bins, residuals in self._unpacked(batches, only):
+            leaf_starts = _leaves(bins, routes).astype(np.intp) * (self.bins + 1)
+            values = np.empty(len(residuals), complex)
+            values.real, values.imag = 1, residuals
+            for own_bins, cells in zip(bins, totals[side]):
+                np.add.at(cells.ravel(), leaf_starts + own_bins, values)
+        yield pa.record_batch({"totals": [np.stack([totals.real, totals.imag], axis=1).swapaxes(2, 3).tobytes()]})
+
+    def _unpacked(self, batches: Batches, only: Route | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for batch in batches:
             for side, packed_bins, packed_residuals in zip(*batch.columns):
                 bins = np.frombuffer(packed_bins.as_buffer(), np.min_scalar_type(self.bins)).reshape(self.features, -1)
+                residuals = np.frombuffer(packed_residuals.as_buffer())
+                if only is not None:
+                    rows = np.flatnonzero(only.right.take(bins[only.feature]))
+                    bins, residuals = bins.take(rows, axis=1), residuals.take(rows)
                 outputs = sum(leaves.take(_leaves(bins, routes)) for routes, leaves in self.pending)
-                yield side.as_py(), bins, np.frombuffer(packed_residuals.as_buffer()) - outputs
+                yield side.as_py(), bins, residuals - outputs
+
+
+def _enlarged(batches: Batches) -> Batches:
+    held: list[pa.RecordBatch] = []
+    rows = 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= BLOCK_ROWS:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, rows = [], 0
+    if rows:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
 def _block(side: int, bins: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch:
@@ -122,9 +154,9 @@ def _block(side: int, bins: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch
 
 def _leaves(bins: np.ndarray, routes: Sequence[Route]) -> np.ndarray:
     """Each row's leaf, whose binary digits are the outcomes of the splits."""
-    leaves = np.zeros(bins.shape[1], np.intp)
+    leaves = np.zeros(bins.shape[1], np.min_scalar_type(2 ** len(routes) - 1))
     for feature, right in routes:
-        leaves = 2 * leaves + right.take(bins[feature])
+        leaves = leaves + leaves + right.take(bins[feature])
     return leaves
 
 

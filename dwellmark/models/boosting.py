@@ -133,8 +133,11 @@ class Boosting:
     def _grow(self, binned: BinnedRows, edges: Edges) -> tuple[Tree, float]:
         """The next tree, and how it changes the watched rows' squared error, which follows from the last histogram."""
         splits: list[Split] = []
-        for _ in range(self.depth):
-            split, leaf_totals = self._best_split(binned.histogram(self._routes(splits, edges)), edges)
+        histogram = binned.histogram([])
+        for level in range(self.depth):
+            if level:
+                histogram = binned.refined(histogram, self._routes(splits, edges))
+            split, leaf_totals = self._best_split(histogram, edges)
             splits.append(split)
         (rows, sums), (watched_rows, watched_sums) = leaf_totals
         leaves = np.rint(self.learning_rate * sums / (rows + self.leaf_prior_rows) * _GRID) / _GRID

@@ -63,17 +63,22 @@ class TargetStatistics:
         """
         past = self._past_of(rows)
         overall = past.where(F.col("column_name") == _OVERALL).selectExpr(
-            "period AS _period", "_asking", "try_divide(past_sum, past_rows) AS prior"
+            "struct(period) AS _period", "_asking", "try_divide(past_sum, past_rows) AS prior"
         )
-        keyed = rows.withColumn("_period", F.col(ident(self.period)))
-        encoded = attach(keyed, overall, ["_period"], null_safe=True, weight="_asking").drop("_asking")
+        # Inside a struct a missing period equals another, so the joins need not be null-safe.
+        keyed = rows.withColumn("_period", F.struct(F.col(ident(self.period)).alias("period")))
+        encoded = attach(keyed, overall, ["_period"], weight="_asking").drop("_asking")
         for name in self.categories:
             count = ident(f"{name}_count")
             own = past.where(F.col("column_name") == name).selectExpr(
-                "category AS _category", "period AS _period", "_asking", f"past_rows AS {count}", "past_sum AS _sum"
+                "category AS _category",
+                "struct(period) AS _period",
+                "_asking",
+                f"past_rows AS {count}",
+                "past_sum AS _sum",
             )
             keyed = encoded.withColumn("_category", F.expr(as_category(name)))
-            joined = attach(keyed, own, ["_category", "_period"], null_safe=True, weight="_asking")
+            joined = attach(keyed, own, ["_category", "_period"], weight="_asking", wide=True)
             shrunk = F.try_divide(F.col("_sum") + self.prior_weight * F.col("prior"), F.col(count) + self.prior_weight)
             encoded = joined.withColumn(f"{name}_mean", F.coalesce(shrunk, "prior")).drop("_asking", "_sum")
         return encoded.drop("_category", "_period")
