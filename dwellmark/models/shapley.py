@@ -9,7 +9,6 @@ of rows, and the shares become a table per tree that is looked up where the rows
 from __future__ import annotations
 
 import itertools
-import json
 import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -49,7 +48,7 @@ class ShapleyShares:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``base`` and one ``<feature>_effect`` each, which sum to the prediction. An unused feature's is 0."""
-        effects = {f"{name}_effect": _summed(credits, F.col("_leaves")) for name, credits in self.credits.items()}
+        effects = {f"{name}_effect": _summed(credits, "_leaves") for name, credits in self.credits.items()}
         reached = rows.withColumn("_leaves", self.model.leaves())
         return reached.withColumns({"base": F.lit(self.base), **effects}).drop("_leaves")
 
@@ -72,6 +71,8 @@ def _tree_credits(tree: Tree, occupancy: np.ndarray) -> dict[str, np.ndarray]:
     return {name: own.ravel() for name, own in credits.items()}
 
 
-def _summed(credits: np.ndarray, leaves: Column) -> Column:
-    table = F.from_json(F.lit(json.dumps(credits.tolist())), "array<array<double>>")
-    return F.aggregate(F.zip_with(table, leaves, lambda own, leaf: own[leaf]), F.lit(0.0), lambda a, b: a + b)
+def _summed(credits: np.ndarray, leaves: str) -> Column:
+    """A feature's credits in a row's leaves. Most trees do not split on it, and are not looked at."""
+    tables = {tree: ", ".join(f"{value!r}D" for value in own) for tree, own in enumerate(credits.tolist()) if any(own)}
+    terms = ", ".join(f"array({table})[{leaves}[{tree}]]" for tree, table in tables.items())
+    return F.expr(f"aggregate(array({terms or '0D'}), 0D, (sum, credit) -> sum + credit)")
