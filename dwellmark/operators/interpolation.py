@@ -114,20 +114,14 @@ def _block_edges(frame: DataFrame, blocks: Blocks, columns: Sequence[str]) -> Da
     """
     key = F.struct(*map(ident, blocks.order_by)).alias("_key")
     numbered = blocks.assign(frame)
-    keys, unpacked, positions = [], [], []
+    unpacked, positions = [], []
     for side in _EXTREMES:
         for i in range(len(columns)):
-            keys.append(f"edge_{side}_{i}._key")
-            unpacked += [f"edge_{side}_{i}.value AS {side}_{i}", f"{keys[-1]} AS {side}_key_{i}"]
-            positions.append(f"sum(if(get(_marks, _passed) <= {keys[-1]}, _rows, NULL)) AS {side}_at_{i}")
-    edges = _outermost(_run_ends(numbered, blocks.order_by, columns), blocks.order_by, len(columns))
-    per_block = stage(edges.selectExpr("*", f"sort_array(array_distinct(array({', '.join(keys)}))) AS _marks"))
-    # Many columns share their edges, so the rows are counted between the distinct ones and not once per column.
-    marks = per_block.select(BLOCK, "length", "_marks")
-    compared = attach(numbered.select(BLOCK, key), marks, [BLOCK], weight="length")
-    passed = F.expr("size(filter(_marks, mark -> mark IS NULL OR mark < _key)) AS _passed")
-    stretches = compared.groupBy(BLOCK, passed).agg(F.count("*").alias("_rows"))
-    counted = stretches.join(per_block.frame, BLOCK).groupBy(BLOCK).agg(*map(F.expr, positions))
+            unpacked += [f"edge_{side}_{i}.value AS {side}_{i}", f"edge_{side}_{i}._key AS {side}_key_{i}"]
+            positions.append(f"sum(int(_key <= edge_{side}_{i}._key)) AS {side}_at_{i}")
+    per_block = stage(_outermost(_run_ends(numbered, blocks.order_by, columns), blocks.order_by, len(columns)))
+    compared = attach(numbered.select(BLOCK, key), per_block, [BLOCK], weight="length")
+    counted = compared.groupBy(BLOCK).agg(*map(F.expr, positions))
     return per_block.frame.selectExpr(BLOCK, "length", *unpacked).join(counted, BLOCK)
 
 
