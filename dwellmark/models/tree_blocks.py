@@ -1,7 +1,7 @@
 """Training rows of forests and boosted trees as blocks of bin numbers, which tasks reduce to histograms.
 
-A row takes a byte per feature and per bootstrap draw, and eight per residual. One pass serves a level of every tree
-that is being grown, whichever model it belongs to.
+A row takes a byte per feature and per bootstrap draw, and four or eight per residual. One pass serves a level of every
+tree that is being grown, whichever model it belongs to.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
-from dwellmark.sizing import task_count
+from dwellmark.sizing import repeated_task_count
 from dwellmark.staging import stage
 
 # Tasks carry this module's code with them, so that the executors need not have the package.
@@ -67,7 +67,7 @@ class TreeBlocks:
         ``bags`` has each member's bootstrap seeds, and ``features`` the numbers of those that it learns from. Its
         levels and histograms refer to a feature by its place in that list.
         """
-        self._tasks = task_count(matrix.sparkSession, rows)
+        self._tasks = repeated_task_count(matrix.sparkSession, rows)
         self._features, self._bins = features, max(map(len, edges)) + 1
         packed = matrix.mapInArrow(partial(_pack, edges, bags), "block binary").repartition(self._tasks)
         blocks = stage(packed).frame.rdd.map(lambda row: pickle.loads(row.block))
@@ -82,7 +82,7 @@ class TreeBlocks:
         """Per probe, by count or residual sum, feature, wanted node and bin. A member without a probe is finished."""
         self._pending = {probe.member: self._pending[probe.member] for probe in probes}
         if max(map(len, self._pending.values())) >= TREES_PER_REFRESH:
-            refreshed = self._cached[-1].map(partial(_after_trees, self._features, self._pending))
+            refreshed = self._cached[-1].map(partial(_refreshed, self._features, self._pending))
             self._cached.append(refreshed.persist(StorageLevel.MEMORY_AND_DISK_DESER))
             self._pending = {member: [] for member in self._pending}
         parts = self._cached[-1].mapPartitions(partial(_histograms, self._features, self._pending, probes, self._bins))
@@ -109,7 +109,8 @@ def _pack(
         hashes, labels, *values = (column.to_numpy() for column in table.columns)
         bins = np.array([np.searchsorted(*pair).astype(bin_type) for pair in zip(edges, values)])
         counts = {member: np.array([_bootstrap(hashes, seed) for seed in seeds]) for member, seeds in bags.items()}
-        yield pa.record_batch({"block": [pickle.dumps((bins, counts, dict.fromkeys(bags, _on_grid(labels))))]})
+        residuals = dict.fromkeys(bags, _compact(_on_grid(labels)))
+        yield pa.record_batch({"block": [pickle.dumps((bins, counts, residuals))]})
 
 
 def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -137,6 +138,18 @@ def _on_grid(values: np.ndarray) -> np.ndarray:
     return np.rint(values * _GRID) / _GRID
 
 
+def _compact(residuals: np.ndarray) -> np.ndarray:
+    """In single precision if that changes none of them, as holds on the grid up to a size of 16."""
+    with np.errstate(over="ignore"):
+        single = residuals.astype(np.float32)
+    return single if np.array_equal(single, residuals) else residuals
+
+
+def _refreshed(features: ByMember, pending: Mapping[int, Sequence], block: Block) -> Block:
+    bins, counts, residuals = _after_trees(features, pending, block)
+    return bins, counts, {member: _compact(values) for member, values in residuals.items()}
+
+
 def _after_trees(
     features: ByMember, pending: Mapping[int, Sequence[tuple[Sequence[Level], np.ndarray]]], block: Block
 ) -> Block:

@@ -16,6 +16,8 @@ MOST_TASKS = 50_000
 FEWEST_FINE_TASK_ROWS = 200
 # About 128 MB, at the eight bytes that a value takes in a row.
 MOST_TASK_VALUES = 16_000_000
+# This many packed rows take no more room than an ordinary one.
+PACKED_ROWS_PER_ROW = 4
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -40,6 +42,16 @@ def wide_task_count(spark: SparkSession, rows: int, columns: int) -> int:
     return min(max(task_count(spark, rows), math.ceil(rows * columns / MOST_TASK_VALUES)), MOST_TASKS)
 
 
+def repeated_task_count(spark: SparkSession, rows: int) -> int:
+    """Tasks for packed rows that are passed over hundreds of times: few, and as many for one core as for another.
+
+    Every pass pays for starting each task, and lasts until the core with the most tasks is done.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    waves = max(1, math.ceil(rows / (cores * PACKED_ROWS_PER_ROW * task_rows(spark))))
+    return min(task_count(spark, rows), waves * cores)
+
+
 def fine_task_count(spark: SparkSession, rows: int) -> int:
     """Tasks for rows that stand for much data or work each: up to one per shuffle partition, which follow the bytes."""
     partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // FEWEST_FINE_TASK_ROWS, MOST_TASKS)
