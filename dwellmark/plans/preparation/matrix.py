@@ -14,7 +14,7 @@ from dwellmark.functions.columns import flag, numeric_columns
 from dwellmark.functions.sales import SOUTHERN_DISTRICTS, district, neighbourhood
 from dwellmark.operators.cleaning import clear_placeholders, screen_sparse_columns
 from dwellmark.operators.encoding import CODE_SUFFIX
-from dwellmark.operators.interpolation import Interpolation, interpolate
+from dwellmark.operators.interpolation import Interpolation
 from dwellmark.operators.reconcile import require_equal
 from dwellmark.plans.preparation.cleaning import has_usual_area
 from dwellmark.plans.preparation.encoding import sale_labels
@@ -82,7 +82,9 @@ def prepare_like(sales: DataFrame, features: Sequence[str], codes: DataFrame) ->
     labels = sale_labels(table)
     extended = stage(labels.extend_codes(codes))
     amounts = numeric_columns(table, excluding=[*SALE_KEY, "target", "is_south"])
-    matrix = _with_is_new(interpolate(labels.encode(table, extended), amounts, ["row_id"]))
+    # Planning takes several passes, each of which would repeat the joins if it went over the encoded sales.
+    gaps = Interpolation.plan(table, amounts, ["row_id"], table.count())
+    matrix = _with_is_new(gaps.apply(labels.encode(table, extended)))
     require_equal("Features of the new sales", sorted(features), sorted(set(matrix.columns) - {*SALE_KEY, "target"}))
     return matrix, extended.frame
 
