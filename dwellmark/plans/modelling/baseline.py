@@ -29,7 +29,7 @@ from dwellmark.operators.ordering import first_rows, with_row_numbers
 from dwellmark.operators.quantiles import box_stats, frequencies
 from dwellmark.operators.reconcile import require_equal
 from dwellmark.operators.splits import is_held_out
-from dwellmark.plans.preparation.matrix import Matrices, prepared_matrices
+from dwellmark.plans.preparation.matrix import MATRIX_COMPRESSION, Matrices, prepared_matrices
 from dwellmark.plans.preparation.splits import HOLDOUT_SHARE, SPLIT_SEED
 from dwellmark.sources import files
 from dwellmark.sources.csv import write_sorted_csv
@@ -210,7 +210,7 @@ def _train_and_validate(matrices: Matrices, settings: Mapping[str, int], path: s
         spark,
         partial(forest.save, f"{path}/model/forest"),
         partial(matrices.codes.write.parquet, f"{path}/model/codes"),
-        partial(validation.frame.write.parquet, f"{path}/validation"),
+        partial(validation.frame.write.parquet, f"{path}/validation", compression=MATRIX_COMPRESSION),
     )
     description = {"features": matrices.features, "settings": settings, "layout": asdict(Layout())}
     files.write_record(spark, f"{path}/model/description.json", description)

@@ -25,6 +25,8 @@ from dwellmark.staging import Meter, output_folder, stage
 
 # The first year of construction that counts as new.
 NEW_SINCE = 2009
+# Interpolated amounts seldom repeat, which leaves little for a codec that only looks for repeats, as Snappy does.
+MATRIX_COMPRESSION = "zstd"
 
 # The matrix always has these columns, however empty they are.
 CORE_AMOUNTS = ("area", "floor", "built_year", "households", "parking", "lon", "lat")
@@ -111,7 +113,8 @@ def _write_matrices(spark: SparkSession, data_dir: str, max_null_count: int | No
 
     # Outliers get no codes, but they stay until they have served as neighbours for the interpolation.
     encoded, gaps = run_together(spark, encode, partial(Interpolation.plan, sales, gappy_amounts, SALE_KEY, rows))
-    write_routed(_with_is_new(gaps.apply(encoded).where(is_kept_sale)), f"{path}/matrix", TRAIN_AND_TEST)
+    matrix = _with_is_new(gaps.apply(encoded).where(is_kept_sale))
+    write_routed(matrix, f"{path}/matrix", TRAIN_AND_TEST, MATRIX_COMPRESSION)
 
 
 def _with_is_new(filled: DataFrame) -> DataFrame:

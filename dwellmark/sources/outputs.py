@@ -70,7 +70,9 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def write_routed(frame: DataFrame, folder: str, routes: Mapping[str, str]) -> dict[str, DataFrame]:
+def write_routed(
+    frame: DataFrame, folder: str, routes: Mapping[str, str], compression: str | None = None
+) -> dict[str, DataFrame]:
     """Write several tables in one pass over ``frame``, and return them as stored.
 
     ``routes`` maps each table's name to the SQL condition of its rows. A row goes to every table that wants it.
@@ -79,7 +81,7 @@ def write_routed(frame: DataFrame, folder: str, routes: Mapping[str, str]) -> di
     wanted_by = ", ".join(f"if({condition}, {literal(name)}, NULL)" for name, condition in routes.items())
     routed = frame.selectExpr("*", f"explode(array({wanted_by})) AS output").where("output IS NOT NULL")
     with open_writers(spark):
-        routed.write.partitionBy("output").parquet(folder)
+        routed.write.partitionBy("output").parquet(folder, compression=compression)
     for name in routes:
         if not files.exists(spark, routed_path(folder, name)):
             frame.limit(0).write.parquet(routed_path(folder, name))
