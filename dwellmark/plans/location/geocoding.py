@@ -56,9 +56,15 @@ def located_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_failed(backfill(read_sales(spark, data_dir), recorded_service(spark, data_dir)))
 
 
-def located_training_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As :func:`located_sales`, for jobs that have no use for the test sales."""
-    return without_failed(backfill(read_table(spark, data_dir, "deals_train"), recorded_service(spark, data_dir)))
+def located_training_sales(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> DataFrame:
+    """As :func:`located_sales`, for jobs that have no use for the test sales.
+
+    The join is cut into tasks by the width of its rows, so name the ``columns`` if few are needed besides the location.
+    """
+    sales = read_table(spark, data_dir, "deals_train")
+    if columns:
+        sales = sales.select(*dict.fromkeys([*columns, *ADDRESS_PARTS, "lon", "lat"]))
+    return without_failed(backfill(sales, recorded_service(spark, data_dir)))
 
 
 def measure_sites(

@@ -33,7 +33,8 @@ ENRICHMENT_SETS = {
 
 def location_feature_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether coordinates describe location better than the district does, on the sales that have coordinates."""
-    located = located_training_sales(spark, data_dir).dropna(subset=["lon", "lat"])
+    used = "row_id", "target", "area", "contract_ym", "floor", "built_year"
+    located = located_training_sales(spark, data_dir, used).dropna(subset=["lon", "lat"])
     return compare_feature_sets(with_tree_features(with_label(located)), LOCATION_SETS)
 
 
