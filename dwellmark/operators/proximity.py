@@ -108,10 +108,13 @@ class PlaceGrid:
 
     def enrich(self, rows: DataFrame, radii_km: Mapping[str, float]) -> DataFrame:
         """Add the measures to every row; they are null where the row has no valid point."""
-        measured = self.measure(rows, radii_km).select("*", F.lit(True).alias("_valid"))
-        marked = rows.withColumn("_valid", F.when(is_valid_point(), True))
-        enriched = attach(marked, measured, ["lon", "lat", "_valid"], weight="point_rows", skip_null_keys=True)
-        return enriched.drop("_valid", "point_rows")
+        # The hash is a bijection on doubles. Those themselves Spark would normalise, and so shuffle the rows twice.
+        key = {f"_{axis}_key": F.xxhash64(F.col(axis).cast("double")) for axis in ("lon", "lat")}
+        points = self.measure(rows, radii_km)
+        measured = points.select(*named(key), *points.frame.drop("lon", "lat").columns)
+        marked = rows.withColumns({name: F.when(is_valid_point(), part) for name, part in key.items()})
+        enriched = attach(marked, measured, list(key), weight="point_rows", skip_null_keys=True, wide=True)
+        return enriched.drop(*key, "point_rows")
 
     def _squared_chord(self) -> Column:
         """From a point's ``x``, ``y`` and ``z`` to a place, whose columns start with ``place_``."""
