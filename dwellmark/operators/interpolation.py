Build complex_price_history in two shuffles

Symptom: For 2 million sales in 67 MB of input, the query shuffled 617 MB and spilled 147 MB.
Evidence: Medians and interpolation both used the plan for groups of any size, which joins and reshuffles every row with its three text keys, although most quarters hold a few sales and the calendar bounds each series.
Fix: Sales are shuffled once by complex and quarter, and medians once by complex, where the series is filled in place. Task counts follow the rows. Only quarters that a sample shows to be huge are still cut into blocks.
Effect: at 1 GB of input CPU 3121 -> 1044 s, shuffle 7.09 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 62 -> 12 s, peak JVM execution memory of a task 638 -> 193 MB; at 6 GB of input CPU 16278 -> 3935 s, shuffle 43.91 -> 9.64 GB, spill 4.04 -> 0.00 GB, read 1.66 -> 1.66 GB, longest task 100 -> 14 s, peak JVM execution memory of a task 940 -> 503 MB; with hot keys, at 1 GB of input CPU 5077 -> 1300 s, shuffle 7.94 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 147 -> 13 s, peak JVM execution memory of a task 705 -> 193 MB.

@@ -20,17 +20,26 @@ _EXTREMES = {"before": "max", "after": "min"}
 
 
 def interpolate(
-    table: DataFrame | Staged, columns: Sequence[str], order_by: Sequence[str], by: Sequence[str] = ()
+    table: DataFrame | Staged,
+    columns: Sequence[str],
+    order_by: Sequence[str],
+    by: Sequence[str] = (),
+    small_groups: bool = False,
 ) -> DataFrame:
     """Fill each column's nulls on the straight line between the nearest values before and after, by row position.
 
     Nulls after the last value repeat it; nulls before the first stay. The filled columns are doubles. Each group of
     ``by``, where null is a value like any other, is filled from its own rows alone, and may be of any size. Rows that
-    tie in ``order_by`` have no position, and fail the job.
+    tie in ``order_by`` have no position, and fail the job. With ``small_groups`` the caller vouches that each group
+    fits a plain window: the table is then read once, and not shuffled if it is partitioned by group already.
     """
-    frame, rows = (table.frame, table.rows) if isinstance(table, Staged) else (table, table.count())
+    frame = table.frame if isinstance(table, Staged) else table
+    uncut = Interpolation(columns, Blocks.single([*by, *order_by]), None, by)
+    if small_groups:
+        return uncut.apply(frame)
+    rows = table.rows if isinstance(table, Staged) else table.count()
     if fits_plain_window(frame.sparkSession, rows):
-        return Interpolation(columns, Blocks.single([*by, *order_by]), None, by).apply(frame)
+        return uncut.apply(frame)
     return Interpolation.plan(frame, columns, order_by, rows, by).apply(frame)
 
 
@@ -65,7 +74,7 @@ class Interpolation:
         # The other columns cross both sorts as one packed value, which is far cheaper to copy than each on its own.
         others = [name for name in frame.columns if name not in (*self.columns, *self.blocks.order_by)]
         packed = frame.withColumn("_others", F.struct(*map(ident, others))).drop(*others)
-        found, in_group = _with_positions(packed, self.blocks), self.blocks.order_by[len(self.by) :]
+        found, in_group = _with_positions(packed, self.blocks, self.by), self.blocks.order_by[len(self.by) :]
         for side in ("before", "after"):
             window, nearest = running_frame([BLOCK, *self.by], in_group, descending=side == "after"), []
             for i, value in enumerate(_as_doubles(self.columns)):
@@ -97,9 +106,12 @@ def _as_doubles(columns: Sequence[str]) -> list[str]:
     return [f"double({ident(name)})" for name in columns]
 
 
-def _with_positions(frame: DataFrame, blocks: Blocks) -> DataFrame:
-    order = ", ".join(map(ident, blocks.order_by))
-    key, in_block = f"struct({order})", f"OVER (PARTITION BY {BLOCK} ORDER BY {order})"
+def _with_positions(frame: DataFrame, blocks: Blocks, by: Sequence[str]) -> DataFrame:
+    """Positions count from the block's start. In an uncut order none leaves its group, so each group counts its own."""
+    apart = by if blocks.count == 1 else ()
+    partition, order = (", ".join(map(ident, names)) for names in ([BLOCK, *apart], blocks.order_by[len(apart) :]))
+    key = f"struct({', '.join(map(ident, blocks.order_by))})"
+    in_block = f"OVER (PARTITION BY {partition} ORDER BY {order})"
     complaint = literal(f"Cannot interpolate: several rows have the same {', '.join(blocks.order_by)}: ")
     is_tied, fail = f"lag({key}) {in_block} <=> {key}", f"raise_error(concat({complaint}, string({key})))"
     position = f"if({is_tied}, {fail}, bigint(row_number() {in_block})) AS _at"

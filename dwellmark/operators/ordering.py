@@ -16,10 +16,11 @@ from pyspark.sql.types import ArrayType, StringType
 from dwellmark.functions.columns import ColumnLike, ident
 from dwellmark.operators.joins import attach
 from dwellmark.sizing import fine_task_count, task_rows, wide_task_count
-from dwellmark.staging import Staged
+from dwellmark.staging import Staged, stage
 
 BLOCK = "_block"
 SAMPLES_PER_BLOCK = 400
+SAMPLES_PER_LARGE_GROUP = 50
 MOST_SAMPLES = 2_000_000
 MOST_CUT_CHARACTERS = 256
 # Up to this share of a task's rows, a plain window is done sooner than the table could be cut into blocks.
@@ -82,6 +83,18 @@ def fits_plain_window(spark: SparkSession, rows: int) -> bool:
     return rows <= PLAIN_WINDOW_SHARE * task_rows(spark)
 
 
+def large_groups(frame: DataFrame, by: Sequence[str]) -> Staged:
+    """The groups that a sample shows to be too large for a plain window, with their estimated ``group_rows``.
+
+    They only steer where rows go: a group that is missed is still worked out in full, by one task.
+    """
+    most_rows = PLAIN_WINDOW_SHARE * task_rows(frame.sparkSession)
+    share = min(1.0, SAMPLES_PER_LARGE_GROUP / most_rows)
+    sampled = frame.select(*map(ident, by)).sample(share, seed=0)
+    estimates = sampled.groupBy(*map(ident, by)).agg((F.count("*") / share).alias("group_rows"))
+    return stage(estimates.where(F.col("group_rows") > most_rows))
+
+
 def with_running_totals(
     table: DataFrame | Staged,
     amounts: Sequence[str],
@@ -89,20 +102,25 @@ def with_running_totals(
     by: Sequence[str] = (),
     needed_up_to: int | None = None,
     fine: bool = False,
+    small_groups: bool = False,
 ) -> DataFrame:
     """Add ``running_<amount>``, up to and including each row, and its group's ``total_<amount>``.
 
     ``order_by`` is ascending and must tell a group's rows apart; amounts must not be null. The table is read more than
     once, so stage it unless it is a plain scan. A caller that will discard the rows whose first running total exceeds
     some limit can name it as ``needed_up_to``; blocks that start beyond it are then left out before the shuffle.
-    ``fine`` is passed on to :meth:`Blocks.of`.
+    ``fine`` is passed on to :meth:`Blocks.of`. With ``small_groups`` the caller vouches that each group fits a plain
+    window: the table is then read once, and not shuffled if it is partitioned by group already.
     """
-    frame, rows = (table.frame, table.rows) if isinstance(table, Staged) else (table, table.count())
+    frame = table.frame if isinstance(table, Staged) else table
     kept = list(map(ident, frame.columns))
     names = [(ident(amount), ident(f"running_{amount}"), ident(f"total_{amount}")) for amount in amounts]
     totals = [f"sum({amount}) OVER ({_partition(by)}) AS {total}" for amount, _, total in names]
+    so_far = [f"sum({amount}) OVER ({running_frame(by, order_by)}) AS {running}" for amount, running, _ in names]
+    if small_groups:
+        return frame.selectExpr(*kept, *so_far, *totals)
+    rows = table.rows if isinstance(table, Staged) else table.count()
     if not fine and fits_plain_window(frame.sparkSession, rows):
-        so_far = [f"sum({amount}) OVER ({running_frame(by, order_by)}) AS {running}" for amount, running, _ in names]
         return frame.selectExpr(*kept, *so_far, *totals)
 
     blocks = Blocks.of(frame, [*by, *order_by], rows, fine)

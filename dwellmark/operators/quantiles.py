@@ -20,15 +20,28 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_WIDTH = 1.5
 
 
-def frequencies(frame: DataFrame, value: ColumnLike = "value", by: Sequence[str] = ()) -> DataFrame:
-    """How often each value occurs in each group. Null gets weight 0, so a group without values is still listed."""
+def frequencies(
+    frame: DataFrame, value: ColumnLike = "value", by: Sequence[str] = (), small_groups: bool = False
+) -> DataFrame:
+    """How often each value occurs in each group. Null gets weight 0, so a group without values is still listed.
+
+    In ``small_groups``, which one task can sort as they are, equal values keep a row each and nothing is aggregated.
+    """
     values = frame.select(*by, as_column(value).cast("double").alias("value"))
+    if small_groups:
+        return values.withColumn("weight", F.isnotnull("value").cast("bigint"))
     return values.groupBy(*by, "value").agg(F.count("value").alias("weight"))
 
 
-def percentiles(counts: DataFrame | Staged, points: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
-    """Per group of a frequency table: ``value_count`` and the named, linearly interpolated percentiles."""
-    ranked = with_running_totals(as_staged(counts), ["weight"], order_by=["value"], by=by)
+def percentiles(
+    counts: DataFrame | Staged, points: Mapping[str, float], by: Sequence[str] = (), small_groups: bool = False
+) -> DataFrame:
+    """Per group of a frequency table: ``value_count`` and the named, linearly interpolated percentiles.
+
+    ``small_groups`` is passed on to :func:`with_running_totals`.
+    """
+    table = counts if small_groups else as_staged(counts)
+    ranked = with_running_totals(table, ["weight"], order_by=["value"], by=by, small_groups=small_groups)
     return ranked.groupBy(*by).agg(F.sum("weight").alias("value_count"), *_interpolated(points))
 
 

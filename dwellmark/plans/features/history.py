@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from dwellmark.functions.columns import ColumnLike
 from dwellmark.functions.dates import month_of, year_of
 from dwellmark.operators.interpolation import interpolate
+from dwellmark.operators.joins import attach
+from dwellmark.operators.ordering import large_groups
 from dwellmark.operators.quantiles import frequencies, percentiles
 from dwellmark.operators.timeseries import without_gaps
+from dwellmark.sizing import task_count
 from dwellmark.sources.tables import read_table
-from dwellmark.staging import stage
+from dwellmark.staging import Staged, stage
 
 COMPLEX_KEY = ("region", "name", "road")
+CELL = (*COMPLEX_KEY, "quarter")
+# A task holds each of its rows in several sorts or aggregations at once, so it gets this many times fewer.
+COPIES_PER_ROW = 4
 
 
 def complex_price_history(
@@ -30,10 +36,13 @@ def complex_price_history(
     priced = read_table(spark, data_dir, "deals_train").where("target > 0 AND area > 0").where(in_period)
     sales = priced.fillna("", list(COMPLEX_KEY)).withColumn("quarter", _quarters_elapsed("contract_ym"))
 
-    cell = [*COMPLEX_KEY, "quarter"]
-    medians = percentiles(frequencies(sales, F.expr("target / area"), cell), {"unit_price": 0.5}, cell)
-    series = stage(without_gaps(medians, "quarter", _quarters_elapsed(F.lit(last_month)), COMPLEX_KEY))
-    return interpolate(series, ["unit_price"], ["quarter"], by=COMPLEX_KEY).selectExpr(
+    last = _quarters_elapsed(F.lit(last_month))
+    series_rows = F.approx_count_distinct(F.xxhash64(*COMPLEX_KEY)) * (last - F.min("quarter") + 1)
+    prices = stage(sales.select(*CELL, F.expr("target / area AS value")), series_rows=series_rows)
+    # The calendar bounds a complex's series, so it is spread out and filled in the task that receives its medians.
+    tasks = task_count(spark, COPIES_PER_ROW * (prices.metrics["series_rows"] or 0))
+    series = without_gaps(_median_prices(prices).repartition(tasks, *COMPLEX_KEY), "quarter", last, COMPLEX_KEY)
+    return interpolate(series, ["unit_price"], ["quarter"], by=COMPLEX_KEY, small_groups=True).selectExpr(
         *COMPLEX_KEY,
         "int(quarter DIV 4) AS contract_year",
         "int(quarter % 4 + 1) AS contract_quarter",
@@ -42,5 +51,20 @@ def complex_price_history(
     )
 
 
+def _median_prices(prices: Staged) -> DataFrame:
+    """The median of each complex and quarter, after one shuffle. Only those too large for a task are cut up."""
+    tasks = task_count(prices.frame.sparkSession, COPIES_PER_ROW * prices.rows)
+    large = large_groups(prices.frame, CELL)
+
+    def medians(rows: DataFrame, small_groups: bool) -> DataFrame:
+        return percentiles(frequencies(rows, "value", CELL, small_groups), {"unit_price": 0.5}, CELL, small_groups)
+
+    in_small = attach(prices.frame, large, CELL, "left_anti", weight="group_rows")
+    found = medians(in_small.repartition(tasks, *CELL), small_groups=True)
+    if not large.rows:
+        return found
+    return found.union(medians(attach(prices.frame, large, CELL, "left_semi", weight="group_rows"), small_groups=False))
+
+
 def _quarters_elapsed(year_month: ColumnLike) -> Column:
     return 4 * year_of(year_month) + ((month_of(year_month) - 1) / 3).cast("int")
