Stop shuffling every q-gram in address_similarity_match

Symptom: For 2 million sales in 80 MB of input, the query shuffled 596 MB.
Evidence: The q-grams of all addresses were shuffled to be counted (88 MB), joined to their counts (170 MB) and ranked (163 MB), although only addresses with the same numbers can match and those groups are mostly small.
Fix: Groups of up to 256 texts are compared directly. Larger ones count and rank their grams in the task that holds the group, and only groups too large for a task still spread their grams.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2341 -> 891 s, shuffle 8.37 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 587 -> 155 MB; at 6 GB of input CPU 10937 -> 2652 s, shuffle 53.26 -> 8.62 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 587 -> 638 MB; with hot keys, at 1 GB of input CPU 2277 -> 974 s, shuffle 8.40 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 587 -> 117 MB.

@@ -3,6 +3,9 @@
 An edit destroys at most q of a text's q-grams. With all grams in one order, two texts within k edits therefore share
 one of their first qk + 1. The order puts first the grams that bring the fewest pairs together, so a text meets few
 others, however much wording all have in common. Only those meetings are checked with the edit distance.
+
+A text has about as many grams as code points, so grams are moved as little as possible. Only texts of one *block*, that
+is with equal ``by`` values, can match. A block of few texts needs no grams, and one that fits a task ranks them there.
 """
 
 from __future__ import annotations
@@ -13,10 +16,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmark.functions.columns import ident
-from dwellmark.operators.joins import attach
-from dwellmark.sizing import task_count
+from dwellmark.operators.joins import attach, attach_by_shuffle
+from dwellmark.operators.ordering import PLAIN_WINDOW_SHARE
+from dwellmark.sizing import task_count, task_rows
 from dwellmark.staging import stage
 
+# Such a block has at most 64 pairs per text. Checking those costs less than cutting the text up and ranking its grams.
+MOST_UNINDEXED_TEXTS = 256
+# A task that ranks grams in place holds each in two sorts at once.
+COPIES_PER_GRAM = 2
+
 
 def edit_distance_join(
     left: DataFrame, right: DataFrame, text: str, limit: int = 1, by: Sequence[str] = (), gram_length: int = 3
@@ -30,35 +39,75 @@ def edit_distance_join(
         raise ValueError("The limit cannot be negative, and a gram needs a code point")
     keyed = F.struct(*map(ident, by), F.lit(0).alias("_any")).alias("block"), F.col(ident(text)).alias("text")
     both = left.select(F.lit(True).alias("is_left"), *keyed).union(right.select(F.lit(False), *keyed))
+    texts = stage(both.where("text IS NOT NULL").distinct()).frame.withColumn("bucket", F.xxhash64("block"))
+
+    # A bucket is a block's hash; blocks that share one are merely taken to be larger than they are.
+    most_texts = min(MOST_UNINDEXED_TEXTS, task_rows(left.sparkSession))
+    sizes = texts.groupBy("bucket").agg(F.expr("count(*) AS bucket_texts"), F.expr("sum(length(text)) AS bucket_grams"))
+    crowded = stage(sizes.where(F.col("bucket_texts") > most_texts))
+    few, many = (attach(texts, crowded, ["bucket"], how, weight="bucket_texts") for how in ("left_anti", "inner"))
+
+    others = few.where("NOT is_left").select("block", F.expr("text AS match"))
+    every_pair = attach_by_shuffle(few.where("is_left"), others, ["block"], "inner", heaviest=most_texts)
+    by_gram = _meetings(many, gram_length, gram_length * limit + 1)
+    met = every_pair.select("block", "text", "match").union(by_gram.select("block", "text", "match"))
+    pairs = met.withColumn("edits", F.levenshtein("text", "match", limit)).where("edits >= 0").distinct()
+    return pairs.select(*[F.col("block")[name].alias(name) for name in by], F.col("text").alias(text), "match", "edits")
+
+
+def _meetings(crowded: DataFrame, gram_length: int, prefix_length: int) -> DataFrame:
+    """A left ``text`` and a right ``match`` of one ``block``, once for each gram that both have in their prefix."""
+    spark = crowded.sparkSession
+    fits_task = F.col("bucket_grams") <= PLAIN_WINDOW_SHARE * task_rows(spark)
     # The ids are fixed by the checkpoint, before anything refers to them.
-    numbered = both.where("text IS NOT NULL").distinct().withColumn("id", F.monotonically_increasing_id())
-    texts = stage(numbered, code_points=F.sum(F.length("text")))
+    texts = stage(
+        crowded.withColumn("id", F.monotonically_increasing_id()),
+        in_place=F.sum(F.when(fits_task, F.length("text")).otherwise(0)),
+        spread=F.sum(F.when(~fits_task, F.length("text"))),
+    )
+    tasks = task_count(spark, COPIES_PER_GRAM * (texts.metrics["in_place"] or 0))
+    grams = _grams(texts.frame.where(fits_task).repartition(tasks, "bucket"), gram_length)
+    chosen = _prefixes(_counted_in_place(grams), ["bucket", "id"], prefix_length)
+    if texts.metrics["spread"]:
+        tasks = task_count(spark, texts.metrics["spread"])
+        grams = _grams(texts.frame.where(~fits_task).repartition(tasks, "id"), gram_length)
+        chosen = chosen.union(_prefixes(_counted_across_tasks(grams), ["id"], prefix_length))
 
-    tasks = task_count(left.sparkSession, texts.metrics["code_points"] or 0)
-    chosen = _prefixes(texts.frame.repartition(tasks, "id"), gram_length, gram_length * limit + 1)
-    indexed = stage(attach(chosen, texts, ["id"], weight=F.lit(1)))
+    indexed = stage(attach(chosen, texts.select("id", "is_left", "block", "text"), ["id"], weight=F.lit(1)))
     postings = indexed.where("NOT is_left").select("gram", "pairs", "block", F.expr("text AS match"))
-    met = attach(indexed.frame.where("is_left").drop("pairs"), postings, ["gram", "block"], "inner", weight="pairs")
-    checked = met.select("block", "text", "match", F.levenshtein("text", "match", limit).alias("edits"))
-    pairs = checked.where("edits >= 0").distinct()
-    return pairs.select(*[F.col("block")[name].alias(name) for name in by], F.col("text").alias(text), "match", "edits")
+    return attach(indexed.frame.where("is_left").drop("pairs"), postings, ["gram", "block"], "inner", weight="pairs")
 
 
-def _prefixes(texts: DataFrame, gram_length: int, prefix_length: int) -> DataFrame:
-    """Per ``id``, those of its first grams that both sides have, each with the number of ``pairs`` that share it.
+def _grams(texts: DataFrame, gram_length: int) -> DataFrame:
+    """Each text's distinct grams, hashed with their block; a collision only adds meetings.
 
-    Grams are hashed with their block; a collision only adds meetings. Every text also has the empty gram, which comes
-    last. It reaches the prefix only of texts so short that they may match without any gram in common.
+    Every text also has the empty gram, which comes last. It reaches the prefix only of texts so short that they may
+    match without any gram in common.
     """
     padded = f"concat(repeat(' ', {gram_length - 1}), text, repeat(' ', {gram_length - 1}))"
-    letters = texts.selectExpr("id", "is_left", "xxhash64(block) AS block", f"split({padded}, '') AS letters")
+    letters = texts.selectExpr("id", "is_left", "bucket", f"split({padded}, '') AS letters")
     each = f"transform(letters, (letter, at) -> array_join(slice(letters, at + 1, {gram_length}), ''))"
     whole = f"slice({each}, 1, size(letters) - {gram_length - 1})"
     listed = letters.selectExpr("*", f"explode(array_union({whole}, array(''))) AS piece")
-    grams = stage(listed.selectExpr("id", "is_left", "xxhash64(block, piece) AS gram", "piece = '' AS is_last")).frame
+    return listed.selectExpr("bucket", "id", "is_left", "xxhash64(bucket, piece) AS gram", "piece = '' AS is_last")
+
+
+def _counted_in_place(grams: DataFrame) -> DataFrame:
+    """Add the number of ``pairs`` that share each gram, without moving grams that are partitioned by bucket."""
+    holders = Window.partitionBy("bucket", "gram")
+    lefts, rights = (F.count_if(side).over(holders) for side in (F.col("is_left"), ~F.col("is_left")))
+    return grams.withColumn("pairs", lefts.cast("double") * rights)
 
+
+def _counted_across_tasks(grams: DataFrame) -> DataFrame:
+    """The same for buckets of any size; ``pairs`` is null for a gram that one side lacks."""
+    stored = stage(grams.drop("bucket")).frame
     sizes = F.expr("double(count_if(is_left)) * count_if(NOT is_left) AS pairs"), F.expr("count(*) AS holders")
-    shared = grams.groupBy("gram").agg(*sizes).where("pairs > 0")
-    cheapest_first = Window.partitionBy("id").orderBy("is_last", F.asc_nulls_first("pairs"), "gram")
-    ranked = attach(grams, shared, ["gram"], weight="holders").withColumn("place", F.row_number().over(cheapest_first))
+    return attach(stored, stored.groupBy("gram").agg(*sizes).where("pairs > 0"), ["gram"], weight="holders")
+
+
+def _prefixes(counted: DataFrame, text_key: Sequence[str], prefix_length: int) -> DataFrame:
+    """Per ``id``, those of its first grams that both sides have, each with the number of ``pairs`` that share it."""
+    cheapest_first = Window.partitionBy(*text_key).orderBy("is_last", F.asc_nulls_first("pairs"), "gram")
+    ranked = counted.withColumn("place", F.row_number().over(cheapest_first))
     return ranked.where(F.col("place") <= prefix_length).where("pairs > 0").select("id", "gram", "pairs")
